@@ -1,8 +1,8 @@
 """Arithmetic on wall-clock times (`timestamp_ntz`) that never depends on the session's time zone.
 
-`date_trunc` and casts to `timestamp` pass through the session's zone, which moves times that fall
-in a daylight-saving gap. These functions count seconds on the wall clock instead. That is also
-several times cheaper per row than `hour` or `dayofweek`, which build a calendar object each time.
+`date_trunc`, `timestampdiff` and casts to `timestamp` pass through the session's zone, which moves
+times that fall in a daylight-saving gap. These functions count seconds on the wall clock instead.
+That is also several times cheaper than `hour` or `dayofweek`, which build a calendar object per row.
 """
 
 from pyspark.sql import Column
@@ -22,7 +22,7 @@ DAYS_FROM_YEAR_ONE_TO_EPOCH = 719_162
 def epoch_second(time: str) -> Column:
     """Seconds from 1970-01-01 00:00 to the time in this column, with its fraction cut off."""
     # unix_timestamp cuts toward zero, which would move a time before 1970 up to the next second.
-    before_1970 = f"timestampdiff(SECOND, {_YEAR_ONE}, `{time}`) - {DAYS_FROM_YEAR_ONE_TO_EPOCH * DAY}"
+    before_1970 = f"CAST(`{time}` - {_YEAR_ONE} AS BIGINT) - {DAYS_FROM_YEAR_ONE_TO_EPOCH * DAY}"
     return F.expr(f"IF(`{time}` >= {_EPOCH}, unix_timestamp(`{time}`), {before_1970})")
 
 

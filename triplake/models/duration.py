@@ -26,6 +26,7 @@ CATEGORICAL = ("pickup_hour", "is_weekend", "is_metered", *ROUTE)
 SHORTEST_MINUTES, LONGEST_MINUTES = 1.0, 300.0
 # Meters report distances close to zero, whose logarithms would dominate the fit.
 SHORTEST_MILES = 0.1
+DISTANCE_BANDS_PER_E_FOLD = 2
 
 
 def _with_features(trips: DataFrame) -> DataFrame:
@@ -44,7 +45,7 @@ def train(lake: Lake, trips: DataFrame) -> float | None:
     """Fit the model and store it. Returns the trips' overall minutes per mile, the baseline to beat."""
     cells = (
         _with_features(trips)
-        .groupBy(*CATEGORICAL)
+        .groupBy(*CATEGORICAL, F.floor(F.col("log_miles") * DISTANCE_BANDS_PER_E_FOLD).alias("distance_band"))
         .agg(
             F.count("*").alias("trips"),
             F.avg(F.log("trip_duration_minutes")).alias("label"),

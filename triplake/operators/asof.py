@@ -35,7 +35,7 @@ def asof_join(
     matches = (
         instants.unionByName(_opening_rows(instants, keys, time))
         .select(*instant, "asked", *latest)
-        .where(f"asked AND timestampdiff(MICROSECOND, match_time, {time}) <= {tolerance_seconds * 10**6}")
+        .where(f"asked AND {time} - match_time <= INTERVAL '{tolerance_seconds}' SECOND")
         .drop("asked")
     )
     return left.join(matches, instant, "left")

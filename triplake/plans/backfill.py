@@ -28,9 +28,9 @@ def parse_text_export(export: DataFrame, feed: Feed) -> DataFrame:
     return export.withColumns(parsed)
 
 
-def backfill_month(lake: Lake, feed: Feed, month: date, export: DataFrame) -> int:
+def backfill_month(lake: Lake, feed: Feed, month: date, export: DataFrame) -> dict[str, int]:
     """Land a text export as the feed's typed file of that month, and load it into silver and gold.
 
-    A rerun replaces the month instead of adding to it. Returns the rows written to silver.
+    A rerun replaces the month instead of adding to it. Returns the rows written per silver table.
     """
-    return replace_month(lake, feed, month, parse_text_export(export, feed))[feed.silver_table]
+    return replace_month(lake, feed, month, parse_text_export(export, feed))

@@ -1,6 +1,7 @@
 """Adding or replacing one month at a time, at a cost that doesn't grow with the lake's history."""
 
 import logging
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from triplake.concurrency import map_concurrently
 from triplake.feeds import FEEDS, Feed
 from triplake.operators.cleaning import require_columns
 from triplake.plans.gold import BY_HOUR, GRAINS, ROLLUPS, Grain, Rollup, build_gold
-from triplake.plans.silver import read_silver, silver_rows
+from triplake.plans.silver import create_missing_silver, read_silver, silver_rows
 from triplake.sources.lake import Lake
 from triplake.sources.raw_zone import fingerprint, monthly_file_name, monthly_files, read_monthly_files
 from triplake.sources.table import Partition
@@ -18,20 +19,20 @@ from triplake.sources.table import Partition
 log = logging.getLogger(__name__)
 
 
-def load_month(lake: Lake, month: date) -> dict[str, int]:
+def load_month(lake: Lake, month: date, feeds: Sequence[Feed] = FEEDS) -> dict[str, int]:
     """Bring silver and gold in line with the raw files of one month, reading no other month's trips.
 
     Each step replaces what the month contributed before, so an interrupted load is repaired by
     repeating it. A finished load leaves a receipt, and files that have one are not loaded again.
-    Returns the rows written to each silver table that changed.
+    A feed without a file for the month is left as it is. Returns the rows written per silver table.
     """
     month = month.replace(day=1)
     receipts = BY_HOUR.table(lake)
-    files = {feed: monthly_files(lake, feed, month) for feed in FEEDS}
-    versions = {feed: fingerprint(files[feed]) for feed in FEEDS}
-    changed = [feed for feed in FEEDS if receipts.read_note(monthly_file_name(feed, month)) != versions[feed]]
+    files = {feed: monthly_files(lake, feed, month) for feed in feeds}
+    versions = {feed: fingerprint(found) for feed, found in files.items() if found}
+    changed = [feed for feed in versions if receipts.read_note(monthly_file_name(feed, month)) != versions[feed]]
     if not changed:
-        log.info("The files of %s are already loaded", month)
+        log.info("There are no new files for %s", month)
         return {}
 
     def load_silver(feed: Feed) -> tuple[str, int]:
@@ -44,6 +45,7 @@ def load_month(lake: Lake, month: date) -> dict[str, int]:
         map_concurrently(lake.spark, lambda grain: _replace_totals(lake, grain, changed, month), GRAINS)
         map_concurrently(lake.spark, lambda rollup: _refresh_gold(lake, rollup, month), ROLLUPS)
     else:
+        create_missing_silver(lake)
         build_gold(lake)
     for feed in changed:
         receipts.write_note(monthly_file_name(feed, month), versions[feed])
@@ -62,7 +64,7 @@ def replace_month(lake: Lake, feed: Feed, month: date, raw: DataFrame) -> dict[s
         raise ValueError(f"The month is landed under several names: {', '.join(file.name for file in landed)}")
     target = landed[0].table if landed else lake.raw(monthly_file_name(feed, month))
     target.overwrite(raw.withColumn("file_month", F.lit(month)))
-    return load_month(lake, month)
+    return load_month(lake, month, [feed])
 
 
 def _replace_totals(lake: Lake, grain: Grain, feeds: list[Feed], month: date) -> None:

@@ -10,6 +10,7 @@ from triplake.feeds import FEEDS, TRIP_COLUMNS, Feed
 from triplake.operators.cleaning import clean, union_all
 from triplake.sources.dataset import RawFeeds
 from triplake.sources.lake import Lake
+from triplake.sources.raw_zone import read_monthly_files
 
 
 def silver_rows(raw: DataFrame, feed: Feed) -> DataFrame:
@@ -26,6 +27,12 @@ def store_silver(lake: Lake, raw_feeds: RawFeeds) -> dict[str, int]:
     return dict(map_concurrently(lake.spark, store, raw_feeds))
 
 
+def create_missing_silver(lake: Lake) -> None:
+    """Give each feed that has delivered nothing yet a silver table without rows."""
+    for feed in FEEDS:
+        lake.silver(feed).create_if_missing(silver_rows(read_monthly_files(lake.spark, feed, []), feed).schema)
+
+
 def read_silver(lake: Lake, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """The stored trips of these feeds as one table: the trip columns, `file_month` and `feed`."""
     return union_all(lake.silver(feed).read().withColumn("feed", F.lit(feed.name)) for feed in feeds)

@@ -10,6 +10,7 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Sketches are kept for a few hundred groups; above Spark's default of 128 it would sort every trip.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # Streaming totals never expire, because trips may be years late, so they are kept off the heap.
