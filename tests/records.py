@@ -30,6 +30,7 @@ def _schema(**columns):
     return pa.schema([(name, _TYPES[kind]) for name, kind in columns.items()])
 
 
+_FLAGS = ("shared_request_flag", "shared_match_flag", "wav_request_flag", "wav_match_flag")
 _METERED = _schema(
     **{**METERED.needed_columns, **dict.fromkeys([*BILL_ITEMS, "total_amount"], "double")},
     vendorid="bigint",
@@ -40,7 +41,11 @@ SCHEMAS = {
     "metered_trips": _METERED,
     "metered_restated": _METERED,
     "app_trips": _schema(
-        **APP.needed_columns, request_datetime="timestamp_ntz", driver_pay="double", file_month="date"
+        **APP.needed_columns,
+        **dict.fromkeys(["driver_pay", "tolls", "sales_tax", "bcf", "congestion_surcharge", "airport_fee"], "double"),
+        **dict.fromkeys(_FLAGS, "string"),
+        request_datetime="timestamp_ntz",
+        file_month="date",
     ),
     "app_backfill": _schema(**dict.fromkeys(APP.needed_columns, "string")),
     "report_requests": _schema(
@@ -161,6 +166,8 @@ def awkward_tables():
             tips=pick([None, 0.0, 0.0, 2.5]),
             request_datetime=details["pickup"] - timedelta(seconds=pick([-5, -0.5, 0, 30, 90.5, 600])),
             driver_pay=pick([-1.0, 5.0, 10.0, 30.0]),
+            sales_tax=pick([None, 0.9]),
+            **{flag: pick(["Y", "N", "N", " ", "y"]) for flag in _FLAGS},
         )
 
     cabs = [with_holes(cab_record()) for _ in range(600)]

@@ -36,6 +36,8 @@ def test_building_maintaining_and_reporting(triplake, published):
 
     status, outcomes = triplake("land", f"app_2024_02={published}/app_trips.parquet", f"app_2024_03={published}/none")
     assert (status, [outcome["status"] for outcome in outcomes]) == (1, ["landed", "failed"])
+    status, files = triplake("audit")
+    assert (status, [file["verdict"] for file in files]) == (1, ["silver_differs", "ok"])
     assert triplake("load-month", "2024-02") == (0, [{"fhvhv": 1}])
     assert triplake("restate", "metered", "2024-01", f"{published}/metered_restated.parquet") == (0, [{"yellow": 2}])
     assert triplake("backfill", "app", "2023-12", f"{published}/app_backfill.parquet") == (0, [{"fhvhv": 1}])
@@ -46,6 +48,11 @@ def test_building_maintaining_and_reporting(triplake, published):
         ("2024-01-10", "yellow", 30.0),
     ]
     assert triplake("report", "top-routes", "--limit", "201") == (2, [])
+    assert triplake("sql", "SELECT count(*) - (SELECT sum(ride_count) FROM dow_demand) AS lost FROM trips") == (
+        0,
+        [{"lost": 0}],
+    )
+    assert triplake("audit")[0] == 0
 
 
 def test_a_stream_catches_up_with_the_raw_zone(triplake, lake, published):

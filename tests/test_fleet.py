@@ -9,8 +9,9 @@ from triplake.analytics.queries import minimum_fleet_size
 
 def fewest_runs(trips):
     """A minimum path cover, by searching the explicit graph of all allowed pairs for augmenting paths."""
+    idle = timedelta(minutes=15)
     followers = [
-        [n for n, (start, _, pickup, _) in enumerate(trips) if start == zone and end <= pickup <= end + timedelta(minutes=15)]
+        [n for n, (start, _, pickup, _) in enumerate(trips) if start == zone and end <= pickup <= end + idle]
         for _, zone, _, end in trips
     ]
     leader_of = {}

@@ -1,5 +1,4 @@
 import numpy as np
-import pytest
 
 from tests.checking import assert_same_rows, rows_of, sql_rows
 from tests.records import app, app_trips, frame

@@ -10,9 +10,10 @@ from triplake import APP, METERED, Lake
 from triplake.plans import incremental, layout
 from triplake.plans.backfill import backfill_month
 from triplake.plans.full_run import run_lake, run_steps
-from triplake.plans.gold import RIDES_PER_HOUR, ROLLUPS
+from triplake.plans.gold import BY_HOUR, RIDES_PER_HOUR, ROLLUPS
 from triplake.plans.incremental import load_month, replace_month
 from triplake.plans.queries import partition_silver_by_day
+from triplake.plans.reconciliation import audit_files
 from triplake.plans.silver import read_silver
 from triplake.sources.landing import Source, UnreachableSourceError, land
 from triplake.sources.table import SCHEMA_FILE
@@ -117,7 +118,8 @@ def test_monthly_loads_equal_a_full_build_without_touching_earlier_trips(spark,
     assert load_month(lake, JANUARY) == {"yellow": 2, "fhvhv": 3}
 
     # January's trips are made unreadable while February loads, so opening any of them would fail.
-    january = {file: Path(file).read_bytes() for file in file_states(lake.root) if "/silver/" in file or "_2024_01" in file}
+    january_files = [file for file in file_states(lake.root) if "/silver/" in file or "_2024_01" in file]
+    january = {file: Path(file).read_bytes() for file in january_files}
     unaffected_gold = file_states(f"{RIDES_PER_HOUR.table(lake).path}/trip_month=2009-01-01")
     for file, content in january.items():
         Path(file).write_bytes(bytes(len(content)))
@@ -177,6 +179,22 @@ def test_a_repeated_backfill_adds_its_trips_once(spark, lake):
     assert_same_rows(read_silver(lake).select("provider", "fare_amount"), [("uber", 10.0), *[("other", 12.5)] * 2])
 
 
+def test_the_audit_names_the_layer_at_which_a_file_went_out_of_step(spark, lake):
+    run_lake(lake, sources(spark))
+    one_fare_changed = [app(fare=10.01), *FILES[APP, JANUARY][1:]]
+    lake.raw("app_2024_01").overwrite(frame(spark, "app_trips", one_fare_changed))
+    Path(lake.raw("app_2024_02").path, SCHEMA_FILE).unlink()
+    totals = BY_HOUR.table(lake)
+    totals.replace_partitions(totals.read().limit(0), [("metered", "2024-02-01")])
+
+    assert sorted(rows_of(audit_files(lake))) == [
+        ("app", JANUARY, 3, 3, 3, 3, "silver_differs"),
+        ("app", FEBRUARY, 0, 0, 3, 3, "raw_missing"),
+        ("metered", JANUARY, 3, 2, 2, 2, "ok"),
+        ("metered", FEBRUARY, 3, 3, 3, 0, "totals_differ"),
+    ]
+
+
 def test_day_folders_hold_every_trip_in_one_file_each(spark, awkward_dir):
     folders = partition_silver_by_day(spark, awkward_dir).toArrow()
 

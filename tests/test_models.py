@@ -31,7 +31,8 @@ def with_later_trips_changed(trips, **columns):
 def test_durations_beat_a_constant_pace_without_seeing_the_outcome(spark, lake, sample_dir):
     trips = read_trips(spark, sample_dir)
     scored = duration.backtest(lake, trips, TRAINING_CUTOFF).toPandas()
-    [(pace,)] = sql_rows(sample_dir, f"SELECT sum(trip_duration_minutes) / sum(trip_distance) FROM trips WHERE {EARLIER}")
+    minutes_per_mile = f"SELECT sum(trip_duration_minutes) / sum(trip_distance) FROM trips WHERE {EARLIER}"
+    [(pace,)] = sql_rows(sample_dir, minutes_per_mile)
     error = (scored.predicted_minutes - scored.actual_minutes).abs().mean()
     baseline = (scored.trip_distance * pace - scored.actual_minutes).abs().mean()
 
@@ -45,7 +46,8 @@ def test_durations_beat_a_constant_pace_without_seeing_the_outcome(spark, lake,
 
 
 def test_the_stored_duration_model_scores_unseen_zones_and_extreme_distances(spark, lake):
-    duration.train(lake, app_trips(spark, [app(miles=miles, seconds=miles * 200) for miles in (1.0, 2.0, 4.0, 8.0)] * 200))
+    steady_pace = [app(miles=miles, seconds=miles * 200) for miles in (1.0, 2.0, 4.0, 8.0)]
+    duration.train(lake, app_trips(spark, steady_pace * 200))
     odd = [app(route=(77, 88), miles=3.0), app(miles=1e-300), app(miles=490.0, seconds=18_000)]
     predicted = [trip.predicted_minutes for trip in duration.predict(lake, app_trips(spark, odd)).collect()]
 
@@ -107,9 +109,10 @@ def test_the_forecast_beats_last_week_without_seeing_the_week(spark, lake, sampl
     assert_same_rows([row[:4] for row in result], expected)
 
     actual, last_week, forecast = np.array([row[2:] for row in result]).T
-    assert np.mean((forecast - actual) ** 2) <= 0.7 * np.mean((last_week - actual) ** 2)
+    error = np.mean((forecast - actual) ** 2)
+    assert error <= 0.7 * np.mean((last_week - actual) ** 2)
     assert forecast.sum() == pytest.approx(actual.sum(), rel=0.1)
-    assert reported_quality(lake, demand_forecast).mean_squared_error == pytest.approx(np.mean((forecast - actual) ** 2))
+    assert reported_quality(lake, demand_forecast).mean_squared_error == pytest.approx(error)
 
     blind = demand_forecast.backtest(lake, split_at(trips, FORECAST_START)[0], FORECAST_START)
     assert_same_rows(blind.drop("actual_pickups"), [(*row[:2], *row[3:]) for row in result])
@@ -140,7 +143,8 @@ def test_zone_types_are_a_tight_and_settled_split(spark, lake, data_dir):
     assert all((distances <= np.linalg.norm(profiles - centre, axis=1) + 1e-6).all() for centre in centres.values())
     assert (distances**2).sum() <= 0.85 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
     stored = model_table(lake, zone_types.MODEL, "centres").read().drop("zones")
-    assert_same_rows(stored, [(label, *cell) for label, centre in centres.items() for cell in enumerate(centre.tolist())])
+    cells = [(label, hour, share) for label, centre in centres.items() for hour, share in enumerate(centre.tolist())]
+    assert_same_rows(stored, cells)
 
 
 def test_fewer_distinct_profiles_than_types_get_a_cluster_each(spark, lake):
@@ -161,7 +165,7 @@ def test_planted_oddities_are_flagged_with_their_cause_and_ordinary_trips_are_no
     # Held-out trips are distorted to make up overcharges, stopped clocks and wrong zones.
     overcharged = later.withColumn("fare_amount", F.col("fare_amount") * 6)
     stalled = later.withColumn("trip_duration_minutes", F.col("trip_duration_minutes") * 5)
-    norms = model_table(lake, anomalies.MODEL, "distance").read()
+    norms = model_table(lake, anomalies.MODEL, "routes").read()
     short_route = norms.orderBy("route_spread", "usual_log_miles").first()
     misfiled = later.where("trip_distance > 10").withColumns(
         {name: F.lit(short_route[name]) for name in ("pickup_location_id", "dropoff_location_id")}

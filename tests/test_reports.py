@@ -3,11 +3,12 @@ from datetime import date
 import pytest
 
 from tests.checking import rows_of
-from tests.records import app, app_trips
+from tests.records import app, app_trips, frame
 from triplake import Lake
 from triplake.operators.totals import as_totals
 from triplake.plans.gold import ROLLUPS, TOP_ROUTES
 from triplake.reports import gold_reports
+from triplake.reports.request_log import answer_requests
 from triplake.sources.table import UnfinishedTableError
 
 
@@ -93,6 +94,16 @@ def test_top_routes_filters_after_the_cut_and_breaks_ties_by_zone(spark, lake):
     assert [gold_reports.top_routes(lake, limit=limit).count() for limit in (1, "200", None, "")] == [1, 200, 20, 20]
 
 
+def test_a_logged_comparison_without_either_provider_is_not_found(spark, lake):
+    for rollup in ROLLUPS:
+        rollup.store(lake, as_totals(app_trips(spark, [app(licence="HV0004")])))
+    log = [{"request_id": number, "report_name": name} for number, name in enumerate(gold_reports.REPORTS)]
+    answers = answer_requests(frame(spark, "report_requests", log), lake).drop("request_id")
+
+    expected = dict.fromkeys(gold_reports.REPORTS, ("ok", 1, 1)) | {"uber-vs-lyft": ("not_found", None, None)}
+    assert {row[0]: row[1:] for row in rows_of(answers)} == expected
+
+
 def test_a_report_needs_a_built_lake(lake):
     with pytest.raises(UnfinishedTableError, match="provider_summary"):
         gold_reports.provider_summary(lake)

@@ -30,7 +30,8 @@ def test_nan_fares_rank_above_infinite_ones(spark):
 
 
 def test_distinct_routes_are_within_five_percent(spark, data_dir):
-    exact = "SELECT provider, trip_date, list(concat(pickup_location_id, '>', dropoff_location_id)) FROM trips GROUP BY ALL"
+    route = "concat(pickup_location_id, '>', dropoff_location_id)"
+    exact = f"SELECT provider, trip_date, list({route}) FROM trips GROUP BY ALL"
     routes = {(provider, day): values for provider, day, values in sql_rows(data_dir, exact)}
     actual = rows_of(queries.approx_distinct_routes(spark, data_dir))
 
@@ -55,8 +56,8 @@ def test_a_route_sketch_stays_small_and_accurate_for_many_routes(spark):
 
 
 def test_the_sample_covers_every_stratum_and_estimates_revenue(spark, sample_dir):
-    columns = "provider, trip_date, pickup_datetime, pickup_location_id, dropoff_location_id, trip_distance, fare_amount"
-    population = sql_rows(sample_dir, f"SELECT {columns} FROM trips")
+    columns = "pickup_datetime, pickup_location_id, dropoff_location_id, trip_distance, fare_amount"
+    population = sql_rows(sample_dir, f"SELECT provider, trip_date, {columns} FROM trips")
     fares = defaultdict(list)
     for trip in population:
         fares[trip[:2]].append(trip[-1])

@@ -130,7 +130,8 @@ def put_single_file(lake, name, record):
 
 def test_files_from_other_tools_are_read_together_despite_drifting_schemas(spark, lake):
     record = metered(passenger_count=2.0, PULocationID=7)
-    put_single_file(lake, "yellow_2024_01", {k: v for k, v in record.items() if k not in ("file_month", "pulocationid")})
+    del record["file_month"], record["pulocationid"]
+    put_single_file(lake, "yellow_2024_01", record)
     deliver(lake, METERED, FEBRUARY, [metered()])
 
     raw = read_monthly_files(spark, METERED, monthly_files(lake, METERED))

@@ -3,19 +3,34 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from triplake.feeds import APP, METERED, ROUTE
+from triplake.feeds import APP, METERED, ROUTE, Feed
 from triplake.functions import clock
 from triplake.functions.numbers import is_finite
 from triplake.functions.trips import DAYPARTS, daypart, trip_month
 from triplake.operators.asof import asof_join
-from triplake.operators.cleaning import clean
+from triplake.operators.cleaning import clean, union_all
 from triplake.operators.lookup import join_lookup
 from triplake.operators.ranking import group_total
 from triplake.operators.regression import fit_plane
+from triplake.sources.dataset import RawFeeds
 
 # Miles at which the distance bands begin.
 DISTANCE_BANDS = (0, 1, 2, 5, 10, 20)
 
+# The raw columns of each feed that riders pay besides fare and tip, by kind.
+EXTRA_CHARGES = {
+    METERED: {
+        "tolls": ("tolls_amount",),
+        "taxes": ("mta_tax", "improvement_surcharge"),
+        "surcharges": ("extra", "congestion_surcharge", "airport_fee"),
+    },
+    APP: {
+        "tolls": ("tolls",),
+        "taxes": ("sales_tax", "bcf"),
+        "surcharges": ("congestion_surcharge", "airport_fee"),
+    },
+}
+
 
 def _provider_segments(trips: DataFrame, segment: Column) -> DataFrame:
     """Rides and fares per provider and segment, beside the provider's totals."""
@@ -151,6 +166,33 @@ def tipping(metered_raw: DataFrame, app_raw: DataFrame) -> DataFrame:
     )
 
 
+def all_in_prices(raw_feeds: RawFeeds) -> DataFrame:
+    """What riders pay in all, per provider and month: fares, tips, tolls, taxes and surcharges.
+
+    Revenue elsewhere is the fare alone, but the feeds add different things on top of it, so only the
+    all-in price says who is cheaper. A null amount counts as 0.
+    """
+
+    def charges(feed: Feed, raw: DataFrame) -> DataFrame:
+        extras = EXTRA_CHARGES[feed]
+        trips = clean(raw, feed, keep=[column for columns in extras.values() for column in columns])
+        sums = [
+            f"{' + '.join(f'coalesce({column}, 0D)' for column in columns)} AS {kind}"
+            for kind, columns in {"fares": ["fare_amount"], "tips": ["tip_amount"], **extras}.items()
+        ]
+        return trips.selectExpr("provider", "pickup_datetime", "trip_distance AS miles", *sums)
+
+    kinds = ("fares", "tips", "tolls", "taxes", "surcharges")
+    return (
+        union_all(charges(feed, raw) for feed, raw in raw_feeds.items())
+        .groupBy("provider", trip_month())
+        .agg(F.count("*").alias("rides"), *[F.sum(name).alias(name) for name in (*kinds, "miles")])
+        .selectExpr("*", f"{' + '.join(kinds)} AS total_paid")
+        .selectExpr("*", "try_divide(fares, total_paid) AS fare_share", "total_paid / miles AS paid_per_mile")
+        .drop("miles")
+    )
+
+
 def driver_pay(trips: DataFrame) -> DataFrame:
     """Per provider and week from Monday: the share of fares paid to drivers, and their pay per occupied hour.
 

@@ -8,8 +8,15 @@ from triplake.functions import clock
 from triplake.functions.trips import trip_date
 from triplake.operators.lookup import with_zone
 from triplake.operators.quantiles import nearest_rank, ranked_histogram
+from triplake.operators.ranking import group_total
 from triplake.operators.timelines import count_neighbours, hourly_overlap, max_matching
 
+# Services that an app rider can ask for, with the raw flags for asking and for getting them.
+SERVICE_FLAGS = {
+    "shared": ("shared_request_flag", "shared_match_flag"),
+    "wheelchair": ("wav_request_flag", "wav_match_flag"),
+}
+
 
 def _trip_ends(trips: DataFrame, *keep: Column | str) -> DataFrame:
     """Two rows per trip, one for each end: `is_dropoff`, `location_id` and `second`."""
@@ -61,6 +68,21 @@ def wait_times(trips: DataFrame, zones: DataFrame) -> DataFrame:
     return _wait_statistics(located, ["provider", "borough", "pickup_hour"])
 
 
+def service_levels(trips: DataFrame) -> DataFrame:
+    """How often riders who ask for a shared or wheelchair-accessible ride get one, and how long they wait.
+
+    One row per provider, `service` and whether it `was_provided`. Trips that ask for neither are the
+    'standard' service, for comparison, and a trip that asks for both counts for each. The trips need
+    `request_datetime` and the columns in `SERVICE_FLAGS`.
+    """
+    asked_nothing = " AND ".join(f"NOT {asked} <=> 'Y'" for asked, _ in SERVICE_FLAGS.values())
+    services = [f"'standard', {asked_nothing}, true"]
+    services += [f"'{name}', {asked} <=> 'Y', {got} <=> 'Y'" for name, (asked, got) in SERVICE_FLAGS.items()]
+    requests = trips.selectExpr("*", f"stack({len(services)}, {', '.join(services)}) AS (service, asked, was_provided)")
+    waits = _wait_statistics(requests.where("asked"), ["provider", "service", "was_provided"])
+    return waits.withColumn("share_of_requests", F.col("rides") / group_total("rides", "provider", "service"))
+
+
 def _wait_statistics(trips: DataFrame, keys: list[str]) -> DataFrame:
     wait = clock.epoch_second("pickup_datetime") - clock.epoch_second("request_datetime")
     return (

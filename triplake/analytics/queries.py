@@ -67,6 +67,11 @@ def tipping_by_provider(spark: SparkSession, data_dir: str) -> DataFrame:
     return fares.tipping(raw_feeds[METERED], raw_feeds[APP])
 
 
+def all_in_trip_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What riders pay each provider per month once tips, tolls, taxes and surcharges are added."""
+    return fares.all_in_prices(read_feeds(spark, data_dir))
+
+
 def driver_pay_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly share of app fares that reaches drivers, and their pay per occupied hour."""
     return fares.driver_pay(read_trips(spark, data_dir, [APP], keep=["driver_pay"]))
@@ -113,6 +118,12 @@ def pickup_wait_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.wait_times(trips, read_table(spark, data_dir, "zones"))
 
 
+def special_service_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often requests for shared and wheelchair-accessible rides are met, and how long those riders wait."""
+    flags = [flag for pair in fleet.SERVICE_FLAGS.values() for flag in pair]
+    return fleet.service_levels(read_trips(spark, data_dir, [APP], keep=["request_datetime", *flags]))
+
+
 def poolable_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per route, the rides that could have been shared with another that left within five minutes."""
     return fleet.poolable(read_trips(spark, data_dir))

@@ -15,6 +15,8 @@ from triplake.feeds import FEEDS_BY_NAME
 from triplake.plans.backfill import backfill_month
 from triplake.plans.full_run import run_lake
 from triplake.plans.incremental import load_month, replace_month
+from triplake.plans.reconciliation import audit_files
+from triplake.plans.views import register_views
 from triplake.reports.gold_reports import REPORTS
 from triplake.session import build_session
 from triplake.sources.lake import Lake
@@ -73,6 +75,20 @@ def _backfill(spark: SparkSession, arguments: Arguments) -> None:
     print(json.dumps(backfill_month(lake, feed, arguments.month, spark.read.parquet(arguments.path))))
 
 
+def _audit(spark: SparkSession, arguments: Arguments) -> int:
+    """Check, file by file, that the raw zone, silver and the totals behind gold agree."""
+    files = sorted(audit_files(Lake(spark, arguments.lake)).collect())
+    for file in files:
+        print(json.dumps(file.asDict(), default=str))
+    return int(any(file.verdict != "ok" for file in files))
+
+
+def _sql(spark: SparkSession, arguments: Arguments) -> None:
+    """Run Spark SQL over the view `trips` and the gold tables, and print one JSON record per line."""
+    register_views(Lake(spark, arguments.lake))
+    _print_records(spark.sql(arguments.statement))
+
+
 def _report(spark: SparkSession, arguments: Arguments) -> None:
     """Print a report from the gold tables, one JSON record per line."""
     report, parameters = REPORTS[arguments.report]
@@ -121,6 +137,8 @@ def _parser() -> argparse.ArgumentParser:
         replacing.add_argument("month", type=year_and_month, help="YYYY-MM")
         replacing.add_argument("path")
 
+    command("audit", _audit)
+    command("sql", _sql).add_argument("statement")
     reports = command("report", _report).add_subparsers(dest="report", required=True)
     for name, (_, parameters) in REPORTS.items():
         report = reports.add_parser(name)

@@ -27,7 +27,7 @@ UNUSUAL_SCORE = 5.0
 TRIM_DEVIATIONS = 3.5
 # A route or provider needs this many trips before anything is called unusual for it.
 MIN_TRIPS = 10
-# No deviation below these, as logarithms, is ever surprising, even where a tariff or a road is exact.
+# The least standard errors, as logarithms, so that an exact tariff or road doesn't make trifles unusual.
 MIN_SPREAD = 0.05
 MIN_ROUTE_SPREAD = 0.2
 DISTANCE_STEPS_PER_E_FOLD = 50
@@ -37,50 +37,40 @@ REGRESSIONS = {
     "duration": ("log_minutes", "log_miles", "congestion"),
     "fare": ("log_fare", "log_miles", "log_minutes"),
 }
-ASPECTS = ("distance", *REGRESSIONS)
 
 
 def train(lake: Lake, trips: DataFrame) -> None:
     """Learn and store the usual distance per route, the congestion per hour and the fits per provider."""
-    step = F.rint(F.log("trip_distance") * DISTANCE_STEPS_PER_E_FOLD) / DISTANCE_STEPS_PER_E_FOLD
-    # The 16th and 84th percentiles lie one standard deviation either side of a normal distribution's centre.
-    spread = F.greatest((nearest_rank(84) - nearest_rank(16)) / 2, F.lit(MIN_ROUTE_SPREAD))
-    norms = {
-        "distance": ranked_histogram(trips, ROUTE, step)
-        .where(F.col("known") >= MIN_TRIPS)
-        .groupBy(*ROUTE)
-        .agg(nearest_rank(50).alias("usual_log_miles"), spread.alias("route_spread")),
-        "congestion": trips.groupBy("pickup_hour").agg(
-            F.expr("avg(ln(trip_duration_minutes) - ln(trip_distance))").alias("congestion")
-        ),
-    }
+    norms = {"routes": _route_norms(trips), "hours": _hourly_congestion(trips)}
     map_concurrently(lake.spark, lambda part: model_table(lake, MODEL, part).overwrite(norms[part]), norms)
 
-    priced = _with_logs(lake, trips.where(is_finite("fare_amount")))
-
-    def fit_twice(aspect: str) -> None:
-        rough = model_table(lake, MODEL, f"{aspect}_untrimmed")
-        rough.overwrite(_fit(priced, aspect))
-        typical = _with_deviation(priced, rough.read(), aspect).where(f"abs({aspect}_deviation) <= {TRIM_DEVIATIONS}")
-        model_table(lake, MODEL, aspect).overwrite(_fit(typical, aspect))
-
-    map_concurrently(lake.spark, fit_twice, REGRESSIONS)
+    cases = ", ".join(f"'{aspect}', {', '.join(columns)}" for aspect, columns in REGRESSIONS.items())
+    points = _with_logs(lake, trips.where(is_finite("fare_amount"))).selectExpr(
+        "provider", f"stack({len(REGRESSIONS)}, {cases}) AS (aspect, y, a, b)"
+    )
+    rough_fits = model_table(lake, MODEL, "untrimmed_fits")
+    rough_fits.overwrite(_fit(points))
+    typical = points.join(rough_fits.read(), ["provider", "aspect"])
+    typical = typical.where(F.abs(_deviation("y", "a", "b")) <= TRIM_DEVIATIONS)
+    model_table(lake, MODEL, "fits").overwrite(_fit(typical))
 
 
 def score(lake: Lake, trips: DataFrame) -> DataFrame:
     """Each trip with its three signed deviations, its `score`, its `main_cause` and whether it `is_unusual`.
 
     A deviation is 0 where the stored model knows too little to judge, and infinite for a fare that
-    isn't a finite number. The model's tables are joined by their size on disk, so trips aren't shuffled
-    unless a table outgrows Spark's broadcast threshold.
+    isn't a finite number. Spark broadcasts the model's tables by their size on disk, so trips aren't
+    shuffled unless one outgrows its threshold.
     """
-    rows = _with_logs(lake, trips).join(model_table(lake, MODEL, "distance").read(), list(ROUTE), "left")
-    rows = rows.selectExpr("*", "coalesce((log_miles - usual_log_miles) / route_spread, 0D) AS distance_deviation")
-    for aspect in REGRESSIONS:
-        rows = _with_deviation(rows, model_table(lake, MODEL, aspect).read(), aspect)
-    rows = rows.withColumn("fare_deviation", F.when(is_finite("fare_amount"), F.col("fare_deviation")).otherwise(math.inf))
-
-    deviations = {aspect: F.col(f"{aspect}_deviation") for aspect in ASPECTS}
+    rows = _with_logs(lake, trips).join(model_table(lake, MODEL, "routes").read(), list(ROUTE), "left")
+    rows = rows.selectExpr("*", "nvl((log_miles - usual_log_miles) / route_spread, 0D) AS distance_deviation")
+    fits = model_table(lake, MODEL, "fits").read()
+    for aspect, (y, a, b) in REGRESSIONS.items():
+        deviation = F.when(is_finite(y), F.nvl(_deviation(y, a, b), F.lit(0.0))).otherwise(math.inf)
+        fitted = rows.join(fits.where(F.col("aspect") == aspect), "provider", "left")
+        rows = fitted.select(*rows.columns, deviation.alias(f"{aspect}_deviation"))
+
+    deviations = {aspect: F.col(f"{aspect}_deviation") for aspect in ("distance", *REGRESSIONS)}
     total = F.sqrt(sum(deviation * deviation for deviation in deviations.values()))
     return rows.select(
         "provider",
@@ -96,20 +86,35 @@ def score(lake: Lake, trips: DataFrame) -> DataFrame:
     )
 
 
+def _route_norms(trips: DataFrame) -> DataFrame:
+    step = F.rint(F.log("trip_distance") * DISTANCE_STEPS_PER_E_FOLD) / DISTANCE_STEPS_PER_E_FOLD
+    # The 16th and 84th percentiles lie one standard deviation either side of a normal distribution's centre.
+    spread = F.greatest((nearest_rank(84) - nearest_rank(16)) / 2, F.lit(MIN_ROUTE_SPREAD))
+    return (
+        ranked_histogram(trips, ROUTE, step)
+        .where(F.col("known") >= MIN_TRIPS)
+        .groupBy(*ROUTE)
+        .agg(nearest_rank(50).alias("usual_log_miles"), spread.alias("route_spread"))
+    )
+
+
+def _hourly_congestion(trips: DataFrame) -> DataFrame:
+    log_pace = F.log("trip_duration_minutes") - F.log("trip_distance")
+    return trips.groupBy("pickup_hour").agg(F.avg(log_pace).alias("congestion"))
+
+
 def _with_logs(lake: Lake, trips: DataFrame) -> DataFrame:
-    return trips.join(model_table(lake, MODEL, "congestion").read(), "pickup_hour", "left").selectExpr(
+    return trips.join(model_table(lake, MODEL, "hours").read(), "pickup_hour", "left").selectExpr(
         "*", "ln(trip_distance) AS log_miles", "ln(trip_duration_minutes) AS log_minutes", "ln(fare_amount) AS log_fare"
     )
 
 
-def _fit(rows: DataFrame, aspect: str) -> DataFrame:
-    return fit_plane(rows, ["provider"], *REGRESSIONS[aspect]).where(F.col("observations") >= MIN_TRIPS)
+def _fit(points: DataFrame) -> DataFrame:
+    return fit_plane(points, ["provider", "aspect"], "y", "a", "b").where(F.col("observations") >= MIN_TRIPS)
 
 
-def _with_deviation(rows: DataFrame, fits: DataFrame, aspect: str) -> DataFrame:
-    y, a, b = REGRESSIONS[aspect]
-    deviation = f"({y} - intercept - slope_a * {a} - slope_b * {b}) / greatest(rmse, {MIN_SPREAD}D)"
-    return rows.join(fits, "provider", "left").selectExpr(*rows.columns, f"nvl({deviation}, 0D) AS {aspect}_deviation")
+def _deviation(y: str, a: str, b: str) -> Column:
+    return F.expr(f"({y} - intercept - slope_a * {a} - slope_b * {b}) / greatest(rmse, {MIN_SPREAD}D)")
 
 
 def _largest(deviations: dict[str, Column]) -> Column:

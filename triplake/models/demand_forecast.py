@@ -92,7 +92,8 @@ def forecast_week(hourly: DataFrame, start: date) -> DataFrame:
     for cut, prior in REFINEMENTS:
         lift = (group_total("seen", ZONE, *cut) + prior) / (group_total("expected", ZONE, *cut) + prior)
         grid = grid.withColumn("expected", F.col("expected") * lift)
-    return grid.select(ZONE, "slot", (F.col("expected") * F.lit(scale)[F.expr("slot DIV 24")]).alias("forecast_pickups"))
+    forecast = F.col("expected") * F.lit(scale)[F.expr("slot DIV 24")]
+    return grid.select(ZONE, "slot", forecast.alias("forecast_pickups"))
 
 
 def _city_week(pickups: list[int], volumes: list[float]) -> tuple[list[float], list[float]]:

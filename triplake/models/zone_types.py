@@ -21,6 +21,7 @@ MAX_ITERATIONS = 1_000
 
 def daily_profiles(trips: DataFrame, min_rides: int) -> DataFrame:
     """For each zone with enough `rides`, its `profile`: the fraction of them in each of the 24 hours."""
+    profile = "transform(sequence(0, 23), hour -> coalesce(try_element_at(hours, hour), 0) / rides)"
     return (
         trips.groupBy(ZONE, "pickup_hour")
         .count()
@@ -30,7 +31,7 @@ def daily_profiles(trips: DataFrame, min_rides: int) -> DataFrame:
             F.map_from_entries(F.collect_list(F.struct("pickup_hour", "count"))).alias("hours"),
         )
         .where(F.col("rides") >= min_rides)
-        .selectExpr(ZONE, "rides", "transform(sequence(0, 23), h -> nvl(try_element_at(hours, h), 0) / rides) AS profile")
+        .selectExpr(ZONE, "rides", f"{profile} AS profile")
     )
 
 
@@ -57,7 +58,8 @@ def cluster_zones(lake: Lake, trips: DataFrame, types: int = 4, min_rides: int =
         centres.selectExpr("cluster_id", "zones", "posexplode(centre) AS (pickup_hour, share_of_day)")
     )
     distance = "sqrt(aggregate(zip_with(profile, centre, (a, b) -> (a - b) * (a - b)), 0D, (sum, x) -> sum + x))"
-    return labelled.join(centres, "cluster").selectExpr(ZONE, "rides", "cluster_id", f"{distance} AS distance_to_centre")
+    beside_centres = labelled.join(centres, "cluster")
+    return beside_centres.selectExpr(ZONE, "rides", "cluster_id", f"{distance} AS distance_to_centre")
 
 
 def _best_kmeans(points: DataFrame, types: int) -> KMeansModel:

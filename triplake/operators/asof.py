@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from triplake.functions import clock
+from triplake.sources.scratch import checkpointed
 
 
 def asof_join(
@@ -17,41 +18,45 @@ def asof_join(
     are null. Among right rows of the same time, the lowest `value` wins. Right rows without a value
     are ignored.
 
-    No pairs are formed. Both sides are reduced to distinct instants and scanned in order, one key and
-    clock hour at a time, each hour starting from the last right row of the hours before it.
+    No pairs are formed. Both sides are reduced to distinct instants, which are scanned in order, one
+    key and clock hour at a time. An instant with no match in its own hour takes the last right row
+    of the hours before, found from just one row per key and hour.
     """
-    instant = [*keys, time]
-    asked = left.selectExpr(*instant, "true AS asked", "NULL AS match_value")
-    offered = right.selectExpr(*instant, "false AS asked", f"{value} AS match_value")
-    instants = (
-        asked.unionByName(offered)
-        .groupBy(*instant)
-        .agg(F.bool_or("asked").alias("asked"), F.min("match_value").alias("match_value"))
-        .withColumns({"hour": clock.epoch_hour(time), "match_time": F.expr(f"nvl2(match_value, {time}, NULL)")})
-    )
+    scanned = checkpointed(_scan_hours(left, right, keys, time, value))
 
-    so_far = Window.partitionBy(*keys, "hour").orderBy(time).rowsBetween(Window.unboundedPreceding, 0)
-    latest = [F.last(name, ignorenulls=True).over(so_far).alias(name) for name in ("match_time", "match_value")]
+    earlier_hours = Window.partitionBy(*keys).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    carried = scanned.where("ends_hour").select(
+        *keys, "hour", F.last("latest", ignorenulls=True).over(earlier_hours).alias("carried")
+    )
     matches = (
-        instants.unionByName(_opening_rows(instants, keys, time))
-        .select(*instant, "asked", *latest)
-        .where(f"asked AND {time} - match_time <= INTERVAL '{tolerance_seconds}' SECOND")
-        .drop("asked")
+        scanned.where("asked")
+        .join(carried, [*keys, "hour"])
+        .select(*keys, time, F.coalesce("latest", "carried").alias("match"))
+        .select(*keys, time, "match.*")
+        .where(f"{time} - match_time <= INTERVAL '{tolerance_seconds}' SECOND")
     )
-    return left.join(matches, instant, "left")
+    return left.join(matches, [*keys, time], "left")
 
 
-def _opening_rows(instants: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-    """For each key and hour with left rows, the last right row of any earlier hour."""
-    hours = instants.groupBy(*keys, "hour").agg(
-        F.bool_or("asked").alias("asked"),
-        F.max("match_time").alias("match_time"),
-        F.max_by("match_value", "match_time").alias("match_value"),
-    )
-    before = Window.partitionBy(*keys).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    latest = [F.last(name, ignorenulls=True).over(before).alias(name) for name in ("match_time", "match_value")]
+def _scan_hours(left: DataFrame, right: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
+    """The `latest` right row so far within the hour, at each instant that is `asked` for or `ends_hour`."""
+    asked = left.selectExpr(*keys, time, "true AS asked", "NULL AS offer")
+    offered = right.selectExpr(*keys, time, "false AS asked", f"{value} AS offer")
+    in_hour = Window.partitionBy(*keys, "hour").orderBy(time)
+    so_far = in_hour.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    right_row = F.expr(f"IF(offer IS NULL, NULL, struct({time} AS match_time, offer AS match_value))")
     return (
-        hours.select(*keys, "hour", "asked", *latest)
-        .where("asked AND match_time IS NOT NULL")
-        .withColumns({"asked": F.lit(False), time: F.col("match_time")})
+        asked.unionByName(offered)
+        .groupBy(*keys, time)
+        .agg(F.bool_or("asked").alias("asked"), F.min("offer").alias("offer"))
+        .withColumn("hour", clock.epoch_hour(time))
+        .select(
+            *keys,
+            "hour",
+            time,
+            "asked",
+            F.lead(time).over(in_hour).isNull().alias("ends_hour"),
+            F.last(right_row, ignorenulls=True).over(so_far).alias("latest"),
+        )
+        .where("asked OR ends_hour")
     )

@@ -5,7 +5,8 @@ WITH records AS (
            tpep_pickup_datetime AS pickup_datetime, tpep_dropoff_datetime AS dropoff_datetime,
            pulocationid AS pickup_location_id, dolocationid AS dropoff_location_id,
            trip_distance, fare_amount, tip_amount, tip_amount AS recorded_tip, passenger_count,
-           vendorid, payment_type
+           vendorid, payment_type, tolls_amount, mta_tax, improvement_surcharge, extra,
+           congestion_surcharge, airport_fee
     FROM metered_trips
     UNION ALL BY NAME
     SELECT 'app' AS feed, file_month,
@@ -15,7 +16,8 @@ WITH records AS (
            pulocationid AS pickup_location_id, dolocationid AS dropoff_location_id,
            trip_miles AS trip_distance, base_passenger_fare AS fare_amount,
            coalesce(tips, 0) AS tip_amount, tips AS recorded_tip,
-           request_datetime, driver_pay
+           request_datetime, driver_pay, tolls, sales_tax, bcf, congestion_surcharge, airport_fee,
+           shared_request_flag, shared_match_flag, wav_request_flag, wav_match_flag
     FROM app_trips
 ), measured AS (
     SELECT *,
@@ -37,9 +39,9 @@ WITH records AS (
            coalesce(fare_amount > 0, false) AS has_fare,
            coalesce(feed = 'app' OR passenger_count BETWEEN 1 AND 6, false) AS has_passengers,
            coalesce(trip_seconds BETWEEN 60 AND 18000, false) AS has_duration,
-           coalesce(speed_mph < 100, false) AS has_speed
+           coalesce(speed_mph < 100, false) AS has_speed,
+           has_keys AND has_distance AND has_fare AND has_passengers AND has_duration AND has_speed AS is_clean
     FROM measured
 ), trips AS (
-    SELECT * FROM judged
-    WHERE has_keys AND has_distance AND has_fare AND has_passengers AND has_duration AND has_speed
+    SELECT * FROM judged WHERE is_clean
 )

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from triplake.feeds import FEEDS
 from triplake.operators.cleaning import union_all
-from triplake.plans.gold import GRAINS, ROLLUPS, build_gold
-from triplake.plans.silver import store_silver
+from triplake.plans.gold import GRAINS, ROLLUPS, store_gold
+from triplake.plans.silver import read_silver, store_silver
+from triplake.session import use_object_store
 from triplake.sources.lake import Lake
 from triplake.sources.landing import Source, land, require_landed
 from triplake.sources.raw_zone import fingerprint, monthly_files, read_monthly_files
@@ -25,7 +26,8 @@ def run_lake(lake: Lake, sources: Sequence[Source] = (), resume: bool = False) -
 
     With `resume`, a table is kept if it was finished and built from the raw files that are there
     now. Nothing is rebuilt if a source can't be landed; to go on without it, call `land` first and
-    pass no sources. Returns the lake's `inventory`.
+    pass no sources. Object-store settings are taken from the environment, where it has them.
+    Returns the lake's `inventory`.
     """
     for step in run_steps(lake, sources, resume):
         log.info("%s is up to date", step)
@@ -34,6 +36,7 @@ def run_lake(lake: Lake, sources: Sequence[Source] = (), resume: bool = False) -
 
 def run_steps(lake: Lake, sources: Sequence[Source] = (), resume: bool = False) -> Iterator[str]:
     """Do the work of `run_lake` lazily, yielding the name of each step once it is done."""
+    use_object_store(lake.spark)
     require_landed(land(lake, sources))
     yield "raw"
 
@@ -50,7 +53,7 @@ def run_steps(lake: Lake, sources: Sequence[Source] = (), resume: bool = False)
     derived = [definition.table(lake) for definition in (*GRAINS, *ROLLUPS)]
     inputs = "\n".join(all_inputs)
     if not (resume and _built_from(derived, inputs)):
-        build_gold(lake)
+        store_gold(lake, read_silver(lake))
         for table in derived:
             table.write_note(BUILT_FROM, inputs)
     yield "gold"

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from triplake.concurrency import map_concurrently
 from triplake.feeds import ROUTE
 from triplake.operators.totals import add_up, as_totals
-from triplake.plans.silver import read_silver
 from triplake.sources.lake import Lake
 from triplake.sources.table import Table
 
@@ -32,8 +31,8 @@ class Grain:
     def table(self, lake: Lake) -> Table:
         return lake.table("totals", self.name, partition_by=FILE_KEYS)
 
-    def compute(self, silver: DataFrame) -> DataFrame:
-        return add_up(as_totals(silver), (*FILE_KEYS, *self.keys))
+    def compute(self, trips: DataFrame) -> DataFrame:
+        return add_up(as_totals(trips), (*FILE_KEYS, *self.keys))
 
 
 BY_HOUR = Grain("by_hour", ("provider", "trip_date", "pickup_day_of_week", "pickup_hour"))
@@ -132,10 +131,12 @@ DOW_DEMAND = Rollup(
 ROLLUPS = (RIDES_PER_HOUR, PROVIDER_SUMMARY, TOP_ROUTES, DOW_DEMAND)
 
 
-def build_gold(lake: Lake) -> dict[str, int]:
-    """Overwrite the totals and all gold tables from stored silver. Returns the rows per gold table."""
-    silver = read_silver(lake)
-    map_concurrently(lake.spark, lambda grain: grain.table(lake).overwrite(grain.compute(silver)), GRAINS)
+def store_gold(lake: Lake, trips: DataFrame) -> dict[str, int]:
+    """Overwrite the totals and all gold tables. Returns the rows written per gold table.
+
+    The trips need `feed` and `file_month`, as those of `silver.read_silver` have.
+    """
+    map_concurrently(lake.spark, lambda grain: grain.table(lake).overwrite(grain.compute(trips)), GRAINS)
 
     def store(rollup: Rollup) -> tuple[str, int]:
         return rollup.name, rollup.store(lake, rollup.grain.table(lake).read())

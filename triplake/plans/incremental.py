@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from triplake.concurrency import map_concurrently
 from triplake.feeds import FEEDS, Feed
 from triplake.operators.cleaning import require_columns
-from triplake.plans.gold import BY_HOUR, GRAINS, ROLLUPS, Grain, Rollup, build_gold
+from triplake.plans.gold import BY_HOUR, GRAINS, ROLLUPS, Grain, Rollup, store_gold
 from triplake.plans.silver import create_missing_silver, read_silver, silver_rows
 from triplake.sources.lake import Lake
 from triplake.sources.raw_zone import fingerprint, monthly_file_name, monthly_files, read_monthly_files
@@ -37,7 +37,6 @@ def load_month(lake: Lake, month: date, feeds: Sequence[Feed] = FEEDS) -> dict[s
 
     def load_silver(feed: Feed) -> tuple[str, int]:
         rows = silver_rows(read_monthly_files(lake.spark, feed, files[feed]), feed)
-        rows = rows.withColumn("file_month", F.lit(month))
         return feed.silver_table, lake.silver(feed).replace_partitions(rows, [(month.isoformat(),)])
 
     rows_written = dict(map_concurrently(lake.spark, load_silver, changed))
@@ -46,7 +45,7 @@ def load_month(lake: Lake, month: date, feeds: Sequence[Feed] = FEEDS) -> dict[s
         map_concurrently(lake.spark, lambda rollup: _refresh_gold(lake, rollup, month), ROLLUPS)
     else:
         create_missing_silver(lake)
-        build_gold(lake)
+        store_gold(lake, read_silver(lake))
     for feed in changed:
         receipts.write_note(monthly_file_name(feed, month), versions[feed])
     return rows_written
@@ -63,7 +62,7 @@ def replace_month(lake: Lake, feed: Feed, month: date, raw: DataFrame) -> dict[s
     if len(landed) > 1:
         raise ValueError(f"The month is landed under several names: {', '.join(file.name for file in landed)}")
     target = landed[0].table if landed else lake.raw(monthly_file_name(feed, month))
-    target.overwrite(raw.withColumn("file_month", F.lit(month)))
+    target.overwrite(raw)
     return load_month(lake, month, [feed])
 
 

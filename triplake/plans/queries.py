@@ -13,7 +13,7 @@ from triplake.plans.deduplication import deduplicate_records, deduplicated_table
 from triplake.plans.full_run import run_lake, run_steps
 from triplake.plans.gold import DOW_DEMAND, PROVIDER_SUMMARY, RIDES_PER_HOUR, TOP_ROUTES, Rollup
 from triplake.plans.incremental import load_month, replace_month
-from triplake.plans.reconciliation import reconcile_providers
+from triplake.plans.reconciliation import audit_files, reconcile_providers
 from triplake.plans.silver import read_silver, store_silver
 from triplake.sources import dataset
 from triplake.sources.lake import Lake
@@ -97,6 +97,13 @@ def lake_resume_after_stop(spark: SparkSession, data_dir: str, stop_after: str =
     return reconcile_providers(lake)
 
 
+def lake_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a lake and check, file by file, that its raw zone, silver tables and totals agree."""
+    lake = Lake.scratch(spark)
+    run_lake(lake, _all_sources(spark, data_dir))
+    return audit_files(lake)
+
+
 def backfill_text_feed(spark: SparkSession, data_dir: str, month: date = date(2023, 12, 1)) -> DataFrame:
     """Load the all-text `app_backfill` export as the app file of `month` and return its silver trips."""
     lake = Lake.scratch(spark)

@@ -3,9 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from triplake.plans.gold import RIDES_PER_HOUR
+from triplake.feeds import FEEDS, ROUTE, TIMES
+from triplake.operators.cleaning import passes_all_rules, standardise, union_all
+from triplake.plans.gold import BY_HOUR, FILE_KEYS, RIDES_PER_HOUR
 from triplake.plans.silver import read_silver
 from triplake.sources.lake import Lake
+from triplake.sources.raw_zone import monthly_files, read_monthly_files
+
+# A number drawn from the values that a trip carries from raw to silver. Its sum doesn't depend on
+# the order of the trips, and at 24 bits it can't overflow in a file of under a trillion.
+_TRIP_CHECKSUM = (
+    f"shiftright(xxhash64(provider, {', '.join((*TIMES, *ROUTE))}, trip_distance, fare_amount, tip_amount,"
+    " bigint(passenger_count)), 40)"
+)
 
 
 def reconcile_providers(lake: Lake) -> DataFrame:
@@ -21,3 +31,38 @@ def reconcile_providers(lake: Lake) -> DataFrame:
         )
     )
     return silver.join(gold, "provider", "full")
+
+
+def audit_files(lake: Lake) -> DataFrame:
+    """Follow each monthly file through the lake, to find loads that were missed or left unfinished.
+
+    One row per feed and file month found in any layer: its `raw_rows`, the `clean_rows` among them, its
+    `silver_rows` and the `totalled_rides` from which gold is derived. The `verdict` is 'raw_missing',
+    'silver_differs' (in its rows or any of their values), 'totals_differ' or 'ok'.
+    """
+    raw = union_all(
+        standardise(read_monthly_files(lake.spark, feed, monthly_files(lake, feed)), feed, keep=["file_month"])
+        .withColumn("is_clean", passes_all_rules(feed))
+        for feed in FEEDS
+    )
+    in_raw = raw.groupBy(*FILE_KEYS).agg(
+        F.count("*").alias("raw_rows"),
+        F.count_if("is_clean").alias("clean_rows"),
+        F.expr(f"sum(IF(is_clean, {_TRIP_CHECKSUM}, 0))").alias("clean_checksum"),
+    )
+    in_silver = (
+        read_silver(lake)
+        .groupBy(*FILE_KEYS)
+        .agg(F.count("*").alias("silver_rows"), F.expr(f"sum({_TRIP_CHECKSUM})").alias("silver_checksum"))
+    )
+    in_totals = BY_HOUR.table(lake).read().groupBy(*FILE_KEYS).agg(F.sum("rides").alias("totalled_rides"))
+
+    verdict = (
+        F.when(F.col("raw_rows") == 0, "raw_missing")
+        .when(F.expr("silver_rows != clean_rows OR silver_checksum != clean_checksum"), "silver_differs")
+        .when(F.expr("totalled_rides != silver_rows"), "totals_differ")
+        .otherwise("ok")
+    )
+    layers = in_raw.join(in_silver, list(FILE_KEYS), "full").join(in_totals, list(FILE_KEYS), "full").fillna(0)
+    counts = ("raw_rows", "clean_rows", "silver_rows", "totalled_rides")
+    return layers.select(*FILE_KEYS, *counts, verdict.alias("verdict"))

@@ -1,11 +1,13 @@
 WITH described AS (
     SELECT 'metered' AS feed, * FROM (
-        SELECT file_month, {kind: typeof(COLUMNS(* EXCLUDE (file_month))), text: COLUMNS(* EXCLUDE (file_month))::VARCHAR}
+        SELECT file_month,
+               {kind: typeof(COLUMNS(* EXCLUDE (file_month))), text: COLUMNS(* EXCLUDE (file_month))::VARCHAR}
         FROM metered_trips
     ) UNPIVOT (cell FOR column_name IN (COLUMNS(* EXCLUDE (file_month))))
     UNION ALL BY NAME
     SELECT 'app' AS feed, * FROM (
-        SELECT file_month, {kind: typeof(COLUMNS(* EXCLUDE (file_month))), text: COLUMNS(* EXCLUDE (file_month))::VARCHAR}
+        SELECT file_month,
+               {kind: typeof(COLUMNS(* EXCLUDE (file_month))), text: COLUMNS(* EXCLUDE (file_month))::VARCHAR}
         FROM app_trips
     ) UNPIVOT (cell FOR column_name IN (COLUMNS(* EXCLUDE (file_month))))
 ), cells AS (

@@ -18,6 +18,7 @@ from triplake.sources.lake import Lake
 
 DEFAULT_LIMIT = 20
 MAX_LIMIT = 200
+RIVALS = ("uber", "lyft")
 
 # Weekday names by day number, from 1.
 DAY_NAMES = ["Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday"]
@@ -80,7 +81,7 @@ def provider_summary(lake: Lake) -> DataFrame:
     return figures.orderBy(F.desc("total_rides"), "provider")
 
 
-def head_to_head(lake: Lake, providers: Sequence[str] = ("uber", "lyft")) -> DataFrame:
+def head_to_head(lake: Lake, providers: Sequence[str] = RIVALS) -> DataFrame:
     """Some providers side by side, with tip rate and fare per mile as ratios of their unrounded means."""
     figures = _provider_figures(lake, without=("avg_tip_usd", "avg_speed_mph"))
     return figures.where(F.col("provider").isin(*providers)).orderBy("provider")

@@ -1,4 +1,4 @@
-"""The reports, ready to run on a data folder. Each first stores the one gold table that it reads.
+"""The reports, ready to run on a data folder. Each first stores the gold tables that it reads.
 
 With a lake that is already built, call `gold_reports` and `request_log` directly.
 """
@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from triplake.feeds import APP, FEEDS, Feed
 from triplake.operators.totals import as_totals
-from triplake.plans.gold import DOW_DEMAND, PROVIDER_SUMMARY, RIDES_PER_HOUR, TOP_ROUTES, Rollup
+from triplake.plans.gold import DOW_DEMAND, PROVIDER_SUMMARY, RIDES_PER_HOUR, TOP_ROUTES, Rollup, store_gold
 from triplake.reports import gold_reports, request_log
 from triplake.reports.gold_reports import DEFAULT_LIMIT, MAX_LIMIT, Day
 from triplake.sources.dataset import read_table, read_trips
@@ -85,3 +85,10 @@ def answer_daily_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and totals of the answer to every logged request for daily demand."""
     hourly_gold = RIDES_PER_HOUR.read(_lake_with(RIDES_PER_HOUR, spark, data_dir))
     return request_log.answer_daily_requests(read_table(spark, data_dir, "report_requests"), hourly_gold)
+
+
+def answer_report_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The status, rows and rides of the answer to every logged request, for all six reports."""
+    lake = Lake.scratch(spark)
+    store_gold(lake, read_trips(spark, data_dir, keep=["file_month"]))
+    return request_log.answer_requests(read_table(spark, data_dir, "report_requests"), lake)

@@ -4,9 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triplake.functions.parsing import parse_count, parse_date
+from triplake.operators.cleaning import union_all
+from triplake.operators.lookup import join_lookup
 from triplake.operators.range_sums import sum_over_ranges
-from triplake.reports.gold_reports import DEFAULT_LIMIT, MAX_LIMIT, REPORTS
+from triplake.operators.ranking import top_per_group
+from triplake.plans.gold import DOW_DEMAND, PROVIDER_SUMMARY, RIDES_PER_HOUR, TOP_ROUTES
+from triplake.reports.gold_reports import DEFAULT_LIMIT, MAX_LIMIT, REPORTS, RIVALS
+from triplake.sources.lake import Lake
 
+DAILY_REPORT = "rides-per-day"
 DATE_PARAMETERS = ("start_date", "end_date", "on_date")
 
 # Stands for "no provider filter" in joins. No filter can equal it, since empty text is no filter.
@@ -20,33 +26,7 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     take are ignored, and nothing is trimmed. `provider_filter`, `date_from`, `date_to` and `limit_rows`
     are null where they don't apply or the request isn't ok.
     """
-    # Parsing comes before the removal of repeated log rows, so that typed values are shuffled, not text.
-    given = requests.select(
-        "request_id",
-        F.col("report_name").isin(*REPORTS).alias("is_known"),
-        *[_if_taken(name, F.nullif(name, F.lit(""))) for name in ("provider", *DATE_PARAMETERS)],
-        _if_taken("limit", F.coalesce("row_limit", F.lit(str(DEFAULT_LIMIT)))),
-    )
-    parsed = given.withColumns(
-        {"parsed_limit": parse_count(F.col("limit"))}
-        | {f"parsed_{name}": parse_date(F.col(name)) for name in DATE_PARAMETERS}
-    )
-    bad_date = " OR ".join(f"({name} IS NOT NULL AND parsed_{name} IS NULL)" for name in DATE_PARAMETERS)
-    bad_limit = f"`limit` IS NOT NULL AND (parsed_limit BETWEEN 1 AND {MAX_LIMIT}) IS NOT TRUE"
-    status = (
-        F.when(~F.col("is_known"), "unknown_report")
-        .when(F.expr(bad_date), "bad_date")
-        .when(F.expr(bad_limit), "bad_limit")
-        .otherwise("ok")
-    )
-    filters = {
-        "provider_filter": "provider",
-        "date_from": "coalesce(parsed_start_date, parsed_on_date)",
-        "date_to": "coalesce(parsed_end_date, parsed_on_date)",
-        "limit_rows": "parsed_limit",
-    }
-    in_force = [f"IF(status = 'ok', {value}, NULL) AS {name}" for name, value in filters.items()]
-    return parsed.withColumn("status", status).selectExpr("request_id", "status", *in_force).distinct()
+    return _validated(requests).drop("report_name")
 
 
 def answer_daily_requests(requests: DataFrame, hourly_gold: DataFrame) -> DataFrame:
@@ -61,7 +41,7 @@ def answer_daily_requests(requests: DataFrame, hourly_gold: DataFrame) -> DataFr
     )
     measures = ("result_rows", "total_rides", "total_revenue")
     answers = sum_over_ranges(
-        _requests_for(requests, "rides-per-day"),
+        _with_scope(_validated(requests.where(F.col("report_name") == DAILY_REPORT))),
         _by_scope(daily),
         keys=["scope"],
         date="trip_date",
@@ -74,14 +54,89 @@ def answer_daily_requests(requests: DataFrame, hourly_gold: DataFrame) -> DataFr
     )
 
 
+def answer_requests(requests: DataFrame, lake: Lake) -> DataFrame:
+    """For every request, whatever its report: the rows of its answer and the rides that they stand for.
+
+    Both are null unless the status is 'ok'. Besides the statuses of `validate_requests` there is
+    'not_found', for a head-to-head comparison in which neither provider has trips.
+    """
+    daily = answer_daily_requests(requests, RIDES_PER_HOUR.read(lake)).withColumn("report_name", F.lit(DAILY_REPORT))
+    others = _with_scope(_validated(requests.where(F.col("report_name") != DAILY_REPORT)))
+    others = others.selectExpr("*", "coalesce(string(date_from), string(limit_rows), '') AS argument")
+    answered = join_lookup(others, _possible_answers(lake), ["report_name", "scope", "argument"], "left").withColumn(
+        "status", F.expr("IF(report_name = 'uber-vs-lyft' AND result_rows IS NULL, 'not_found', status)")
+    )
+    measures = [f"IF(status = 'ok', coalesce({name}, 0), NULL) AS {name}" for name in ("result_rows", "total_rides")]
+    return union_all(rows.selectExpr("request_id", "report_name", "status", *measures) for rows in (daily, answered))
+
+
+def _possible_answers(lake: Lake) -> DataFrame:
+    """The size of every non-empty answer to the reports that take no date range.
+
+    These have few possible requests, told apart by `scope` and one `argument`: a date, a limit or ''.
+    """
+    hours = (
+        _by_scope(RIDES_PER_HOUR.read(lake))
+        .selectExpr("*", "explode(array(string(trip_date), '')) AS argument")
+        .groupBy("scope", "argument", "pickup_hour", "provider")
+        .agg(F.sum("ride_count").alias("ride_count"))
+    )
+    busiest_first = [F.desc("ride_count"), *TOP_ROUTES.keys]
+    routes = top_per_group(_by_scope(TOP_ROUTES.read(lake)), ["scope"], busiest_first, MAX_LIMIT, "place")
+    providers = PROVIDER_SUMMARY.read(lake).selectExpr("provider", "total_rides AS ride_count", "'' AS argument")
+    result_rows = {
+        "rides-per-hour": hours,
+        "top-routes": routes.selectExpr("*", f"explode(sequence(place, {MAX_LIMIT})) AS argument"),
+        "provider-summary": _by_scope(providers),
+        "uber-vs-lyft": _by_scope(providers.where(F.col("provider").isin(*RIVALS))),
+        "day-of-week": _by_scope(DOW_DEMAND.read(lake)).selectExpr("*", "'' AS argument"),
+    }
+    tagged = union_all(
+        rows.select(F.lit(name).alias("report_name"), "scope", F.col("argument").cast("string"), "ride_count")
+        for name, rows in result_rows.items()
+    )
+    return tagged.groupBy("report_name", "scope", "argument").agg(
+        F.count("*").alias("result_rows"), F.sum("ride_count").alias("total_rides")
+    )
+
+
+def _validated(requests: DataFrame) -> DataFrame:
+    # Parsing comes before the removal of repeated log rows, so that typed values are shuffled, not text.
+    given = requests.select(
+        "request_id",
+        F.when(F.col("report_name").isin(*REPORTS), F.col("report_name")).alias("report_name"),
+        *[_if_taken(name, F.nullif(name, F.lit(""))) for name in ("provider", *DATE_PARAMETERS)],
+        _if_taken("limit", F.coalesce("row_limit", F.lit(str(DEFAULT_LIMIT)))),
+    )
+    parsed = given.withColumns(
+        {"parsed_limit": parse_count(F.col("limit"))}
+        | {f"parsed_{name}": parse_date(F.col(name)) for name in DATE_PARAMETERS}
+    )
+    bad_date = " OR ".join(f"({name} IS NOT NULL AND parsed_{name} IS NULL)" for name in DATE_PARAMETERS)
+    bad_limit = f"`limit` IS NOT NULL AND (parsed_limit BETWEEN 1 AND {MAX_LIMIT}) IS NOT TRUE"
+    status = (
+        F.when(F.col("report_name").isNull(), "unknown_report")
+        .when(F.expr(bad_date), "bad_date")
+        .when(F.expr(bad_limit), "bad_limit")
+        .otherwise("ok")
+    )
+    filters = {
+        "provider_filter": "provider",
+        "date_from": "coalesce(parsed_start_date, parsed_on_date)",
+        "date_to": "coalesce(parsed_end_date, parsed_on_date)",
+        "limit_rows": "parsed_limit",
+    }
+    in_force = [f"IF(status = 'ok', {value}, NULL) AS {name}" for name, value in filters.items()]
+    return parsed.withColumn("status", status).selectExpr("request_id", "report_name", "status", *in_force).distinct()
+
+
 def _if_taken(parameter: str, value: Column) -> Column:
     takers = [name for name, (_, parameters) in REPORTS.items() if parameter in parameters]
     return F.when(F.col("report_name").isin(takers), value).alias(parameter)
 
 
-def _requests_for(requests: DataFrame, report_name: str) -> DataFrame:
-    """One report's validated requests, with the `scope` that their provider filter selects."""
-    validated = validate_requests(requests.where(F.col("report_name") == report_name))
+def _with_scope(validated: DataFrame) -> DataFrame:
+    """Validated requests with the `scope` that their provider filter selects."""
     return validated.withColumn("scope", F.coalesce("provider_filter", F.lit(ALL_PROVIDERS)))
 
 

@@ -5,12 +5,17 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# Settings that can only be made while a session starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column makes plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Settings that apply unless the cluster or the caller has chosen otherwise.
+SQL_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
     # Sketches are kept for a few hundred groups; above Spark's default of 128 it would sort every trip.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # Streaming totals never expire, because trips may be years late, so they are kept off the heap.
@@ -18,16 +23,15 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording the Python call site of every column makes plans several times slower to build.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# S3A option and the environment variables that can supply it, in order of preference.
+# Hadoop setting and the environment variables that can supply it, in order of preference.
 OBJECT_STORE_VARIABLES = {
-    "endpoint": ("MINIO_ENDPOINT", "AWS_ENDPOINT_URL"),
-    "access.key": ("MINIO_ACCESS_KEY",),
-    "secret.key": ("MINIO_SECRET_KEY",),
+    "fs.s3a.endpoint": ("MINIO_ENDPOINT", "AWS_ENDPOINT_URL"),
+    "fs.s3a.access.key": ("MINIO_ACCESS_KEY",),
+    "fs.s3a.secret.key": ("MINIO_SECRET_KEY",),
 }
+HADOOP_PREFIX = "spark.hadoop."
 
 
 def object_store_settings(environment: Mapping[str, str]) -> dict[str, str]:
@@ -36,19 +40,30 @@ def object_store_settings(environment: Mapping[str, str]) -> dict[str, str]:
     There are no default credentials. Without keys, Hadoop's own chain applies, which covers the
     standard AWS variables and instance roles.
     """
-    options = {}
-    for option, variables in OBJECT_STORE_VARIABLES.items():
+    settings = {}
+    for setting, variables in OBJECT_STORE_VARIABLES.items():
         values = [environment[name] for name in variables if environment.get(name)]
         if values:
-            options[option] = values[0]
-    if "endpoint" in options:
-        options["path.style.access"] = "true"
-    return {f"spark.hadoop.fs.s3a.{option}": value for option, value in options.items()}
+            settings[setting] = values[0]
+    if "fs.s3a.endpoint" in settings:
+        settings["fs.s3a.path.style.access"] = "true"
+    return {HADOOP_PREFIX + setting: value for setting, value in settings.items()}
+
+
+def use_object_store(spark: SparkSession) -> None:
+    """Give a running session the environment's object-store settings, except those it was started with."""
+    started_with = spark.sparkContext.getConf()
+    for setting, value in object_store_settings(os.environ).items():
+        if not started_with.contains(setting):
+            spark._jsc.hadoopConfiguration().set(setting.removeprefix(HADOOP_PREFIX), value)
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the lake's defaults, the object store's settings and then `settings`."""
-    builder = SparkSession.builder.appName("triplake")
-    if master:
-        builder = builder.master(master)
-    return builder.config(map={**SETTINGS, **object_store_settings(os.environ), **(settings or {})}).getOrCreate()
+    """Start a session with these `settings`, the lake's defaults and the environment's object store."""
+    builder = SparkSession.builder.appName("triplake").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for setting, value in SQL_DEFAULTS.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
+    use_object_store(spark)
+    return spark

@@ -1,17 +1,17 @@
 """Finding and reading a feed's monthly files in the raw zone.
 
-A file belongs to a feed and a month by its name, such as `metered_2024_01` or `yellow_2024_01`.
+A file belongs to a feed and a month by its name alone, such as `metered_2024_01` or `yellow_2024_01`.
 """
 
 import re
-from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from triplake.concurrency import map_concurrently
 from triplake.feeds import Feed
 from triplake.operators.cleaning import conform, union_all
 from triplake.sources.lake import Lake
@@ -34,6 +34,12 @@ def monthly_file_glob(lake: Lake, feed: Feed) -> str:
     return lake.path("raw", f"{{{feed.name},{feed.silver_table}}}_[0-9][0-9][0-9][0-9]_[01][0-9].parquet")
 
 
+def month_of_scanned_file() -> Column:
+    """The month in the name of the raw file that a row is read from, where one scan covers several."""
+    name = "substring_index(substring_index(_metadata.file_path, '/raw/', -1), '.', 1)"
+    return F.expr(f"date(replace(right({name}, 7), '_', '-'))")
+
+
 def monthly_files(lake: Lake, feed: Feed, month: date | None = None) -> list[MonthlyFile]:
     """The feed's completely landed files, of all months or of one."""
     found = []
@@ -51,25 +57,17 @@ def fingerprint(files: Iterable[MonthlyFile]) -> str:
 
 
 def read_monthly_files(spark: SparkSession, feed: Feed, files: Sequence[MonthlyFile]) -> DataFrame:
-    """The needed columns of these files, with `file_month`, as one DataFrame.
+    """The needed columns of these files, with each one's `file_month`, as one DataFrame.
 
-    Files of the same schema share a scan. The others are checked and converted on their own, because
-    a single scan would fail on a changed type and read a missing column as nulls. A file without a
-    `file_month` column takes the month from its name.
+    Every file is checked and converted by its own schema, because a single scan over all of them would
+    fail on a type that changed between months and read a missing column as nulls.
     """
-    columns = {**feed.needed_columns, "file_month": "date"}
     if not files:
-        return spark.range(0).select(*[F.lit(None).cast(kind).alias(name) for name, kind in columns.items()])
-
-    scans = defaultdict(list)
-    for file in files:
-        schema = file.table.schema()
-        scans[schema, None if "file_month" in schema.names else file.month].append(file.table.path)
-
-    frames = []
-    for (schema, month_from_name), paths in scans.items():
-        rows = conform(spark.read.schema(schema).parquet(*paths), feed, label=", ".join(paths))
-        if month_from_name:
-            rows = rows.withColumn("file_month", F.lit(month_from_name))
-        frames.append(rows.select(*columns))
-    return union_all(frames)
+        columns = {**feed.needed_columns, "file_month": "date"}
+        return spark.range(0).selectExpr(*[f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items()])
+
+    def read(file: MonthlyFile) -> DataFrame:
+        rows = conform(file.table.read(), feed, label=file.table.path)
+        return rows.selectExpr(*feed.needed_columns, f"DATE '{file.month}' AS file_month")
+
+    return union_all(map_concurrently(spark, read, files))

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from triplake.concurrency import map_concurrently
-from triplake.feeds import APP, TRIP_COLUMNS
-from triplake.operators.cleaning import clean
+from triplake.feeds import APP
+from triplake.plans.silver import silver_rows
 from triplake.sources.lake import Lake
+from triplake.sources.raw_zone import month_of_scanned_file
 from triplake.sources.table import Table
 from triplake.streaming.raw_streams import raw_stream
 from triplake.streaming.sinks import append_batch, job_writer, with_batch_id
@@ -33,8 +34,7 @@ def late_trips(lake: Lake) -> DataStreamWriter:
     hours before the latest pickup accepted from the files that came earlier. That pickup is looked up
     in the stored summary, so it survives a restart. Files that arrive together are taken oldest first.
     """
-    trips = clean(raw_stream(lake, APP, file_month="date"), APP, keep=["file_month"])
-    trips = trips.select(*TRIP_COLUMNS, "file_month")
+    trips = silver_rows(raw_stream(lake, APP).withColumn("file_month", month_of_scanned_file()), APP)
     for name, rows in _outputs(trips, latest_accepted=None).items():
         lateness_table(lake, name).create_if_missing(with_batch_id(rows, 0).schema)
 
@@ -62,7 +62,11 @@ def _sort_file(lake: Lake, trips: DataFrame, month: date, batch_id: int) -> None
     (latest_accepted,) = accepted.selectExpr("string(max(latest_pickup))").first()
 
     outputs = _outputs(trips, latest_accepted)
-    map_concurrently(lake.spark, lambda name: append_batch(lateness_table(lake, name), outputs[name], batch_id), outputs)
+
+    def append(name: str) -> None:
+        append_batch(lateness_table(lake, name), outputs[name], batch_id)
+
+    map_concurrently(lake.spark, append, outputs)
 
 
 def _outputs(trips: DataFrame, latest_accepted: str | None) -> dict[str, DataFrame]:
