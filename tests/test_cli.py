@@ -39,6 +39,7 @@ def test_building_maintaining_and_reporting(triplake, published):
     status, files = triplake("audit")
     assert (status, [file["verdict"] for file in files]) == (1, ["silver_differs", "ok"])
     assert triplake("load-month", "2024-02") == (0, [{"fhvhv": 1}])
+    assert triplake("restate", "metered", "2024-01", f"{published}/none") == (2, [])
     assert triplake("restate", "metered", "2024-01", f"{published}/metered_restated.parquet") == (0, [{"yellow": 2}])
     assert triplake("backfill", "app", "2023-12", f"{published}/app_backfill.parquet") == (0, [{"fhvhv": 1}])
 
@@ -55,6 +56,13 @@ def test_building_maintaining_and_reporting(triplake, published):
     assert triplake("audit")[0] == 0
 
 
+def test_a_refresh_loads_what_has_landed_once(triplake, published):
+    triplake("land", f"app_2024_02={published}/app_trips.parquet")
+
+    assert triplake("refresh") == (0, [{"month": "2024-02", "fhvhv": 1}])
+    assert triplake("refresh") == (0, [])
+
+
 def test_a_stream_catches_up_with_the_raw_zone(triplake, lake, published):
     triplake("land", f"app_2024_02={published}/app_trips.parquet")
 

@@ -3,20 +3,22 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.checking import assert_same_rows, file_states, rows_of, run_sql
 from tests.records import FEBRUARY, JANUARY, app, app_trips, deliver, frame, metered, monthly_source
 from triplake import APP, METERED, Lake
+from triplake.operators.cleaning import RULES, MissingColumnsError
 from triplake.plans import incremental, layout
 from triplake.plans.backfill import backfill_month
 from triplake.plans.full_run import run_lake, run_steps
 from triplake.plans.gold import BY_HOUR, RIDES_PER_HOUR, ROLLUPS
-from triplake.plans.incremental import load_month, replace_month
+from triplake.plans.incremental import load_month, load_new_months, replace_month
 from triplake.plans.queries import partition_silver_by_day
 from triplake.plans.reconciliation import audit_files
 from triplake.plans.silver import read_silver
 from triplake.sources.landing import Source, UnreachableSourceError, land
-from triplake.sources.table import SCHEMA_FILE
+from triplake.sources.table import SCHEMA_FILE, UnfinishedTableError
 from triplake.sql_checks import load_sql
 
 # February's files hold late January trips and a trip with a wrong clock.
@@ -78,9 +80,9 @@ def test_a_rerun_replaces_the_tables_with_equal_ones(spark, lake, full_build):
     assert hours == sorted(hours)
 
 
-@pytest.mark.parametrize("steps_done", [1, 2, 3, 4])
+@pytest.mark.parametrize("steps_done", range(1, 9))
 def test_resuming_keeps_finished_work_and_ends_like_an_unbroken_run(spark, lake, full_build, steps_done):
-    list(islice(run_steps(lake, sources(spark), resume=True), steps_done))
+    list(islice(run_steps(lake, sources(spark), resume=True, files_at_once=1), steps_done))
     finished = file_states(lake.root)
     run_lake(lake, sources(spark), resume=True)
 
@@ -88,9 +90,22 @@ def test_resuming_keeps_finished_work_and_ends_like_an_unbroken_run(spark, lake,
     assert_same_contents(lake, full_build)
 
 
+def run_until(lake, last_step, **options):
+    assert last_step in run_steps(lake, sources(lake.spark), files_at_once=1, **options)
+
+
+def test_a_table_that_lacks_some_of_its_months_is_unreadable(spark, lake):
+    run_lake(lake, sources(spark))
+    run_until(lake, "silver/fhvhv/2024-01-01")
+
+    assert lake.silver(METERED).read().count() == 5
+    with pytest.raises(UnfinishedTableError, match="fhvhv"):
+        read_silver(lake)
+
+
 def test_resuming_rewrites_half_written_tables(spark, lake, full_build):
-    list(islice(run_steps(lake, sources(spark), resume=True), 3))
-    for table in (lake.raw("app_2024_01"), lake.silver(APP)):
+    run_until(lake, "silver/fhvhv", resume=True)
+    for table in (lake.raw("app_2024_01"), lake.silver(APP), lake.silver(APP).partition(("2024-02-01",))):
         Path(min(file_states(table.path))).write_bytes(b"")
         Path(table.path, SCHEMA_FILE).unlink()
     run_lake(lake, sources(spark), resume=True)
@@ -105,6 +120,41 @@ def test_resuming_notices_files_that_landed_since(spark, lake, full_build):
     assert_same_contents(lake, full_build)
 
 
+def test_resuming_notices_a_withdrawn_file(spark, lake, tmp_path):
+    run_lake(lake, sources(spark))
+    Path(lake.raw("app_2024_01").path).rename(tmp_path / "withdrawn")
+
+    assert [table.rides for table in run_lake(lake, resume=True).collect()] == [5, 3, 8, 8, 8, 8]
+
+
+def test_resuming_notices_a_changed_rule(spark, lake, monkeypatch):
+    run_lake(lake, sources(spark))
+    monkeypatch.setitem(RULES, "fare", "fare_amount > 15")
+
+    assert [table.rides for table in run_lake(lake, resume=True).collect()] == [1, 2, 3, 3, 3, 3]
+
+
+def test_a_file_that_lacks_a_column_stops_a_run_before_its_table_is_touched(spark, lake, full_build):
+    run_lake(lake, sources(spark))
+    lake.raw("app_2024_03").overwrite(frame(spark, "app_trips", [app()]).drop("tips"))
+    with pytest.raises(MissingColumnsError, match="app_2024_03"):
+        run_lake(lake)
+
+    assert_same_contents(lake, full_build)
+
+
+def test_full_runs_and_monthly_loads_recognise_each_others_work(spark, lake, full_build):
+    run_lake(lake, sources(spark)[:1])
+    land(lake, sources(spark))
+    assert load_new_months(lake) == {JANUARY: {"fhvhv": 3}, FEBRUARY: {"yellow": 3, "fhvhv": 3}}
+    assert_same_contents(lake, full_build)
+
+    loaded = file_states(lake.root)
+    run_lake(lake, resume=True)
+    assert load_new_months(lake) == {}
+    assert file_states(lake.root) == loaded
+
+
 def test_a_run_builds_nothing_from_an_incomplete_delivery(spark, lake, tmp_path):
     missing = Source.from_parquet(spark, "app_2024_03", str(tmp_path / "never_published"))
     with pytest.raises(UnreachableSourceError, match="app_2024_03"):
@@ -161,6 +211,25 @@ def test_a_restatement_that_died_before_gold_is_repaired_by_loading_again(spark,
     assert_same_contents(lake, restated_build)
 
 
+def test_a_replacement_that_cannot_be_read_leaves_the_landed_file_alone(spark, lake):
+    run_lake(lake, sources(spark))
+    before = file_states(lake.root)
+    unreadable = lake.raw("metered_2024_02").read().withColumn("extra", F.raise_error("bad page").cast("double"))
+    with pytest.raises(Exception, match="bad page"):
+        replace_month(lake, METERED, FEBRUARY, unreadable)
+
+    assert file_states(lake.root) == before
+
+
+def test_a_run_refuses_to_lose_a_half_replaced_month(spark, lake, full_build):
+    run_lake(lake, sources(spark))
+    lake.raw("metered_2024_02").mark_unfinished()
+    with pytest.raises(UnfinishedTableError, match="metered_2024_02"):
+        run_lake(lake)
+
+    assert_same_contents(lake, full_build)
+
+
 def test_a_month_restated_without_clean_trips_disappears(spark, lake):
     deliver(lake, METERED, JANUARY, [metered()])
     load_month(lake, JANUARY)

@@ -138,6 +138,16 @@ def test_files_from_other_tools_are_read_together_despite_drifting_schemas(spark
     assert_same_rows(raw.select("file_month", "pulocationid", "passenger_count"), [(JANUARY, 7, 2), (FEBRUARY, 1, 1)])
 
 
+def test_a_month_under_both_names_of_its_feed_is_refused(lake):
+    put_single_file(lake, "yellow_2024_13", metered())
+    put_single_file(lake, "yellow_2024_01", metered())
+    assert [file.name for file in monthly_files(lake, METERED)] == ["yellow_2024_01"]
+
+    deliver(lake, METERED, JANUARY, [metered()])
+    with pytest.raises(ValueError, match="metered_2024_01 and yellow_2024_01"):
+        monthly_files(lake, METERED)
+
+
 def test_the_file_that_lacks_a_column_is_named(spark, lake):
     put_single_file(lake, "yellow_2024_01", {k: v for k, v in metered().items() if k != "fare_amount"})
     deliver(lake, METERED, FEBRUARY, [metered()])

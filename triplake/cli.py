@@ -7,6 +7,7 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from triplake.catalog import all_queries
 from triplake.feeds import FEEDS_BY_NAME
 from triplake.plans.backfill import backfill_month
 from triplake.plans.full_run import run_lake
-from triplake.plans.incremental import load_month, replace_month
+from triplake.plans.incremental import load_month, load_new_months, replace_month
 from triplake.plans.reconciliation import audit_files
 from triplake.plans.views import register_views
 from triplake.reports.gold_reports import REPORTS
@@ -40,7 +41,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("triplake").setLevel(logging.INFO)
     try:
         return arguments.handler(spark or build_session(arguments.master), arguments) or 0
-    except (ValueError, UnfinishedTableError, UnreachableSourceError) as error:
+    except (ValueError, AnalysisException, UnfinishedTableError, UnreachableSourceError) as error:
         print(f"triplake: {error}", file=sys.stderr)
         return 2
 
@@ -63,6 +64,12 @@ def _load_month(spark: SparkSession, arguments: Arguments) -> None:
     print(json.dumps(load_month(Lake(spark, arguments.lake), arguments.month)))
 
 
+def _refresh(spark: SparkSession, arguments: Arguments) -> None:
+    """Load every month that has a new or changed file, and nothing else."""
+    for month, rows_written in load_new_months(Lake(spark, arguments.lake)).items():
+        print(json.dumps({"month": f"{month:%Y-%m}", **rows_written}))
+
+
 def _restate(spark: SparkSession, arguments: Arguments) -> None:
     """Replace a feed's month with a republished Parquet file."""
     lake, feed = Lake(spark, arguments.lake), FEEDS_BY_NAME[arguments.feed]
@@ -129,8 +136,9 @@ def _parser() -> argparse.ArgumentParser:
     command("land", _land).add_argument("sources", nargs="+", **sources)
     run = command("run", _run)
     run.add_argument("sources", nargs="*", **sources)
-    run.add_argument("--resume", action="store_true", help="keep the tables that are already up to date")
+    run.add_argument("--resume", action="store_true", help="keep the months and tables that are already up to date")
 
+    command("refresh", _refresh)
     command("load-month", _load_month).add_argument("month", type=year_and_month, help="YYYY-MM")
     for replacing in (command("restate", _restate), command("backfill", _backfill)):
         replacing.add_argument("feed", choices=FEEDS_BY_NAME)

@@ -26,5 +26,5 @@ def as_totals(trips: DataFrame) -> DataFrame:
 
 
 def add_up(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Coarser totals from finer ones. Spark drops the sums that nothing downstream uses."""
-    return totals.groupBy(*keys).agg(*[F.expr(f"sum({name}) AS {name}") for name in SUMS])
+    """Coarser totals from finer ones, with the same sums. Spark drops those that nothing downstream uses."""
+    return totals.groupBy(*keys).agg(*[F.expr(f"sum({name}) AS {name}") for name in totals.columns if name in SUMS])

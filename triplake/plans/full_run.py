@@ -6,63 +6,57 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from triplake.concurrency import MAX_CONCURRENT_JOBS
 from triplake.feeds import FEEDS
 from triplake.operators.cleaning import union_all
-from triplake.plans.gold import GRAINS, ROLLUPS, store_gold
-from triplake.plans.silver import read_silver, store_silver
+from triplake.plans.gold import ROLLUPS, is_gold_finished, store_gold
+from triplake.plans.receipts import gold_receipts, receipts_for, require_loaded_files_whole, save_gold_receipts
+from triplake.plans.silver import read_silver, rebuild_silver
 from triplake.session import use_object_store
 from triplake.sources.lake import Lake
 from triplake.sources.landing import Source, land, require_landed
-from triplake.sources.raw_zone import fingerprint, monthly_files, read_monthly_files
+from triplake.sources.raw_zone import monthly_files
 from triplake.sources.table import Table
 
 log = logging.getLogger(__name__)
 
-BUILT_FROM = "built_from"
-
 
 def run_lake(lake: Lake, sources: Sequence[Source] = (), resume: bool = False) -> DataFrame:
     """Land the sources, rebuild silver from the whole raw zone and gold from silver.
 
-    With `resume`, a table is kept if it was finished and built from the raw files that are there
-    now. Nothing is rebuilt if a source can't be landed; to go on without it, call `land` first and
-    pass no sources. Object-store settings are taken from the environment, where it has them.
-    Returns the lake's `inventory`.
+    With `resume`, a month of silver, or all of gold, is kept if it was finished and built from today's
+    raw files by today's rules. Nothing is rebuilt if a source can't be landed; to go on without it, call
+    `land` first and pass no sources. Object-store settings are taken from the environment, where it has
+    them. Returns the lake's `inventory`.
     """
     for step in run_steps(lake, sources, resume):
         log.info("%s is up to date", step)
     return inventory(lake)
 
 
-def run_steps(lake: Lake, sources: Sequence[Source] = (), resume: bool = False) -> Iterator[str]:
+def run_steps(
+    lake: Lake, sources: Sequence[Source] = (), resume: bool = False, files_at_once: int = MAX_CONCURRENT_JOBS
+) -> Iterator[str]:
     """Do the work of `run_lake` lazily, yielding the name of each step once it is done."""
     use_object_store(lake.spark)
     require_landed(land(lake, sources))
+    require_loaded_files_whole(lake)
     yield "raw"
 
-    all_inputs = []
+    receipts = {}
     for feed in FEEDS:
         files = monthly_files(lake, feed)
-        inputs = fingerprint(files)
-        if not (resume and _built_from([lake.silver(feed)], inputs)):
-            store_silver(lake, {feed: read_monthly_files(lake.spark, feed, files)})
-            lake.silver(feed).write_note(BUILT_FROM, inputs)
-        all_inputs.append(inputs)
+        receipts |= receipts_for(files)
+        for file in rebuild_silver(lake, feed, files, resume, files_at_once):
+            yield f"silver/{feed.silver_table}/{file.month}"
         yield f"silver/{feed.silver_table}"
 
-    derived = [definition.table(lake) for definition in (*GRAINS, *ROLLUPS)]
-    inputs = "\n".join(all_inputs)
-    if not (resume and _built_from(derived, inputs)):
+    if not (resume and is_gold_finished(lake) and gold_receipts(lake) == receipts):
         store_gold(lake, read_silver(lake))
-        for table in derived:
-            table.write_note(BUILT_FROM, inputs)
+        save_gold_receipts(lake, receipts)
     yield "gold"
 
 
-def _built_from(tables: Sequence[Table], inputs: str) -> bool:
-    return all(table.read_note(BUILT_FROM) == inputs for table in tables)
-
-
 def inventory(lake: Lake) -> DataFrame:
     """One row per silver and gold table: the rows it stores and the rides that they stand for."""
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from triplake.concurrency import map_concurrently
 from triplake.feeds import ROUTE
-from triplake.operators.totals import add_up, as_totals
+from triplake.operators.totals import SUMS, add_up, as_totals
 from triplake.sources.lake import Lake
 from triplake.sources.table import Table
 
@@ -23,20 +23,22 @@ FILE_KEYS = ("feed", "file_month")
 
 @dataclass(frozen=True)
 class Grain:
-    """A table of totals: one row per monthly file and combination of `keys`."""
+    """A table of totals: the `sums` for each monthly file and combination of `keys`."""
 
     name: str
     keys: tuple[str, ...]
+    sums: tuple[str, ...] = tuple(SUMS)
 
     def table(self, lake: Lake) -> Table:
         return lake.table("totals", self.name, partition_by=FILE_KEYS)
 
     def compute(self, trips: DataFrame) -> DataFrame:
-        return add_up(as_totals(trips), (*FILE_KEYS, *self.keys))
+        keys = (*FILE_KEYS, *self.keys)
+        return add_up(as_totals(trips).select(*keys, *self.sums), keys)
 
 
 BY_HOUR = Grain("by_hour", ("provider", "trip_date", "pickup_day_of_week", "pickup_hour"))
-BY_ROUTE = Grain("by_route", (*ROUTE, "provider"))
+BY_ROUTE = Grain("by_route", (*ROUTE, "provider"), sums=("rides", "fares", "minutes"))
 GRAINS = (BY_HOUR, BY_ROUTE)
 
 
@@ -77,8 +79,8 @@ class Rollup:
         return rows.withColumn("trip_month", F.trunc("trip_date", "month")) if self.time_order else rows
 
     def compact(self, rows: DataFrame) -> DataFrame:
-        """One file per folder. The keys bound a folder's size, however many trips there are."""
-        return rows.repartition("trip_month") if self.time_order else rows.coalesce(1)
+        """One file per month, which the calendar keeps small. Adaptive execution sizes the other tables' files."""
+        return rows.repartition("trip_month") if self.time_order else rows
 
     def store(self, lake: Lake, totals: DataFrame) -> int:
         """Overwrite the table. Returns the number of rows written."""
@@ -131,6 +133,11 @@ DOW_DEMAND = Rollup(
 ROLLUPS = (RIDES_PER_HOUR, PROVIDER_SUMMARY, TOP_ROUTES, DOW_DEMAND)
 
 
+def is_gold_finished(lake: Lake) -> bool:
+    """Whether the totals and all gold tables are there and whole."""
+    return all(definition.table(lake).is_finished() for definition in (*GRAINS, *ROLLUPS))
+
+
 def store_gold(lake: Lake, trips: DataFrame) -> dict[str, int]:
     """Overwrite the totals and all gold tables. Returns the rows written per gold table.
 

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,15 +11,24 @@ from pyspark.sql import functions as F
 from triplake.concurrency import map_concurrently
 from triplake.feeds import FEEDS, Feed
 from triplake.operators.cleaning import require_columns
-from triplake.plans.gold import BY_HOUR, GRAINS, ROLLUPS, Grain, Rollup, store_gold
-from triplake.plans.silver import create_missing_silver, read_silver, silver_rows
+from triplake.plans.gold import GRAINS, ROLLUPS, Grain, Rollup, is_gold_finished, store_gold
+from triplake.plans.receipts import gold_receipts, receipt_for, receipts_for, save_gold_receipts
+from triplake.plans.silver import create_missing_silver, read_silver, replace_silver_month
 from triplake.sources.lake import Lake
-from triplake.sources.raw_zone import fingerprint, monthly_file_name, monthly_files, read_monthly_files
+from triplake.sources.raw_zone import MonthlyFile, monthly_file_name, monthly_files
+from triplake.sources.scratch import staged
 from triplake.sources.table import Partition
 
 log = logging.getLogger(__name__)
 
 
+def unloaded_files(lake: Lake, feeds: Sequence[Feed] = FEEDS, month: date | None = None) -> list[MonthlyFile]:
+    """The landed files, of all months or of one, that gold doesn't reflect as they are now."""
+    loaded = gold_receipts(lake)
+    landed = [file for feed in feeds for file in monthly_files(lake, feed, month)]
+    return [file for file in landed if loaded.get(file.name) != receipt_for(file)]
+
+
 def load_month(lake: Lake, month: date, feeds: Sequence[Feed] = FEEDS) -> dict[str, int]:
     """Bring silver and gold in line with the raw files of one month, reading no other month's trips.
 
@@ -27,42 +37,41 @@ def load_month(lake: Lake, month: date, feeds: Sequence[Feed] = FEEDS) -> dict[s
     A feed without a file for the month is left as it is. Returns the rows written per silver table.
     """
     month = month.replace(day=1)
-    receipts = BY_HOUR.table(lake)
-    files = {feed: monthly_files(lake, feed, month) for feed in feeds}
-    versions = {feed: fingerprint(found) for feed, found in files.items() if found}
-    changed = [feed for feed in versions if receipts.read_note(monthly_file_name(feed, month)) != versions[feed]]
-    if not changed:
+    files = unloaded_files(lake, feeds, month)
+    if not files:
         log.info("There are no new files for %s", month)
         return {}
 
-    def load_silver(feed: Feed) -> tuple[str, int]:
-        rows = silver_rows(read_monthly_files(lake.spark, feed, files[feed]), feed)
-        return feed.silver_table, lake.silver(feed).replace_partitions(rows, [(month.isoformat(),)])
-
-    rows_written = dict(map_concurrently(lake.spark, load_silver, changed))
-    if all(definition.table(lake).is_finished() for definition in (*GRAINS, *ROLLUPS)):
+    receipts, changed = gold_receipts(lake) | receipts_for(files), [file.feed for file in files]
+    row_counts = map_concurrently(lake.spark, partial(replace_silver_month, lake), files)
+    if is_gold_finished(lake):
         map_concurrently(lake.spark, lambda grain: _replace_totals(lake, grain, changed, month), GRAINS)
         map_concurrently(lake.spark, lambda rollup: _refresh_gold(lake, rollup, month), ROLLUPS)
     else:
         create_missing_silver(lake)
         store_gold(lake, read_silver(lake))
-    for feed in changed:
-        receipts.write_note(monthly_file_name(feed, month), versions[feed])
-    return rows_written
+    save_gold_receipts(lake, receipts)
+    return {feed.silver_table: row_count for feed, row_count in zip(changed, row_counts)}
+
+
+def load_new_months(lake: Lake) -> dict[date, dict[str, int]]:
+    """Load every month that has a new or changed file, oldest first. Returns the rows written per month."""
+    return {month: load_month(lake, month) for month in sorted({file.month for file in unloaded_files(lake)})}
 
 
 def replace_month(lake: Lake, feed: Feed, month: date, raw: DataFrame) -> dict[str, int]:
     """Make `raw` the feed's file of that month, in place of any landed before, and load it.
 
-    The raw zone changes too, so that a later full run gives the same tables.
+    The raw zone changes too, so that a later full run gives the same tables. A landed file is only
+    given up once its replacement has been read to the end.
     """
     month = month.replace(day=1)
     require_columns(raw, feed.needed_columns, f"The new {feed.name} file")
     landed = monthly_files(lake, feed, month)
-    if len(landed) > 1:
-        raise ValueError(f"The month is landed under several names: {', '.join(file.name for file in landed)}")
-    target = landed[0].table if landed else lake.raw(monthly_file_name(feed, month))
-    target.overwrite(raw)
+    if landed:
+        landed[0].table.overwrite(staged(raw))
+    else:
+        lake.raw(monthly_file_name(feed, month)).overwrite(raw)
     return load_month(lake, month, [feed])
 
 

@@ -87,11 +87,11 @@ def lake_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_lake(Lake.scratch(spark), _all_sources(spark, data_dir))
 
 
-def lake_resume_after_stop(spark: SparkSession, data_dir: str, stop_after: str = "silver/yellow") -> DataFrame:
-    """Stop a run after one step, resume it, and set each provider's silver beside its gold."""
+def lake_resume_after_stop(spark: SparkSession, data_dir: str, stop_in: str = "silver/fhvhv") -> DataFrame:
+    """Stop a run one month into a table, resume it, and set each provider's silver beside its gold."""
     lake, sources = Lake.scratch(spark), _all_sources(spark, data_dir)
-    for step in run_steps(lake, sources, resume=True):
-        if step == stop_after:
+    for step in run_steps(lake, sources, resume=True, files_at_once=1):
+        if step.startswith(stop_in):
             break
     run_lake(lake, sources, resume=True)
     return reconcile_providers(lake)

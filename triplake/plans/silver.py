@@ -1,6 +1,6 @@
 """The silver layer: each feed's clean trips, stored in the common schema."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 from triplake.concurrency import map_concurrently
 from triplake.feeds import FEEDS, TRIP_COLUMNS, Feed
 from triplake.operators.cleaning import clean, union_all
+from triplake.plans.receipts import receipt_for
 from triplake.sources.dataset import RawFeeds
 from triplake.sources.lake import Lake
-from triplake.sources.raw_zone import read_monthly_files
+from triplake.sources.raw_zone import MonthlyFile, read_monthly_files
+from triplake.sources.table import Partition
+
+RECEIPT = "receipt"
 
 
 def silver_rows(raw: DataFrame, feed: Feed) -> DataFrame:
@@ -19,7 +23,7 @@ def silver_rows(raw: DataFrame, feed: Feed) -> DataFrame:
 
 
 def store_silver(lake: Lake, raw_feeds: RawFeeds) -> dict[str, int]:
-    """Overwrite each feed's silver table, without a shuffle. Returns the rows written per table."""
+    """Overwrite each feed's silver table in one job, without a shuffle. Returns the rows written per table."""
 
     def store(feed: Feed) -> tuple[str, int]:
         return feed.silver_table, lake.silver(feed).overwrite(silver_rows(raw_feeds[feed], feed))
@@ -27,12 +31,66 @@ def store_silver(lake: Lake, raw_feeds: RawFeeds) -> dict[str, int]:
     return dict(map_concurrently(lake.spark, store, raw_feeds))
 
 
+def rebuild_silver(
+    lake: Lake, feed: Feed, files: Sequence[MonthlyFile], resume: bool, files_at_once: int
+) -> Iterator[MonthlyFile]:
+    """Rebuild a feed's table from all its raw files, lazily, yielding each file once its trips are stored.
+
+    Every month is a job of its own and leaves a receipt in its folder. With `resume`, months that have
+    one are kept, so a stop costs only the months under way. The table is unreadable until the last is done.
+    """
+    table, no_trips = lake.silver(feed), _no_trips(lake, feed)
+
+    def is_stored(file: MonthlyFile) -> bool:
+        return table.partition(_folder(file)).read_note(RECEIPT) == receipt_for(file)
+
+    can_keep = resume and set(table.partitions()) <= {_folder(file) for file in files}
+    missing = [file for file in files if not (can_keep and is_stored(file))]
+    # Planning checks each file's columns, so a bad one is found before anything is overwritten.
+    trips = {file.name: clean(file.read(), feed).select(*TRIP_COLUMNS) for file in missing}
+
+    def store(file: MonthlyFile) -> MonthlyFile:
+        folder, receipt = table.partition(_folder(file)), receipt_for(file)
+        folder.overwrite(trips[file.name])
+        folder.write_note(RECEIPT, receipt)
+        return file
+
+    if len(missing) == len(files) and table.exists():
+        table.overwrite(no_trips, finish=False)
+    elif missing:
+        table.mark_unfinished()
+    for first in range(0, len(missing), files_at_once):
+        yield from map_concurrently(lake.spark, store, missing[first : first + files_at_once])
+    if not table.is_finished():
+        table.mark_finished(no_trips.schema)
+
+
+def replace_silver_month(lake: Lake, file: MonthlyFile) -> int:
+    """Put one file's trips into silver, which stays readable meanwhile. Returns the rows written."""
+    table, receipt = lake.silver(file.feed), receipt_for(file)
+    rows = silver_rows(file.read(), file.feed)
+    row_count = table.replace_partitions(rows, [_folder(file)])
+    folder = table.partition(_folder(file))
+    folder.mark_finished(rows.select(*TRIP_COLUMNS).schema)
+    folder.write_note(RECEIPT, receipt)
+    return row_count
+
+
 def create_missing_silver(lake: Lake) -> None:
     """Give each feed that has delivered nothing yet a silver table without rows."""
     for feed in FEEDS:
-        lake.silver(feed).create_if_missing(silver_rows(read_monthly_files(lake.spark, feed, []), feed).schema)
+        if not lake.silver(feed).exists():
+            lake.silver(feed).mark_finished(_no_trips(lake, feed).schema)
 
 
 def read_silver(lake: Lake, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """The stored trips of these feeds as one table: the trip columns, `file_month` and `feed`."""
     return union_all(lake.silver(feed).read().withColumn("feed", F.lit(feed.name)) for feed in feeds)
+
+
+def _folder(file: MonthlyFile) -> Partition:
+    return (file.month.isoformat(),)
+
+
+def _no_trips(lake: Lake, feed: Feed) -> DataFrame:
+    return silver_rows(read_monthly_files(lake.spark, feed, []), feed)

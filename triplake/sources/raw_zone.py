@@ -4,7 +4,7 @@ A file belongs to a feed and a month by its name alone, such as `metered_2024_01
 """
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
 
@@ -20,10 +20,16 @@ from triplake.sources.table import Table
 
 
 class MonthlyFile(NamedTuple):
-    name: str
+    feed: Feed
     month: date
+    name: str
     table: Table
 
+    def read(self) -> DataFrame:
+        """The feed's needed columns in their declared types, and the `file_month`."""
+        rows = conform(self.table.read(), self.feed, label=self.table.path)
+        return rows.select(*self.feed.needed_columns, F.lit(self.month).alias("file_month"))
+
 
 def monthly_file_name(feed: Feed, month: date) -> str:
     return f"{feed.name}_{month.year:04d}_{month.month:02d}"
@@ -31,7 +37,8 @@ def monthly_file_name(feed: Feed, month: date) -> str:
 
 def monthly_file_glob(lake: Lake, feed: Feed) -> str:
     """A glob pattern that matches all of the feed's monthly files."""
-    return lake.path("raw", f"{{{feed.name},{feed.silver_table}}}_[0-9][0-9][0-9][0-9]_[01][0-9].parquet")
+    year, month = "[0-9]" * 4, "{0[1-9],1[0-2]}"
+    return lake.path("raw", f"{{{feed.name},{feed.silver_table}}}_{year}_{month}.parquet")
 
 
 def month_of_scanned_file() -> Column:
@@ -41,19 +48,19 @@ def month_of_scanned_file() -> Column:
 
 
 def monthly_files(lake: Lake, feed: Feed, month: date | None = None) -> list[MonthlyFile]:
-    """The feed's completely landed files, of all months or of one."""
-    found = []
+    """The feed's completely landed files, of all months or of one, oldest first.
+
+    A month that is there under both of the feed's names is refused, since its trips would count twice.
+    """
+    found: dict[date, MonthlyFile] = {}
     for path in StoragePath(lake.spark, monthly_file_glob(lake, feed)).matches():
         name, year, month_number = re.search(r"([^/]+_(\d{4})_(\d{2}))\.parquet$", path).groups()
-        file = MonthlyFile(name, date(int(year), int(month_number), 1), lake.raw(name))
+        file = MonthlyFile(feed, date(int(year), int(month_number), 1), name, lake.raw(name))
         if month in (None, file.month) and file.table.is_finished():
-            found.append(file)
-    return found
-
-
-def fingerprint(files: Iterable[MonthlyFile]) -> str:
-    """Text that changes when any of the files is added, replaced or withdrawn."""
-    return "\n".join(["raw files:", *(f"{file.name} {file.table.version()}" for file in files)])
+            if file.month in found:
+                raise ValueError(f"One month is landed twice, as {found[file.month].name} and {name}")
+            found[file.month] = file
+    return sorted(found.values(), key=lambda file: file.month)
 
 
 def read_monthly_files(spark: SparkSession, feed: Feed, files: Sequence[MonthlyFile]) -> DataFrame:
@@ -65,9 +72,4 @@ def read_monthly_files(spark: SparkSession, feed: Feed, files: Sequence[MonthlyF
     if not files:
         columns = {**feed.needed_columns, "file_month": "date"}
         return spark.range(0).selectExpr(*[f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items()])
-
-    def read(file: MonthlyFile) -> DataFrame:
-        rows = conform(file.table.read(), feed, label=file.table.path)
-        return rows.selectExpr(*feed.needed_columns, f"DATE '{file.month}' AS file_month")
-
-    return union_all(map_concurrently(spark, read, files))
+    return union_all(map_concurrently(spark, MonthlyFile.read, files))

@@ -32,6 +32,13 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/triplake-{uuid.uuid4().hex}"
 
 
+def staged(rows: DataFrame) -> DataFrame:
+    """Compute the rows once, into Parquet in the shared folder. For many rows that beats a checkpoint."""
+    spark, path = rows.sparkSession, scratch_path(rows.sparkSession)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage, by a reliable checkpoint in the shared folder."""
     shared_folder(rows.sparkSession)

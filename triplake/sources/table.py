@@ -3,7 +3,7 @@
 import json
 import logging
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +43,10 @@ class Table:
     sort_by: tuple[str, ...] = ()
     max_rows_per_file: int = MAX_ROWS_PER_FILE
 
+    def exists(self) -> bool:
+        """Whether anything is at the path, finished or not."""
+        return StoragePath(self.spark, self.path).exists()
+
     def is_finished(self) -> bool:
         return self._saved_schema() is not None or self._is_single_file()
 
@@ -70,6 +74,11 @@ class Table:
         folders = [path.split("/")[-len(self.partition_by) :] for path in self._file(pattern).matches()]
         return [tuple(part.partition("=")[2] for part in folder) for folder in folders]
 
+    def partition(self, values: Partition) -> "Table":
+        """One partition's folder as a table of its own, which lacks the partition columns."""
+        folder = "/".join(f"{column}={value}" for column, value in zip(self.partition_by, values))
+        return replace(self, path=f"{self.path}/{folder}", partition_by=())
+
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that these rows belong in."""
         return sorted(tuple(key.split("/")) for (key,) in rows.select(self._partition_key()).distinct().collect())
@@ -78,18 +87,28 @@ class Table:
         """A filter on the partition columns, with which Spark skips all other folders."""
         return self._partition_key().isin(["/".join(partition) for partition in partitions])
 
-    def create_if_missing(self, schema: StructType) -> None:
-        """Make a finished table without rows, unless something is at the path already."""
-        if not StoragePath(self.spark, self.path).exists():
-            self._file(SCHEMA_FILE).write_text(schema.json())
+    def mark_finished(self, schema: StructType) -> None:
+        self._file(SCHEMA_FILE).write_text(schema.json())
 
-    def overwrite(self, rows: DataFrame) -> int:
-        """Replace the whole table and its notes. Returns the number of rows written."""
+    def mark_unfinished(self) -> None:
         if self._saved_schema() is not None:
-            # An object store clears a folder file by file, so the mark is withdrawn before that begins.
             self._file(SCHEMA_FILE).write_text("")
+
+    def create_if_missing(self, schema: StructType) -> None:
+        """Make a finished table without rows, unless something is at the path already."""
+        if not self.exists():
+            self.mark_finished(schema)
+
+    def overwrite(self, rows: DataFrame, finish: bool = True) -> int:
+        """Replace the whole table and its notes. Returns the number of rows written.
+
+        Without `finish` the table stays unreadable, for a caller that has more to write.
+        """
+        # An object store clears a folder file by file, so the mark is withdrawn before that begins.
+        self.mark_unfinished()
         row_count, _ = self._write(rows, "static")
-        self._file(SCHEMA_FILE).write_text(rows.schema.json())
+        if finish:
+            self.mark_finished(rows.schema)
         return row_count
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[Partition]) -> int:
@@ -104,8 +123,7 @@ class Table:
         outdated = set(partitions) & set(self.partitions())
         row_count, written = self._write(rows, "dynamic")
         for partition in outdated - written:
-            folder = "/".join(f"{column}={value}" for column, value in zip(self.partition_by, partition))
-            rows.drop(*self.partition_by).limit(0).write.parquet(f"{self.path}/{folder}", mode="overwrite")
+            self.partition(partition).overwrite(rows.drop(*self.partition_by).limit(0))
         return row_count
 
     def write_note(self, name: str, text: str) -> None:
