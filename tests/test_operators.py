@@ -11,12 +11,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.checking import assert_same_rows, rows_of
-from triplake.operators import sampling
+from triplake.operators import asof, sampling
 from triplake.operators.asof import asof_join
 from triplake.operators.heavy_hitters import heavy_hitters
 from triplake.operators.lookup import as_lookup
 from triplake.operators.quantiles import interpolated, lower_median, nearest_rank, ranked_histogram
 from triplake.operators.range_sums import sum_over_ranges
+from triplake.operators.ranking import ranks_among
 from triplake.operators.regression import fit_plane
 from triplake.operators.sampling import stratified_sample
 from triplake.operators.timelines import bursts, count_neighbours, gaps, hourly_overlap, merge_spells
@@ -57,7 +58,10 @@ def test_lower_median_of_close_distant_and_non_finite_values(spark, chance):
     assert_same_rows(actual, [(key, len(xs), float(np.sort(xs)[(len(xs) - 1) // 2])) for key, xs in grouped(rows)])
 
 
-def test_asof_join(spark, chance):
+@pytest.mark.parametrize("crowded_above", [0, 30, 1000], ids=["by seconds", "mixed", "by days"])
+def test_asof_join(spark, chance, monkeypatch, crowded_above):
+    monkeypatch.setattr(asof, "MAX_FRACTIONAL_TIMES_PER_DAY", crowded_above)
+
     def event():
         offset = timedelta(minutes=20 * chance.randrange(200), microseconds=chance.choice([0, 0, 1]))
         return chance.randrange(3), datetime(2024, 3, 9) + offset, float(chance.randrange(5))
@@ -73,6 +77,15 @@ def test_asof_join(spark, chance):
     assert_same_rows(asof_join(*frames, ["key"], "t", "x", tolerance_seconds=7200), expected)
 
 
+def test_ranks_of_a_few_rows_among_many(spark, chance):
+    rows = [(key, value) for key in range(4) for value in chance.sample(range(-500, 500), 1 + 100 * key)]
+    sought = [rows[0], max(rows), *chance.sample(rows[1:102], 5)]
+    frames = [spark.createDataFrame(chosen, "key int, x int") for chosen in (rows, sought)]
+
+    expected = [(key, x, sum(k == key and other <= x for k, other in rows)) for key, x in sought]
+    assert_same_rows(ranks_among(*frames, ["key"], F.col("x"), sought_per_group=5), expected)
+
+
 @pytest.fixture
 def events(spark, chance):
     rows = [(chance.randrange(3), 100 * chance.randrange(-150, 150) + chance.choice([0, 0, 1])) for _ in range(300)]

@@ -1,6 +1,7 @@
 """Where rides go and how long they take.
 
 Trips are reduced to routes before any ranking or zone lookup, so a hot route is a single row by then.
+No task holds all the routes of a provider or a month, since a feed may use any number of zone ids.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -10,16 +11,18 @@ from triplake.feeds import PROVIDERS, ROUTE
 from triplake.functions.trips import busiest_route_first, trip_month
 from triplake.operators.lookup import with_zone
 from triplake.operators.quantiles import interpolated, ranked_histogram
-from triplake.operators.ranking import group_total, top_per_group
+from triplake.operators.ranking import group_total, ranks_among, top_per_group
 from triplake.operators.totals import add_up, as_totals
+from triplake.sources.scratch import checkpointed
 
 
 def top_routes_per_provider(trips: DataFrame, zones: DataFrame, count: int = 20) -> DataFrame:
     """Each provider's own busiest routes, with zone names and the running share of its rides they carry."""
-    routes = add_up(as_totals(trips), ["provider", *ROUTE])
-    routes = routes.withColumn("provider_rides", group_total("rides", "provider"))
-    busiest = top_per_group(routes, ["provider"], busiest_route_first(), count, "route_rank").withColumn(
-        "rides_so_far", F.sum("rides").over(Window.partitionBy("provider").orderBy("route_rank"))
+    routes = checkpointed(add_up(as_totals(trips), ["provider", *ROUTE]).select("provider", *ROUTE, "rides", "fares"))
+    busiest = (
+        top_per_group(routes, ["provider"], busiest_route_first(), count, "route_rank")
+        .withColumn("rides_so_far", F.sum("rides").over(Window.partitionBy("provider").orderBy("route_rank")))
+        .join(routes.groupBy("provider").agg(F.sum("rides").alias("provider_rides")), "provider")
     )
     named = with_zone(busiest, zones, "pickup_location_id", pickup_zone_name="zone_name")
     return with_zone(named, zones, "dropoff_location_id", dropoff_zone_name="zone_name").selectExpr(
@@ -95,23 +98,19 @@ def time_reliability(trips: DataFrame) -> DataFrame:
 
 def rank_changes(trips: DataFrame, count: int = 100) -> DataFrame:
     """Each month's busiest routes, with their rides and rank in the calendar month before, however low."""
-    rank = F.row_number().over(Window.partitionBy("trip_month").orderBy(*busiest_route_first()))
-    ranked = (
-        trips.groupBy(trip_month(), *ROUTE)
-        .agg(F.count("*").alias("rides"))
-        .withColumn("route_rank", rank.cast("bigint"))
-    )
-    month_number = F.year("trip_month") * 12 + F.month("trip_month")
-    month_before = Window.partitionBy(*ROUTE).orderBy(month_number).rangeBetween(-1, -1)
-    return (
-        ranked.select(
-            "trip_month",
-            "route_rank",
-            *ROUTE,
-            "rides",
-            F.coalesce(F.max("rides").over(month_before), F.lit(0)).alias("previous_rides"),
-            F.max("route_rank").over(month_before).alias("previous_rank"),
-        )
-        .where(F.col("route_rank") <= count)
-        .withColumn("rank_gain", F.col("previous_rank") - F.col("route_rank"))
+    keys = ["trip_month", *ROUTE]
+    routes = checkpointed(trips.groupBy(trip_month(), *ROUTE).agg(F.count("*").alias("rides")))
+    leaders = top_per_group(routes, ["trip_month"], busiest_route_first(), count, "route_rank")
+
+    month_before = routes.withColumn("trip_month", F.add_months("trip_month", 1))
+    busiest_first = F.struct((-F.col("rides")).alias("minus_rides"), *ROUTE)
+    previous = ranks_among(month_before, month_before.join(leaders, keys, "semi"), ["trip_month"], busiest_first, count)
+    return leaders.join(previous.select("trip_month", "sort_key.*", "rank"), keys, "left").selectExpr(
+        "trip_month",
+        "bigint(route_rank) AS route_rank",
+        *ROUTE,
+        "rides",
+        "coalesce(-minus_rides, 0) AS previous_rides",
+        "rank AS previous_rank",
+        "rank - route_rank AS rank_gain",
     )

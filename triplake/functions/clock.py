@@ -46,6 +46,12 @@ def time_of_hour(hour: str) -> Column:
     return time_of_second(F.col(hour) * HOUR)
 
 
+def has_fraction(time: str) -> Column:
+    """Whether the time lies between two whole seconds."""
+    elapsed = f"(`{time}` - {_EPOCH})"
+    return F.expr(f"{elapsed} != CAST(CAST({elapsed} AS BIGINT) AS INTERVAL SECOND)")
+
+
 def date_of(time: str) -> Column:
     """The calendar date."""
     return F.date_from_unix_date(epoch_day(time))

@@ -82,7 +82,7 @@ def _assess(members: DataFrame, edges: DataFrame, weight: float) -> _Grouping:
     )
     zones = options.groupBy(F.col("source").alias("location_id"), "linked_rides").agg(
         F.max_by("community", "is_own").alias("community"),
-        F.expr("max_by(community, struct(pull, -community))").alias("best"),
+        F.expr("max_by(community, struct(pull, ~community))").alias("best"),
         (F.expr("2 * (max(pull) - max_by(pull, is_own))") / weight).alias("gain"),
         (F.max_by("excess", "is_own") / weight).alias("contribution"),
     )

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from triplake.feeds import ROUTE
 from triplake.functions.trips import duration_seconds
-from triplake.operators.lookup import as_lookup
+from triplake.operators.lookup import broadcast_if_small
 from triplake.operators.quantiles import nearest_rank, ranked_histogram
-from triplake.sources.scratch import checkpoint_and_measure, checkpointed
+from triplake.sources.scratch import checkpoint_and_measure
 
 # A path's cost is one number, its seconds above these bits and its legs within them. The lowest cost
 # is then the fastest path with the fewest legs, and a plain hash aggregation can find it.
@@ -32,8 +32,9 @@ def fastest_paths(legs: DataFrame) -> DataFrame:
     This is Bellman-Ford from all zones at once. Each pass extends only the paths that the pass before
     improved, and passes go on until none does, so chains may have any length.
     """
-    legs = checkpointed(legs.selectExpr("*", f"shiftleft(seconds, {LEG_BITS}) + 1 AS cost"))
-    onward = as_lookup(legs.selectExpr("source AS via", "target", "cost AS leg_cost"))
+    priced = legs.selectExpr("*", f"shiftleft(seconds, {LEG_BITS}) + 1 AS cost")
+    legs, measured = checkpoint_and_measure(priced, count=F.count("*"))
+    onward = broadcast_if_small(legs.selectExpr("source AS via", "target", "cost AS leg_cost"), measured["count"])
     parallelism = legs.sparkSession.sparkContext.defaultParallelism
 
     paths = legs.selectExpr("source", "target", "cost", "true AS improved")

@@ -1,22 +1,19 @@
-"""Additive models: fitted by MLlib on pre-aggregated cells, and scored as a plain column expression.
+"""Additive models: fitted by MLlib on pre-aggregated cells, stored as a table of weights and scored by joins.
 
 A model is an intercept, a slope per numeric column and an effect per level of each categorical
 column. Trips that agree in their features are first merged into one weighted cell, so the solver's
-passes don't grow with the number of trips. Scoring needs no join and no UDF.
+passes don't grow with the number of trips. Scoring needs no shuffle and no UDF.
 """
 
-import json
 import logging
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Sequence
 
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from triplake.sources.table import Table
+from triplake.sources.constants import constant_rows
 
 log = logging.getLogger(__name__)
 
@@ -25,64 +22,22 @@ MAX_LEVELS = 2_048
 # The ridge penalty, as the weight of evidence at which an effect is believed halfway.
 PRIOR_WEIGHT = 5.0
 
+# The level is null for the intercept and the slopes.
+WEIGHTS_SCHEMA = "feature string, level string, weight double"
 INTERCEPT = "intercept"
 
 
-@dataclass
-class AdditiveModel:
-    """Fitted weights. Levels are kept as text and compared in the type of the scored column."""
-
-    intercept: float = 0.0
-    slopes: dict[str, float] = field(default_factory=dict)
-    effects: dict[str, dict[str, float]] = field(default_factory=dict)
-
-    @classmethod
-    def from_weights(cls, weights: Iterable[tuple[str, str | None, float]]) -> "AdditiveModel":
-        """From rows of feature, level (None for numeric features and the intercept) and weight."""
-        model = cls()
-        for feature, level, weight in weights:
-            if level is not None:
-                model.effects.setdefault(feature, {})[level] = weight
-            elif feature == INTERCEPT:
-                model.intercept = weight
-            else:
-                model.slopes[feature] = weight
-        return model
-
-    @classmethod
-    def load(cls, table: Table) -> "AdditiveModel":
-        return cls.from_weights(table.read().collect())
-
-    def save(self, table: Table) -> None:
-        weights = [(INTERCEPT, None, self.intercept), *((name, None, slope) for name, slope in self.slopes.items())]
-        weights += [(name, *effect) for name, levels in self.effects.items() for effect in levels.items()]
-        rows = [dict(zip(("feature", "level", "weight"), weight)) for weight in weights]
-        constant = _constant(rows, "array<struct<feature: string, level: string, weight: double>>")
-        table.overwrite(table.spark.range(1, numPartitions=1).select(F.inline(constant)))
-
-    def score(self, rows: DataFrame) -> Column:
-        """The linear predictor over the feature columns of `rows`."""
-        total = F.lit(self.intercept)
-        for name, slope in self.slopes.items():
-            total += slope * F.col(name)
-        for name, effects in self.effects.items():
-            levels = _constant(list(effects), "array<string>").cast(ArrayType(rows.schema[name].dataType))
-            by_level = F.map_from_arrays(levels, _constant(list(effects.values()), "array<double>"))
-            total += F.coalesce(F.try_element_at(by_level, F.col(name)), F.lit(0.0))
-        return total
-
-
 def fit_additive(
     cells: DataFrame, numeric: Sequence[str], categorical: Sequence[str], logistic: bool = False
-) -> AdditiveModel:
-    """Fit the mean `label` of cells that stand for `trips` trips each. Pass them checkpointed.
+) -> DataFrame:
+    """The weights that fit the mean `label` of cells that stand for `trips` trips each. Pass them checkpointed.
 
     With `logistic`, the label is the share of trips with the outcome and the model gives its log odds.
     """
     trips, label_sum = cells.selectExpr("sum(trips)", "sum(trips * label)").first()
     if not trips:
         log.warning("There are no trips to train on; the model is neutral")
-        return AdditiveModel()
+        return constant_rows(cells.sparkSession, [(INTERCEPT, None, 0.0)], WEIGHTS_SCHEMA)
 
     tokens = F.array_compact(F.array(*[F.expr(f"concat('{name}=', string({name}))") for name in categorical]))
     cells = cells.withColumn("tokens", tokens)
@@ -104,9 +59,21 @@ def fit_additive(
 
     features = [(name, None) for name in numeric] + [token.split("=", 1) for token in encoder.vocabulary]
     weights = [(*feature, float(weight)) for feature, weight in zip(features, fitted.coefficients.toArray())]
-    return AdditiveModel.from_weights([(INTERCEPT, None, fitted.intercept), *weights])
+    return constant_rows(cells.sparkSession, [(INTERCEPT, None, fitted.intercept), *weights], WEIGHTS_SCHEMA)
 
 
-def _constant(value: list, spark_type: str) -> Column:
-    """A list as one literal. `lit` would make a separate call to the JVM for every element."""
-    return F.from_json(F.lit(json.dumps(value)), spark_type)
+def with_score(rows: DataFrame, weights: DataFrame, categorical: Sequence[str]) -> DataFrame:
+    """The rows with the model's linear predictor as `score`.
+
+    Effects are broadcast, since `fit_additive` gives no more than `MAX_LEVELS` of them.
+    """
+    slopes = dict(weights.where("level IS NULL").select("feature", "weight").collect())
+    score = F.lit(slopes.pop(INTERCEPT)) + sum(slope * F.col(name) for name, slope in slopes.items())
+    types = dict(rows.dtypes)
+    for name in categorical:
+        effects = weights.where(F.col("feature") == name).select(
+            F.col("level").try_cast(types[name]).alias(name), F.col("weight").alias(f"{name}_effect")
+        )
+        rows = rows.join(F.broadcast(effects), name, "left")
+        score += F.coalesce(f"{name}_effect", F.lit(0.0))
+    return rows.withColumn("score", score)

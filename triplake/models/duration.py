@@ -14,7 +14,7 @@ from triplake.feeds import ROUTE
 from triplake.functions import clock
 from triplake.functions.numbers import clamp
 from triplake.functions.trips import is_metered
-from triplake.models.additive import AdditiveModel, fit_additive
+from triplake.models.additive import fit_additive, with_score
 from triplake.models.backtesting import model_table, report_quality, split_at
 from triplake.sources.lake import Lake
 from triplake.sources.scratch import checkpoint_and_measure
@@ -55,16 +55,15 @@ def train(lake: Lake, trips: DataFrame) -> float | None:
         )
     )
     cells, measured = checkpoint_and_measure(cells, pace=F.expr("sum(minutes) / sum(miles)"))
-    fit_additive(cells, NUMERIC, CATEGORICAL).save(model_table(lake, MODEL, "weights"))
+    model_table(lake, MODEL, "weights").overwrite(fit_additive(cells, NUMERIC, CATEGORICAL))
     return measured["pace"]
 
 
 def predict(lake: Lake, trips: DataFrame) -> DataFrame:
     """The trips with the stored model's `predicted_minutes`. Zones it never saw have no effect."""
-    model = AdditiveModel.load(model_table(lake, MODEL, "weights"))
-    features = _with_features(trips)
-    minutes = clamp(F.exp(model.score(features)), SHORTEST_MINUTES, LONGEST_MINUTES)
-    return features.select(*trips.columns, minutes.alias("predicted_minutes"))
+    scored = with_score(_with_features(trips), model_table(lake, MODEL, "weights").read(), CATEGORICAL)
+    minutes = clamp(F.exp("score"), SHORTEST_MINUTES, LONGEST_MINUTES)
+    return scored.select(*trips.columns, minutes.alias("predicted_minutes"))
 
 
 def backtest(lake: Lake, trips: DataFrame, cutoff: date) -> DataFrame:

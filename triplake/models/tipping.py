@@ -9,7 +9,7 @@ from triplake.feeds import ROUTE
 from triplake.functions import clock
 from triplake.functions.numbers import clamp
 from triplake.functions.trips import daypart
-from triplake.models.additive import AdditiveModel, fit_additive
+from triplake.models.additive import fit_additive, with_score
 from triplake.models.backtesting import model_table, report_quality, split_at
 from triplake.operators.lookup import with_zone
 from triplake.sources.lake import Lake
@@ -57,15 +57,14 @@ def train(lake: Lake, trips: DataFrame, zones: DataFrame) -> None:
             F.avg("log_fare").alias("log_fare"),
         )
     )
-    model = fit_additive(checkpointed(cells), NUMERIC, CATEGORICAL, logistic=True)
-    model.save(model_table(lake, MODEL, "weights"))
+    weights = fit_additive(checkpointed(cells), NUMERIC, CATEGORICAL, logistic=True)
+    model_table(lake, MODEL, "weights").overwrite(weights)
 
 
 def predict(lake: Lake, trips: DataFrame, zones: DataFrame) -> DataFrame:
     """The trips with the stored model's `tip_probability`."""
-    model = AdditiveModel.load(model_table(lake, MODEL, "weights"))
-    features = _with_features(trips, zones)
-    return features.select(*trips.columns, (1 / (1 + F.exp(-model.score(features)))).alias("tip_probability"))
+    scored = with_score(_with_features(trips, zones), model_table(lake, MODEL, "weights").read(), CATEGORICAL)
+    return scored.selectExpr(*trips.columns, "1 / (1 + exp(-score)) AS tip_probability")
 
 
 def quality(scored: DataFrame) -> dict[str, float | None]:

@@ -1,4 +1,4 @@
-"""An as-of join that spreads a hot key over time slices."""
+"""An as-of join in which no task scans more than about a million rows, however hot a key or an hour is."""
 
 from collections.abc import Sequence
 
@@ -6,8 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from triplake.functions import clock
+from triplake.operators.lookup import join_lookup
 from triplake.sources.scratch import checkpointed
 
+# A key's day is cut into seconds if more of its rows than this lie between whole seconds.
+MAX_FRACTIONAL_TIMES_PER_DAY = 250_000
+
 
 def asof_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], time: str, value: str, tolerance_seconds: int
@@ -19,44 +23,52 @@ def asof_join(
     are ignored.
 
     No pairs are formed. Both sides are reduced to distinct instants, which are scanned in order, one
-    key and clock hour at a time. An instant with no match in its own hour takes the last right row
-    of the hours before, found from just one row per key and hour.
+    key and slice of time at once. An instant with no match in its own slice takes the last right row
+    of the slices before, found from just one row per key and slice.
     """
-    scanned = checkpointed(_scan_hours(left, right, keys, time, value))
+    asked = left.selectExpr(*keys, time, "true AS asked", "NULL AS offer")
+    offered = right.selectExpr(*keys, time, "false AS asked", f"{value} AS offer")
+    scanned = checkpointed(_scan(_sliced_instants(asked.unionByName(offered), keys, time), keys, time))
 
-    earlier_hours = Window.partitionBy(*keys).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    carried = scanned.where("ends_hour").select(
-        *keys, "hour", F.last("latest", ignorenulls=True).over(earlier_hours).alias("carried")
+    earlier_slices = Window.partitionBy(*keys).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = scanned.where("ends_slice").select(
+        *keys, "slice", F.last("latest", ignorenulls=True).over(earlier_slices).alias("carried")
     )
-    matches = (
-        scanned.where("asked")
-        .join(carried, [*keys, "hour"])
-        .select(*keys, time, F.coalesce("latest", "carried").alias("match"))
-        .select(*keys, time, "match.*")
-        .where(f"{time} - match_time <= INTERVAL '{tolerance_seconds}' SECOND")
+    answered = scanned.where("asked AND latest IS NOT NULL").select(*keys, time, "latest.*")
+    unanswered = scanned.where("asked AND latest IS NULL").join(carried, [*keys, "slice"])
+    matches = answered.unionByName(unanswered.select(*keys, time, "carried.*"))
+    recent = matches.where(f"{time} - match_time <= INTERVAL '{tolerance_seconds}' SECOND")
+    return left.join(recent, [*keys, time], "left")
+
+
+def _sliced_instants(events: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """One row per key and instant, with the first second of its `slice`.
+
+    A day has only 86,400 whole seconds, so it makes a small slice unless it is crowded with fractions of
+    seconds. It is then cut into seconds, which have a million instants at most.
+    """
+    key_day, day = [*keys, "day"], clock.epoch_day(time).cast("bigint").alias("day")
+    crowded = (
+        events.where(clock.has_fraction(time))
+        .groupBy(*keys, day)
+        .agg((F.count("*") > MAX_FRACTIONAL_TIMES_PER_DAY).alias("is_crowded"))
+        .where("is_crowded")
     )
-    return left.join(matches, [*keys, time], "left")
+    instants = events.groupBy(*keys, time).agg(F.bool_or("asked").alias("asked"), F.min("offer").alias("offer"))
+    first_second = F.when(F.col("is_crowded"), clock.epoch_second(time)).otherwise(F.col("day") * clock.DAY)
+    return join_lookup(instants.select("*", day), crowded, key_day, "left").withColumn("slice", first_second)
 
 
-def _scan_hours(left: DataFrame, right: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
-    """The `latest` right row so far within the hour, at each instant that is `asked` for or `ends_hour`."""
-    asked = left.selectExpr(*keys, time, "true AS asked", "NULL AS offer")
-    offered = right.selectExpr(*keys, time, "false AS asked", f"{value} AS offer")
-    in_hour = Window.partitionBy(*keys, "hour").orderBy(time)
-    so_far = in_hour.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _scan(instants: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """The `latest` right row so far within the slice, at each instant that is `asked` for or `ends_slice`."""
+    in_slice = Window.partitionBy(*keys, "slice").orderBy(time)
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     right_row = F.expr(f"IF(offer IS NULL, NULL, struct({time} AS match_time, offer AS match_value))")
-    return (
-        asked.unionByName(offered)
-        .groupBy(*keys, time)
-        .agg(F.bool_or("asked").alias("asked"), F.min("offer").alias("offer"))
-        .withColumn("hour", clock.epoch_hour(time))
-        .select(
-            *keys,
-            "hour",
-            time,
-            "asked",
-            F.lead(time).over(in_hour).isNull().alias("ends_hour"),
-            F.last(right_row, ignorenulls=True).over(so_far).alias("latest"),
-        )
-        .where("asked OR ends_hour")
-    )
+    return instants.select(
+        *keys,
+        "slice",
+        time,
+        "asked",
+        F.lead(time).over(in_slice).isNull().alias("ends_slice"),
+        F.last(right_row, ignorenulls=True).over(so_far).alias("latest"),
+    ).where("asked OR ends_slice")

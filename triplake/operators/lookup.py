@@ -11,15 +11,23 @@ from triplake.sources.scratch import checkpoint_and_measure
 MAX_BROADCAST_ROWS = 1_000_000
 
 
+def broadcast_if_small(rows: DataFrame, row_count: int, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark narrow rows for broadcast if their measured count allows it.
+
+    Beyond the limit the rows are left unmarked: both sides of a join are then plain shuffles, which is
+    the shape in which adaptive execution splits a hot key over many tasks.
+    """
+    return F.broadcast(rows) if row_count <= max_broadcast_rows else rows
+
+
 def as_lookup(rows: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Compute narrow rows once, and mark them for broadcast if their count allows it.
+    """Compute and count narrow rows once, and mark them for broadcast if they are few enough.
 
     Spark can't foresee how small an aggregate of trips will be, and would shuffle all trips before
-    finding out. Beyond the limit the rows are left unmarked: both sides of a join are then plain
-    shuffles, which is the shape in which adaptive execution splits a hot key over many tasks.
+    finding out.
     """
     rows, measured = checkpoint_and_measure(rows, count=F.count("*"))
-    return F.broadcast(rows) if measured["count"] <= max_broadcast_rows else rows
+    return broadcast_if_small(rows, measured["count"], max_broadcast_rows)
 
 
 def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

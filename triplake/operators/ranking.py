@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from triplake.operators.lookup import MAX_BROADCAST_ROWS, as_lookup
+
 
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str
@@ -17,6 +19,26 @@ def top_per_group(
     return ranked.where(F.col(rank) <= count)
 
 
+def ranks_among(
+    rows: DataFrame, sought: DataFrame, keys: Sequence[str], order: Column, sought_per_group: int
+) -> DataFrame:
+    """The `rank` that each of a few `sought` rows has among all `rows` of its group, without sorting those.
+
+    `order` is an ascending sort key that no two rows of a group share; it comes back as `sort_key`.
+    Every row is counted toward the first sought row that isn't ahead of it, and the running total of
+    those counts is the rank. A group may have at most `sought_per_group` sought rows.
+    """
+    marks = sought.groupBy(*keys).agg(F.sort_array(F.collect_list(order)).alias("marks"))
+    return (
+        rows.select(*keys, order.alias("own"))
+        .join(as_lookup(marks, MAX_BROADCAST_ROWS // sought_per_group), list(keys))
+        .where("own <= element_at(marks, -1)")
+        .groupBy(*keys, F.expr("filter(marks, mark -> mark >= own)[0]").alias("sort_key"))
+        .count()
+        .select(*keys, "sort_key", F.sum("count").over(Window.partitionBy(*keys).orderBy("sort_key")).alias("rank"))
+    )
+
+
 def group_total(value: Column | str, *keys: Column | str) -> Column:
     """The sum of `value` over all rows with this row's `keys`."""
     return F.sum(value).over(Window.partitionBy(*keys))

@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from triplake.operators.lookup import as_lookup, join_lookup
-from triplake.sources.scratch import checkpointed
+from triplake.operators.lookup import broadcast_if_small
+from triplake.sources.scratch import checkpoint_and_measure, staged
 
 # Copies of one row that a single task draws for.
 COPIES_PER_CHUNK = 100_000
@@ -32,24 +32,28 @@ def stratified_sample(
     if one_in < 1 or margin <= 0:
         raise ValueError("one_in must be at least 1 and margin must be positive")
     reach = f"{margin}D * (sqrt(wanted) + {margin}D)"
-    design = as_lookup(
+    design, designed = checkpoint_and_measure(
         rows.groupBy(*strata)
         .agg(F.count("*").alias("population"))
         .selectExpr("*", f"(population + {one_in - 1}) DIV {one_in} AS wanted")
-        .selectExpr("*", f"(wanted - {reach}) / population AS sure_below", f"(wanted + {reach}) / population AS cut")
+        .selectExpr("*", f"(wanted - {reach}) / population AS sure_below", f"(wanted + {reach}) / population AS cut"),
+        strata=F.count("*"),
     )
-    candidates = checkpointed(_draws_below_cut(rows, design, strata, seed))
+    design = broadcast_if_small(design, designed["strata"])
+    candidates = staged(_draws_below_cut(rows, design, strata, seed))
 
     counts = candidates.groupBy(*strata).agg(F.count("*").alias("drawn"), F.count_if("is_sure").alias("sure"))
-    tally = checkpointed(counts.join(design, list(strata)))
-    if tally.where("wanted BETWEEN sure AND drawn").count() < design.count():
+    tally, tallied = checkpoint_and_measure(
+        counts.join(design, list(strata)), settled=F.expr("count_if(wanted BETWEEN sure AND drawn)")
+    )
+    if tallied["settled"] < designed["strata"]:
         return stratified_sample(rows, strata, one_in, seed, margin * 4)
 
     place = F.row_number().over(Window.partitionBy(*strata).orderBy("draw", *rows.columns))
     waiting = candidates.where("NOT is_sure").withColumn("place", place)
     ranked = candidates.where("is_sure").withColumn("place", F.lit(0)).unionByName(waiting)
     return (
-        join_lookup(ranked, tally, strata)
+        ranked.join(broadcast_if_small(tally, designed["strata"]), list(strata))
         .where("place <= wanted - sure")
         .selectExpr(*rows.columns, "population / wanted AS weight")
     )

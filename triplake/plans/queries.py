@@ -16,6 +16,7 @@ from triplake.plans.incremental import load_month, replace_month
 from triplake.plans.reconciliation import audit_files, reconcile_providers
 from triplake.plans.silver import read_silver, store_silver
 from triplake.sources import dataset
+from triplake.sources.constants import constant_rows
 from triplake.sources.lake import Lake
 from triplake.sources.landing import Source, land, require_landed
 from triplake.sources.scratch import checkpointed
@@ -43,8 +44,7 @@ def land_raw_files(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFra
     lake = Lake.scratch(spark)
     sources = dataset.listed_sources(spark, data_dir)
     outcomes = [(run, *outcome) for run in range(1, runs + 1) for outcome in land(lake, sources)]
-    schema = "run int, file_name string, status string, row_count bigint, error string"
-    return spark.createDataFrame(outcomes, schema)
+    return constant_rows(spark, outcomes, "run int, file_name string, status string, row_count bigint, error string")
 
 
 def silver_metered_trips(spark: SparkSession, data_dir: str) -> DataFrame:
