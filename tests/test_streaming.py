@@ -7,14 +7,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.checking import assert_same_rows, file_states, rows_of, run_sql
-from tests.records import FEBRUARY, JANUARY, MARCH, app, at, deliver, metered
+from tests.records import FEBRUARY, JANUARY, MARCH, app, at, deliver, frame, metered
 from triplake import APP, METERED
+from triplake.operators.cleaning import MissingColumnsError
 from triplake.plans.gold import RIDES_PER_HOUR
 from triplake.sources.dataset import monthly_sources, read_feeds
 from triplake.sources.landing import land
 from triplake.sources.table import Table
 from triplake.sql_checks import load_sql
-from triplake.streaming import lateness, reversals, rollups, silver, spells
+from triplake.streaming import lateness, raw_streams, reversals, rollups, silver, spells
 from triplake.streaming.jobs import STREAM_JOBS
 from triplake.streaming.replay import catch_up
 from triplake.streaming.sinks import checkpoint_path
@@ -87,6 +88,23 @@ def test_a_batch_rewrites_only_the_months_it_changes(lake):
     assert_same_rows(RIDES_PER_HOUR.read(lake).select("ride_count", "avg_fare"), [(2, 20.0), (1, 10.0)])
 
 
+def test_a_large_backlog_is_taken_in_several_batches(lake, monkeypatch):
+    monkeypatch.setattr(raw_streams, "MAX_BATCH_BYTES", 1)
+    deliver(lake, APP, JANUARY, [app(fare=10.0)])
+    deliver(lake, APP, FEBRUARY, [app(fare=30.0)])
+    catch_up(lake, rollups.rides_per_hour)
+
+    assert Path(checkpoint_path(lake, "rides_per_hour"), "commits", "1").exists()
+    assert rows_of(RIDES_PER_HOUR.read(lake).select("ride_count", "avg_fare")) == [(2, 20.0)]
+
+
+def test_a_stream_refuses_a_file_that_lacks_a_column(spark, lake):
+    lake.raw("app_2024_01").overwrite(frame(spark, "app_trips", [app()]).drop("trip_miles"))
+
+    with pytest.raises(MissingColumnsError, match="app_2024_01.parquet lacks the needed columns: trip_miles"):
+        catch_up(lake, silver.silver_trips)
+
+
 def test_an_alert_is_raised_by_the_batch_that_completes_it_and_never_again(lake):
     alerts = []
     for month, fares in ((JANUARY, [-10.0]), (FEBRUARY, [10.0, 20.0]), (MARCH, [10.0, -10.0])):
@@ -103,9 +121,22 @@ def test_future_trips_do_not_move_the_cutoff_and_diverted_trips_are_kept(lake):
     deliver(lake, APP, FEBRUARY, [app("2024-01-29 12:00"), app("2024-01-29 11:59:59.999999")])
     catch_up(lake, lateness.late_trips)
 
-    accepted, diverted = (lateness.lateness_table(lake, name).read() for name in ("accepted", "diverted"))
+    accepted, diverted = (lateness.trips_table(lake, name).read() for name in ("accepted", "diverted"))
     assert_same_rows(accepted.select("pickup_datetime"), [(at("2024-01-31 12:00"),), (at("2024-01-29 12:00"),)])
     assert_same_rows(
         diverted.select("outcome", "pickup_datetime", "cutoff"),
         [("future", at("2024-02-01 00:00"), None), ("late", at("2024-01-29 11:59:59.999999"), at("2024-01-29 12:00"))],
     )
+
+
+def test_a_month_that_arrives_after_a_newer_one_is_judged_by_that_ones_trips(lake):
+    deliver(lake, APP, FEBRUARY, [app("2024-02-01 12:00")])
+    catch_up(lake, lateness.late_trips)
+    deliver(lake, APP, JANUARY, [app("2024-01-31 12:00"), app("2024-01-05 12:00")])
+    catch_up(lake, lateness.late_trips)
+
+    cutoff = at("2024-01-30 12:00")
+    assert_same_rows(
+        lateness.read_late_trips(lake).select("file_month", "outcome", "cutoff"),
+        [(FEBRUARY, "accepted", None), (JANUARY, "accepted", cutoff), (JANUARY, "late", cutoff)],
+    )

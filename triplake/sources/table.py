@@ -75,9 +75,9 @@ class Table:
         return [tuple(part.partition("=")[2] for part in folder) for folder in folders]
 
     def partition(self, values: Partition) -> "Table":
-        """One partition's folder as a table of its own, which lacks the partition columns."""
+        """The folder for these values of the first partition columns, as a table without those columns."""
         folder = "/".join(f"{column}={value}" for column, value in zip(self.partition_by, values))
-        return replace(self, path=f"{self.path}/{folder}", partition_by=())
+        return replace(self, path=f"{self.path}/{folder}", partition_by=self.partition_by[len(values) :])
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that these rows belong in."""

@@ -4,27 +4,26 @@ This is a watermark with two differences from Spark's own: trips dated in the fu
 it, and trips behind it are kept in a side table instead of being dropped.
 """
 
-from datetime import date
+from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from triplake.concurrency import map_concurrently
 from triplake.feeds import APP
+from triplake.functions.trips import trip_date
 from triplake.plans.silver import silver_rows
 from triplake.sources.lake import Lake
-from triplake.sources.raw_zone import month_of_scanned_file
 from triplake.sources.table import Table
 from triplake.streaming.raw_streams import raw_stream
 from triplake.streaming.sinks import append_batch, job_writer, with_batch_id
 
-ALLOWED_LATENESS_HOURS = 48
+ALLOWED_LATENESS = timedelta(hours=48)
 
 
-def lateness_table(lake: Lake, name: str) -> Table:
-    """One of the job's tables: `accepted` trips, `diverted` trips, or the `summary` of each batch."""
-    return lake.table("lateness", name, partition_by=("batch_id", "file_month"))
+def trips_table(lake: Lake, destination: str) -> Table:
+    """The table of `accepted` trips, or the side table of `diverted` ones."""
+    return _both_tables(lake).partition((destination,))
 
 
 def late_trips(lake: Lake) -> DataStreamWriter:
@@ -33,14 +32,18 @@ def late_trips(lake: Lake) -> DataStreamWriter:
     A trip is future if it is dated after its file's month. It is late if it was picked up more than 48
     hours before the latest pickup accepted from the files that came earlier. That pickup is looked up
     in the stored summary, so it survives a restart. Files that arrive together are taken oldest first.
+    A batch is read twice, however many files it holds: for their cutoffs, and to fill both tables.
     """
-    trips = silver_rows(raw_stream(lake, APP).withColumn("file_month", month_of_scanned_file()), APP)
-    for name, rows in _outputs(trips, latest_accepted=None).items():
-        lateness_table(lake, name).create_if_missing(with_batch_id(rows, 0).schema)
+    trips = silver_rows(raw_stream(lake, APP), APP)
+    trips = trips.withColumn("is_future", trip_date() > F.last_day("file_month"))
+    _create_missing_tables(lake, trips)
 
     def sort_batch(batch: DataFrame, batch_id: int) -> None:
-        for (month,) in sorted(batch.select("file_month").distinct().collect()):
-            _sort_file(lake, batch.where(F.col("file_month") == month), month, batch_id)
+        earlier = _summary_table(lake).read().where(F.col("batch_id") < batch_id)
+        cutoff = _cutoff(with_batch_id(batch, batch_id), earlier)
+        append_batch(_both_tables(lake), _judged(batch, cutoff), batch_id)
+        stored = _both_tables(lake).read().where(F.col("batch_id") == batch_id)
+        append_batch(_summary_table(lake), _summarised(stored), batch_id)
 
     return job_writer(lake, "late_trips", trips).foreachBatch(sort_batch)
 
@@ -48,40 +51,64 @@ def late_trips(lake: Lake) -> DataStreamWriter:
 def read_late_trips(lake: Lake) -> DataFrame:
     """Per monthly file and outcome: the cutoff that applied, the trips and their revenue."""
     return (
-        lateness_table(lake, "summary")
+        _summary_table(lake)
         .read()
         .groupBy("file_month", "outcome")
         .agg(F.max("cutoff").alias("cutoff"), F.sum("trips").alias("trips"), F.sum("revenue").alias("revenue"))
     )
 
 
-def _sort_file(lake: Lake, trips: DataFrame, month: date, batch_id: int) -> None:
-    file_month, batch = F.col("file_month"), F.col("batch_id")
-    came_earlier = ((batch < batch_id) & (file_month != month)) | ((batch == batch_id) & (file_month < month))
-    accepted = lateness_table(lake, "summary").read().where(came_earlier).where("outcome = 'accepted'")
-    (latest_accepted,) = accepted.selectExpr("string(max(latest_pickup))").first()
+def _both_tables(lake: Lake) -> Table:
+    return lake.table("lateness", "trips", partition_by=("destination", "batch_id"))
 
-    outputs = _outputs(trips, latest_accepted)
 
-    def append(name: str) -> None:
-        append_batch(lateness_table(lake, name), outputs[name], batch_id)
+def _summary_table(lake: Lake) -> Table:
+    return lake.table("lateness", "summary", partition_by=("batch_id",))
 
-    map_concurrently(lake.spark, append, outputs)
 
+def _create_missing_tables(lake: Lake, trips: DataFrame) -> None:
+    stored = with_batch_id(_judged(trips, cutoff=F.lit(None)), 0)
+    _both_tables(lake).create_if_missing(stored.schema)
+    for destination in ("accepted", "diverted"):
+        trips_table(lake, destination).create_if_missing(stored.drop("destination").schema)
+    _summary_table(lake).create_if_missing(with_batch_id(_summarised(stored), 0).schema)
 
-def _outputs(trips: DataFrame, latest_accepted: str | None) -> dict[str, DataFrame]:
-    cutoff = F.timestamp_add("HOUR", F.lit(-ALLOWED_LATENESS_HOURS), F.lit(latest_accepted).cast("timestamp_ntz"))
-    judged = trips.withColumn("cutoff", cutoff).selectExpr(
-        "*",
-        "CASE WHEN date(pickup_datetime) > last_day(file_month) THEN 'future'"
-        " WHEN pickup_datetime < cutoff THEN 'late' ELSE 'accepted' END AS outcome",
+
+def _cutoff(batch: DataFrame, earlier_summaries: DataFrame) -> Column:
+    """Each trip's cutoff, from one row per file month, taken in the order in which the months first arrived.
+
+    A late trip is older than a pickup that was accepted before it. The latest accepted pickup is
+    therefore the latest that isn't future, which is known without judging any trip.
+    """
+    before = earlier_summaries.selectExpr("batch_id", "file_month", "outcome = 'future' AS is_future", "latest_pickup")
+    months = (
+        before.unionByName(batch.withColumnRenamed("pickup_datetime", "latest_pickup").select(*before.columns))
+        .groupBy("file_month")
+        .agg(F.min("batch_id").alias("arrived_in"), F.expr("max(IF(is_future, NULL, latest_pickup)) AS latest_pickup"))
+        .select("arrived_in", "file_month", "latest_pickup")
+    )
+    choices, latest = [F.lit(None)], None
+    for _, month, latest_in_month in sorted(months.collect()):
+        if latest:
+            cutoff = F.lit(str(latest)).cast("timestamp_ntz") - F.lit(ALLOWED_LATENESS)
+            choices.append(F.when(F.col("file_month") == month, cutoff))
+        latest = max(filter(None, (latest, latest_in_month)), default=None)
+    return F.coalesce(*reversed(choices))
+
+
+def _judged(trips: DataFrame, cutoff: Column) -> DataFrame:
+    outcome = F.when(F.col("is_future"), "future").when(F.expr("pickup_datetime < cutoff"), "late")
+    return (
+        trips.withColumn("cutoff", cutoff.cast("timestamp_ntz"))
+        .withColumn("outcome", outcome.otherwise("accepted"))
+        .withColumn("destination", F.expr("IF(outcome = 'accepted', 'accepted', 'diverted')"))
+        .drop("is_future")
+    )
+
+
+def _summarised(judged: DataFrame) -> DataFrame:
+    return judged.groupBy("file_month", "outcome", "cutoff").agg(
+        F.count("*").alias("trips"),
+        F.sum("fare_amount").alias("revenue"),
+        F.max("pickup_datetime").alias("latest_pickup"),
     )
-    return {
-        "accepted": judged.where("outcome = 'accepted'").select(*trips.columns),
-        "diverted": judged.where("outcome != 'accepted'"),
-        "summary": judged.groupBy("file_month", "outcome", "cutoff").agg(
-            F.count("*").alias("trips"),
-            F.sum("fare_amount").alias("revenue"),
-            F.max("pickup_datetime").alias("latest_pickup"),
-        ),
-    }

@@ -7,25 +7,36 @@ would look to them like a second delivery of the month.
 from pyspark.sql import DataFrame
 
 from triplake.feeds import FEEDS, Feed
-from triplake.operators.cleaning import clean, union_all
+from triplake.operators.cleaning import clean, require_columns, union_all
 from triplake.sources.lake import Lake
-from triplake.sources.raw_zone import monthly_file_glob
+from triplake.sources.raw_zone import month_of_scanned_file, monthly_file_glob, monthly_files
 
 # By default Spark ignores a file whose modification time is a week behind the newest one seen.
 ANY_FILE_AGE = "36500d"
 
+# The most that a batch takes from one feed, so that a failure in a long backlog loses little work.
+MAX_BATCH_BYTES = 2**40
 
-def raw_stream(lake: Lake, feed: Feed, **extra_columns: str) -> DataFrame:
-    """The feed's raw records as they land: its needed columns and `extra_columns`, given as name=type."""
-    schema = ", ".join(f"{name} {kind}" for name, kind in {**feed.needed_columns, **extra_columns}.items())
+
+def raw_stream(lake: Lake, feed: Feed, limit_batches: bool = False, **extra_columns: str) -> DataFrame:
+    """The feed's raw records as they land: its needed columns, `extra_columns` (name=type) and `file_month`.
+
+    A stream reads a missing column as nulls, so the files that have landed so far are checked first.
+    """
+    columns = {**feed.needed_columns, **extra_columns}
+    for file in monthly_files(lake, feed):
+        require_columns(file.table.read(), columns, file.table.path)
+    schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
     reader = lake.spark.readStream.schema(schema).option("maxFileAge", ANY_FILE_AGE)
-    return reader.parquet(monthly_file_glob(lake, feed))
+    if limit_batches:
+        reader = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+    return reader.parquet(monthly_file_glob(lake, feed)).withColumn("file_month", month_of_scanned_file())
 
 
-def trip_stream(lake: Lake) -> DataFrame:
+def trip_stream(lake: Lake, limit_batches: bool = True) -> DataFrame:
     """The clean trips of all feeds, by the same rules as in batch.
 
     There is no watermark. Trips arrive weeks late and some clocks run years ahead, so one would
     drop good trips.
     """
-    return union_all(clean(raw_stream(lake, feed), feed) for feed in FEEDS)
+    return union_all(clean(raw_stream(lake, feed, limit_batches), feed, keep=["file_month"]) for feed in FEEDS)

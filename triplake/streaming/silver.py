@@ -14,18 +14,19 @@ TRIP_IDENTITY = ("provider", *TIMES, *ROUTE, "trip_distance", "fare_amount")
 
 
 def _trips_table(lake: Lake) -> Table:
-    return lake.table("silver", "trips")
+    return lake.table("silver", "trips", partition_by=("file_month",))
 
 
 def silver_trips(lake: Lake) -> DataStreamWriter:
     """Append all feeds' clean trips to `silver/trips`. The file sink's own log makes that exactly once."""
-    table, trips = _trips_table(lake), trip_stream(lake).select(*TRIP_COLUMNS)
+    table, trips = _trips_table(lake), trip_stream(lake).select(*TRIP_COLUMNS, "file_month")
     table.create_if_missing(trips.schema)
-    return job_writer(lake, "silver_trips", trips).format("parquet").option("path", table.path)
+    writer = job_writer(lake, "silver_trips", trips)
+    return writer.format("parquet").partitionBy(*table.partition_by).option("path", table.path)
 
 
 def read_silver_trips(lake: Lake) -> DataFrame:
-    return _trips_table(lake).read()
+    return _trips_table(lake).read().select(*TRIP_COLUMNS)
 
 
 def _distinct_trips_sink(lake: Lake) -> FirstSeenSink:
@@ -33,8 +34,11 @@ def _distinct_trips_sink(lake: Lake) -> FirstSeenSink:
 
 
 def distinct_trips(lake: Lake) -> DataStreamWriter:
-    """Append each clean trip to `silver/distinct_trips` once, however much later it is sent again."""
-    sink, trips = _distinct_trips_sink(lake), trip_stream(lake).select(*TRIP_IDENTITY)
+    """Append each clean trip to `silver/distinct_trips` once, however much later it is sent again.
+
+    A backlog is taken in one batch, since every batch of a split month would read the earlier ones again.
+    """
+    sink, trips = _distinct_trips_sink(lake), trip_stream(lake, limit_batches=False).select(*TRIP_IDENTITY)
     sink.create_if_missing(trips)
     return job_writer(lake, "distinct_trips", trips).foreachBatch(sink)
 

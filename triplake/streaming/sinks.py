@@ -50,26 +50,27 @@ class MergingSink:
     affected: Callable[[DataFrame], list[Partition]] | None = None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        changes = self.prepare(batch) if self.prepare else batch
+        # Storing the changes reads the whole batch, even on a replay, as Spark needs to commit its state.
+        # It also moves the merge out of the stream's session, where adaptive execution may be switched off.
+        stored_changes, journal = self._working_table("changes"), self._working_table("journal")
+        stored_changes.overwrite(self.prepare(batch) if self.prepare else batch)
+        changes = stored_changes.read()
         if batch_id == 0:
             self.table.overwrite(self._merged(changes.limit(0), changes))
             return
 
-        journal = Table(self.lake.spark, f"{checkpoint_path(self.lake, self.job)}/journal")
         entry = f"batch_{batch_id}"
-        changes.persist()
-        try:
-            # This runs on a replay too: Spark only commits a batch's state once all of it was read.
+        if not journal.read_note(entry):
             partitions = (self.affected or self.table.partitions_of)(changes)
-            if not journal.read_note(entry):
-                stored = self.table.read().where(self.table.in_partitions(partitions))
-                journal.overwrite(self._merged(stored, changes))
-                journal.write_note(entry, json.dumps(partitions))
-        finally:
-            changes.unpersist()
+            stored = self.table.read().where(self.table.in_partitions(partitions))
+            journal.overwrite(self._merged(stored, changes))
+            journal.write_note(entry, json.dumps(partitions))
         journalled = [tuple(partition) for partition in json.loads(journal.read_note(entry))]
         self.table.replace_partitions(journal.read(), journalled)
 
+    def _working_table(self, name: str) -> Table:
+        return Table(self.lake.spark, f"{checkpoint_path(self.lake, self.job)}/{name}")
+
     def _merged(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         return self.merge(stored, changes).hint("rebalance", *self.table.partition_by)
 
