@@ -9,11 +9,16 @@ from triplake import Lake, build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session in a zone with daylight saving, since no result may depend on the session's zone."""
+    """A session in a zone with daylight saving, since no result may depend on the session's zone.
+
+    As on a cluster, a failed task is tried again.
+    """
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.driver.memory": "4g",
+            # The jobs here are too short for the optimising compiler to pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.ui.showConsoleProgress": "false",

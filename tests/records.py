@@ -44,6 +44,7 @@ SCHEMAS = {
         **APP.needed_columns,
         **dict.fromkeys(["driver_pay", "tolls", "sales_tax", "bcf", "congestion_surcharge", "airport_fee"], "double"),
         **dict.fromkeys(_FLAGS, "string"),
+        dispatching_base_num="string",
         request_datetime="timestamp_ntz",
         file_month="date",
     ),
@@ -124,8 +125,8 @@ def awkward_tables():
     """Small, dense tables in which values keep landing on the edges that the queries care about.
 
     Pickups crowd around midnights, month ends, a daylight-saving gap and 1970, at the very spacings
-    that windows end on. A third of the rows are copies of one record, any column may be null, and a
-    few fares are NaN or infinite.
+    that windows end on. A third of the rows are copies of one record, any column may be null, a
+    few fares are NaN or infinite, and in one busy hour only the cabs report.
     """
     pick = random.Random(7).choice
     moments = [
@@ -177,10 +178,15 @@ def awkward_tables():
         if cab["fare_amount"]
     ]
     cabs += [metered("2024-01-31 23:55", file_month=FEBRUARY)] * 330
+    cabs += [metered("2024-01-20 12:00")] * 60
     cars = [with_holes(app_record()) for _ in range(1400)]
     cars += [app("2024-01-31 23:55", file_month=month) for month in (JANUARY, FEBRUARY)] * 350
     cars += [app("2024-01-03 23:59", route=(3, 4), fare=math.nan, licence="HV0002")] * 2
     cars += [app("2024-01-17 23:59", route=(4, 3), fare=math.inf, licence="HV0004")]
+    bases = {"HV0003": ["B00001", "B00002"], "HV0005": ["B00002", "B00003"], "HV0002": [None], "HV0004": ["?" * 3000]}
+    for number, car in enumerate(cars[:1400]):
+        choices = bases.get(car["hvfhs_license_num"], [" b00001", "B00002", "B00003", "B00004", "?" * 3000, None])
+        car["dispatching_base_num"] = choices[number % len(choices)]
 
     february = [cab for cab in cabs if cab["file_month"] == FEBRUARY]
     restated = february[20:-100] + [cab | {"fare_amount": 12.34} for cab in february[:10]]

@@ -1,5 +1,7 @@
 """Every query that SQL can state, against DuckDB, on the sample tables and on awkward ones."""
 
+import re
+
 import pytest
 
 from tests.checking import assert_same_rows, run_sql
@@ -10,8 +12,12 @@ STATED = [query for query in all_queries().values() if has_sql(query.package, qu
 
 
 @pytest.mark.parametrize("query", STATED, ids=lambda query: query.name)
-def test_query_equals_its_sql(spark, data_dir, query):
-    actual = query.run(spark, data_dir).toArrow()
+def test_query_equals_its_sql(spark, data_dir, query, capsys):
+    result = query.run(spark, data_dir)
+    result.explain()
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", capsys.readouterr().out)
+
+    actual = result.toArrow()
     expected = run_sql(data_dir, load_sql(query.package, query.name))
 
     assert expected.num_rows > 0

@@ -2,8 +2,10 @@ import json
 
 import pytest
 
+from tests.checking import assert_same_rows, run_sql
 from tests.records import app, metered, write_data_folder
 from triplake.cli import main
+from triplake.sql_checks import load_sql
 from triplake.streaming.silver import read_silver_trips
 
 
@@ -63,6 +65,14 @@ def test_a_refresh_loads_what_has_landed_once(triplake, published):
     assert triplake("refresh") == (0, [])
 
 
+def test_a_month_with_a_single_trip_fails_its_check(triplake, published):
+    triplake("land", f"app_2024_02={published}/app_trips.parquet")
+    status, checks = triplake("check", "2024-02")
+
+    assert (status, [check["check_name"] for check in checks if not check["passed"]]) == (1, ["days_without_trips"])
+    assert triplake("check", "2024-03") == (2, [])
+
+
 def test_a_stream_catches_up_with_the_raw_zone(triplake, lake, published):
     triplake("land", f"app_2024_02={published}/app_trips.parquet")
 
@@ -77,3 +87,14 @@ def test_listed_queries_can_be_run_to_a_folder(spark, published, tmp_path, capsy
     output = str(tmp_path / "result")
     assert main(["query", "daily_market_share", "--data", published, "--output", output], spark) == 0
     assert spark.read.parquet(output).count() == 2
+
+
+def test_listed_queries_run_on_the_files_landed_in_a_lake(spark, triplake, sample_dir, tmp_path):
+    cabs, cars, zones = (f"{sample_dir}/{name}.parquet" for name in ("metered_trips", "app_trips", "zones"))
+    triplake("land", f"yellow_2024_01={cabs}", f"app_2024_01={cars}")
+    assert triplake("query", "pickup_wait_times") == (2, [])
+
+    triplake("land", f"zones={zones}")
+    for name in ("pickup_wait_times", "tipping_by_provider"):
+        assert triplake("query", name, "--output", str(tmp_path / name)) == (0, [])
+        assert_same_rows(spark.read.parquet(str(tmp_path / name)), run_sql(sample_dir, load_sql("analytics", name)))

@@ -132,10 +132,12 @@ def test_files_from_other_tools_are_read_together_despite_drifting_schemas(spark
     record = metered(passenger_count=2.0, PULocationID=7)
     del record["file_month"], record["pulocationid"]
     put_single_file(lake, "yellow_2024_01", record)
-    deliver(lake, METERED, FEBRUARY, [metered()])
+    deliver(lake, METERED, FEBRUARY, [metered(airport_fee=1.75)])
 
     raw = read_monthly_files(spark, METERED, monthly_files(lake, METERED))
     assert_same_rows(raw.select("file_month", "pulocationid", "passenger_count"), [(JANUARY, 7, 2), (FEBRUARY, 1, 1)])
+    whole = read_feed(spark, lake.root, METERED).select("file_month", "pulocationid", "vendorid", "airport_fee")
+    assert_same_rows(whole, [(JANUARY, 7, 1, None), (FEBRUARY, 1, 1, 1.75)])
 
 
 def test_a_month_under_both_names_of_its_feed_is_refused(lake):

@@ -5,7 +5,7 @@ To run one on a lake instead, pass `plans.silver.read_silver(lake)` to the funct
 
 from pyspark.sql import DataFrame, SparkSession
 
-from triplake.analytics import demand, fares, fleet, routes
+from triplake.analytics import comparisons, demand, fares, fleet, routes
 from triplake.feeds import APP, METERED
 from triplake.sources.dataset import clean_feeds, read_feeds, read_table, read_trips
 
@@ -77,6 +77,16 @@ def driver_pay_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return fares.driver_pay(read_trips(spark, data_dir, [APP], keep=["driver_pay"]))
 
 
+def monthly_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each provider's revenue changed since the month before: calendar, volume, route mix or prices."""
+    return comparisons.revenue_bridge(read_trips(spark, data_dir))
+
+
+def provider_gap_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the two large app providers really differ in fares, tips and pace, or only by chance."""
+    return comparisons.provider_differences(read_trips(spark, data_dir, [APP]))
+
+
 def top_routes_per_provider(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every provider's own 20 busiest routes, with zone names."""
     return routes.top_routes_per_provider(read_trips(spark, data_dir), read_table(spark, data_dir, "zones"))

@@ -18,6 +18,7 @@ from triplake.plans.full_run import run_lake
 from triplake.plans.incremental import load_month, load_new_months, replace_month
 from triplake.plans.reconciliation import audit_files
 from triplake.plans.views import register_views
+from triplake.quality.acceptance import check_landed_month
 from triplake.reports.gold_reports import REPORTS
 from triplake.session import build_session
 from triplake.sources.lake import Lake
@@ -59,6 +60,14 @@ def _run(spark: SparkSession, arguments: Arguments) -> None:
     _print_records(run_lake(Lake(spark, arguments.lake), _sources(spark, arguments), arguments.resume))
 
 
+def _check(spark: SparkSession, arguments: Arguments) -> int:
+    """Check whether one month's landed files are fit to load."""
+    checks = check_landed_month(Lake(spark, arguments.lake), arguments.month).collect()
+    for check in checks:
+        print(json.dumps(check.asDict(), default=str))
+    return int(not all(check.passed for check in checks))
+
+
 def _load_month(spark: SparkSession, arguments: Arguments) -> None:
     """Merge one month's landed files into silver and gold."""
     print(json.dumps(load_month(Lake(spark, arguments.lake), arguments.month)))
@@ -112,7 +121,7 @@ def _stream(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _query(spark: SparkSession, arguments: Arguments) -> None:
-    """Run a listed query on a data folder, and preview its result or write all of it."""
+    """Run a listed query on a lake or a data folder, and preview its result or write all of it."""
     result = all_queries()[arguments.name].run(spark, arguments.data)
     if arguments.output:
         result.write.parquet(arguments.output)
@@ -139,7 +148,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--resume", action="store_true", help="keep the months and tables that are already up to date")
 
     command("refresh", _refresh)
-    command("load-month", _load_month).add_argument("month", type=year_and_month, help="YYYY-MM")
+    for monthly in (command("check", _check), command("load-month", _load_month)):
+        monthly.add_argument("month", type=year_and_month, help="YYYY-MM")
     for replacing in (command("restate", _restate), command("backfill", _backfill)):
         replacing.add_argument("feed", choices=FEEDS_BY_NAME)
         replacing.add_argument("month", type=year_and_month, help="YYYY-MM")
@@ -159,7 +169,7 @@ def _parser() -> argparse.ArgumentParser:
 
     query = command("query", _query, on_lake=False)
     query.add_argument("name", choices=all_queries(), metavar="NAME")
-    query.add_argument("--data", required=True, help="the folder of published tables")
+    query.add_argument("--data", "--lake", required=True, help="a folder of published tables, or a lake's root")
     query.add_argument("--output", help="a new folder for the result, as Parquet")
     commands.add_parser("list", help="List the queries.")
     return parser

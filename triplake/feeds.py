@@ -48,7 +48,8 @@ class Feed:
     waived_rules: tuple[str, ...] = ()
 
 
-def _provider_by_licence(column: str) -> str:
+def provider_by_licence(column: str) -> str:
+    """A SQL expression that names the provider whose licence is exactly the one in `column`."""
     branches = " ".join(f"WHEN '{licence}' THEN '{name}'" for licence, name in LICENCE_PROVIDERS.items())
     return f"CASE {column} {branches} ELSE '{OTHER_PROVIDER}' END"
 
@@ -93,7 +94,7 @@ APP = Feed(
         "tips": "double",
     },
     mapping={
-        "provider": _provider_by_licence("hvfhs_license_num"),
+        "provider": provider_by_licence("hvfhs_license_num"),
         "pickup_datetime": "pickup_datetime",
         "dropoff_datetime": "dropoff_datetime",
         "pickup_location_id": "pulocationid",

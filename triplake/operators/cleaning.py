@@ -101,6 +101,6 @@ def rejected(raw: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFrame:
     return failing.withColumn("broken_rules", reasons)
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
     """Stack frames by column name, widening types that differ and keeping repeated rows."""
-    return reduce(lambda stacked, frame: stacked.unionByName(frame), frames)
+    return reduce(lambda stacked, frame: stacked.unionByName(frame, allowMissingColumns=fill_missing), frames)

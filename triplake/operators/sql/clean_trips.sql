@@ -17,7 +17,8 @@ WITH records AS (
            trip_miles AS trip_distance, base_passenger_fare AS fare_amount,
            coalesce(tips, 0) AS tip_amount, tips AS recorded_tip,
            request_datetime, driver_pay, tolls, sales_tax, bcf, congestion_surcharge, airport_fee,
-           shared_request_flag, shared_match_flag, wav_request_flag, wav_match_flag
+           shared_request_flag, shared_match_flag, wav_request_flag, wav_match_flag,
+           hvfhs_license_num, dispatching_base_num
     FROM app_trips
 ), measured AS (
     SELECT *,

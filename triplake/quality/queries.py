@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from triplake.feeds import METERED
+from triplake.feeds import APP, METERED
 from triplake.operators.cleaning import union_all
-from triplake.quality import billing, clean_trips, raw_files, rejects
+from triplake.quality import acceptance, billing, clean_trips, missing_rides, raw_files, rejects, restatements
 from triplake.sources.dataset import read_feed, read_feeds, read_table, read_trips
 from triplake.sources.lake import Lake
 
@@ -26,10 +26,21 @@ def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(raw_files.column_profile(raw, feed) for feed, raw in read_feeds(spark, data_dir).items())
 
 
+def file_acceptance_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each monthly file is fit to load: its rejects, stray and missing days, and sudden changes."""
+    return acceptance.check_files(read_feeds(spark, data_dir))
+
+
 def restatement_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What `metered_restated` changes against the metered files it replaces, day by day."""
     restated = read_table(spark, data_dir, "metered_restated")
-    return raw_files.restatement_diff(read_feed(spark, data_dir, METERED), restated, METERED)
+    return restatements.daily_diff(read_feed(spark, data_dir, METERED), restated, METERED)
+
+
+def restatement_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips that `metered_restated` withdraws, adds, repeats or corrects, and in which columns."""
+    restated = read_table(spark, data_dir, "metered_restated")
+    return restatements.corrections(read_feed(spark, data_dir, METERED), restated, METERED)
 
 
 def fare_reversal_matching(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +68,17 @@ def feed_outage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_trips.outages(read_trips(spark, data_dir))
 
 
+def outage_lost_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The silences that chance can't explain, with the rides and revenue that each must have hidden."""
+    return missing_rides.outage_losses(read_trips(spark, data_dir))
+
+
+def other_provider_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which providers the trips with a missing or garbled licence belong to, by licence or dispatching base."""
+    trips = read_trips(spark, data_dir, [APP], keep=["hvfhs_license_num", "dispatching_base_num"])
+    return missing_rides.attribute_other_trips(trips)
+
+
 def monthly_fare_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each provider's fare distribution has moved since the month before."""
     return clean_trips.fare_drift(read_trips(spark, data_dir))

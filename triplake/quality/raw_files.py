@@ -1,69 +1,41 @@
-"""Checks on raw files as they were published, before any cleaning."""
+"""A profile of raw files as they were published, before any cleaning."""
+
+from collections import defaultdict
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from triplake.feeds import Feed
-from triplake.functions.numbers import rounded
-from triplake.functions.trips import trip_date
+from triplake.operators.cleaning import union_all
 
 
 def column_profile(raw: DataFrame, feed: Feed) -> DataFrame:
     """Per monthly file and column: rows, nulls, the exact number of distinct values and numeric range.
 
-    One scan turns each row into a cell per column, and equal cells are counted before the shuffle.
-    A cell has one slot per data type, so values are compared as they are, never as text or hashes.
+    Columns of one type are unpivoted together, so each is read once and its values are compared as they
+    are, never as text or hashes. Equal values are counted before the shuffle.
     """
-    fields = [field for field in raw.schema if field.name != "file_month"]
-    slots = {kind: f"slot_{i}" for i, kind in enumerate(dict.fromkeys(field.dataType for field in fields))}
-    cells = [
-        ", ".join([str(position), *(f"`{field.name}`" if kind == field.dataType else "NULL" for kind in slots)])
-        for position, field in enumerate(fields)
-    ]
-    slot_names = ", ".join(slots.values())
-    values = (
-        raw.selectExpr("file_month", f"stack({len(cells)}, {', '.join(cells)}) AS (position, {slot_names})")
-        .groupBy("file_month", "position", *slots.values())
+    by_type = defaultdict(list)
+    for field in raw.drop("file_month").schema:
+        by_type[field.dataType].append(field.name)
+    profiles = union_all(_profile(raw, names, isinstance(kind, NumericType)) for kind, names in by_type.items())
+    return profiles.select(F.lit(feed.name).alias("feed"), "*")
+
+
+def _profile(raw: DataFrame, names: list[str], is_numeric: bool) -> DataFrame:
+    cells = [part for position, name in enumerate(names) for part in (F.lit(position), raw[f"`{name}`"])]
+    number = F.expr("nanvl(double(value), NULL)" if is_numeric else "double(NULL)")
+    return (
+        raw.select("file_month", F.stack(F.lit(len(names)), *cells).alias("position", "value"))
+        .groupBy("file_month", "position", "value")
         .agg(F.count("*").alias("copies"))
-    )
-
-    is_null = " AND ".join(f"{slot} IS NULL" for slot in slots.values())
-    numeric_slots = [f"double({slot})" for kind, slot in slots.items() if isinstance(kind, NumericType)]
-    number = f"nanvl(coalesce({', '.join([*numeric_slots, 'double(NULL)'])}), NULL)"
-    column_name = F.lit([field.name for field in fields])[F.col("position")]
-    return values.groupBy(F.lit(feed.name).alias("feed"), "file_month", column_name.alias("column_name")).agg(
-        F.sum("copies").alias("row_count"),
-        F.expr(f"sum(IF({is_null}, copies, 0))").alias("null_count"),
-        F.expr(f"count_if(NOT ({is_null}))").alias("distinct_count"),
-        F.expr(f"min({number})").alias("min_value"),
-        F.expr(f"max({number})").alias("max_value"),
-    )
-
-
-def restatement_diff(landed: DataFrame, restated: DataFrame, feed: Feed) -> DataFrame:
-    """Per restated file and pickup date: rows unchanged, removed and added, and the change in fares.
-
-    Trips have no id, so the versions are compared as multisets of whole rows, and a corrected row
-    counts as one removed and one added.
-    """
-    months = [month for (month,) in restated.select("file_month").distinct().collect()]
-    old = landed.where(F.col("file_month").isin(months)).withColumn("is_new", F.lit(False))
-    records = (
-        old.unionByName(restated.withColumn("is_new", F.lit(True)))
-        .groupBy(*landed.columns)
-        .agg(F.count_if(~F.col("is_new")).alias("old_rows"), F.count_if("is_new").alias("new_rows"))
-        .selectExpr(
-            "file_month",
-            f"{feed.mapping['pickup_datetime']} AS pickup_datetime",
-            f"coalesce({feed.mapping['fare_amount']}, 0D) AS fare",
-            "least(old_rows, new_rows) AS unchanged",
-            "new_rows - old_rows AS surplus",
+        .groupBy("file_month", F.lit(names)[F.col("position")].alias("column_name"))
+        .agg(
+            F.sum("copies").alias("row_count"),
+            F.expr("sum(IF(value IS NULL, copies, 0))").alias("null_count"),
+            F.count("value").alias("distinct_count"),
+            F.min(number).alias("min_value"),
+            F.max(number).alias("max_value"),
         )
     )
-    return records.groupBy("file_month", trip_date()).agg(
-        F.sum("unchanged").alias("rows_unchanged"),
-        F.expr("sum(greatest(-surplus, 0))").alias("rows_removed"),
-        F.expr("sum(greatest(surplus, 0))").alias("rows_added"),
-        rounded(F.expr("sum(IF(surplus = 0, 0D, surplus * fare))"), 2).alias("fare_change"),
-    )

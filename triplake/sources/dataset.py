@@ -2,6 +2,9 @@
 
 A feed's table, `metered_trips` or `app_trips`, holds all its monthly files, told apart by
 `file_month`. The README lists the other tables.
+
+The root of a lake is a data folder too. Its tables are the files in its raw zone, and a feed's table
+is made of the feed's monthly files there.
 """
 
 from collections.abc import Sequence
@@ -14,18 +17,30 @@ from pyspark.sql import functions as F
 from triplake.concurrency import map_concurrently
 from triplake.feeds import FEEDS, FEEDS_BY_NAME, Feed
 from triplake.operators.cleaning import clean, union_all
+from triplake.sources.lake import Lake
 from triplake.sources.landing import Source, UnreachableSourceError
-from triplake.sources.raw_zone import monthly_file_name
+from triplake.sources.raw_zone import monthly_file_name, monthly_files, read_whole_records
+from triplake.sources.storage import StoragePath
 
 RawFeeds = dict[Feed, DataFrame]
 
+FEEDS_BY_TABLE = {f"{feed.name}_trips": feed for feed in FEEDS}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """One of the folder's tables. Raises `UnreachableSourceError` if it has none of that name."""
+    path, lake = f"{data_dir}/{name}.parquet", Lake(spark, str(data_dir))
+    if StoragePath(spark, path).exists():
+        return spark.read.parquet(path)
+    if name in FEEDS_BY_TABLE and (files := monthly_files(lake, FEEDS_BY_TABLE[name])):
+        return read_whole_records(spark, files)
+    if lake.raw(name).exists():
+        return lake.raw(name).read()
+    raise UnreachableSourceError(f"{data_dir} has no table {name}")
 
 
 def read_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    """A feed's raw records."""
+    """A feed's raw records: all its monthly files together."""
     return read_table(spark, data_dir, f"{feed.name}_trips")
 
 

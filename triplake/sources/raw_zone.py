@@ -26,9 +26,9 @@ class MonthlyFile(NamedTuple):
     table: Table
 
     def read(self) -> DataFrame:
-        """The feed's needed columns in their declared types, and the `file_month`."""
+        """The file's records with its `file_month`, and the feed's needed columns in their declared types."""
         rows = conform(self.table.read(), self.feed, label=self.table.path)
-        return rows.select(*self.feed.needed_columns, F.lit(self.month).alias("file_month"))
+        return rows.withColumn("file_month", F.lit(self.month))
 
 
 def monthly_file_name(feed: Feed, month: date) -> str:
@@ -69,7 +69,12 @@ def read_monthly_files(spark: SparkSession, feed: Feed, files: Sequence[MonthlyF
     Every file is checked and converted by its own schema, because a single scan over all of them would
     fail on a type that changed between months and read a missing column as nulls.
     """
+    columns = {**feed.needed_columns, "file_month": "date"}
     if not files:
-        columns = {**feed.needed_columns, "file_month": "date"}
         return spark.range(0).selectExpr(*[f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items()])
-    return union_all(map_concurrently(spark, MonthlyFile.read, files))
+    return union_all(rows.select(*columns) for rows in map_concurrently(spark, MonthlyFile.read, files))
+
+
+def read_whole_records(spark: SparkSession, files: Sequence[MonthlyFile]) -> DataFrame:
+    """All columns of one or more files. A column that the publisher added later is null in earlier months."""
+    return union_all(map_concurrently(spark, MonthlyFile.read, files), fill_missing=True)
