@@ -1,6 +1,8 @@
 """Comparing results with each other and with DuckDB."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -38,6 +40,20 @@ def assert_same_rows(actual, expected, ordered=False):
         assert same, f"{actual_row} != {expected_row}"
 
 
+@contextmanager
+def side_by_side(request, job):
+    """Start `job` with the parameters of each selected test of a module. Gives the futures by test name.
+
+    Small queries mostly wait for planning, so running a few at once saves much of the suite's time.
+    """
+    tests = [test for test in request.session.items if test.module is request.module]
+    pool = ThreadPoolExecutor(5)
+    try:
+        yield {test.name: pool.submit(job, **test.callspec.params) for test in tests}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def file_states(folder):
     """Every data file under the folder, with the time it was last written."""
     return {str(file): file.stat().st_mtime_ns for file in Path(folder).rglob("part-*.parquet")}

@@ -4,20 +4,29 @@ import re
 
 import pytest
 
-from tests.checking import assert_same_rows, run_sql
+from tests.checking import assert_same_rows, run_sql, side_by_side
 from triplake.catalog import all_queries
 from triplake.sql_checks import has_sql, load_sql
 
 STATED = [query for query in all_queries().values() if has_sql(query.package, query.name)]
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, sample_dir, awkward_dir):
+    def run(query, data_dir):
+        result = query.run(spark, {"sample_dir": sample_dir, "awkward_dir": awkward_dir}[data_dir])
+        return result, result.toArrow()
+
+    with side_by_side(request, run) as futures:
+        yield futures
+
+
 @pytest.mark.parametrize("query", STATED, ids=lambda query: query.name)
-def test_query_equals_its_sql(spark, data_dir, query, capsys):
-    result = query.run(spark, data_dir)
+def test_query_equals_its_sql(request, results, data_dir, query, capsys):
+    result, actual = results.pop(request.node.name).result()
     result.explain()
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", capsys.readouterr().out)
 
-    actual = result.toArrow()
     expected = run_sql(data_dir, load_sql(query.package, query.name))
 
     assert expected.num_rows > 0

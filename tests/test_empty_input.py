@@ -1,18 +1,20 @@
 import pytest
 
-from tests.checking import rows_of
+from tests.checking import rows_of, side_by_side
 from tests.records import write_data_folder
 from triplake.catalog import all_queries
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_data_folder(tmp_path_factory.mktemp("empty"))
+def results(request, spark, tmp_path_factory):
+    empty_dir = write_data_folder(tmp_path_factory.mktemp("empty"))
+    with side_by_side(request, lambda name: rows_of(all_queries()[name].run(spark, empty_dir))) as futures:
+        yield futures
 
 
 @pytest.mark.parametrize("name", all_queries())
-def test_tables_without_rows_give_results_without_rows(spark, empty_dir, name):
-    rows = rows_of(all_queries()[name].run(spark, empty_dir))
+def test_tables_without_rows_give_results_without_rows(request, results, name):
+    rows = results[request.node.name].result()
 
     if name == "lake_full_run":
         assert [row[2:] for row in rows] == [(0, 0)] * 6
