@@ -152,12 +152,14 @@ def test_plane_fit_matches_least_squares_and_refuses_degenerate_groups(spark, ch
     rows = [("free", a, b, 3 * a - 2 * b + noise) for a, b, noise in points]
     rows += [("constant", 0.1, b, noise) for _, b, noise in points]
     rows += [("collinear", b, 0.3 * b + 0.7, noise) for _, b, noise in points]
+    rows += [("exact", noise, b, 3.1 + 27.3 * noise + 0.7 * b) for _, b, noise in points]
     fits = fit_plane(spark.createDataFrame(rows, "key string, a double, b double, y double"), ["key"], "y", "a", "b")
     actual = {key: fit for key, _, *fit in fits.collect()}
 
     design = np.array([(1, a - 1e6, b) for a, b, _ in points])
     (intercept, slope_a, slope_b), (squares,), *_ = np.linalg.lstsq(design, [row[3] for row in rows[:200]])
     assert actual["free"] == pytest.approx([intercept - 1e6 * slope_a, slope_a, slope_b, math.sqrt(squares / 200)])
+    assert actual["exact"] == pytest.approx([3.1, 27.3, 0.7, 0.0])
     assert actual["constant"] == actual["collinear"] == [None] * 4
 
 

@@ -13,7 +13,7 @@ from triplake.operators.cleaning import MissingColumnsError
 from triplake.plans.gold import RIDES_PER_HOUR
 from triplake.sources.dataset import monthly_sources, read_feeds
 from triplake.sources.landing import land
-from triplake.sources.table import Table
+from triplake.sources.table import Table, UnfinishedTableError
 from triplake.sql_checks import load_sql
 from triplake.streaming import lateness, raw_streams, reversals, rollups, silver, spells
 from triplake.streaming.jobs import STREAM_JOBS
@@ -105,6 +105,16 @@ def test_a_stream_refuses_a_file_that_lacks_a_column(spark, lake):
         catch_up(lake, silver.silver_trips)
 
 
+def test_a_landing_that_died_after_writing_its_rows_is_not_streamed_twice(spark, lake):
+    lake.raw("app_2024_01").overwrite(frame(spark, "app_trips", [app()]), finish=False)
+    with pytest.raises(UnfinishedTableError, match="app_2024_01"):
+        catch_up(lake, silver.silver_trips)
+
+    deliver(lake, APP, JANUARY, [app()])
+    catch_up(lake, silver.silver_trips)
+    assert silver.read_silver_trips(lake).count() == 1
+
+
 def test_an_alert_is_raised_by_the_batch_that_completes_it_and_never_again(lake):
     alerts = []
     for month, fares in ((JANUARY, [-10.0]), (FEBRUARY, [10.0, 20.0]), (MARCH, [10.0, -10.0])):

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # Two predictors count as collinear if less than this share of either's variance is its own.
 COLLINEARITY_TOLERANCE = 1e-12
+# A fit counts as exact if it leaves less than this share of the variance, which is mere rounding error.
+EXACT_FIT_TOLERANCE = 1e-14
 
 
 def fit_plane(rows: DataFrame, keys: Sequence[Column | str], y: str, a: str, b: str) -> DataFrame:
@@ -33,12 +35,13 @@ def fit_plane(rows: DataFrame, keys: Sequence[Column | str], y: str, a: str, b:
             "(bb * ay - ab * by) / determinant AS slope_a",
             "(aa * by - ab * ay) / determinant AS slope_b",
         )
+        .selectExpr("*", "yy - slope_a * ay - slope_b * by AS unexplained")
         .selectExpr(
             *moments.columns[: len(keys)],
             "observations",
             "mean_y - slope_a * mean_a - slope_b * mean_b AS intercept",
             "slope_a",
             "slope_b",
-            "nvl2(determinant, sqrt(greatest(yy - slope_a * ay - slope_b * by, 0D)), NULL) AS rmse",
+            f"IF(unexplained < {EXACT_FIT_TOLERANCE} * yy, 0D, sqrt(unexplained)) AS rmse",
         )
     )

@@ -36,6 +36,10 @@ class Grain:
         keys = (*FILE_KEYS, *self.keys)
         return add_up(as_totals(trips).select(*keys, *self.sums), keys)
 
+    def rows_to_store(self, trips: DataFrame) -> DataFrame:
+        """The totals, gathered by folder. Otherwise every task would write a tiny file for every month."""
+        return self.compute(trips).hint("rebalance", *FILE_KEYS)
+
 
 BY_HOUR = Grain("by_hour", ("provider", "trip_date", "pickup_day_of_week", "pickup_hour"))
 BY_ROUTE = Grain("by_route", (*ROUTE, "provider"), sums=("rides", "fares", "minutes"))
@@ -143,7 +147,7 @@ def store_gold(lake: Lake, trips: DataFrame) -> dict[str, int]:
 
     The trips need `feed` and `file_month`, as those of `silver.read_silver` have.
     """
-    map_concurrently(lake.spark, lambda grain: grain.table(lake).overwrite(grain.compute(trips)), GRAINS)
+    map_concurrently(lake.spark, lambda grain: grain.table(lake).overwrite(grain.rows_to_store(trips)), GRAINS)
 
     def store(rollup: Rollup) -> tuple[str, int]:
         return rollup.name, rollup.store(lake, rollup.grain.table(lake).read())

@@ -78,7 +78,7 @@ def replace_month(lake: Lake, feed: Feed, month: date, raw: DataFrame) -> dict[s
 def _replace_totals(lake: Lake, grain: Grain, feeds: list[Feed], month: date) -> None:
     trips = read_silver(lake, feeds).where(F.col("file_month") == month)
     partitions = [(feed.name, month.isoformat()) for feed in feeds]
-    grain.table(lake).replace_partitions(grain.compute(trips), partitions)
+    grain.table(lake).replace_partitions(grain.rows_to_store(trips), partitions)
 
 
 def _refresh_gold(lake: Lake, rollup: Rollup, month: date) -> None:

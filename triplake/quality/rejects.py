@@ -54,5 +54,7 @@ def quarantine_table(lake: Lake) -> Table:
 def store_silver_and_quarantine(lake: Lake, raw_feeds: RawFeeds) -> dict[str, int]:
     """Write every raw row to either its silver table or the quarantine. Returns the rows per table."""
     failing = union_all(rejected(raw, feed, keep=["file_month"]) for feed, raw in raw_feeds.items())
-    quarantined = quarantine_table(lake).overwrite(failing.select(*QUARANTINE_COLUMNS))
+    # Each task rejects only a few of its rows, so they are gathered into files of a useful size.
+    table = quarantine_table(lake)
+    quarantined = table.overwrite(failing.select(*QUARANTINE_COLUMNS).hint("rebalance", *table.partition_by))
     return store_silver(lake, raw_feeds) | {"quarantine": quarantined}

@@ -3,8 +3,9 @@
 A file belongs to a feed and a month by its name alone, such as `metered_2024_01` or `yellow_2024_01`.
 """
 
+import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import date
 from typing import NamedTuple
 
@@ -18,6 +19,8 @@ from triplake.sources.lake import Lake
 from triplake.sources.storage import StoragePath
 from triplake.sources.table import Table
 
+log = logging.getLogger(__name__)
+
 
 class MonthlyFile(NamedTuple):
     feed: Feed
@@ -53,16 +56,23 @@ def monthly_files(lake: Lake, feed: Feed, month: date | None = None) -> list[Mon
     A month that is there under both of the feed's names is refused, since its trips would count twice.
     """
     found: dict[date, MonthlyFile] = {}
-    for path in StoragePath(lake.spark, monthly_file_glob(lake, feed)).matches():
-        name, year, month_number = re.search(r"([^/]+_(\d{4})_(\d{2}))\.parquet$", path).groups()
-        file = MonthlyFile(feed, date(int(year), int(month_number), 1), name, lake.raw(name))
-        if month in (None, file.month) and file.table.is_finished():
-            if file.month in found:
-                raise ValueError(f"One month is landed twice, as {found[file.month].name} and {name}")
+    for file in _listed_files(lake, feed):
+        if month not in (None, file.month):
+            continue
+        if not file.table.is_finished():
+            log.warning("Ignoring %s, which hasn't finished landing", file.table.path)
+        elif file.month in found:
+            raise ValueError(f"One month is landed twice, as {found[file.month].name} and {file.name}")
+        else:
             found[file.month] = file
     return sorted(found.values(), key=lambda file: file.month)
 
 
+def half_landed_files(lake: Lake, feed: Feed) -> list[MonthlyFile]:
+    """The feed's unfinished files of which some rows can already be seen."""
+    return [file for file in _listed_files(lake, feed) if not file.table.is_finished() and file.table.has_data_files()]
+
+
 def read_monthly_files(spark: SparkSession, feed: Feed, files: Sequence[MonthlyFile]) -> DataFrame:
     """The needed columns of these files, with each one's `file_month`, as one DataFrame.
 
@@ -78,3 +88,9 @@ def read_monthly_files(spark: SparkSession, feed: Feed, files: Sequence[MonthlyF
 def read_whole_records(spark: SparkSession, files: Sequence[MonthlyFile]) -> DataFrame:
     """All columns of one or more files. A column that the publisher added later is null in earlier months."""
     return union_all(map_concurrently(spark, MonthlyFile.read, files), fill_missing=True)
+
+
+def _listed_files(lake: Lake, feed: Feed) -> Iterator[MonthlyFile]:
+    for path in StoragePath(lake.spark, monthly_file_glob(lake, feed)).matches():
+        name, year, month = re.search(r"([^/]+_(\d{4})_(\d{2}))\.parquet$", path).groups()
+        yield MonthlyFile(feed, date(int(year), int(month), 1), name, lake.raw(name))

@@ -50,6 +50,9 @@ class Table:
     def is_finished(self) -> bool:
         return self._saved_schema() is not None or self._is_single_file()
 
+    def has_data_files(self) -> bool:
+        return bool(self._file("*/" * len(self.partition_by) + "*.parquet").matches())
+
     def schema(self) -> StructType:
         """The table's schema. Raises `UnfinishedTableError` unless the table is finished."""
         saved = self._saved_schema()

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from triplake.feeds import FEEDS, Feed
 from triplake.operators.cleaning import clean, require_columns, union_all
 from triplake.sources.lake import Lake
-from triplake.sources.raw_zone import month_of_scanned_file, monthly_file_glob, monthly_files
+from triplake.sources.raw_zone import half_landed_files, month_of_scanned_file, monthly_file_glob, monthly_files
+from triplake.sources.table import UnfinishedTableError
 
 # By default Spark ignores a file whose modification time is a week behind the newest one seen.
 ANY_FILE_AGE = "36500d"
@@ -21,8 +22,11 @@ MAX_BATCH_BYTES = 2**40
 def raw_stream(lake: Lake, feed: Feed, limit_batches: bool = False, **extra_columns: str) -> DataFrame:
     """The feed's raw records as they land: its needed columns, `extra_columns` (name=type) and `file_month`.
 
-    A stream reads a missing column as nulls, so the files that have landed so far are checked first.
+    The files there so far are checked first. A stream would read a missing column as nulls, and the
+    rows of a half-landed file a second time once it is landed again.
     """
+    if torn := half_landed_files(lake, feed):
+        raise UnfinishedTableError(f"Landing {', '.join(file.name for file in torn)} didn't finish; land it again")
     columns = {**feed.needed_columns, **extra_columns}
     for file in monthly_files(lake, feed):
         require_columns(file.table.read(), columns, file.table.path)
