@@ -1,9 +1,11 @@
 import json
+from pathlib import Path
 
 import pytest
 
 from tests.checking import assert_same_rows, run_sql
 from tests.records import app, metered, write_data_folder
+from triplake.catalog import all_queries
 from triplake.cli import main
 from triplake.sql_checks import load_sql
 from triplake.streaming.silver import read_silver_trips
@@ -98,3 +100,10 @@ def test_listed_queries_run_on_the_files_landed_in_a_lake(spark, triplake, sampl
     for name in ("pickup_wait_times", "tipping_by_provider"):
         assert triplake("query", name, "--output", str(tmp_path / name)) == (0, [])
         assert_same_rows(spark.read.parquet(str(tmp_path / name)), run_sql(sample_dir, load_sql("analytics", name)))
+
+
+def test_the_written_list_of_queries_is_current():
+    lines = (Path(__file__).parents[1] / "QUERIES.md").read_text().splitlines()
+
+    listed = [line for line in lines if line.startswith("| `")]
+    assert listed == [f"| `{query.name}` | {query.summary} |" for query in all_queries().values()]
