@@ -6,6 +6,7 @@ import pytest
 
 from triplake import APP
 from triplake.analytics import queries as analytics
+from triplake.models import queries as models
 from triplake.operators.totals import as_totals
 from triplake.plans.gold import BY_ROUTE, RIDES_PER_HOUR, TOP_ROUTES
 from triplake.plans.silver import read_silver, silver_rows, store_silver
@@ -63,5 +64,22 @@ def test_each_task_keeps_only_its_busiest_routes_before_the_shuffle(spark, sampl
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(query(spark, sample_dir)))
 
 
-def test_trips_meet_their_routes_median_without_being_shuffled(spark, sample_dir, plan_of):
-    assert "Exchange" not in steps(plan_of(quality.route_fare_outliers(spark, sample_dir)))
+@pytest.fixture
+def without_automatic_broadcasts(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield spark
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        quality.route_fare_outliers,
+        models.trip_duration_model,
+        models.tip_propensity_model,
+        models.dropoff_zone_prediction,
+        models.unusual_trip_scores,
+    ],
+)
+def test_trips_are_judged_and_scored_without_being_shuffled(without_automatic_broadcasts, awkward_dir, plan_of, query):
+    assert "Exchange" not in steps(plan_of(query(without_automatic_broadcasts, awkward_dir)))

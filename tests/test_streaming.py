@@ -115,6 +115,16 @@ def test_a_landing_that_died_after_writing_its_rows_is_not_streamed_twice(spark,
     assert silver.read_silver_trips(lake).count() == 1
 
 
+def test_trips_with_stray_dates_share_a_folder_and_are_recognised_there(lake):
+    strays = [app("2002-12-31 08:00"), app("2024-02-01 08:00"), app("2033-03-03 08:00")]
+    for month in (JANUARY, FEBRUARY):
+        deliver(lake, APP, month, [app(), *strays])
+        catch_up(lake, silver.distinct_trips)
+
+    assert silver.read_distinct_trips(lake).count() == 4
+    assert len({Path(file).parent for file in file_states(lake.path("silver"))}) == 2
+
+
 def test_an_alert_is_raised_by_the_batch_that_completes_it_and_never_again(lake):
     alerts = []
     for month, fares in ((JANUARY, [-10.0]), (FEBRUARY, [10.0, 20.0]), (MARCH, [10.0, -10.0])):

@@ -15,6 +15,7 @@ from triplake.concurrency import map_concurrently
 from triplake.feeds import ROUTE
 from triplake.functions.numbers import is_finite
 from triplake.models.backtesting import model_table
+from triplake.operators.lookup import stored_lookup
 from triplake.operators.quantiles import nearest_rank, ranked_histogram
 from triplake.operators.regression import fit_plane
 from triplake.sources.lake import Lake
@@ -48,9 +49,8 @@ def train(lake: Lake, trips: DataFrame) -> None:
     points = _with_logs(lake, trips.where(is_finite("fare_amount"))).selectExpr(
         "provider", f"stack({len(REGRESSIONS)}, {cases}) AS (aspect, y, a, b)"
     )
-    rough_fits = model_table(lake, MODEL, "untrimmed_fits")
-    rough_fits.overwrite(_fit(points))
-    typical = points.join(rough_fits.read(), ["provider", "aspect"])
+    model_table(lake, MODEL, "untrimmed_fits").overwrite(_fit(points))
+    typical = points.join(_tiny_part(lake, "untrimmed_fits"), ["provider", "aspect"])
     typical = typical.where(F.abs(_deviation("y", "a", "b")) <= TRIM_DEVIATIONS)
     model_table(lake, MODEL, "fits").overwrite(_fit(typical))
 
@@ -59,12 +59,12 @@ def score(lake: Lake, trips: DataFrame) -> DataFrame:
     """Each trip with its three signed deviations, its `score`, its `main_cause` and whether it `is_unusual`.
 
     A deviation is 0 where the stored model knows too little to judge, and infinite for a fare that
-    isn't a finite number. Spark broadcasts the model's tables by their size on disk, so trips aren't
-    shuffled unless one outgrows its threshold.
+    isn't a finite number. Trips aren't shuffled unless the routes are too many to broadcast.
     """
-    rows = _with_logs(lake, trips).join(model_table(lake, MODEL, "routes").read(), list(ROUTE), "left")
+    routes = stored_lookup(model_table(lake, MODEL, "routes").read())
+    rows = _with_logs(lake, trips).join(routes, list(ROUTE), "left")
     rows = rows.selectExpr("*", "nvl((log_miles - usual_log_miles) / route_spread, 0D) AS distance_deviation")
-    fits = model_table(lake, MODEL, "fits").read()
+    fits = _tiny_part(lake, "fits")
     for aspect, (y, a, b) in REGRESSIONS.items():
         deviation = F.when(is_finite(y), F.nvl(_deviation(y, a, b), F.lit(0.0))).otherwise(math.inf)
         fitted = rows.join(fits.where(F.col("aspect") == aspect), "provider", "left")
@@ -103,8 +103,13 @@ def _hourly_congestion(trips: DataFrame) -> DataFrame:
     return trips.groupBy("pickup_hour").agg(F.avg(log_pace).alias("congestion"))
 
 
+def _tiny_part(lake: Lake, part: str) -> DataFrame:
+    """A table of the model that is always broadcast: it has a row per hour of the day, or two per provider."""
+    return F.broadcast(model_table(lake, MODEL, part).read())
+
+
 def _with_logs(lake: Lake, trips: DataFrame) -> DataFrame:
-    return trips.join(model_table(lake, MODEL, "hours").read(), "pickup_hour", "left").selectExpr(
+    return trips.join(_tiny_part(lake, "hours"), "pickup_hour", "left").selectExpr(
         "*", "ln(trip_distance) AS log_miles", "ln(trip_duration_minutes) AS log_minutes", "ln(fare_amount) AS log_fare"
     )
 

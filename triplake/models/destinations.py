@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from triplake.feeds import ROUTE
 from triplake.models.backtesting import model_table, report_quality, split_at
+from triplake.operators.lookup import stored_lookup
 from triplake.operators.ranking import group_total, top_per_group
 from triplake.sources.lake import Lake
 from triplake.sources.scratch import checkpoint_and_measure
@@ -73,7 +74,7 @@ def _commonest(lake: Lake) -> Column:
 def predict(lake: Lake, trips: DataFrame) -> DataFrame:
     """The trips with the stored model's three guesses, likeliest first."""
     commonest = _commonest(lake)
-    stored = model_table(lake, MODEL, "guesses").read()
+    stored = stored_lookup(model_table(lake, MODEL, "guesses").read())
     guesses = [F.coalesce(name, F.get(commonest, place)).alias(name) for place, name in enumerate(GUESSES)]
     with_guesses = trips.withColumn("period", _period()).join(stored, ["pickup_location_id", "period"], "left")
     return with_guesses.select(*trips.columns, *guesses)

@@ -11,7 +11,7 @@ from triplake.functions.numbers import clamp
 from triplake.functions.trips import daypart
 from triplake.models.additive import fit_additive, with_score
 from triplake.models.backtesting import model_table, report_quality, split_at
-from triplake.operators.lookup import with_zone
+from triplake.operators.lookup import stored_lookup, with_zone
 from triplake.sources.lake import Lake
 from triplake.sources.scratch import checkpointed
 
@@ -37,6 +37,7 @@ PROBABILITY_STEPS = 2_000
 
 
 def _with_features(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    zones = stored_lookup(zones)
     located = with_zone(trips, zones, "pickup_location_id", pickup_borough="borough", pickup_service="service_zone")
     return with_zone(located, zones, "dropoff_location_id", dropoff_service="service_zone").select(
         "*",

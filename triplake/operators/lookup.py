@@ -30,6 +30,11 @@ def as_lookup(rows: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) ->
     return broadcast_if_small(rows, measured["count"], max_broadcast_rows)
 
 
+def stored_lookup(rows: DataFrame) -> DataFrame:
+    """Like `as_lookup`, for rows read straight from Parquet, whose footers give their count."""
+    return broadcast_if_small(rows, rows.count())
+
+
 def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Attach the columns of `lookup` to `facts`, without shuffling `facts` if `lookup` proves small."""
     return facts.join(as_lookup(lookup), list(keys), how)

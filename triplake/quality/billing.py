@@ -1,5 +1,6 @@
 """Checks on the bills in raw metered records: voided fares, and totals that differ from their items."""
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import add
 
@@ -28,16 +29,16 @@ LARGEST_CHECKED_AMOUNT = 10**9
 REVERSAL_KEY = ("vendorid", *TIMES, *ROUTE, "amount")
 
 
-def fare_entries(metered_raw: DataFrame) -> DataFrame:
-    """Each charge or reversal, as `REVERSAL_KEY` and `is_charge`. Works on a batch or a stream.
+def fare_entries(metered_raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Each charge or reversal, as `REVERSAL_KEY`, `is_charge` and the raw columns in `keep`. Works on streams too.
 
     Records need both times, both zones and a finite fare other than zero; no other rule applies.
     """
     return (
-        standardise(metered_raw, METERED, keep=["vendorid"])
+        standardise(metered_raw, METERED, keep=["vendorid", *keep])
         .where(RULES["null_keys"])
         .where(is_finite("fare_amount") & (F.col("fare_amount") != 0))
-        .selectExpr("vendorid", *TIMES, *ROUTE, "abs(fare_amount) AS amount", "fare_amount > 0 AS is_charge")
+        .selectExpr("vendorid", *TIMES, *ROUTE, "abs(fare_amount) AS amount", "fare_amount > 0 AS is_charge", *keep)
     )
 
 

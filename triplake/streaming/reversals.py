@@ -26,7 +26,7 @@ def fare_reversals(lake: Lake) -> DataStreamWriter:
     Every distinct charge and reversal is remembered in a table with the batch that first brought it.
     A fare's alert belongs to the later of its two batches, so it can't be raised twice.
     """
-    entries = fare_entries(raw_stream(lake, METERED, vendorid="bigint"))
+    entries = fare_entries(raw_stream(lake, METERED, vendorid="bigint"), keep=["file_month"])
     memory, alerts = FirstSeenSink(lake, "alerts", "fare_entries"), _alert_table(lake)
     alerts.create_if_missing(with_batch_id(_as_alerts(entries), 0).schema)
 

@@ -38,7 +38,8 @@ def distinct_trips(lake: Lake) -> DataStreamWriter:
 
     A backlog is taken in one batch, since every batch of a split month would read the earlier ones again.
     """
-    sink, trips = _distinct_trips_sink(lake), trip_stream(lake, limit_batches=False).select(*TRIP_IDENTITY)
+    sink = _distinct_trips_sink(lake)
+    trips = trip_stream(lake, limit_batches=False).select(*TRIP_IDENTITY, "file_month")
     sink.create_if_missing(trips)
     return job_writer(lake, "distinct_trips", trips).foreachBatch(sink)
 

@@ -14,6 +14,8 @@ from triplake.sources.table import Partition, Table
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
+STRAY_FOLDER = "stray"
+
 
 def checkpoint_path(lake: Lake, job: str) -> str:
     """Where a job saves its progress. It lies in the lake, so any cluster can take the job over."""
@@ -94,8 +96,10 @@ class FirstSeenSink:
     """A `foreachBatch` function that appends each distinct row once, in the batch that first brings it.
 
     The table is its own memory, so nothing has to expire and no state store grows with the number of
-    trips. Rows must have a `pickup_datetime`: a batch is compared only with the stored rows of its own
-    pickup dates, and the folders of other months aren't opened.
+    trips. Rows must have a `pickup_datetime`, and a `file_month`, which isn't compared. A batch is
+    compared only with the stored rows of its own pickup dates, and the folders of other months aren't
+    opened. The few rows that came in another month's file share one folder, or else every task would
+    write a tiny file for every wrong clock.
     """
 
     lake: Lake
@@ -104,21 +108,24 @@ class FirstSeenSink:
 
     @property
     def table(self) -> Table:
-        return self.lake.table(self.layer, self.name, partition_by=("trip_month", "batch_id"))
+        return self.lake.table(self.layer, self.name, partition_by=("filed_under", "batch_id"))
 
     def create_if_missing(self, stream: DataFrame) -> None:
-        self.table.create_if_missing(with_batch_id(stream.select("*", trip_month()), 0).schema)
+        stored = stream.drop("file_month").withColumn("filed_under", F.lit(STRAY_FOLDER))
+        self.table.create_if_missing(with_batch_id(stored, 0).schema)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        identity = batch.drop("file_month").columns
         rows = batch.withColumn("is_new", F.lit(True))
         if batch_id > 0:
             earlier = self.stored_on_dates_of(batch).where(F.col("batch_id") < batch_id)
-            rows = rows.unionByName(earlier.select(*batch.columns, F.lit(False).alias("is_new")))
-        unseen = rows.groupBy(*batch.columns).agg(F.bool_and("is_new").alias("is_new")).where("is_new")
-        append_batch(self.table, unseen.select(*batch.columns, trip_month()), batch_id)
+            rows = rows.unionByName(earlier.select(*identity, F.lit(False).alias("is_new")), allowMissingColumns=True)
+        folder = F.when(F.min("file_month") == trip_month(), trip_month().cast("string")).otherwise(STRAY_FOLDER)
+        distinct = rows.groupBy(*identity).agg(F.bool_and("is_new").alias("is_new"), folder.alias("filed_under"))
+        append_batch(self.table, distinct.where("is_new").drop("is_new"), batch_id)
 
     def stored_on_dates_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows that were picked up on a date on which any of `rows` was."""
         dates = rows.select(F.unix_date(trip_date()), trip_month().cast("string")).distinct().collect()
-        in_months = F.col("trip_month").cast("string").isin(list({month for _, month in dates}))
-        return self.table.read().where(in_months & F.unix_date(trip_date()).isin([day for day, _ in dates]))
+        in_folders = F.col("filed_under").isin(STRAY_FOLDER, *{month for _, month in dates})
+        return self.table.read().where(in_folders & F.unix_date(trip_date()).isin([day for day, _ in dates]))
