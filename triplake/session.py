@@ -60,12 +60,17 @@ def use_object_store(spark: SparkSession) -> None:
             spark._jsc.hadoopConfiguration().set(setting.removeprefix(HADOOP_PREFIX), value)
 
 
+def set_unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply those of the SQL settings that neither the cluster nor the caller has set."""
+    for setting, value in settings.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
+
+
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with these `settings`, the lake's defaults and the environment's object store."""
     builder = SparkSession.builder.appName("triplake").config(map={**STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for setting, value in SQL_DEFAULTS.items():
-        if spark.conf.get(setting, None) is None:
-            spark.conf.set(setting, value)
+    set_unless_chosen(spark, SQL_DEFAULTS)
     use_object_store(spark)
     return spark

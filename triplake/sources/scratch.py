@@ -35,10 +35,16 @@ def scratch_path(spark: SparkSession) -> str:
 def staged(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into Parquet in the shared folder. For many rows that beats a checkpoint."""
     spark, path = rows.sparkSession, scratch_path(rows.sparkSession)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def stage_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like `staged`, and take aggregates of the rows in the same pass."""
+    observed, observation = _observed(rows, aggregates)
+    return staged(observed), observation.get
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage, by a reliable checkpoint in the shared folder."""
     shared_folder(rows.sparkSession)
@@ -47,6 +53,10 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 def checkpoint_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like `checkpointed`, and take aggregates of the rows in the same pass."""
-    observation = Observation()
-    observed = rows.observe(observation, *[value.alias(name) for name, value in aggregates.items()])
+    observed, observation = _observed(rows, aggregates)
     return checkpointed(observed), observation.get
+
+
+def _observed(rows: DataFrame, aggregates: dict[str, Column]) -> tuple[DataFrame, Observation]:
+    observation = Observation()
+    return rows.observe(observation, *[value.alias(name) for name, value in aggregates.items()]), observation

@@ -13,6 +13,10 @@ class StoragePath:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def qualified(self) -> str:
+        """The absolute path, with its file system."""
+        return self._file_system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
