@@ -4,9 +4,9 @@ The operators take a DataFrame with an integer `doc_id` and a string `text`. REA
 describes them.
 """
 
-import sys
-
 from pyspark import cloudpickle
 
-# The code that tasks run travels with them, so executors need numpy and Arrow but not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+import triplake
+
+# The code that tasks run travels with them, so executors need numpy and Arrow but not this library.
+cloudpickle.register_pickle_by_value(triplake)
