@@ -59,9 +59,8 @@ def cut_matches(docs: DataFrame, matches: DataFrame, min_length: int) -> DataFra
             _character_edge(original, span.start, -1).alias("start"), _character_edge(original, span.end, 1).alias("end")
         ),
     )
-    return marked.withColumns(
+    measured = marked.withColumns(
         {
-            "text": without_spans(F.col("text").cast("binary"), whole_characters).cast("string"),
             "kept_bytes": without_spans(original, removed),
             "removed_spans": removed,
             "n_bytes": F.length(original).cast("long"),
@@ -69,6 +68,8 @@ def cut_matches(docs: DataFrame, matches: DataFrame, min_length: int) -> DataFra
             "n_spans": F.size(removed).cast("long"),
         }
     )
+    # In the same step, the lambdas above would take `text` to mean the new column.
+    return measured.withColumn("text", without_spans(F.col("text").cast("binary"), whole_characters).cast("string"))
 
 
 def _character_edge(data: Column, offset: Column, direction: int) -> Column:
