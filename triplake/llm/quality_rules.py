@@ -84,8 +84,15 @@ def _blended(groups: DataFrame, estimates: DataFrame, support: float, prior_docs
     own = estimates.select(F.col("group").alias("own"), "size", F.col("norm").alias("own_norm"))
     both = groups.join(estimates.select(F.col("group").alias("wider"), "norm"), "wider").join(own, "own", "left")
     trust = F.col("size") / (F.col("size") + prior_docs)
-    blend = F.zip_with("own_norm", "norm", lambda narrow, wide: trust * narrow + (1 - trust) * wide)
-    return both.select("own", F.coalesce(blend, "norm").alias("norm"))
+    width, both = len(FEATURE_FLOORS), both.withColumn("gap", F.zip_with("own_norm", "norm", lambda own, wide: own - wide))
+
+    def blend(wide: Column, place: Column) -> Column:
+        """A mixture's scatter also spans the gap between its two centers."""
+        gap = F.col("gap")
+        between = F.when(place >= width, gap[(place / width).cast("int") - 1] * gap[place % width]).otherwise(0)
+        return wide + trust * gap[place] + trust * (1 - trust) * between
+
+    return both.select("own", F.when(F.isnull("gap"), F.col("norm")).otherwise(F.transform("norm", blend)).alias("norm"))
 
 
 def _mahalanobis(lists: pa.ListArray) -> list[pa.Array]:
