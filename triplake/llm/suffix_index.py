@@ -61,6 +61,10 @@ class SuffixIndex:
         """The number of batches in each level, oldest first."""
         return [level["batches"] for level in self._state["levels"]]
 
+    def levels(self) -> list[DataFrame]:
+        """The suffix arrays, oldest first."""
+        return [self._read(level) for level in self._state["levels"]]
+
     def suffixes(self, docs: DataFrame) -> DataFrame:
         """The suffixes that the index takes from these documents. `add` reads them twice, so store them first."""
         sample = partial(_sampled_suffixes, self._state["min_length"], self._state["depth"])
@@ -82,7 +86,7 @@ class SuffixIndex:
         array = self._read(new_level)
         repeated = array.where("occurrences > 1").select("prefix", "occurrences")
         within = attach(suffixes, F.col("prefix"), repeated, self._state["depth"] + 64).where("occurrences > 1")
-        across = [_merge_scan(array, self._read(level)) for level in levels]
+        across = [merge_scan(array, self._read(level)) for level in levels]
         folder = f"matches-{uuid.uuid4().hex}"
         reduce(DataFrame.unionByName, across, within.select(*PLACE)).write.parquet(f"{self._path}/{folder}")
 
@@ -131,7 +135,7 @@ class SuffixIndex:
             self._spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
-def _merge_scan(array: DataFrame, level: DataFrame) -> DataFrame:
+def merge_scan(array: DataFrame, level: DataFrame) -> DataFrame:
     """The places on both sides whose prefix the other side has too. Repeated ones were recorded when they repeated."""
     entry = F.struct("occurrences", *PLACE)
     pairs = array.select("prefix", entry.alias("new")).join(level.select("prefix", entry.alias("old")).hint("merge"), "prefix")

@@ -64,7 +64,7 @@ def train_toxicity(
     and `max_bytes_per_class` bytes for each label. Rows with a null text or label are left out, and other
     columns are ignored. Unless both labels have words, the model calls everything clean.
     """
-    sample = _sample(labelled, max_rows_per_class, max_bytes_per_class)
+    sample = training_sample(labelled, max_rows_per_class, max_bytes_per_class)
     words, is_toxic = _Words.of(sample["text"].combine_chunks()), sample["toxic"].to_numpy()
     word_is_toxic = is_toxic[words.text]
     if word_is_toxic.all() or not word_is_toxic.any():
@@ -118,7 +118,8 @@ class _Scorer:
         return [scores, (scores >= 0.5).astype(np.int32), words.vocabulary.take(pa.array(codes, mask=scores < 0.5))]
 
 
-def _sample(labelled: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
+def training_sample(labelled: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
+    """The distinct texts of each label that have the lowest hashes, as far as both bounds allow."""
     rows = labelled.select("text", (F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
     rows = rows.withColumn("draw", F.xxhash64("text", "toxic")).where(F.octet_length("text") <= max_bytes)
     sizes = staged(rows.select("draw", "toxic", F.octet_length("text").alias("size")).distinct())

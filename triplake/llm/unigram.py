@@ -42,8 +42,7 @@ def unigram_scores(
     )
     common = _commonest(counts, max_shipped_bytes)
     look_up = partial(_look_up, common["word"].combine_chunks(), common["count"].to_numpy(), totals["texts"], smoothing)
-    others = F.struct(*[docs[place] for place, name in enumerate(docs.columns) if name != "text"], F.lit(0).alias("text"))
-    rows = docs.select(others.alias("others"), "text")
+    rows = docs.select(F.struct("*").withField("text", F.lit(0)).alias("others"), "text")
     rows = with_computed(rows, F.col("text"), look_up, "tokens long, known long, logs double, rare array<string>")
     rows = staged(rows.drop("text").withColumn("row", F.monotonically_increasing_id()))
 
