@@ -26,10 +26,22 @@ def spark():
     return session
 
 
+def published_dir(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """A data folder of about 30,000 trips."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return published_dir("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_sample_dir():
+    """A data folder of about 300,000 trips."""
+    return published_dir("sf0.1")
 
 
 @pytest.fixture(scope="session")
