@@ -2,9 +2,10 @@
 
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from typing import TypeVar
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -19,6 +20,7 @@ ARROW_BATCH_BYTES = 8 << 20
 DOCUMENT_KEY_TYPE = "struct<doc_id: long, text_hash: long>"
 
 Batches = Iterator[pa.RecordBatch]
+Helper = TypeVar("Helper")
 
 
 def map_batches(rows: DataFrame, task: Callable[[Batches], Iterator[Sequence]], schema: str) -> DataFrame:
@@ -53,6 +55,15 @@ def with_computed(
     return _unpacked(_in_small_batches(rows).withColumn(name, function(source)), name)
 
 
+def kept_by_worker(spark: SparkSession, helper: Helper) -> Callable[[], Helper]:
+    """For tasks: a way to one copy of `helper` per Python worker, so that its caches outlast a task.
+
+    A worker keeps the value of a broadcast variable between tasks. One that is lost just starts with a new copy.
+    """
+    kept = spark.sparkContext.broadcast({})
+    return lambda: kept.value.setdefault("helper", helper)
+
+
 def attach(rows: DataFrame, key: Column, results: DataFrame, row_bytes: Column | int = 64) -> DataFrame:
     """Add the columns of `results` to the rows whose `key` equals its first column, and nulls to the others.
 

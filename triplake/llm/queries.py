@@ -5,8 +5,6 @@ documents that people have reviewed, and `embeddings` (`vec_id`, `embedding`, `l
 """
 
 import hashlib
-import zlib
-from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -58,8 +56,8 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place, length and checksum, as read back from newly written token files."""
     path = scratch_path(spark)
     write_token_files(read_table(spark, data_dir, "documents"), path, end_id=0)
-    stored = _with_digest(read_token_files(spark, path), zlib.crc32, "ids_crc32 long")
-    return stored.select("doc_id", "start", "n_tokens", "ids_crc32")
+    stored = read_token_files(spark, path, packed=True)
+    return stored.selectExpr("doc_id", "start", "length(ids) DIV 4 AS n_tokens", "crc32(ids) AS ids_crc32")
 
 
 def simhash_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,8 +93,8 @@ def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, and digests of its ids and of the text that they decode to."""
     coded = bpe.decode(bpe.encode(read_table(spark, data_dir, "documents")))
-    coded = _with_digest(coded, lambda packed: hashlib.sha256(packed).hexdigest(), "ids_sha256 string")
-    return coded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+    coded = with_computed(coded, F.col("ids"), _ids_sha256, "ids_sha256 string")
+    return coded.selectExpr("doc_id", "bigint(size(ids)) AS n_tokens", "ids_sha256", "sha2(decoded, 256) AS decoded_sha256")
 
 
 def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
@@ -118,12 +116,7 @@ def _reviewed(docs: DataFrame, data_dir: str) -> DataFrame:
     return docs.join(stored_lookup(read_table(docs.sparkSession, data_dir, "labels").select("doc_id", "toxic")), "doc_id")
 
 
-def _with_digest(rows: DataFrame, digest: Callable[[bytes], int | str], field: str) -> DataFrame:
-    """Add `n_tokens` and a digest of `ids` as little-endian unsigned 32-bit numbers."""
-
-    def compute(lists: pa.ListArray) -> list:
-        ids, bounds = flat_lists(lists)
-        packed = binary_array(ids.to_numpy().astype("<u4"), bounds)
-        return [bounds[1:] - bounds[:-1], [digest(one) for one in packed.to_pylist()]]
-
-    return with_computed(rows, F.col("ids"), compute, f"n_tokens long, {field}")
+def _ids_sha256(lists: pa.ListArray) -> list[list[str]]:
+    """Of the ids as little-endian unsigned 32-bit numbers."""
+    ids, bounds = flat_lists(lists)
+    return [[hashlib.sha256(packed).hexdigest() for packed in binary_array(ids.to_numpy().astype("<u4"), bounds).to_pylist()]]

@@ -11,6 +11,7 @@ leaves nothing behind:
 """
 
 import json
+from array import array
 from collections.abc import Iterator
 from functools import cached_property, partial
 
@@ -31,13 +32,13 @@ from triplake.llm.batches import (
     owners,
     subdivide,
 )
-from triplake.llm.frames import Batches, map_batches, with_computed
+from triplake.llm.frames import Batches, kept_by_worker, map_batches, with_computed
 from triplake.llm.huffman import CanonicalCode, code_lengths
 from triplake.llm.word_cache import TEXT_BYTES_AT_ONCE, WordCache, read_tokenizer, splits_at_spaces, token_bytes
 from triplake.operators.lookup import stored_lookup
 from triplake.sources.scratch import staged
 
-WORDS_PER_CALL = 512
+WORDS_PER_CALL = 32
 PAYLOAD_BYTES_AT_ONCE = 1 << 20
 
 
@@ -61,8 +62,9 @@ def write_token_files(
     if end_id < 0 or block_tokens < 1:
         raise ValueError("end_id can't be negative, and a block needs at least one id")
     spark, encoder = docs.sparkSession, _LibraryEncoder(read_tokenizer(tokenizer_path), end_id)
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    tokenized = staged(with_computed(texts, F.col("text"), encoder.encode, "ids binary", TEXT_BYTES_AT_ONCE).drop("text"))
+    rows, kept = docs.select(F.col("doc_id").cast("long"), "text"), kept_by_worker(spark, encoder)
+    rows = with_computed(rows, F.col("text"), lambda texts: kept().encode(texts), "ids binary", TEXT_BYTES_AT_ONCE)
+    tokenized = staged(rows.drop("text"))
 
     counts = _count_ids(tokenized, encoder.id_type, encoder.id_count)
     lengths = code_lengths(counts, max_code_bits)
@@ -82,11 +84,14 @@ def write_token_files(
     _write_small_table(spark, f"{path}/manifest", shard=totals["shard"].to_numpy(), shard_start=starts)
 
 
-def read_token_files(spark: SparkSession, path: str, start: int = 0, stop: int = 1 << 62) -> DataFrame:
+def read_token_files(
+    spark: SparkSession, path: str, start: int = 0, stop: int = 1 << 62, packed: bool = False
+) -> DataFrame:
     """`doc_id`, `start` and `ids` of every document, where `start` counts all ids before its first one.
 
     With `start` and an exclusive `stop`, only the ids at those positions of the corpus come back, and only
-    the blocks that hold them are decoded.
+    the blocks that hold them are decoded. `ids` is a list, or if `packed` the bytes of little-endian unsigned
+    32-bit numbers, which a data loader can use as they are.
     """
     manifest = stored_lookup(spark.read.parquet(f"{path}/manifest"))
     code = spark.read.parquet(f"{path}/code").toArrow()
@@ -94,8 +99,8 @@ def read_token_files(spark: SparkSession, path: str, start: int = 0, stop: int =
     rows = spark.read.parquet(f"{path}/shards").join(manifest, "shard")
     rows = rows.withColumn("start", F.col("shard_start") + F.col("position"))
     rows = rows.where(F.least(F.col("start") + F.col("n_tokens"), F.lit(stop)) > F.greatest("start", F.lit(start)))
-    expand = partial(_expand, CanonicalCode(lengths), start, stop)
-    return map_batches(rows, expand, "doc_id long, start long, ids array<int>")
+    expand = partial(_expand, CanonicalCode(lengths), start, stop, packed)
+    return map_batches(rows, expand, f"doc_id long, start long, ids {'binary' if packed else 'array<int>'}")
 
 
 class _LibraryEncoder:
@@ -125,8 +130,11 @@ class _LibraryEncoder:
     def _encode_each(self, texts: pa.BinaryArray) -> pa.ListArray:
         """One text per call keeps the library on the task's own core."""
         encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
-        ids = [np.array(encode([text.decode(errors="replace")])[0].ids, np.int32) for text in texts.to_pylist()]
-        return pa.array(ids, pa.list_(pa.int32()))
+        ids, bounds = array("i"), [0]
+        for text in texts.to_pylist():
+            ids.fromlist(encode([text.decode(errors="replace")])[0].ids)
+            bounds.append(len(ids))
+        return list_array(np.frombuffer(ids, np.int32), np.array(bounds))
 
     def _encode_words(self, words: pa.BinaryArray) -> pa.ListArray:
         """Encodes many words per call where they can't affect each other, and parts the ids by their bytes."""
@@ -186,7 +194,7 @@ def _with_positions(batches: Batches) -> Iterator[list]:
         yield [*batch.columns, bounds[:-1]]
 
 
-def _expand(code: CanonicalCode, start: int, stop: int, batches: Batches) -> Iterator[list]:
+def _expand(code: CanonicalCode, start: int, stop: int, packed: bool, batches: Batches) -> Iterator[list]:
     for batch in chunks(batches, "payload", PAYLOAD_BYTES_AT_ONCE):
         payload, byte_bounds = flat_bytes(batch["payload"])
         checkpoints, block_bounds = flat_lists(batch["checkpoints"])
@@ -202,7 +210,8 @@ def _expand(code: CanonicalCode, start: int, stop: int, batches: Batches) -> Ite
         for block in np.flatnonzero(block_starts[wanted] < start):
             ids = np.delete(ids, counts[:block].sum() + np.arange(start - block_starts[wanted][block]))
         doc_starts = np.maximum(doc_starts, start)
-        yield [batch["doc_id"], doc_starts, list_array(ids.view(np.int32), bounds_of(doc_stops - doc_starts))]
+        by_document = binary_array if packed else list_array
+        yield [batch["doc_id"], doc_starts, by_document(ids.view("<i4"), bounds_of(doc_stops - doc_starts))]
 
 
 def _write_small_table(spark: SparkSession, path: str, **columns: np.ndarray) -> None:

@@ -1,4 +1,4 @@
-"""Tokenizing each distinct word once per task, for byte-level BPE.
+"""Tokenizing each distinct word once, for byte-level BPE.
 
 Such a tokenizer always starts a new piece at a space or line break that a visible character follows, and at
 a sign that follows a letter. It never merges across pieces, so a text's ids are those of the words between.
@@ -19,7 +19,7 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 WHITE_SPACE_LEADS = (*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3)
 SPACE, VISIBLE, LETTER, SIGN = 1, 2, 4, 8
 MAX_CACHE_BYTES = 32 << 20
-TEXT_BYTES_AT_ONCE = 4 << 20
+TEXT_BYTES_AT_ONCE = 8 << 20
 
 
 def read_tokenizer(path: str | None) -> str:
