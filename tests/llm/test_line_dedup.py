@@ -1,3 +1,7 @@
+import re
+from collections import Counter
+from itertools import groupby
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -5,24 +9,55 @@ from tests.checking import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, published, with_clashing_columns
 from triplake.llm.line_dedup import deduplicate_lines
 from triplake.llm.queries import repeated_lines_removed
+from triplake.sources.dataset import read_table
+
+
+def plain(text):
+    return " ".join(text.casefold().split())
 
 
-def test_the_sample_corpus_equals_one_pass_with_a_set(spark, sample_dir):
+def test_whole_lines_of_the_sample_corpus_equal_one_pass_with_a_set(spark, sample_dir):
     seen, expected = set(), []
     for doc in sorted(published(sample_dir, "documents"), key=lambda doc: doc["doc_id"]):
         kept, spans, offset = b"", [], 0
         for line in doc["text"].encode().splitlines(keepends=True):
-            normal = " ".join(line.decode().casefold().split())
-            if len(normal) >= 50 and normal in seen:
+            if len(normal := plain(line.decode())) >= 50 and normal in seen:
                 spans.append({"start": offset, "end": offset + len(line)})
             else:
                 kept += line
             seen.add(normal)
             offset += len(line)
-        expected.append((doc["doc_id"], kept.decode(), len(spans), offset - len(kept), spans))
+        expected.append((doc["doc_id"], kept.decode(), spans, len(spans), offset - len(kept)))
+
+    assert any(spans for _, _, spans, *_ in expected)
+    assert_same_rows(deduplicate_lines(read_table(spark, sample_dir, "documents").select("doc_id", "text")), expected)
+
+
+def test_sentences_of_the_sample_corpus_equal_one_pass_with_a_set(spark, sample_dir):
+    seen, expected = Counter(), []
+
+    def is_repeat(sentence):
+        seen[plain(sentence)] += 1
+        return seen[plain(sentence)] > 1
+
+    for doc in sorted(published(sample_dir, "documents"), key=lambda doc: doc["doc_id"]):
+        kept = ""
+        for line in doc["text"].splitlines(keepends=True):
+            sentences = re.sub(r"([.!?]\s+)(?=\S)", "\\1\0", line).split("\0")
+            runs = [(repeated, "".join(run)) for repeated, run in groupby(sentences, is_repeat)]
+            goes = [repeated and len(plain(run)) >= 50 for repeated, run in runs]
+            kept += "".join(run for (_, run), gone in zip(runs, goes) if not gone)
+            kept += line[len(line.rstrip()) :] if goes[-1] and len(runs) > 1 else ""
+        expected.append((doc["doc_id"], kept))
+
+    assert_same_rows(repeated_lines_removed(spark, sample_dir).select("doc_id", "text"), expected)
+
+
+def test_a_passage_inside_a_line_is_cut_and_a_short_repeat_stays(spark):
+    texts = ["Yes. Mine. It rained all day. We stayed in.\nEnd", "Yes. Yours. It rained all day. We stayed in.\nEnd"]
+    cleaned = deduplicate_lines(documents(spark, texts), min_chars=20, by_sentence=True)
 
-    assert any(spans for *_, spans in expected)
-    assert_same_rows(repeated_lines_removed(spark, sample_dir), expected)
+    assert dict(rows_of(cleaned.select("doc_id", "text"))) == {0: texts[0], 1: "Yes. Yours. \nEnd"}
 
 
 def test_units_are_normalised_and_offsets_are_those_of_the_original(spark):
@@ -47,8 +82,8 @@ def test_odd_rows_and_clashing_columns(spark, chance):
     cleaned = deduplicate_lines(docs)
 
     expected = [(*row, 0) for row in rows[:-2]] + [(None, "", 1), (21, f"{long}\n", 5_000)]
-    assert_same_rows(cleaned.select("doc_id", "text", "n_removed_units"), expected)
-    assert cleaned.columns == [*docs.columns, "n_removed_units", "n_removed_bytes"]
+    assert_same_rows(cleaned.select("doc_id", "text", "n_spans"), expected)
+    assert cleaned.columns == [*docs.columns, "n_spans", "n_removed"]
 
 
 def test_an_unknown_unit_is_refused(spark):

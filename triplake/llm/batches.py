@@ -43,6 +43,10 @@ def list_array(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArra
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def struct_array(**fields: np.ndarray) -> pa.StructArray:
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
 def flat_words(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
     """The words between ASCII white space, and for each the index of its text."""
     lists = pc.ascii_split_whitespace(texts.cast(pa.string()))

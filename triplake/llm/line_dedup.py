@@ -4,23 +4,27 @@ import re
 import unicodedata
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
-import pyarrow as pa
+import numpy as np
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from triplake.llm.batches import as_bytes
-from triplake.llm.frames import attach, document_key, with_computed
-from triplake.llm.spans import spanned_length, spans_or_none, without_spans
+from triplake.llm.batches import as_bytes, bounds_of, chunks, flat_lists, list_array, owners, struct_array
+from triplake.llm.frames import DOCUMENT_KEY_TYPE, Batches, attach, document_key, map_batches
+from triplake.llm.spans import SPANS_TYPE, spanned_length, spans_or_none, without_spans
 from triplake.sources.scratch import staged
 
 # A unit includes the line break, or the blank lines, that end it.
 UNIT_ENDS = {"line": re.compile(rb"\n"), "paragraph": re.compile(rb"\n(?:[^\S\n]*\n)+")}
+SENTENCE_END = re.compile(rb"[.!?]\s+(?=\S)")
+# A hashed piece: its offsets, its normalised length, whether it `opens` its unit, and the `blanks` that close it.
+PIECE = ("start", "end", "chars", "opens", "blanks")
 
 
 def deduplicate_lines(
-    docs: DataFrame, unit: str = "line", min_chars: int = 50, rank: Column | None = None
+    docs: DataFrame, unit: str = "line", min_chars: int = 50, rank: Column | None = None, by_sentence: bool = False
 ) -> DataFrame:
     """Keep the first occurrence of every line or paragraph in the corpus, and cut all later ones.
 
@@ -28,34 +32,41 @@ def deduplicate_lines(
     chance and always stay, as do blank ones. Occurrences are ordered by `rank`, if given, then by `doc_id`
     and by position, with nulls last.
 
-    Every row comes back with `text` cut, `removed_spans` (`start` and exclusive `end` of each removed unit, in
-    UTF-8 bytes of the original text), `n_removed_units` and `n_removed_bytes`. Columns of these names are
-    replaced and all others are kept. Null and empty texts stay as they are, and no rows give no rows. Rows
-    that agree in id and text are one document and get the same result; other ties go by the text's hash.
+    With `by_sentence`, each sentence of a unit has a digest of its own. A repeated unit still goes as a whole,
+    and so does any run of repeated sentences of `min_chars`, as where a passage was pasted into a longer line.
+
+    Every row comes back with `text` cut, `removed_spans` (`start` and exclusive `end` of each cut, in UTF-8
+    bytes of the original text), `n_spans` and `n_removed` (bytes). Columns of these names are replaced and all
+    others are kept. Null and empty texts stay as they are, and no rows give no rows. Rows that agree in id and
+    text are one document and get the same result; other ties go by the text's hash.
     """
-    if unit not in UNIT_ENDS:
-        raise ValueError(f"unit must be one of {sorted(UNIT_ENDS)}, not {unit!r}")
-    occurrences = staged(_occurrences(docs, unit, max(min_chars, 1), F.lit(0) if rank is None else rank))
+    if unit not in UNIT_ENDS or min_chars < 1:
+        raise ValueError(f"unit must be one of {sorted(UNIT_ENDS)} and min_chars positive, not {unit!r} and {min_chars}")
+    ranked = docs.select(document_key().alias("doc"), (F.lit(0) if rank is None else rank).alias("rank"), "text")
+    schema = ", ".join([ranked.drop("text").schema.toNullable().toDDL(), "digest binary", *(f"{name} int" for name in PIECE)])
+    pieces = staged(map_batches(ranked, partial(_digest_pieces, UNIT_ENDS[unit], by_sentence, min_chars), schema))
+
     place = F.struct(F.isnull("rank"), "rank", F.isnull("doc.doc_id"), "doc", "start")
     earliest = (
-        occurrences.groupBy("digest")
+        pieces.groupBy("digest")
         .agg(F.min(place).alias("first"), F.count("*").alias("count"))
         .where("count > 1")
         .select("digest", F.col("first.doc").alias("first_doc"), F.col("first.start").alias("first_start"))
     )
-    removals = (
-        attach(occurrences, F.col("digest"), earliest, row_bytes=128)
+    repeats = (
+        attach(pieces, F.col("digest"), earliest, row_bytes=128)
         .where("doc != first_doc OR start != first_start")
         .groupBy("doc")
-        .agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("removed_spans"))
+        .agg(F.sort_array(F.collect_set(F.struct(*PIECE))).alias("pieces"))
     )
+    removals = map_batches(repeats, partial(_long_runs, min_chars), f"doc {DOCUMENT_KEY_TYPE}, removed_spans {SPANS_TYPE}")
     spans = spans_or_none("removed_spans")
     return attach(docs, document_key(), removals, row_bytes=96 + 32 * F.size("removed_spans")).withColumns(
         {
-            "text": without_spans(F.col("text").cast("binary"), spans).cast("string"),
             "removed_spans": spans,
-            "n_removed_units": F.size(spans).cast("long"),
-            "n_removed_bytes": spanned_length(spans),
+            "n_spans": F.size(spans).cast("long"),
+            "n_removed": spanned_length(spans),
+            "text": without_spans(F.col("text").cast("binary"), spans).cast("string"),
         }
     )
 
@@ -65,19 +76,36 @@ def normalise(unit: str) -> str:
     return " ".join(unicodedata.normalize("NFKC", unit).casefold().split())
 
 
-def _occurrences(docs: DataFrame, unit: str, min_chars: int, rank: Column) -> DataFrame:
-    """One row per unit, with a 128-bit digest in place of its text."""
-    keyed = docs.select(document_key().alias("doc"), rank.alias("rank"), "text")
-    digest = partial(_digest_units, UNIT_ENDS[unit], min_chars)
-    units = with_computed(keyed, F.col("text"), digest, "units array<struct<digest: binary, start: int, end: int>>")
-    return units.select("doc", "rank", F.inline("units"))
+def _digest_pieces(unit_end: re.Pattern, by_sentence: bool, min_chars: int, batches: Batches) -> Iterator[list]:
+    """One row per piece, with a 128-bit digest in place of its text."""
+    for batch in chunks(batches, "text"):
+        digests, numbers = [], []
+        for row, text in enumerate(as_bytes(batch["text"]).to_pylist()):
+            for first, stop in _divided(text, unit_end, 0, len(text)):
+                for start, end in _divided(text, SENTENCE_END, first, stop) if by_sentence else [(first, stop)]:
+                    piece = text[start:end]
+                    normal = normalise(piece.decode(errors="replace"))
+                    if by_sentence or len(normal) >= min_chars:
+                        digests.append(xxhash.xxh3_128_digest(normal.encode()))
+                        blanks = len(piece) - len(piece.rstrip()) if end == stop else 0
+                        numbers += (row, start, end, len(normal), start == first, blanks)
+        rows, *columns = np.array(numbers, np.int32).reshape(-1, 1 + len(PIECE)).T
+        yield [batch["doc"].take(rows), batch["rank"].take(rows), digests, *columns]
+
 
+def _divided(text: bytes, separator: re.Pattern, start: int, stop: int) -> Iterator[tuple[int, int]]:
+    return pairwise([start, *[match.end() for match in separator.finditer(text, start, stop)], stop])
 
-def _digest_units(unit_end: re.Pattern, min_chars: int, texts: pa.Array) -> list:
-    def units(text: bytes) -> Iterator[tuple[bytes, int, int]]:
-        cuts = [0, *(match.end() for match in unit_end.finditer(text)), len(text)]
-        for start, end in zip(cuts, cuts[1:]):
-            if len(normal := normalise(text[start:end].decode(errors="replace"))) >= min_chars:
-                yield xxhash.xxh3_128_digest(normal.encode()), start, end
 
-    return [[list(units(text)) for text in as_bytes(texts).to_pylist()]]
+def _long_runs(min_chars: int, batches: Batches) -> Iterator[list]:
+    """Join a unit's neighbouring repeats. One that leaves the unit's beginning also leaves its line break."""
+    for batch in filter(len, batches):
+        pieces, bounds = flat_lists(batch["pieces"])
+        row, (start, end, chars, opens, blanks) = owners(bounds), (field.to_numpy() for field in pieces.flatten())
+        parted = (row[1:] != row[:-1]) | (start[1:] != end[:-1]) | (opens[1:] == 1)
+        first, last = np.flatnonzero(np.append(True, parted)), np.flatnonzero(np.append(parted, True))
+        is_long = np.add.reduceat(chars + 1, first) > min_chars
+        first, last = first[is_long], last[is_long]
+        spans = struct_array(start=start[first], end=end[last] - blanks[last] * (1 - opens[first]))
+        rows, counts = np.unique(row[first], return_counts=True)
+        yield [batch["doc"].take(rows), list_array(spans, bounds_of(counts))]

@@ -32,9 +32,9 @@ TARGET_WEIGHTS = {"en": 0.52, "de": 0.18, "fr": 0.18, "es": 0.12}
 
 
 def repeated_lines_removed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that an earlier place in the corpus has, and where they stood."""
-    cleaned = deduplicate_lines(read_table(spark, data_dir, "documents"))
-    return cleaned.select("doc_id", "text", "n_removed_units", "n_removed_bytes", "removed_spans")
+    """Every document without the lines and parts of lines that the corpus had earlier, and where they stood."""
+    cleaned = deduplicate_lines(read_table(spark, data_dir, "documents"), "line", by_sentence=True)
+    return cleaned.select("doc_id", "text", "n_spans", "n_removed", "removed_spans")
 
 
 def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
