@@ -34,7 +34,7 @@ def in_small_language(seed, count):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return train_context_mixer(documents(spark, [*in_small_language(1, 400), *ODD_TEXTS]), bucket_bits=16)
+    return train_context_mixer(documents(spark, [*in_small_language(1, 400), *ODD_TEXTS]), bucket_bits=16, tuning_one_in=16)
 
 
 def test_the_sample_corpus_has_exact_base_scores_and_compresses_when_held_out(spark, sample_dir):
@@ -61,13 +61,13 @@ def test_word_counts_are_exact_however_many_words_are_shipped(spark, chance, shi
 
 
 def test_the_probabilities_of_all_next_bytes_add_up_to_one(model):
-    for gram in byte_grams(pa.array([in_small_language(2, 1)[0][:40], "unseen?"]), max(model.orders))[0]:
+    for gram in byte_grams(pa.array([in_small_language(2, 1)[0][:40], "unseen?"]))[0]:
         followed = gram << 8 >> 8 | np.arange(256, dtype=np.uint64) << 56
         assert np.exp(-model.byte_costs(followed)).sum() == pytest.approx(1, abs=1e-4)
 
 
 def test_learned_weights_and_the_refining_map_each_lower_the_cost_of_new_text(model):
-    grams, weights = byte_grams(pa.array(in_small_language(2, 20)), max(model.orders))[0], len(model.orders) * GATES
+    grams, weights = byte_grams(pa.array(in_small_language(2, 20)))[0], len(model.orders) * GATES
     unrefined = np.where(np.arange(len(model.parameters)) < weights, model.parameters, 0)
     averaging = np.where(np.arange(len(model.parameters)) < weights, 1 / len(model.orders), 0)
     costs = [replace(model, parameters=each).byte_costs(grams).sum() for each in (model.parameters, unrefined, averaging)]
@@ -90,6 +90,6 @@ def test_odd_rows_are_scored_whole_and_by_themselves(spark, chance, model):
 
 
 def test_without_training_every_bit_is_a_coin_toss(spark):
-    model = train_context_mixer(documents(spark, []), orders=(0, 7), bucket_bits=12)
+    model = train_context_mixer(documents(spark, []), orders=(0, 5), bucket_bits=12)
 
     assert model.score(documents(spark, ["any text"])).first().bits_per_byte == pytest.approx(8)

@@ -21,20 +21,21 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from triplake.llm.batches import GOLDEN, as_bytes, chunks, eight_bytes_at, flat_bytes, whole_groups
+from triplake.llm.batches import GOLDEN, as_bytes, chunks, eight_bytes_at, flat_bytes, run_bounds, value_sizes, whole_groups
 from triplake.llm.frames import Batches, map_batches, with_computed
 from triplake.sources.scratch import stage_and_measure, staged
 
+MAX_ORDER = 5
 # Two bytes that UTF-8 never uses: one fills the context before a text, and one is predicted after it.
-BEFORE_TEXT, END_OF_TEXT = b"\xfe" * 7, b"\xff"
+BEFORE_TEXT, END_OF_TEXT = b"\xfe" * MAX_ORDER, b"\xff"
 # A table entry is a logit in steps of 1/512, above two bits that say how many of these counts its context reached.
 LOGIT_STEPS, CONFIDENCE_COUNTS = 512, (1, 8, 128)
 PRIOR_COUNT, MAX_LOGIT = 0.2, 12
 GATING_ORDERS, MAP_KNOTS = 3, 2 * MAX_LOGIT + 2
 GATES = 8 * 4**GATING_ORDERS
-STRIPE_SLOTS, STRIPES_SCHEMA = 1 << 16, "stripe int, slots binary, counts array<long>"
-TEXT_BYTES_AT_ONCE, GRAMS_AT_ONCE = 2 << 20, 1 << 12
-STREAM_BYTES, BYTES_PER_UPDATE, LEARNING_RATE = 2 << 20, 1 << 10, 0.05
+STRIPE_SLOTS, STRIPES_SCHEMA = 1 << 16, "stripe int, slots binary, counts binary"
+TEXT_BYTES_AT_ONCE, TEXTS_AT_ONCE, GRAMS_AT_ONCE = 10 << 20, 1 << 16, 1 << 12
+STREAM_BYTES, BYTES_PER_UPDATE, LEARNING_RATE = 1 << 20, 1 << 10, 0.05
 
 
 @dataclass(frozen=True)
@@ -59,16 +60,22 @@ class ContextMixer:
         return np.log1p(np.exp(forecast.refined * (1 - 2 * forecast.bits))).sum(axis=0, dtype=np.float64)
 
     def _score(self, texts: pa.Array) -> list[np.ndarray]:
-        grams, bounds = byte_grams(texts, max(self.orders))
-        coded = pa.array(grams).dictionary_encode()
-        distinct = coded.dictionary.to_numpy()
-        costs = [self.byte_costs(distinct[at : at + GRAMS_AT_ONCE]) for at in range(0, len(distinct), GRAMS_AT_ONCE)]
-        nats = np.add.reduceat(np.concatenate(costs).take(coded.indices.to_numpy()), bounds[:-1])
-        return [-nats / log(10), nats / log(2) / np.diff(bounds)]
+        nats = np.concatenate([self._costs(texts[at : at + TEXTS_AT_ONCE]) for at in range(0, len(texts), TEXTS_AT_ONCE)])
+        return [-nats / log(10), nats / log(2) / value_sizes(texts)]
+
+    def _costs(self, texts: pa.Array) -> np.ndarray:
+        """Sorting the grams, with their text's number in the free low bits, lets each distinct one be predicted once."""
+        grams, bounds = byte_grams(texts)
+        grams |= np.repeat(np.arange(len(texts), dtype=np.uint16), np.diff(bounds))
+        nats = np.zeros(len(texts))
+        for part, distinct, repeats in _sorted_in_parts(grams):
+            costs = [self.byte_costs(distinct[at : at + GRAMS_AT_ONCE]) for at in range(0, len(distinct), GRAMS_AT_ONCE)]
+            nats += np.bincount((part & TEXTS_AT_ONCE - 1).view(np.int64), np.concatenate(costs).repeat(repeats), len(texts))
+        return nats
 
 
 def train_context_mixer(
-    training: DataFrame, orders: Sequence[int] = (1, 2, 3, 4, 6), bucket_bits: int = 20, tuning_one_in: int = 16
+    training: DataFrame, orders: Sequence[int] = (1, 2, 3, 4, 5), bucket_bits: int = 20, tuning_one_in: int = 50
 ) -> ContextMixer:
     """Learn from every whole `text`, with contexts of these many bytes hashed into 2^`bucket_bits` buckets.
 
@@ -77,8 +84,8 @@ def train_context_mixer(
     Without rows, every bit has the probability one half.
     """
     orders = tuple(sorted(set(orders)))
-    if not orders or not 0 <= orders[0] <= orders[-1] <= 7 or not 12 <= bucket_bits <= 26:
-        raise ValueError("orders must lie between 0 and 7, and bucket_bits between 12 and 26")
+    if not orders or not 0 <= orders[0] <= orders[-1] <= MAX_ORDER or not 12 <= bucket_bits <= 26:
+        raise ValueError(f"orders must lie between 0 and {MAX_ORDER}, and bucket_bits between 12 and 26")
     texts = training.select("text")
     is_tuning = F.pmod(F.xxhash64("text"), F.lit(tuning_one_in)) == 0
     tuning, measured = stage_and_measure(texts.where(is_tuning), size=F.sum(F.octet_length("text")))
@@ -93,14 +100,22 @@ def train_context_mixer(
     return ContextMixer(orders, _prediction_table(_summed(counts.union(count(tuning))), bucket_bits), parameters)
 
 
-def byte_grams(texts: pa.Array, context_bytes: int) -> tuple[np.ndarray, np.ndarray]:
-    """A number for each byte and for each text's end, with that byte on top and those before it below."""
+def byte_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A number for each byte and each text's end: that byte on top, the five before it below, and 16 zero bits."""
     data, bounds = flat_bytes(pc.binary_join_element_wise(BEFORE_TEXT, as_bytes(texts), END_OF_TEXT, b""))
     ends_in_text = np.ones(len(data), bool)
-    ends_in_text[bounds[1:, None] - np.arange(1, 8)] = False
+    ends_in_text[bounds[1:, None] - np.arange(1, MAX_ORDER + 1)] = False
     grams = eight_bytes_at(data)[ends_in_text]
-    grams &= np.uint64((1 << 64) - (1 << 8 * (7 - context_bytes)))
-    return grams, bounds - 7 * np.arange(len(bounds))
+    grams <<= 16
+    return grams, bounds - MAX_ORDER * np.arange(len(bounds))
+
+
+def _sorted_in_parts(grams: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Sorts in place. Gives one stretch after another, with its distinct grams and how often each comes."""
+    grams.sort()
+    for part in np.array_split(grams, len(grams) // (64 * GRAMS_AT_ONCE) + 1):
+        bounds = run_bounds(part >> 16)
+        yield part, part[bounds[:-1]], np.diff(bounds)
 
 
 class _Forecast:
@@ -144,22 +159,22 @@ def _count_nibbles(orders: Sequence[int], bucket_bits: int, batches: Batches) ->
     """How often each nibble followed each bucket's contexts. The counts of all its bits follow from that."""
     counts, counted = np.zeros(16 << bucket_bits, np.uint32), 0
     for batch in chunks(batches, "text", TEXT_BYTES_AT_ONCE):
-        grams = byte_grams(batch["text"], max(orders))[0]
+        grams = byte_grams(batch["text"])[0]
         if (counted := counted + len(grams)) > np.iinfo(np.uint32).max // (2 * len(orders)):
             yield from _stripes(counts)
             counts[:], counted = 0, len(grams)
-        grams, repeats = (field.to_numpy() for field in pc.value_counts(pa.array(grams)).flatten())
-        nibbles, repeats = np.stack([grams >> 60, grams >> 56 & 15]).view(np.int64), np.tile(repeats, 2).astype(np.uint32)
-        for order in orders:
-            np.add.at(counts, (_buckets(grams, order, bucket_bits) + nibbles).ravel(), repeats)
+        for _, distinct, repeats in _sorted_in_parts(grams):
+            nibbles, repeats = np.stack([distinct >> 60, distinct >> 56 & 15]), np.tile(repeats.astype(np.uint32), 2)
+            for order in orders:
+                np.add.at(counts, (_buckets(distinct, order, bucket_bits) + nibbles.view(np.int64)).ravel(), repeats)
     yield from _stripes(counts) if counted else ()
 
 
 def _stripes(counts: np.ndarray, first_stripe: int = 0) -> Iterator[list]:
-    """The counts that aren't zero, in a row for each stretch of the table."""
+    """The counts that aren't zero, in a row for each stretch of the table, and in the narrowest type."""
     for stripe, part in enumerate(counts.reshape(-1, STRIPE_SLOTS), first_stripe):
         if len(slots := np.flatnonzero(part != 0)):
-            yield [[stripe], [slots.astype("<u2").tobytes()], [part[slots].astype(np.int64)]]
+            yield [[stripe], [slots.astype("<u2").tobytes()], [part[slots].astype(np.min_scalar_type(part.max())).tobytes()]]
 
 
 def _summed(stripes: DataFrame) -> DataFrame:
@@ -175,9 +190,10 @@ def _summed(stripes: DataFrame) -> DataFrame:
 def _dense_stripes(batches: Batches) -> Iterator[tuple[int, np.ndarray]]:
     rows = (row for batch in batches for row in zip(batch["stripe"].to_pylist(), batch["slots"], batch["counts"]))
     for stripe, parts in groupby(rows, key=lambda row: row[0]):
-        total = np.zeros(STRIPE_SLOTS, np.int64)
+        total = np.zeros(STRIPE_SLOTS, np.uint64)
         for _, slots, counts in parts:
-            total[np.frombuffer(slots.as_py(), "<u2")] += counts.values.to_numpy()
+            slots, counts = np.frombuffer(slots.as_py(), "<u2"), counts.as_py()
+            total[slots] += np.frombuffer(counts, f"<u{len(counts) // len(slots)}")
         yield stripe, total
 
 
@@ -226,7 +242,7 @@ def _tuned_parameters(model: ContextMixer, tuning: DataFrame, streams: int) -> n
 def _learn_online(model: ContextMixer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Predict the next stretch of bytes, then take an AdaGrad step. Also gives each parameter's squared slopes."""
     model = replace(model, parameters=model.parameters.copy())
-    grams, squares = byte_grams(texts, max(model.orders))[0], np.zeros(len(model.parameters))
+    grams, squares = byte_grams(texts)[0], np.zeros(len(model.parameters))
     for start in range(0, len(grams), BYTES_PER_UPDATE):
         gradient = _Forecast(model, grams[start : start + BYTES_PER_UPDATE]).gradient()
         squares += gradient**2

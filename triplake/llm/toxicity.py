@@ -21,7 +21,7 @@ from triplake.llm.frames import attach, with_computed
 from triplake.llm.string_kernel import FEATURE_BITS, SubsequenceKernel
 from triplake.sources.scratch import staged
 
-TEXT_BYTES_AT_ONCE = 8 << 20
+TEXT_BYTES_AT_ONCE = 10 << 20
 # Clean words are trained to a margin of -1. Those far below it are all reported at this one.
 LOWEST_MARGIN = -1.25
 # Margins of -1 and 1 become scores of 0.05 and 0.95.

@@ -17,7 +17,7 @@ from triplake.sources.scratch import stage_and_measure, staged
 # The token that ends every text. No word is empty.
 END = ""
 MAX_SHIPPED_BYTES = 16 << 20
-TEXT_BYTES_AT_ONCE = 8 << 20
+TEXT_BYTES_AT_ONCE = 10 << 20
 
 
 def unigram_scores(
@@ -43,7 +43,8 @@ def unigram_scores(
     common = _commonest(counts, max_shipped_bytes)
     look_up = partial(_look_up, common["word"].combine_chunks(), common["count"].to_numpy(), totals["texts"], smoothing)
     rows = docs.select(F.struct("*").withField("text", F.lit(0)).alias("others"), "text")
-    rows = with_computed(rows, F.col("text"), look_up, "tokens long, known long, logs double, rare array<string>")
+    schema = "tokens long, known long, logs double, rare array<string>"
+    rows = with_computed(rows, F.col("text"), look_up, schema, TEXT_BYTES_AT_ONCE)
     rows = staged(rows.drop("text").withColumn("row", F.monotonically_increasing_id()))
 
     rare = rows.select("row", F.explode("rare").alias("word")).join(counts, "word")

@@ -19,7 +19,7 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 WHITE_SPACE_LEADS = (*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3)
 SPACE, VISIBLE, LETTER, SIGN = 1, 2, 4, 8
 MAX_CACHE_BYTES = 32 << 20
-TEXT_BYTES_AT_ONCE = 8 << 20
+TEXT_BYTES_AT_ONCE = 10 << 20
 
 
 def read_tokenizer(path: str | None) -> str:
