@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from triplake.sources.scratch import stage_and_measure
 
+EDGES_PER_FILE = 2_000_000
+
 
 def merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Within a task: given each node's smallest connected node, the same after linking `left` to `right`.
@@ -30,8 +32,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ends = edges.columns
     edges = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent")).where("node > parent")
     edges, measured = stage_and_measure(edges, moved=F.count("*"))
+    # No round adds edges. There are usually far fewer of them than documents, for which the shuffles are sized.
+    files = max(edges.sparkSession.sparkContext.defaultParallelism, measured["moved"] // EDGES_PER_FILE)
     while measured["moved"]:
-        edges, measured = stage_and_measure(_large_star(_small_star(edges)), moved=F.count_if("moved"))
+        edges, measured = stage_and_measure(_large_star(_small_star(edges)).coalesce(files), moved=F.count_if("moved"))
     return edges.select("node", F.col("parent").alias("component_id"))
 
 
