@@ -16,7 +16,9 @@ def brute_force(rows, threshold=0.93):
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
     linked = (vectors @ vectors.T >= threshold) & (labels[:, None] == labels) & ~np.eye(len(ids), dtype=bool)
     roots = smallest_reachable(ids.tolist(), ids[np.argwhere(linked)].tolist())
-    return [(vector, links, roots[vector], roots[vector] == vector) for vector, links in zip(roots, linked.sum(1).tolist())]
+    return [
+        (vector, links, roots[vector], roots[vector] == vector) for vector, links in zip(roots, linked.sum(1).tolist())
+    ]
 
 
 def at_cosine(random, vector, cosine):
@@ -48,7 +50,9 @@ def test_chains_copies_and_a_crowded_cell_count_every_link_once(spark):
 def test_recall_at_the_threshold_is_as_calibrated_and_nothing_below_links(spark, recall):
     random = np.random.default_rng(2)
     firsts = random.standard_normal((2_000, 64))
-    seconds = [at_cosine(random, first, 0.93 + (1e-9 if number < 1_000 else -1e-9)) for number, first in enumerate(firsts)]
+    seconds = [
+        at_cosine(random, first, 0.93 + (1e-9 if number < 1_000 else -1e-9)) for number, first in enumerate(firsts)
+    ]
     rows = [(number, vector.tolist(), 0) for number, vector in enumerate([*firsts, *seconds])]
     found = embedding_components(table(spark, SCHEMA, rows), recall=recall, cell_rows=512).where("NOT kept")
 

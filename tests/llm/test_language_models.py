@@ -34,7 +34,9 @@ def in_small_language(seed, count):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return train_context_mixer(documents(spark, [*in_small_language(1, 400), *ODD_TEXTS]), bucket_bits=16, tuning_one_in=16)
+    return train_context_mixer(
+        documents(spark, [*in_small_language(1, 400), *ODD_TEXTS]), bucket_bits=16, tuning_one_in=16
+    )
 
 
 def test_the_sample_corpus_has_exact_base_scores_and_compresses_when_held_out(spark, sample_dir):
@@ -43,7 +45,9 @@ def test_the_sample_corpus_has_exact_base_scores_and_compresses_when_held_out(sp
     bases = plain_unigram(texts, [text for text, held in zip(texts, held_out) if not held])
     scored = language_model_scores(spark, sample_dir).collect()
 
-    assert_same_rows([row[:6] for row in scored], [(doc["doc_id"], held, *base) for doc, held, base in zip(docs, held_out, bases)])
+    assert_same_rows(
+        [row[:6] for row in scored], [(doc["doc_id"], held, *base) for doc, held, base in zip(docs, held_out, bases)]
+    )
     unseen = "".join(text for text, held in zip(texts, held_out) if held).encode()
     model_bytes = -sum(row.score for row in scored if row.held_out) * math.log2(10) / 8
     assert model_bytes < 0.8 * len(zlib.compress(unseen, 9))
@@ -56,7 +60,9 @@ def test_word_counts_are_exact_however_many_words_are_shipped(spark, chance, shi
     docs = with_clashing_columns(documents(spark, rows), "n_tokens", "rare")
     scored = unigram_scores(docs, documents(spark, training), max_shipped_bytes=shipped_bytes)
 
-    expected = [(doc, "extra", *base) for (doc, _), base in zip(rows, plain_unigram([text for _, text in rows], training))]
+    expected = [
+        (doc, "extra", *base) for (doc, _), base in zip(rows, plain_unigram([text for _, text in rows], training))
+    ]
     assert_same_rows(scored.select("doc_id", "row", "n_tokens", "n_known", "train_tokens", "base_score"), expected)
 
 
@@ -70,7 +76,9 @@ def test_learned_weights_and_the_refining_map_each_lower_the_cost_of_new_text(mo
     grams, weights = byte_grams(pa.array(in_small_language(2, 20)))[0], len(model.orders) * GATES
     unrefined = np.where(np.arange(len(model.parameters)) < weights, model.parameters, 0)
     averaging = np.where(np.arange(len(model.parameters)) < weights, 1 / len(model.orders), 0)
-    costs = [replace(model, parameters=each).byte_costs(grams).sum() for each in (model.parameters, unrefined, averaging)]
+    costs = [
+        replace(model, parameters=each).byte_costs(grams).sum() for each in (model.parameters, unrefined, averaging)
+    ]
 
     assert costs[0] < costs[1] < costs[2]
     assert 0.95 < costs[0] / (20 * 150 * math.log(300)) < 1.25
@@ -80,7 +88,9 @@ def test_odd_rows_are_scored_whole_and_by_themselves(spark, chance, model):
     fluent = in_small_language(2, 1)[0]
     rows = [*enumerate(ODD_TEXTS), (20, fluent), (20, fluent), (21, "".join(chance.sample(fluent, len(fluent))))]
     rows += [(None, f"{fluent} " * 3_000)]
-    scored = rows_of(model.score(with_clashing_columns(documents(spark, rows))).select("doc_id", "score", "bits_per_byte"))
+    scored = rows_of(
+        model.score(with_clashing_columns(documents(spark, rows))).select("doc_id", "score", "bits_per_byte")
+    )
     scores, bits = ({row[0]: row[place] for row in scored} for place in (1, 2))
 
     assert_same_rows(model.score(documents(spark, rows[::-1], partitions=1)).drop("text"), scored)

@@ -50,7 +50,10 @@ def test_each_stage_acts_on_its_planted_cases_and_on_nothing_else(spark, chance,
     sharing = {3_000: f"{prose(chance, 90)}<{passage}>", 3_001: f"{prose(chance, 90)}[{passage}]", 3_002: passage}
     odd = dict(enumerate([*ODD_TEXTS[:6], prose(chance, 30_000, LETTERS["es"])], 4_000))
     texts |= toxic | copies | sharing | odd
-    rows = [{"doc_id": doc, "text": text, "lang": languages.get(doc), "n_chars": len(text or "")} for doc, text in texts.items()]
+    rows = [
+        {"doc_id": doc, "text": text, "lang": languages.get(doc), "n_chars": len(text or "")}
+        for doc, text in texts.items()
+    ]
     rows += [{"doc_id": None, "text": "no id"}] * 2
     labels = [{"doc_id": doc, "toxic": int(doc in toxic)} for doc in texts if doc < 1_040] + [{"doc_id": 4_000}]
     folder = write_tables(tmp_path, rows, labels)
@@ -73,7 +76,9 @@ def test_each_stage_acts_on_its_planted_cases_and_on_nothing_else(spark, chance,
             drawn = sum(row.lang == language for row in mixed.values())
             assert drawn == pytest.approx(100 * weight / queries.TARGET_WEIGHTS["en"], abs=15)
     library = Tokenizer.from_file(tokenizer_file())
-    assert {doc: row.ids for doc, row in tokenized.items()} == {doc: library.encode(row.text).ids for doc, row in mixed.items()}
+    assert {doc: row.ids for doc, row in tokenized.items()} == {
+        doc: library.encode(row.text).ids for doc, row in mixed.items()
+    }
     assert all(row.round_trip for row in tokenized.values())
 
 
@@ -84,7 +89,9 @@ def test_tables_without_rows_give_results_without_rows(spark, tmp_path):
 
 
 def test_labels_of_held_out_documents_have_no_effect(spark, chance, tmp_path_factory):
-    rows = [{"doc_id": doc, "text": with_word(chance, prose(chance, 20), INSULTS[0] * (doc % 4 == 0))} for doc in range(100)]
+    rows = [
+        {"doc_id": doc, "text": with_word(chance, prose(chance, 20), INSULTS[0] * (doc % 4 == 0))} for doc in range(100)
+    ]
     held_out = {doc for (doc,) in spark.range(100).toDF("doc_id").where(queries.held_out(5)).collect()}
 
     def scores(flipped):

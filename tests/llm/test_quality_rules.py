@@ -17,7 +17,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 def plain_counts(text):
     words, lines = re.findall(WORD, text or ""), (text or "").split("\n")
     runs = Counter(tuple(words[at : at + 3]) for at in range(len(words) - 2))
-    repeated = sum(any(runs[tuple(words[at : at + 3])] > 1 for at in range(max(n - 2, 0), n + 1)) for n in range(len(words)))
+    repeated = sum(
+        any(runs[tuple(words[at : at + 3])] > 1 for at in range(max(n - 2, 0), n + 1)) for n in range(len(words))
+    )
     return (
         len(words),
         len("".join(words)),
@@ -35,7 +37,9 @@ def test_the_sample_corpus_has_exact_counts_keeps_the_good_and_rejects_more_than
     assert not any(row.kept and row.base_failed for row in verdicts)
 
     labels = {row["doc_id"]: row["quality"] for row in published(sample_dir, "labels")}
-    outcomes = Counter((labels[row.doc_id], row.kept) for row in verdicts if row.doc_id in labels and not row.base_failed)
+    outcomes = Counter(
+        (labels[row.doc_id], row.kept) for row in verdicts if row.doc_id in labels and not row.base_failed
+    )
     assert outcomes[1, False] <= 0.02 * outcomes[1, True]
     assert outcomes[0, False] > 4 * outcomes[0, True]
 
@@ -45,7 +49,9 @@ def test_estimates_ignore_a_fifth_of_outliers_and_a_mass_of_copies(spark, block_
     random, scatter = np.random.default_rng(1), np.array([[4.0, 1.8], [1.8, 1.0]])
     points = [*random.multivariate_normal([1, 2], scatter, 4_000), *random.normal([6, -3], 0.3, (1_000, 2))]
     rows = [("mixed", point.tolist()) for point in points] + [("mixed", [9.0, 9.0])] * 9_000 + [("single", [5.0, 5.0])]
-    estimates = robust_estimates(table(spark, "group string, features array<double>", rows), [0.01] * 2, 0.75, block_rows)
+    estimates = robust_estimates(
+        table(spark, "group string, features array<double>", rows), [0.01] * 2, 0.75, block_rows
+    )
     found = {group: (size, center, np.reshape(spread, (2, 2))) for group, size, center, spread in rows_of(estimates)}
 
     size, center, spread = found["mixed"]
@@ -72,7 +78,9 @@ def test_odd_rows_and_clashing_columns(spark, chance):
     half = " ".join([*map(str, range(25))] * 2 + [f"w{number}" for number in range(50)])
     texts = [*ODD_TEXTS, "x\n x\n\n\nx\r\nx\n#<", half, half.removesuffix(" w49"), prose(chance, 49)]
     rows = [(number, text, None, None) for number, text in enumerate(texts)]
-    rows += [(None, prose(chance, 100_000), "en", None), *[(20, prose(chance, 50), "de", "null")] * 2, (21, "", "fr", "a")]
+    rows += [
+        (None, prose(chance, 100_000), "en", None), *[(20, prose(chance, 50), "de", "null")] * 2, (21, "", "fr", "a")
+    ]
     verdicts = quality_verdicts(with_clashing_columns(table(spark, SCHEMA, rows), "kept", "own", "n_words"))
 
     expected = [(doc, *(counts := plain_counts(text)), not counts[-1]) for doc, text, *_ in rows]

@@ -60,7 +60,9 @@ def test_the_grid_join_loses_no_link_and_invents_none(spark, chance, max_distanc
     values = {0, 2**64 - 1, *(chance.getrandbits(64) for _ in range(600))}
     values |= {value ^ sum(1 << bit for bit in chance.sample(range(64), chance.randint(1, 4))) for value in values}
     fingerprints = dict(enumerate(values))
-    points = table(spark, "node long, fingerprint long", [(node, signed(value)) for node, value in fingerprints.items()])
+    points = table(
+        spark, "node long, fingerprint long", [(node, signed(value)) for node, value in fingerprints.items()]
+    )
 
     edges = rows_of(close_fingerprints(points, max_distance, segments))
     assert smallest_reachable(fingerprints, edges) == plain_components(fingerprints, max_distance)

@@ -79,6 +79,8 @@ def test_without_toxic_examples_everything_is_clean(spark):
 
 
 def test_the_training_sample_keeps_to_its_bounds_for_each_label(spark):
-    labelled = table(spark, LABELLED, [(f"{number:0{10 + 40 * (number % 2)}}", number % 2) for number in range(200)] * 2)
+    labelled = table(
+        spark, LABELLED, [(f"{number:0{10 + 40 * (number % 2)}}", number % 2) for number in range(200)] * 2
+    )
 
     assert Counter(training_sample(labelled, max_rows=20, max_bytes=500)["toxic"].to_pylist()) == {False: 20, True: 10}

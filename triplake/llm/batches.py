@@ -97,6 +97,11 @@ def eight_bytes_at(data: np.ndarray) -> np.ndarray:
     return np.ndarray(len(data), "<u8", padded, strides=(1,))
 
 
+def scrambled(hashes: np.ndarray) -> np.ndarray:
+    """One more round of mixing for 64-bit hashes."""
+    return (hashes ^ (hashes >> 32)) * GOLDEN
+
+
 def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices whose sizes add up to at most `limit`. A larger item gets a slice of its own."""
     bounds, start = bounds_of(sizes), 0

@@ -71,6 +71,12 @@ def _pieces(text: str) -> list[str]:
     return [text[start:end] for _, (start, end) in ByteLevel(add_prefix_space=False).pre_tokenize_str(text)]
 
 
+def _longest_prefix(text: str, tokens: dict[str, int]) -> int:
+    while text and text not in tokens:
+        text = text[:-1]
+    return tokens.get(text, NO_TOKEN)
+
+
 class OffsetTableDecoder:
     """The bytes of all tokens in one array, and a table of where each id's bytes lie in it."""
 
@@ -151,10 +157,7 @@ class BacktrackingEncoder:
                 usable.add(token)
         self._usable = sorted(usable)
         by_spelling = {self._spellings[token]: token for token in usable}
-        self._next_shorter = [
-            next((by_spelling[text[:end]] for end in range(len(text) - 1, 0, -1) if text[:end] in by_spelling), NO_TOKEN)
-            for text in self._spellings
-        ]
+        self._next_shorter = [_longest_prefix(text[:-1], by_spelling) for text in self._spellings]
 
     def encode_words(self, words: pa.BinaryArray) -> pa.ListArray:
         tokens: list[int] = []

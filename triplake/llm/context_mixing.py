@@ -21,7 +21,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from triplake.llm.batches import GOLDEN, as_bytes, chunks, eight_bytes_at, flat_bytes, run_bounds, value_sizes, whole_groups
+from triplake.llm.batches import (
+    GOLDEN,
+    as_bytes,
+    chunks,
+    eight_bytes_at,
+    flat_bytes,
+    run_bounds,
+    scrambled,
+    value_sizes,
+    whole_groups,
+)
 from triplake.llm.frames import Batches, map_batches, with_computed
 from triplake.sources.scratch import stage_and_measure, staged
 
@@ -56,21 +66,25 @@ class ContextMixer:
 
     def byte_costs(self, grams: np.ndarray) -> np.ndarray:
         """Minus the natural logarithm of the probability of each gram's last byte."""
-        forecast = _Forecast(self, grams)
-        return np.log1p(np.exp(forecast.refined * (1 - 2 * forecast.bits))).sum(axis=0, dtype=np.float64)
+        costs = np.empty(len(grams))
+        for start in range(0, len(grams), GRAMS_AT_ONCE):
+            some = slice(start, start + GRAMS_AT_ONCE)
+            forecast = _Forecast(self, grams[some])
+            costs[some] = np.log1p(np.exp(forecast.refined * (1 - 2 * forecast.bits))).sum(axis=0, dtype=np.float64)
+        return costs
 
     def _score(self, texts: pa.Array) -> list[np.ndarray]:
-        nats = np.concatenate([self._costs(texts[at : at + TEXTS_AT_ONCE]) for at in range(0, len(texts), TEXTS_AT_ONCE)])
+        parts = (texts[start : start + TEXTS_AT_ONCE] for start in range(0, len(texts), TEXTS_AT_ONCE))
+        nats = np.concatenate([self._text_costs(part) for part in parts])
         return [-nats / log(10), nats / log(2) / value_sizes(texts)]
 
-    def _costs(self, texts: pa.Array) -> np.ndarray:
-        """Sorting the grams, with their text's number in the free low bits, lets each distinct one be predicted once."""
+    def _text_costs(self, texts: pa.Array) -> np.ndarray:
+        """Grams are sorted with their text's number in the free low bits, so each distinct one is predicted once."""
         grams, bounds = byte_grams(texts)
         grams |= np.repeat(np.arange(len(texts), dtype=np.uint16), np.diff(bounds))
         nats = np.zeros(len(texts))
         for part, distinct, repeats in _sorted_in_parts(grams):
-            costs = [self.byte_costs(distinct[at : at + GRAMS_AT_ONCE]) for at in range(0, len(distinct), GRAMS_AT_ONCE)]
-            nats += np.bincount((part & TEXTS_AT_ONCE - 1).view(np.int64), np.concatenate(costs).repeat(repeats), len(texts))
+            nats += np.bincount(part.astype(np.uint16), self.byte_costs(distinct).repeat(repeats), len(texts))
         return nats
 
 
@@ -123,14 +137,15 @@ class _Forecast:
 
     def __init__(self, model: ContextMixer, grams: np.ndarray):
         byte, place = (grams >> 56).astype(np.intp), np.arange(8)[:, None]
-        self.bits = (byte >> 7 - place & 1).astype(np.float32)
-        bits_so_far = (byte | 256) >> 8 - place
-        nodes = np.stack([bits_so_far[:4], (byte & 15 | 16) >> 4 - place[:4]])
+        self.bits = ((byte >> (7 - place)) & 1).astype(np.float32)
+        # The bits before the predicted one, behind a leading 1. Within a nibble they name a node of its tree.
+        bits_so_far = (byte | 256) >> (8 - place)
+        nodes = np.stack([bits_so_far[:4], ((byte & 15) | 16) >> (4 - place[:4])])
         bucket_bits = len(model.table).bit_length() - 5
         slots = (_buckets(grams, order, bucket_bits)[:, None] + nodes for order in model.orders)
         entries = [model.table.take(slot.reshape(8, -1)) for slot in slots]
         self.inputs = [(entry >> 2) * np.float32(1 / LOGIT_STEPS) for entry in entries]
-        self.gate = sum((entry & 3) << 3 + 2 * rank for rank, entry in enumerate(entries[-GATING_ORDERS:])) + place
+        self.gate = sum((entry & 3) << (3 + 2 * rank) for rank, entry in enumerate(entries[-GATING_ORDERS:])) + place
 
         weights, corrections = np.split(model.parameters, [len(entries) * GATES])
         self.mixed = sum(row.take(self.gate) * logit for row, logit in zip(weights.reshape(-1, GATES), self.inputs))
@@ -144,15 +159,17 @@ class _Forecast:
         """The slope of the log-likelihood: of the mix for the weights, and of the refined logit for the map."""
         mix_error, error = (self.bits - 0.5 - 0.5 * np.tanh(logit / 2) for logit in (self.mixed, self.refined))
         slopes = [np.bincount(self.gate.ravel(), (mix_error * logit).ravel(), GATES) for logit in self.inputs]
-        whole, upper = (np.bincount(self.knot.ravel(), part.ravel(), 256 * MAP_KNOTS) for part in (error, error * self.share))
+        whole = np.bincount(self.knot.ravel(), error.ravel(), 256 * MAP_KNOTS)
+        upper = np.bincount(self.knot.ravel(), (error * self.share).ravel(), 256 * MAP_KNOTS)
         return np.concatenate([*slopes, whole - upper + np.roll(upper, 1)])
 
 
 def _buckets(grams: np.ndarray, order: int, bucket_bits: int) -> np.ndarray:
     """The first of the 16 slots that each gram's context has for the high nibble, and for the low one."""
-    context = grams << 8 >> 64 - 8 * order << 8 | order if order else np.zeros_like(grams)
-    keys = np.stack([context, context | grams >> 60 << 4 | 8]) * GOLDEN
-    return (((keys ^ keys >> 32) * GOLDEN) >> 64 - bucket_bits << 4).view(np.int64)
+    context = (grams << 8) >> (64 - 8 * order) if order else np.zeros_like(grams)
+    for_high = (context << 8) | order
+    for_low = for_high | ((grams >> 60) << 4) | 8
+    return 16 * (scrambled(np.stack([for_high, for_low]) * GOLDEN) >> (64 - bucket_bits)).view(np.int64)
 
 
 def _count_nibbles(orders: Sequence[int], bucket_bits: int, batches: Batches) -> Iterator[list]:
@@ -174,7 +191,8 @@ def _stripes(counts: np.ndarray, first_stripe: int = 0) -> Iterator[list]:
     """The counts that aren't zero, in a row for each stretch of the table, and in the narrowest type."""
     for stripe, part in enumerate(counts.reshape(-1, STRIPE_SLOTS), first_stripe):
         if len(slots := np.flatnonzero(part != 0)):
-            yield [[stripe], [slots.astype("<u2").tobytes()], [part[slots].astype(np.min_scalar_type(part.max())).tobytes()]]
+            values = part[slots].astype(np.min_scalar_type(part.max()))
+            yield [[stripe], [slots.astype("<u2").tobytes()], [values.tobytes()]]
 
 
 def _summed(stripes: DataFrame) -> DataFrame:

@@ -54,7 +54,8 @@ def train_domain_classifier(labelled: DataFrame, domains: Sequence[str]) -> Doma
     examples = labelled.select("text", number.alias("domain")).where("domain >= 0")
     totals = map_batches(examples, count, "cell int, count long").groupBy("cell").agg(F.sum("count").alias("count"))
     totals = totals.toArrow()
-    counts = np.bincount(totals["cell"].to_numpy(), totals["count"].to_numpy(), cells).reshape(len(domains), -1) + SMOOTHING
+    counts = np.bincount(totals["cell"].to_numpy(), totals["count"].to_numpy(), cells) + SMOOTHING
+    counts = counts.reshape(len(domains), -1)
     return DomainClassifier(domains, np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32))
 
 
@@ -65,5 +66,5 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     for _ in range(2):
         following = np.roll(grams, -1)
         following[last] = 0
-        grams = following << 8 | data
-    return (grams * np.uint32(0x9E3779B1) >> 32 - FEATURE_BITS).astype(np.intp), bounds
+        grams = (following << 8) | data
+    return ((grams * np.uint32(0x9E3779B1)) >> (32 - FEATURE_BITS)).astype(np.intp), bounds

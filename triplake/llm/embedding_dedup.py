@@ -81,13 +81,14 @@ def embedding_components(
 def required_collisions(projections: int, misses: float) -> int:
     """The highest count that a pair at the threshold falls short of with a probability of at most `misses`."""
     chance = erf(WINDOW / sqrt(2))
-    exactly = [comb(projections, count) * chance**count * (1 - chance) ** (projections - count) for count in range(projections)]
+    exactly = [comb(projections, n) * chance**n * (1 - chance) ** (projections - n) for n in range(projections)]
     return int(np.searchsorted(np.cumsum(exactly), misses, "right"))
 
 
 def _is_usable() -> Column:
     finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
-    return F.col("vec_id").isNotNull() & F.col("label").isNotNull() & finite & F.exists("embedding", lambda value: value != 0)
+    nonzero = F.exists("embedding", lambda value: value != 0)
+    return F.col("vec_id").isNotNull() & F.col("label").isNotNull() & finite & nonzero
 
 
 def _cells(points: DataFrame, threshold: float, misses: float, cell_rows: int, seed: int) -> DataFrame:
@@ -162,11 +163,12 @@ def _frequent_collisions(
     lines: np.ndarray, reach: float, required: int, queries: int, first_target: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of one of the first `queries` points and a later one, from `first_target` on, that collide often enough."""
-    order = np.argsort(lines[:, first_target:], axis=1)
-    ordered, ranks = np.take_along_axis(lines[:, first_target:], order, axis=1), np.argsort(order, axis=1).astype(np.uint16)
+    centers, targets = lines[:, :queries], lines[:, first_target:]
+    order = np.argsort(targets, axis=1)
+    ordered, ranks = np.take_along_axis(targets, order, axis=1), np.argsort(order, axis=1).astype(np.uint16)
     lows, highs = (
-        np.array([np.searchsorted(line, centers + edge) for line, centers in zip(ordered, lines[:, :queries])], np.uint16)
-        for edge in (-reach, reach)
+        np.array([np.searchsorted(line, edges) for line, edges in zip(ordered, centers + side)], np.uint16)
+        for side in (-reach, reach)
     )
     for start in range(0, queries, QUERIES_AT_ONCE):
         some, skipped = slice(start, start + QUERIES_AT_ONCE), max(start - first_target, 0)

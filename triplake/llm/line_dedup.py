@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triplake.llm.batches import as_bytes, bounds_of, chunks, flat_lists, list_array, owners, struct_array
-from triplake.llm.frames import DOCUMENT_KEY_TYPE, Batches, attach, document_key, map_batches
-from triplake.llm.spans import SPANS_TYPE, spanned_length, spans_or_none, without_spans
+from triplake.llm.frames import Batches, attach, document_key, map_batches
+from triplake.llm.spans import REMOVALS_SCHEMA, spanned_length, spans_or_none, without_spans
 from triplake.sources.scratch import staged
 
 # A unit includes the line break, or the blank lines, that end it.
@@ -21,6 +21,7 @@ UNIT_ENDS = {"line": re.compile(rb"\n"), "paragraph": re.compile(rb"\n(?:[^\S\n]
 SENTENCE_END = re.compile(rb"[.!?]\s+(?=\S)")
 # A hashed piece: its offsets, its normalised length, whether it `opens` its unit, and the `blanks` that close it.
 PIECE = ("start", "end", "chars", "opens", "blanks")
+PIECE_SCHEMA = ", ".join(f"{name} int" for name in PIECE)
 
 
 def deduplicate_lines(
@@ -41,9 +42,9 @@ def deduplicate_lines(
     text are one document and get the same result; other ties go by the text's hash.
     """
     if unit not in UNIT_ENDS or min_chars < 1:
-        raise ValueError(f"unit must be one of {sorted(UNIT_ENDS)} and min_chars positive, not {unit!r} and {min_chars}")
+        raise ValueError(f"Need a unit among {sorted(UNIT_ENDS)} and min_chars above 0, not {unit!r} and {min_chars}")
     ranked = docs.select(document_key().alias("doc"), (F.lit(0) if rank is None else rank).alias("rank"), "text")
-    schema = ", ".join([ranked.drop("text").schema.toNullable().toDDL(), "digest binary", *(f"{name} int" for name in PIECE)])
+    schema = f"{ranked.drop('text').schema.toNullable().toDDL()}, digest binary, {PIECE_SCHEMA}"
     pieces = staged(map_batches(ranked, partial(_digest_pieces, UNIT_ENDS[unit], by_sentence, min_chars), schema))
 
     place = F.struct(F.isnull("rank"), "rank", F.isnull("doc.doc_id"), "doc", "start")
@@ -59,7 +60,7 @@ def deduplicate_lines(
         .groupBy("doc")
         .agg(F.sort_array(F.collect_set(F.struct(*PIECE))).alias("pieces"))
     )
-    removals = map_batches(repeats, partial(_long_runs, min_chars), f"doc {DOCUMENT_KEY_TYPE}, removed_spans {SPANS_TYPE}")
+    removals = map_batches(repeats, partial(_long_runs, min_chars), REMOVALS_SCHEMA)
     spans = spans_or_none("removed_spans")
     return attach(docs, document_key(), removals, row_bytes=96 + 32 * F.size("removed_spans")).withColumns(
         {

@@ -8,14 +8,14 @@ blocks then goes on with steps over all its points, in which tasks return sums f
 
 from collections.abc import Iterator, Sequence
 from functools import partial
-from math import exp, lgamma, log
+from math import ceil, exp, lgamma, log
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from triplake.llm.batches import list_array, run_bounds
+from triplake.llm.batches import run_bounds
 from triplake.llm.frames import Batches, attach, map_batches
 from triplake.sources.scratch import stage_and_measure, staged
 
@@ -26,6 +26,9 @@ SETTLED = 0.005
 # Squared distances within a band differ by about 3%.
 BANDS_PER_E = 32
 
+# A center and a scatter matrix.
+Estimate = tuple[np.ndarray, np.ndarray]
+
 
 def robust_estimates(points: DataFrame, floors: Sequence[float], support: float, block_rows: int = 4_096) -> DataFrame:
     """`group`, `size`, `center` and the flattened `scatter` for rows of a string `group` and a list of `features`.
@@ -78,7 +81,8 @@ def _concentrate(blocks: DataFrame, estimates: DataFrame, method: "_Method") ->
     sums = map_batches(blocks, method.sum_by_band, "group string, band int, sums array<double>")
     total = F.array(*[F.sum(F.col("sums")[place]) for place in range(width * (width + 1) // 2)])
     sums = sums.groupBy("group", "band").agg(total.alias("sums"))
-    sums = sums.groupBy("group").agg(F.flatten(F.array_sort(F.collect_list(F.struct("band", "sums")))["sums"]).alias("sums"))
+    nearest_first = F.array_sort(F.collect_list(F.struct("band", "sums")))
+    sums = sums.groupBy("group").agg(F.flatten(nearest_first["sums"]).alias("sums"))
     return map_batches(sums.join(estimates, "group"), method.step, ESTIMATE_SCHEMA)
 
 
@@ -109,7 +113,7 @@ class _Method:
             order = np.argsort(bands, kind="stable")
             firsts = run_bounds(bands[order])[:-1]
             sums = np.add.reduceat(self._products(points[order]), firsts)
-            yield [[group] * len(sums), bands[order][firsts], list_array(sums.ravel(), sums.shape[1] * np.arange(len(sums) + 1))]
+            yield [[group] * len(sums), bands[order][firsts], list(sums)]
 
     def step(self, batches: Batches) -> Iterator[list]:
         for group, size, before, sums in _rows(batches, "group", "size", "scatter", "sums"):
@@ -121,9 +125,9 @@ class _Method:
             moving = _log_det(before.reshape(scatter.shape)) - _log_det(scatter)
             yield [[group], [size], [center], [scatter.ravel()], [abs(moving) > SETTLED]]
 
-    def _iterate(self, points: np.ndarray, center: np.ndarray, scatter: np.ndarray, steps: int) -> tuple[np.ndarray, np.ndarray]:
+    def _iterate(self, points: np.ndarray, center: np.ndarray, scatter: np.ndarray, steps: int) -> Estimate:
         for _ in range(steps):
-            nearest = np.argsort(_distances(points, center, scatter), kind="stable")[: int(np.ceil(self.support * len(points)))]
+            nearest = np.argsort(_distances(points, center, scatter), kind="stable")[: ceil(self.support * len(points))]
             before, (center, scatter) = scatter, self._estimate(self._products(points[nearest]).sum(axis=0))
             if np.allclose(before, scatter, rtol=1e-9, atol=0):
                 break
@@ -133,7 +137,7 @@ class _Method:
         extended = np.column_stack([np.ones(len(points)), points])
         return extended[:, self.upper[0]] * extended[:, self.upper[1]]
 
-    def _estimate(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _estimate(self, sums: np.ndarray) -> Estimate:
         means = np.zeros((len(self.floors) + 1,) * 2)
         means[self.upper] = means.T[self.upper] = sums / sums[0]
         center = means[0, 1:]

@@ -81,7 +81,8 @@ def fit_mixture(
         raise ValueError(f"weights must be shares of {classifier.domains}, and max_rate above 0")
     shares /= shares.sum()
     schema = "n_tokens long, posteriors array<double>"
-    members = staged(with_computed(docs.select("text"), F.col("text"), partial(_memberships, classifier), schema).drop("text"))
+    members = with_computed(docs.select("text"), F.col("text"), partial(_memberships, classifier), schema)
+    members = staged(members.drop("text"))
 
     mixture = Mixture(classifier, max_rate, 1.0, (), 0 * shares, 0 * shares)
     supply = _expected_tokens(members, mixture)
@@ -101,7 +102,8 @@ def fit_mixture(
         now, momentum = mixture.expected_tokens, run / (run + 3)
         if np.abs(now - targets).max() <= tolerance * total_tokens:
             break
-        mixture = replace(mixture, steps=(*mixture.steps, (momentum, (now + momentum * (now - before) - targets) / scale)))
+        excess = (now + momentum * (now - before) - targets) / scale
+        mixture = replace(mixture, steps=(*mixture.steps, (momentum, excess)))
         after = _expected_tokens(members, mixture)
         mixture, before = replace(mixture, expected_tokens=after), now
         if np.abs(after - now).max() <= tolerance * total_tokens / 100 and not run:

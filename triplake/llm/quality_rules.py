@@ -59,7 +59,8 @@ def quality_verdicts(
     keyed = docs.select("doc_id", _group(group_by).alias("own"), _group(group_by[:-1]).alias("wider"), "text")
     schema = ", ".join(f"{name} long" for name in COUNTS) + ", features array<double>"
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
-    rows = staged(with_computed(keyed, F.col("text"), _statistics, schema).drop("text").withColumn("base_failed", failed))
+    rows = with_computed(keyed, F.col("text"), _statistics, schema)
+    rows = staged(rows.drop("text").withColumn("base_failed", failed))
 
     points = rows.where("NOT base_failed").select(F.explode(F.array("own", "wider")).alias("group"), "features")
     estimates = robust_estimates(points, list(FEATURE_FLOORS.values()), support)
@@ -77,14 +78,14 @@ def _group(columns: Sequence[str]) -> Column:
 
 def _blended(groups: DataFrame, estimates: DataFrame, support: float, prior_docs: int) -> DataFrame:
     """Each group's `norm`: its center, followed by its scatter."""
-    used = support * F.col("size")
+    width, used = len(FEATURE_FLOORS), support * F.col("size")
     # New points lie further from an estimate of few points than those do, by this factor on average.
-    widened = F.transform("scatter", lambda value: value * (used + 1) / F.greatest(used - len(FEATURE_FLOORS) - 2, F.lit(1)))
+    widened = F.transform("scatter", lambda value: value * (used + 1) / F.greatest(used - width - 2, F.lit(1)))
     estimates = estimates.select("group", "size", F.concat("center", widened).alias("norm"))
     own = estimates.select(F.col("group").alias("own"), "size", F.col("norm").alias("own_norm"))
     both = groups.join(estimates.select(F.col("group").alias("wider"), "norm"), "wider").join(own, "own", "left")
     trust = F.col("size") / (F.col("size") + prior_docs)
-    width, both = len(FEATURE_FLOORS), both.withColumn("gap", F.zip_with("own_norm", "norm", lambda own, wide: own - wide))
+    both = both.withColumn("gap", F.zip_with("own_norm", "norm", lambda own, wide: own - wide))
 
     def blend(wide: Column, place: Column) -> Column:
         """A mixture's scatter also spans the gap between its two centers."""
@@ -92,7 +93,8 @@ def _blended(groups: DataFrame, estimates: DataFrame, support: float, prior_docs
         between = F.when(place >= width, gap[(place / width).cast("int") - 1] * gap[place % width]).otherwise(0)
         return wide + trust * gap[place] + trust * (1 - trust) * between
 
-    return both.select("own", F.when(F.isnull("gap"), F.col("norm")).otherwise(F.transform("norm", blend)).alias("norm"))
+    norm = F.when(F.isnull("gap"), F.col("norm")).otherwise(F.transform("norm", blend))
+    return both.select("own", norm.alias("norm"))
 
 
 def _mahalanobis(lists: pa.ListArray) -> list[pa.Array]:

@@ -71,7 +71,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", held_out(10).alias("held_out"), "text")
     training = docs.where("NOT held_out")
     scored = unigram_scores(train_context_mixer(training).score(docs), training)
-    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+    base = ("n_tokens", "n_known", "train_tokens", "base_score")
+    return scored.select("doc_id", "held_out", *base, "score", "bits_per_byte")
 
 
 def embedding_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +95,8 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, and digests of its ids and of the text that they decode to."""
     coded = bpe.decode(bpe.encode(read_table(spark, data_dir, "documents")))
     coded = with_computed(coded, F.col("ids"), _ids_sha256, "ids_sha256 string")
-    return coded.selectExpr("doc_id", "bigint(size(ids)) AS n_tokens", "ids_sha256", "sha2(decoded, 256) AS decoded_sha256")
+    n_tokens = F.size("ids").cast("long").alias("n_tokens")
+    return coded.select("doc_id", n_tokens, "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
@@ -113,10 +115,12 @@ def held_out(one_in: int) -> Column:
 
 
 def _reviewed(docs: DataFrame, data_dir: str) -> DataFrame:
-    return docs.join(stored_lookup(read_table(docs.sparkSession, data_dir, "labels").select("doc_id", "toxic")), "doc_id")
+    labels = read_table(docs.sparkSession, data_dir, "labels").select("doc_id", "toxic")
+    return docs.join(stored_lookup(labels), "doc_id")
 
 
 def _ids_sha256(lists: pa.ListArray) -> list[list[str]]:
     """Of the ids as little-endian unsigned 32-bit numbers."""
     ids, bounds = flat_lists(lists)
-    return [[hashlib.sha256(packed).hexdigest() for packed in binary_array(ids.to_numpy().astype("<u4"), bounds).to_pylist()]]
+    packed = binary_array(ids.to_numpy().astype("<u4"), bounds)
+    return [[hashlib.sha256(data).hexdigest() for data in packed.to_pylist()]]

@@ -47,7 +47,8 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int
     """The rows, with all their columns, that `simhash_components` doesn't link to a smaller `doc_id`."""
     copies = _components(docs, shingle_words, max_distance, segments).where("component_id < doc.doc_id")
     rows = docs.select(document_key().alias("doc"), F.struct("*").alias("row"))
-    return attach(rows, F.col("doc"), copies.select("doc", "component_id")).where("component_id IS NULL").select("row.*")
+    marked = attach(rows, F.col("doc"), copies.select("doc", "component_id"))
+    return marked.where("component_id IS NULL").select("row.*")
 
 
 def close_fingerprints(points: DataFrame, max_distance: int, segments: int) -> DataFrame:

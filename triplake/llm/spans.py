@@ -3,7 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from triplake.llm.frames import DOCUMENT_KEY_TYPE
+
 SPANS_TYPE = "array<struct<start: int, end: int>>"
+REMOVALS_SCHEMA = f"doc {DOCUMENT_KEY_TYPE}, removed_spans {SPANS_TYPE}"
 
 
 def spans_or_none(name: str) -> Column:

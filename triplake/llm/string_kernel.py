@@ -42,11 +42,11 @@ class SubsequenceKernel:
         """The words' vectors, of length one, whose dot products are the kernel."""
         keys, weights = [], []
         for word, feature, fits, weight in self._occurrences(words):
-            keys.append(word[fits].astype(np.int64) << FEATURE_BITS | feature[fits])
+            keys.append((word[fits].astype(np.int64) << FEATURE_BITS) | feature[fits])
             weights.append(np.full(len(keys[-1]), weight))
         keys, inverse = np.unique(np.concatenate(keys), return_inverse=True)
         word, values = keys >> FEATURE_BITS, np.bincount(inverse, np.concatenate(weights))
-        return Features(word, keys & (1 << FEATURE_BITS) - 1, values / np.sqrt(np.bincount(word, values**2))[word])
+        return Features(word, keys % (1 << FEATURE_BITS), values / np.sqrt(np.bincount(word, values**2))[word])
 
     def matrix(self, words: pa.Array, landmarks: pa.Array) -> np.ndarray:
         """The kernel between every word and every landmark, from 0 to 1."""
@@ -94,7 +94,7 @@ class SubsequenceKernel:
         word, count = owners(bounds), len(characters)
         room = (bounds[1:][word] - np.arange(count)).astype(np.int32)
         hashed = MULTIPLIERS[:, None] * np.pad(characters, (0, max(self.lengths) + self.max_gaps))
-        hashed = (hashed ^ hashed >> 15) * MULTIPLIERS[0] >> 32 - FEATURE_BITS
+        hashed = ((hashed ^ (hashed >> 15)) * MULTIPLIERS[0]) >> (32 - FEATURE_BITS)
         for length in self.lengths:
             for offsets in combinations(range(1, length + self.max_gaps), length - 1):
                 feature = hashed[0, :count]

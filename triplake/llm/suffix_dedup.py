@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from triplake.llm.batches import bounds_of, chunks, flat_bytes, flat_lists, owners
 from triplake.llm.frames import DOCUMENT_KEY_TYPE, Batches, attach, document_key, map_batches
-from triplake.llm.spans import SPANS_TYPE, spanned_length, spans_or_none, without_spans
+from triplake.llm.spans import REMOVALS_SCHEMA, SPANS_TYPE, spanned_length, spans_or_none, without_spans
 from triplake.llm.suffix_index import SuffixIndex
 from triplake.llm.windows import anchored_runs, merged_ranges
 from triplake.sources.scratch import scratch_path, staged
@@ -53,12 +53,6 @@ def cut_matches(docs: DataFrame, matches: DataFrame, min_length: int) -> DataFra
     spans = _repeated_spans(_excerpts(docs, matches, min_length), min_length)
     marked = attach(docs, document_key(), spans, row_bytes=96 + 32 * F.size("removed_spans"))
     original, removed = F.coalesce(F.col("text").cast("binary"), F.lit(b"")), spans_or_none("removed_spans")
-    whole_characters = F.transform(
-        removed,
-        lambda span: F.struct(
-            _character_edge(original, span.start, -1).alias("start"), _character_edge(original, span.end, 1).alias("end")
-        ),
-    )
     measured = marked.withColumns(
         {
             "kept_bytes": without_spans(original, removed),
@@ -69,7 +63,14 @@ def cut_matches(docs: DataFrame, matches: DataFrame, min_length: int) -> DataFra
         }
     )
     # In the same step, the lambdas above would take `text` to mean the new column.
-    return measured.withColumn("text", without_spans(F.col("text").cast("binary"), whole_characters).cast("string"))
+    text = without_spans(F.col("text").cast("binary"), F.transform("removed_spans", _whole_characters))
+    return measured.withColumn("text", text.cast("string"))
+
+
+def _whole_characters(span: Column) -> Column:
+    data = F.col("text").cast("binary")
+    start, end = _character_edge(data, span.start, -1), _character_edge(data, span.end, 1)
+    return F.struct(start.alias("start"), end.alias("end"))
 
 
 def _character_edge(data: Column, offset: Column, direction: int) -> Column:
@@ -94,11 +95,12 @@ def _excerpts(docs: DataFrame, matches: DataFrame, window: int) -> DataFrame:
 
 def _repeated_spans(excerpts: DataFrame, window: int) -> DataFrame:
     """`doc` and `removed_spans`: the bytes of all windows in the excerpts that aren't unique."""
-    unique = _unique_runs(excerpts, window).groupBy("excerpt").agg(F.collect_list(F.struct("first", "stop")).alias("runs"))
+    runs = F.collect_list(F.struct("first", "stop")).alias("runs")
+    unique = _unique_runs(excerpts, window).groupBy("excerpt").agg(runs)
     settled = excerpts.drop("data").join(unique, "excerpt", "left")
     spans = map_batches(settled, partial(_cover_gaps, window), f"doc {DOCUMENT_KEY_TYPE}, start int, end int")
     spans = spans.groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("runs"))
-    return map_batches(spans, _merge_runs, f"doc {DOCUMENT_KEY_TYPE}, removed_spans {SPANS_TYPE}")
+    return map_batches(spans, _merge_runs, REMOVALS_SCHEMA)
 
 
 def _unique_runs(excerpts: DataFrame, window: int) -> DataFrame:

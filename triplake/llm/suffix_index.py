@@ -138,7 +138,8 @@ class SuffixIndex:
 def merge_scan(array: DataFrame, level: DataFrame) -> DataFrame:
     """The places on both sides whose prefix the other side has too. Repeated ones were recorded when they repeated."""
     entry = F.struct("occurrences", *PLACE)
-    pairs = array.select("prefix", entry.alias("new")).join(level.select("prefix", entry.alias("old")).hint("merge"), "prefix")
+    new, old = array.select("prefix", entry.alias("new")), level.select("prefix", entry.alias("old"))
+    pairs = new.join(old.hint("merge"), "prefix")
     return pairs.select(F.inline(F.array("new", "old"))).where("occurrences = 1").select(*PLACE)
 
 

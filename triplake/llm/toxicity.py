@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from triplake.llm.batches import GOLDEN, binary_array, flat_bytes, flat_words, ranges, run_bounds
+from triplake.llm.batches import binary_array, flat_bytes, flat_words, ranges, run_bounds, scrambled
 from triplake.llm.frames import attach, with_computed
 from triplake.llm.string_kernel import FEATURE_BITS, SubsequenceKernel
 from triplake.sources.scratch import staged
@@ -46,8 +46,8 @@ class ToxicityModel:
         Only `text` is read, all of it, and each row by itself, without a shuffle. A text that is null or has
         no words gets the lowest score. Columns of the three names are replaced and all others are kept.
         """
-        scorer = _Scorer(self).score_texts
-        return with_computed(docs, F.col("text"), scorer, "score double, predicted int, worst_word string", TEXT_BYTES_AT_ONCE)
+        schema = "score double, predicted int, worst_word string"
+        return with_computed(docs, F.col("text"), _Scorer(self).score_texts, schema, TEXT_BYTES_AT_ONCE)
 
 
 def train_toxicity(
@@ -166,10 +166,10 @@ def _first_of_near_copies(words: _Words, is_toxic: np.ndarray) -> np.ndarray:
     hashes = is_toxic[words.text].astype(np.uint64)
     for skip in range(5):
         following = np.where(np.roll(words.text, -skip) == words.text, np.roll(words.code, -skip), -2 - words.text)
-        hashes = ((hashes ^ hashes >> 32) + following.astype(np.uint64) + 1) * GOLDEN
+        hashes = scrambled(scrambled(hashes) + following.astype(np.uint64) + 1)
     shared = np.zeros(len(is_toxic), int)
     for _ in range(12):
-        hashes, lowest = (hashes ^ hashes >> 32) * GOLDEN, np.full(len(is_toxic), np.iinfo(np.uint64).max)
+        hashes, lowest = scrambled(hashes), np.full(len(is_toxic), np.iinfo(np.uint64).max)
         np.minimum.at(lowest, words.text, hashes)
         _, firsts, inverse = np.unique(lowest, return_index=True, return_inverse=True)
         shared += firsts[inverse] < np.arange(len(is_toxic))
@@ -192,7 +192,8 @@ def _evidence(words: _Words, is_toxic: np.ndarray) -> np.ndarray:
     fragment = np.unique(fragments.feature, return_inverse=True)[1].astype(np.int32)
     bounds = np.searchsorted(fragments.word, np.arange(len(words.vocabulary) + 1))
     counts = np.diff(bounds)[code]
-    by_fragment = leaning(*_distinct_pairs(np.repeat(text, counts), fragment[ranges(bounds[code], counts)]), len(fragment))
+    occurrences = _distinct_pairs(np.repeat(text, counts), fragment[ranges(bounds[code], counts)])
+    by_fragment = leaning(*occurrences, len(fragment))
     np.maximum.at(evidence, fragments.word, np.where(evidence[fragments.word] > 0, by_fragment[fragment], -np.inf))
     return evidence
 
@@ -203,7 +204,9 @@ def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np
     return (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
 
 
-def _fit(vocabulary: pa.Array, sentences: _Sentences, kernel: SubsequenceKernel, landmarks: int, cost: float) -> ToxicityModel:
+def _fit(
+    vocabulary: pa.Array, sentences: _Sentences, kernel: SubsequenceKernel, landmarks: int, cost: float
+) -> ToxicityModel:
     """Alternate between picking the words that matter, the worst of each toxic sentence and the worst clean ones,
     and solving for those."""
     clean = np.flatnonzero(sentences.clean_counts)
@@ -218,7 +221,7 @@ def _fit(vocabulary: pa.Array, sentences: _Sentences, kernel: SubsequenceKernel,
         features = kernel.matrix(vocabulary.take(np.concatenate([positives, negatives])), marks) @ whitening
         labels = np.repeat([1.0, -1.0], [len(positives), len(negatives)])
         # A toxic sentence whose worst word has little evidence may have been picked wrongly, so it costs less to miss.
-        trust = (sentences.evidence[positives] / max(min(sentences.evidence.max(), CLEAR_EVIDENCE), 1e-9)).clip(0, 1) ** 4
+        trust = (sentences.evidence[positives] / sentences.evidence.max().clip(1e-9, CLEAR_EVIDENCE)).clip(0, 1) ** 4
         costs = cost * np.concatenate([trust * np.sqrt(votes), np.sqrt(sentences.clean_counts[negatives])])
         weights, bias = _linear_svm(features, labels, costs)
         model = ToxicityModel(kernel, tuple(marks.to_pylist()), tuple((whitening @ weights).tolist()), bias)

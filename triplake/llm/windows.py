@@ -33,7 +33,7 @@ def anchored_runs(data: np.ndarray, bounds: np.ndarray, window: int, choices: in
     firsts, anchors = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for start in range(0, len(data) - window + 1, POSITIONS_AT_ONCE):
         keys = eight_bytes_at(data[start : start + POSITIONS_AT_ONCE + choices + 7]) << (64 - 8 * hashed_bytes)
-        keys = keys * GOLDEN & ~LOW_HALF | np.arange(len(keys), dtype=np.uint64)
+        keys = ((keys * GOLDEN) & ~LOW_HALF) | np.arange(len(keys), dtype=np.uint64)
         lowest = _sliding_minimum(keys, choices)[:POSITIONS_AT_ONCE]
         changes = run_bounds(lowest)[:-1]
         firsts.append(start + changes)
