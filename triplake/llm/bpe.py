@@ -7,6 +7,7 @@ back where none fits. Only one compatible sequence ends at any position, so none
 """
 
 import json
+from collections.abc import Callable, Iterator
 from functools import cached_property
 
 import ahocorasick
@@ -14,24 +15,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-from triplake.llm.batches import binary_array, bounds_of, flat_lists, list_array, ranges
-from triplake.llm.frames import with_computed
-from triplake.llm.word_cache import (
-    TEXT_BYTES_AT_ONCE,
-    WordCache,
-    byte_symbols,
-    read_tokenizer,
-    splits_at_spaces,
-    token_bytes,
-)
+from triplake.llm.batches import binary_array, bounds_of, flat_lists, list_array, ranges, slices, value_sizes
+from triplake.llm.frames import kept_by_worker, with_computed
+from triplake.llm.word_cache import WordCache, byte_symbols, read_tokenizer, splits_at_spaces, token_bytes
 
 # The pieces within which byte-level tokenizers merge: contractions, letters, numbers, signs and white space.
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-MAX_REMEMBERED_PAIRS = 1 << 19
+MAX_REMEMBERED_PAIRS = 1 << 18
+TEXT_BYTES_AT_ONCE, IDS_AT_ONCE = 3 << 20, 1 << 16
 NO_TOKEN = -1
 
 
@@ -42,9 +37,8 @@ def encode(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     text of an added token becomes that token. Null and empty texts have no ids. Every row is encoded by
     itself, whatever its other columns hold, and without a shuffle. A column named `ids` is replaced.
     """
-    encoder = BacktrackingEncoder(_definition(tokenizer_path))
-    cache = WordCache(encoder.encode_words, encoder.added_tokens)
-    return with_computed(docs, F.col("text"), lambda texts: [cache.encode(texts)], "ids array<int>", TEXT_BYTES_AT_ONCE)
+    encode_texts = _text_encoder(docs.sparkSession, _definition(tokenizer_path))
+    return with_computed(docs, F.col("text"), lambda texts: [encode_texts(texts)], "ids array<int>", TEXT_BYTES_AT_ONCE)
 
 
 def decode(rows: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
@@ -57,6 +51,24 @@ def decode(rows: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     return with_computed(rows, F.col("ids"), lambda ids: [decoder.decode(ids)], "decoded string")
 
 
+def encode_and_decode(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+    """The same as `decode` after `encode`, in one Python worker per task instead of two."""
+    definition = _definition(tokenizer_path)
+    encode_texts, decoder = _text_encoder(docs.sparkSession, definition), OffsetTableDecoder(definition)
+
+    def both(texts: pa.Array) -> list:
+        ids = encode_texts(texts)
+        return [ids, decoder.decode(ids)]
+
+    return with_computed(docs, F.col("text"), both, "ids array<int>, decoded string", TEXT_BYTES_AT_ONCE)
+
+
+def _text_encoder(spark: SparkSession, definition: dict) -> Callable[[pa.Array], pa.ListArray]:
+    encoder = BacktrackingEncoder(definition)
+    cache = kept_by_worker(spark, WordCache(encoder.encode_words, encoder.added_tokens))
+    return lambda texts: cache().encode(texts)
+
+
 def _definition(tokenizer_path: str | None) -> dict:
     definition = json.loads(read_tokenizer(tokenizer_path))
     if not splits_at_spaces(definition) or definition["model"].get("ignore_merges"):
@@ -87,13 +99,16 @@ class OffsetTableDecoder:
         self._offsets = bounds_of(self._lengths)
 
     def decode(self, lists: pa.ListArray) -> list[str]:
+        return [text for part in slices(value_sizes(lists), IDS_AT_ONCE) for text in self._spell(lists[part])]
+
+    def _spell(self, lists: pa.ListArray) -> Iterator[str]:
         ids, bounds = flat_lists(lists)
         unknown = len(self._lengths) - 1
         ids = pc.fill_null(ids.cast(pa.int64()), unknown).to_numpy()
         ids = np.where((ids < 0) | (ids > unknown), unknown, ids)
         lengths = self._lengths[ids]
         texts = binary_array(self._bytes[ranges(self._offsets[ids], lengths)], bounds_of(lengths)[bounds])
-        return [text.decode(errors="replace") for text in texts.to_pylist()]
+        return (text.decode(errors="replace") for text in texts.to_pylist())
 
 
 class PairTable(dict):

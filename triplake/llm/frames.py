@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterator, Sequence
 from typing import TypeVar
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -49,6 +50,7 @@ def with_computed(
         for values in arrays:
             for part in slices(value_sizes(values), chunk):
                 yield _struct(compute(values[part]), row_type)
+            pa.default_memory_pool().release_unused()
 
     # Without the mark, a filter on one of the results would get its own second evaluation.
     function, name = F.arrow_udf(computed, fields).asNondeterministic(), _unused_name()
@@ -60,8 +62,14 @@ def kept_by_worker(spark: SparkSession, helper: Helper) -> Callable[[], Helper]:
 
     A worker keeps the value of a broadcast variable between tasks. One that is lost just starts with a new copy.
     """
-    kept = spark.sparkContext.broadcast({})
-    return lambda: kept.value.setdefault("helper", helper)
+    kept = spark.sparkContext.broadcast({"pickled": cloudpickle.dumps(helper)})
+
+    def own_copy() -> Helper:
+        if "copy" not in kept.value:
+            kept.value["copy"] = cloudpickle.loads(kept.value["pickled"])
+        return kept.value["copy"]
+
+    return own_copy
 
 
 def attach(rows: DataFrame, key: Column, results: DataFrame, row_bytes: Column | int = 64) -> DataFrame:

@@ -93,7 +93,7 @@ def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's number of tokens, and digests of its ids and of the text that they decode to."""
-    coded = bpe.decode(bpe.encode(read_table(spark, data_dir, "documents")))
+    coded = bpe.encode_and_decode(read_table(spark, data_dir, "documents"))
     coded = with_computed(coded, F.col("ids"), _ids_sha256, "ids_sha256 string")
     n_tokens = F.size("ids").cast("long").alias("n_tokens")
     return coded.select("doc_id", n_tokens, "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
