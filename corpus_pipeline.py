@@ -44,7 +44,7 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row's token `ids`, and whether they decode to its text again. A null text is empty."""
-    coded = bpe.decode(bpe.encode(docs.select(*COLUMNS)))
+    coded = bpe.encode_and_decode(docs.select(*COLUMNS))
     round_trip = F.col("decoded") == F.coalesce("text", F.lit(""))
     n_tokens = F.size("ids").cast("long")
     return coded.select("doc_id", "lang", "source", "ids", n_tokens.alias("n_tokens"), round_trip.alias("round_trip"))
