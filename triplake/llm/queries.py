@@ -15,7 +15,7 @@ from triplake.llm.batches import binary_array, flat_lists
 from triplake.llm.context_mixing import train_context_mixer
 from triplake.llm.domains import train_domain_classifier
 from triplake.llm.embedding_dedup import embedding_components
-from triplake.llm.frames import with_computed
+from triplake.llm.frames import attach, document_key, with_computed
 from triplake.llm.line_dedup import deduplicate_lines
 from triplake.llm.mixing import Mixture, fit_mixture
 from triplake.llm.quality_rules import quality_verdicts
@@ -69,8 +69,10 @@ def simhash_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log probability under context mixing and under word counts, with a tenth held out."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", held_out(10).alias("held_out"), "text")
-    training = docs.where("NOT held_out")
-    scored = unigram_scores(train_context_mixer(training).score(docs), training)
+    docs, training = docs.withColumn("doc", document_key()), docs.where("NOT held_out")
+    # Two passes, because in a single one every task would hold both models, in two Python workers.
+    mixed = train_context_mixer(training).score(docs).select("doc", "score", "bits_per_byte")
+    scored = attach(unigram_scores(docs, training), F.col("doc"), mixed.dropDuplicates(["doc"]), row_bytes=96)
     base = ("n_tokens", "n_known", "train_tokens", "base_score")
     return scored.select("doc_id", "held_out", *base, "score", "bits_per_byte")
 
