@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.checking import assert_same_rows, rows_of, sql_rows
-from tests.records import app, app_trips
+from tests.records import app, app_trips, frame
 from triplake import APP
 from triplake.models import anomalies, demand_forecast, destinations, duration, queries, tipping, zone_types
 from triplake.models.backtesting import model_table, split_at
@@ -118,15 +118,45 @@ def test_the_forecast_beats_last_week_without_seeing_the_week(spark, lake, sampl
     assert_same_rows(blind.drop("actual_pickups"), [(*row[:2], *row[3:]) for row in result])
 
 
-def test_daily_volumes_follow_growth_and_ignore_outages_and_stray_days():
+def test_daily_volumes_follow_growth_and_ignore_outages_and_stray_days(spark):
     def true_volume(day):
         return 10_000 * 1.002**day * (1.3 if day % 7 == 1 else 1)
 
     totals = {day: round(true_volume(day)) for day in range(-42, 0)} | {-3: 4_000, -55: 2}
-    volumes, usual_days = demand_forecast.project_days(totals)
+    days = spark.createDataFrame(totals.items(), "day bigint, trips bigint")
+    volumes, weights = demand_forecast.project_days(days, half_life_days=28, day_tolerance=0.1)
 
     assert volumes == pytest.approx([true_volume(day) for day in range(7)], rel=0.001)
-    assert set(totals) - set(usual_days) == {-3, -55}
+    assert {day for day, weight in weights.collect() if weight < 0.01} == {-3, -55}
+
+
+@pytest.mark.parametrize("recent_days", [28, 0], ids=["beside a busy zone", "alone"])
+def test_a_zone_with_only_old_trips_is_still_forecast(spark, recent_days):
+    start = datetime.fromisoformat(str(FORECAST_START))
+    records = [app(start - timedelta(days=age, hours=-8), route=(7, 1)) for age in range(60, 116)] * 20
+    records += [app(start - timedelta(days=age + 1, hours=-8)) for age in range(recent_days)] * 20
+    hourly = demand_forecast.hourly_pickups(app_trips(spark, records), FORECAST_START)
+    week = demand_forecast.forecast_week(hourly, FORECAST_START).where("pickup_location_id = 7").toPandas()
+
+    assert (week.forecast_pickups > 0).all()
+    assert 10 < week.forecast_pickups.sum() < 141
+
+
+def test_busy_zones_keep_their_effects_among_thousands_of_zones(spark, lake):
+    def rides(zone, count, minutes, tipped):
+        return [app(route=(zone, 0), seconds=60 * minutes, tips=float(n < tipped * count)) for n in range(count)]
+
+    rare = [trip for zone in range(10, 5_010) for trip in rides(zone, 2, 18, 0.5)]
+    trips = app_trips(spark, rides(1, 2_000, 60, 0.9) + rides(2, 2_000, 10, 0.1) + rare)
+    zones, asked = frame(spark, "zones", []), app_trips(spark, [app(route=(1, 0)), app(route=(2, 0))]).coalesce(1)
+    duration.train(lake, trips)
+    tipping.train(lake, trips, zones)
+
+    assert [
+        trip.predicted_minutes for trip in duration.predict(lake, asked).collect()
+    ] == pytest.approx([60, 10], rel=0.05)
+    chances = [trip.tip_probability for trip in tipping.predict(lake, asked, zones).collect()]
+    assert chances == pytest.approx([0.9, 0.1], abs=0.02)
 
 
 def test_zone_types_are_a_tight_and_settled_split(spark, lake, data_dir):
@@ -166,7 +196,7 @@ def test_planted_oddities_are_flagged_with_their_cause_and_ordinary_trips_are_no
     overcharged = later.withColumn("fare_amount", F.col("fare_amount") * 6)
     stalled = later.withColumn("trip_duration_minutes", F.col("trip_duration_minutes") * 5)
     norms = model_table(lake, anomalies.MODEL, "routes").read()
-    short_route = norms.orderBy("route_spread", "usual_log_miles").first()
+    short_route = norms.where("norm.trips >= 10").orderBy("norm.spread", "norm.usual").first()
     misfiled = later.where("trip_distance > 10").withColumns(
         {name: F.lit(short_route[name]) for name in ("pickup_location_id", "dropoff_location_id")}
     )
@@ -177,6 +207,21 @@ def test_planted_oddities_are_flagged_with_their_cause_and_ordinary_trips_are_no
     assert share_flagged(misfiled, "distance") > 0.95
 
 
+def test_a_long_trip_between_short_hop_zones_is_flagged_on_a_route_seen_once_or_never(spark, lake):
+    def trip(route, miles, **details):
+        return app(route=route, miles=miles, seconds=200 * miles, fare=5 * miles, **details)
+
+    hops = [trip((a, b), miles) for a, b in ((1, 2), (2, 1), (3, 4), (4, 3)) for miles in (0.8, 1.0, 1.2)] * 20
+    airport = [trip((5, 6), miles) for miles in (25.0, 30.0, 35.0)] * 40
+    overcharged = trip((1, 2), 1.0, licence="HV0002") | {"base_passenger_fare": 40.0}
+    records = [*hops, *airport, trip((1, 3), 30.0), trip((2, 3), 1.3), overcharged]
+    anomalies.train(lake, app_trips(spark, records))
+    scores = anomalies.score(lake, app_trips(spark, [*records, trip((2, 4), 30.0), trip((77, 88), 3.0)]))
+
+    flagged = scores.where("is_unusual").select("provider", "pickup_location_id", "dropoff_location_id", "main_cause")
+    assert_same_rows(flagged, [("uber", 1, 3, "distance"), ("uber", 2, 4, "distance"), ("juno", 1, 2, "fare")])
+
+
 def test_every_awkward_trip_gets_a_score(spark, awkward_dir):
     scores = queries.unusual_trip_scores(spark, awkward_dir).collect()
 

@@ -1,79 +1,133 @@
-"""Additive models: fitted by MLlib on pre-aggregated cells, stored as a table of weights and scored by joins.
+"""Additive models: fitted on pre-aggregated cells, stored as a table of weights and scored by joins.
 
-A model is an intercept, a slope per numeric column and an effect per level of each categorical
-column. Trips that agree in their features are first merged into one weighted cell, so the solver's
-passes don't grow with the number of trips. Scoring needs no shuffle and no UDF.
+A model is an intercept, a slope per numeric column and an effect per level of each categorical column. Trips
+that agree in their features are first merged into one weighted cell, so the passes don't grow with the trips.
+
+MLlib solves for the slopes and for the closed columns, whose few levels the library itself defines, such as the
+hour. Open columns, such as zones, may have any number of levels. Each of those gets its shrunken mean residual by
+a grouping, and the two steps take turns (backfitting).
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from triplake.functions.numbers import clamp
+from triplake.operators.cleaning import union_all
+from triplake.operators.lookup import as_lookup, broadcast_if_small
 from triplake.sources.constants import constant_rows
 
 log = logging.getLogger(__name__)
 
-# The commonest levels get an effect of their own. Rarer and unseen levels have the average effect, 0.
-MAX_LEVELS = 2_048
-# The ridge penalty, as the weight of evidence at which an effect is believed halfway.
-PRIOR_WEIGHT = 5.0
+# A Newton step on log odds overshoots when it starts far from its goal.
+MAX_LOGISTIC_STEP = 2.0
 
 # The level is null for the intercept and the slopes.
 WEIGHTS_SCHEMA = "feature string, level string, weight double"
 INTERCEPT = "intercept"
 
+Weight = tuple[str, str | None, float]
+
 
 def fit_additive(
-    cells: DataFrame, numeric: Sequence[str], categorical: Sequence[str], logistic: bool = False
+    cells: DataFrame,
+    numeric: Sequence[str],
+    closed: Sequence[str],
+    open_ended: Sequence[str],
+    logistic: bool = False,
+    prior_weight: float = 5.0,
+    rounds: int = 3,
 ) -> DataFrame:
     """The weights that fit the mean `label` of cells that stand for `trips` trips each. Pass them checkpointed.
 
     With `logistic`, the label is the share of trips with the outcome and the model gives its log odds.
+    `prior_weight` is the ridge penalty, as the weight of evidence at which an effect is believed halfway.
+    List coarse open columns before finer ones, so that a level with few trips leans on its coarser level.
     """
     trips, label_sum = cells.selectExpr("sum(trips)", "sum(trips * label)").first()
     if not trips:
         log.warning("There are no trips to train on; the model is neutral")
         return constant_rows(cells.sparkSession, [(INTERCEPT, None, 0.0)], WEIGHTS_SCHEMA)
 
-    tokens = F.array_compact(F.array(*[F.expr(f"concat('{name}=', string({name}))") for name in categorical]))
+    tokens = F.array_compact(F.array(*[F.expr(f"concat('{name}=', string({name}))") for name in closed]))
     cells = cells.withColumn("tokens", tokens)
-    encoder = CountVectorizer(inputCol="tokens", outputCol="levels", vocabSize=MAX_LEVELS).fit(cells)
-    assembler = VectorAssembler(inputCols=[*numeric, "levels"], outputCol="features")
-    training = assembler.transform(encoder.transform(cells)).select("features", "label", "trips")
+    encoder = CountVectorizer(inputCol="tokens", outputCol="levels").fit(cells)
+    encoded = VectorAssembler(inputCols=[*numeric, "levels"], outputCol="features").transform(encoder.transform(cells))
+    features = [(name, None) for name in numeric] + [token.split("=", 1) for token in encoder.vocabulary]
 
     # MLlib's penalty is relative to the total weight, in which a yes-or-no trip counts p * (1 - p).
     if logistic:
         rate = (label_sum + 1) / (trips + 2)
-        penalty = PRIOR_WEIGHT / (trips * rate * (1 - rate))
-        solver = GeneralizedLinearRegression(family="binomial", regParam=penalty, tol=1e-3)
+        penalty = prior_weight / (trips * rate * (1 - rate))
+        solver = GeneralizedLinearRegression(family="binomial", regParam=penalty, tol=1e-3, offsetCol="score")
     else:
-        solver = LinearRegression(solver="normal", standardization=False, regParam=PRIOR_WEIGHT / trips)
-    try:
-        fitted = solver.setWeightCol("trips").fit(training.persist())
-    finally:
-        training.unpersist()
+        solver = LinearRegression(solver="normal", standardization=False, regParam=prior_weight / trips)
+
+    effects: dict[str, DataFrame] = {}
+    for _ in range(rounds):
+        label = F.col("label") if logistic else F.col("label") - F.col("score")
+        training = _with_effects(encoded, F.lit(0.0), effects)
+        training = training.select("features", label.alias("label"), "trips", "score")
+        try:
+            fitted = solver.setWeightCol("trips").fit(training.persist())
+        finally:
+            training.unpersist()
+        weights = [(*feature, float(weight)) for feature, weight in zip(features, fitted.coefficients.toArray())]
+        weights.append((INTERCEPT, None, fitted.intercept))
+        for name in open_ended:
+            scored = _with_effects(cells, _score_of(weights), effects)
+            effects[name] = as_lookup(_refitted(scored, name, logistic, prior_weight))
+
+    tables = [
+        levels.selectExpr(f"'{name}' AS feature", f"string({name}) AS level", f"{name}_effect AS weight")
+        for name, levels in effects.items()
+    ]
+    return union_all([constant_rows(cells.sparkSession, weights, WEIGHTS_SCHEMA), *tables])
+
+
+def with_score(rows: DataFrame, weights: DataFrame, open_ended: Sequence[str]) -> DataFrame:
+    """The rows with the model's linear predictor as `score`. A level that the model never saw has no effect.
+
+    The rows aren't shuffled unless the open columns have too many levels to broadcast.
+    """
+    types, levels = dict(rows.dtypes), weights.count()
+    effects = {
+        name: weights.where(F.col("feature") == name).select(
+            F.col("level").try_cast(types[name]).alias(name), F.col("weight").alias(f"{name}_effect")
+        )
+        for name in open_ended
+    }
+    closed = weights.where(~F.col("feature").isin(*open_ended)).collect()
+    return _with_effects(rows, _score_of(closed), {name: broadcast_if_small(effects[name], levels) for name in effects})
 
-    features = [(name, None) for name in numeric] + [token.split("=", 1) for token in encoder.vocabulary]
-    weights = [(*feature, float(weight)) for feature, weight in zip(features, fitted.coefficients.toArray())]
-    return constant_rows(cells.sparkSession, [(INTERCEPT, None, fitted.intercept), *weights], WEIGHTS_SCHEMA)
 
+def _score_of(weights: Sequence[Weight]) -> Column:
+    """The intercept, slopes and closed effects as one expression."""
+    slopes = {name: weight for name, level, weight in weights if level is None}
+    terms = [F.lit(slopes.pop(INTERCEPT)), *(slope * F.col(name) for name, slope in slopes.items())]
+    for name in sorted({name for name, level, _ in weights if level is not None}):
+        cases = " ".join(f"WHEN '{level}' THEN {weight!r}D" for feature, level, weight in weights if feature == name)
+        terms.append(F.expr(f"CASE string({name}) {cases} ELSE 0D END"))
+    return sum(terms)
 
-def with_score(rows: DataFrame, weights: DataFrame, categorical: Sequence[str]) -> DataFrame:
-    """The rows with the model's linear predictor as `score`.
 
-    Effects are broadcast, since `fit_additive` gives no more than `MAX_LEVELS` of them.
-    """
-    slopes = dict(weights.where("level IS NULL").select("feature", "weight").collect())
-    score = F.lit(slopes.pop(INTERCEPT)) + sum(slope * F.col(name) for name, slope in slopes.items())
-    types = dict(rows.dtypes)
-    for name in categorical:
-        effects = weights.where(F.col("feature") == name).select(
-            F.col("level").try_cast(types[name]).alias(name), F.col("weight").alias(f"{name}_effect")
-        )
-        rows = rows.join(F.broadcast(effects), name, "left")
+def _with_effects(rows: DataFrame, score: Column, effects: Mapping[str, DataFrame]) -> DataFrame:
+    for name, levels in effects.items():
+        rows = rows.join(levels, name, "left")
         score += F.coalesce(f"{name}_effect", F.lit(0.0))
     return rows.withColumn("score", score)
+
+
+def _refitted(scored: DataFrame, name: str, logistic: bool, prior_weight: float) -> DataFrame:
+    """Every level's effect after one Newton step on the penalised likelihood, which is exact for a linear model."""
+    effect = f"{name}_effect"
+    current = F.coalesce(F.max(effect), F.lit(0.0)) if effect in scored.columns else F.lit(0.0)
+    expected = F.expr("1 / (1 + exp(-score))" if logistic else "score")
+    evidence = F.sum(F.col("trips") * (expected * (1 - expected) if logistic else 1))
+    step = (F.sum(F.col("trips") * (F.col("label") - expected)) - prior_weight * current) / (evidence + prior_weight)
+    step = clamp(step, -MAX_LOGISTIC_STEP, MAX_LOGISTIC_STEP) if logistic else step
+    return scored.where(F.col(name).isNotNull()).groupBy(name).agg((current + step).alias(effect))

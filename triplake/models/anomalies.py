@@ -4,35 +4,36 @@ The model asks three questions, all on a logarithmic scale: is the distance usua
 the minutes usual for that distance at that hour, and is the fare usual for those miles and minutes
 with that provider? Each answer is a deviation in standard errors. Since each is conditional on the
 one before, they are about independent, and their Euclidean length is a Mahalanobis distance.
+
+Every trip is judged. The fewer trips a route has, the more its norm is that of its two zones, and a
+zone's that of the city. A provider's fit leans on the fit of all providers in the same way.
 """
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triplake.concurrency import map_concurrently
-from triplake.feeds import ROUTE
+from triplake.feeds import PROVIDERS, ROUTE
 from triplake.functions.numbers import is_finite
 from triplake.models.backtesting import model_table
 from triplake.operators.lookup import stored_lookup
 from triplake.operators.quantiles import nearest_rank, ranked_histogram
 from triplake.operators.regression import fit_plane
 from triplake.sources.lake import Lake
+from triplake.sources.scratch import staged
 
 MODEL = "unusual_trips"
+MEASURES = ("trip_distance", "trip_duration_minutes", "fare_amount")
 
-# Under a normal model about one trip in 65,000 scores higher than this.
-UNUSUAL_SCORE = 5.0
-# Trips further than this from a first fit are left out of the second, so they can't mask themselves.
-TRIM_DEVIATIONS = 3.5
-# A route or provider needs this many trips before anything is called unusual for it.
-MIN_TRIPS = 10
-# The least standard errors, as logarithms, so that an exact tariff or road doesn't make trifles unusual.
-MIN_SPREAD = 0.05
-MIN_ROUTE_SPREAD = 0.2
 DISTANCE_STEPS_PER_E_FOLD = 50
+# Keeps a fit defined where a predictor doesn't vary, and changes no other.
+RIDGE = 1e-9
 
+# The tables of usual distances, and the columns that identify a row in each.
+NORMS = {"routes": ROUTE, "pickups": ROUTE[:1], "dropoffs": ROUTE[1:], "city": ()}
 # Each question that a regression per provider answers: its outcome and its two predictors.
 REGRESSIONS = {
     "duration": ("log_minutes", "log_miles", "congestion"),
@@ -40,67 +41,99 @@ REGRESSIONS = {
 }
 
 
-def train(lake: Lake, trips: DataFrame) -> None:
-    """Learn and store the usual distance per route, the congestion per hour and the fits per provider."""
-    norms = {"routes": _route_norms(trips), "hours": _hourly_congestion(trips)}
+def train(
+    lake: Lake,
+    trips: DataFrame,
+    provider_prior: float = 20.0,
+    trim_deviations: float = 3.5,
+    min_spread: float = 0.05,
+    min_distance_spread: float = 0.2,
+) -> None:
+    """Learn and store the usual distances, the congestion per hour and the fits per provider.
+
+    The fit of all providers counts as `provider_prior` trips of each one's own. Trips further than
+    `trim_deviations` from a first fit are left out of the second, so that they can't mask themselves. The two
+    least spreads, as logarithms, keep an exact tariff or road from making trifles unusual.
+    """
+    trips = staged(trips.select("provider", "pickup_hour", *ROUTE, *MEASURES))
+    norms = {part: _distance_norms(trips, keys, min_distance_spread) for part, keys in NORMS.items()}
+    norms["hours"] = _hourly_congestion(trips)
     map_concurrently(lake.spark, lambda part: model_table(lake, MODEL, part).overwrite(norms[part]), norms)
 
     cases = ", ".join(f"'{aspect}', {', '.join(columns)}" for aspect, columns in REGRESSIONS.items())
     points = _with_logs(lake, trips.where(is_finite("fare_amount"))).selectExpr(
         "provider", f"stack({len(REGRESSIONS)}, {cases}) AS (aspect, y, a, b)"
     )
-    model_table(lake, MODEL, "untrimmed_fits").overwrite(_fit(points))
+    model_table(lake, MODEL, "untrimmed_fits").overwrite(_fit(points, provider_prior, min_spread))
     typical = points.join(_tiny_part(lake, "untrimmed_fits"), ["provider", "aspect"])
-    typical = typical.where(F.abs(_deviation("y", "a", "b")) <= TRIM_DEVIATIONS)
-    model_table(lake, MODEL, "fits").overwrite(_fit(typical))
+    typical = typical.where(F.abs(_deviation("y", "a", "b")) <= trim_deviations)
+    model_table(lake, MODEL, "fits").overwrite(_fit(typical, provider_prior, min_spread))
 
 
-def score(lake: Lake, trips: DataFrame) -> DataFrame:
+def score(lake: Lake, trips: DataFrame, unusual_score: float = 5.0, distance_prior: float = 3.0) -> DataFrame:
     """Each trip with its three signed deviations, its `score`, its `main_cause` and whether it `is_unusual`.
 
-    A deviation is 0 where the stored model knows too little to judge, and infinite for a fare that
-    isn't a finite number. Trips aren't shuffled unless the routes are too many to broadcast.
+    Under a normal model, about one trip in 65,000 scores above 5. A wider norm of distance counts as
+    `distance_prior` trips of the narrower one. A deviation is infinite for a fare that isn't a finite number,
+    and null only if the model had nothing at all to learn from. Trips aren't shuffled unless the routes or
+    zones are too many to broadcast.
     """
-    routes = stored_lookup(model_table(lake, MODEL, "routes").read())
-    rows = _with_logs(lake, trips).join(routes, list(ROUTE), "left")
-    rows = rows.selectExpr("*", "nvl((log_miles - usual_log_miles) / route_spread, 0D) AS distance_deviation")
+    rows = _with_logs(lake, trips)
+    for part, keys in NORMS.items():
+        norms = stored_lookup(model_table(lake, MODEL, part).read()).withColumnRenamed("norm", part)
+        rows = rows.join(norms, list(keys), "left") if keys else rows.withColumn(part, _only_value(norms, part))
+    pickup, dropoff = (_shrunk(F.col(part), F.col("city"), distance_prior) for part in ("pickups", "dropoffs"))
+    usual, spread = (pickup.usual + dropoff.usual) / 2, F.greatest(pickup.spread, dropoff.spread)
+    zones = F.struct(usual.alias("usual"), spread.alias("spread"))
+    rows = rows.withColumn("zones", zones).withColumn("norm", _shrunk(F.col("routes"), F.col("zones"), distance_prior))
+    rows = rows.selectExpr("*", "(log_miles - norm.usual) / norm.spread AS distance_deviation")
+
     fits = _tiny_part(lake, "fits")
     for aspect, (y, a, b) in REGRESSIONS.items():
-        deviation = F.when(is_finite(y), F.nvl(_deviation(y, a, b), F.lit(0.0))).otherwise(math.inf)
+        deviation = F.when(is_finite(y), _deviation(y, a, b)).otherwise(math.inf)
         fitted = rows.join(fits.where(F.col("aspect") == aspect), "provider", "left")
         rows = fitted.select(*rows.columns, deviation.alias(f"{aspect}_deviation"))
 
     deviations = {aspect: F.col(f"{aspect}_deviation") for aspect in ("distance", *REGRESSIONS)}
-    total = F.sqrt(sum(deviation * deviation for deviation in deviations.values()))
+    total = F.sqrt(sum(F.zeroifnull(deviation * deviation) for deviation in deviations.values()))
     return rows.select(
         "provider",
         "pickup_datetime",
         *ROUTE,
-        "trip_distance",
-        "trip_duration_minutes",
-        "fare_amount",
+        *MEASURES,
         *deviations.values(),
         total.alias("score"),
         _largest(deviations).alias("main_cause"),
-        (total > UNUSUAL_SCORE).alias("is_unusual"),
+        (total > unusual_score).alias("is_unusual"),
     )
 
 
-def _route_norms(trips: DataFrame) -> DataFrame:
+def _distance_norms(trips: DataFrame, keys: Sequence[str], min_spread: float) -> DataFrame:
+    """Per group, a `norm`: its `trips`, and the `usual` value and `spread` of the logarithm of their miles."""
     step = F.rint(F.log("trip_distance") * DISTANCE_STEPS_PER_E_FOLD) / DISTANCE_STEPS_PER_E_FOLD
     # The 16th and 84th percentiles lie one standard deviation either side of a normal distribution's centre.
-    spread = F.greatest((nearest_rank(84) - nearest_rank(16)) / 2, F.lit(MIN_ROUTE_SPREAD))
-    return (
-        ranked_histogram(trips, ROUTE, step)
-        .where(F.col("known") >= MIN_TRIPS)
-        .groupBy(*ROUTE)
-        .agg(nearest_rank(50).alias("usual_log_miles"), spread.alias("route_spread"))
-    )
+    spread = F.greatest((nearest_rank(84) - nearest_rank(16)) / 2, F.lit(min_spread))
+    norm = F.struct(F.max("known").alias("trips"), nearest_rank(50).alias("usual"), spread.alias("spread"))
+    return ranked_histogram(trips, keys, step).groupBy(*keys).agg(norm.alias("norm"))
+
+
+def _only_value(norms: DataFrame, name: str) -> Column:
+    fields = norms.first()[name].asDict()
+    return F.struct(*[F.lit(value).cast("double").alias(field) for field, value in fields.items()])
+
+
+def _shrunk(own: Column, wider: Column, prior: float) -> Column:
+    """A norm that moves from the wider one to its own as its trips grow. One trip says nothing about spread."""
+    usual = (own.trips * own.usual + prior * wider.usual) / (own.trips + prior)
+    variance = ((own.trips - 1) * own.spread**2 + prior * wider.spread**2) / (own.trips - 1 + prior)
+    return F.struct(F.nvl(usual, wider.usual).alias("usual"), F.nvl(F.sqrt(variance), wider.spread).alias("spread"))
 
 
 def _hourly_congestion(trips: DataFrame) -> DataFrame:
+    """How much slower than the average hour each hour of the day is, as a logarithm."""
     log_pace = F.log("trip_duration_minutes") - F.log("trip_distance")
-    return trips.groupBy("pickup_hour").agg(F.avg(log_pace).alias("congestion"))
+    hours = trips.groupBy("pickup_hour").agg(F.avg(log_pace).alias("pace"))
+    return hours.selectExpr("pickup_hour", "pace - avg(pace) OVER () AS congestion")
 
 
 def _tiny_part(lake: Lake, part: str) -> DataFrame:
@@ -109,17 +142,32 @@ def _tiny_part(lake: Lake, part: str) -> DataFrame:
 
 
 def _with_logs(lake: Lake, trips: DataFrame) -> DataFrame:
-    return trips.join(_tiny_part(lake, "hours"), "pickup_hour", "left").selectExpr(
+    timed = trips.join(_tiny_part(lake, "hours"), "pickup_hour", "left").fillna({"congestion": 0.0})
+    return timed.selectExpr(
         "*", "ln(trip_distance) AS log_miles", "ln(trip_duration_minutes) AS log_minutes", "ln(fare_amount) AS log_fare"
     )
 
 
-def _fit(points: DataFrame) -> DataFrame:
-    return fit_plane(points, ["provider", "aspect"], "y", "a", "b").where(F.col("observations") >= MIN_TRIPS)
+def _fit(points: DataFrame, prior: float, min_spread: float) -> DataFrame:
+    """For every provider, seen or not, its own fit blended with that of all providers."""
+    pooled, own = (fit_plane(points, keys, "y", "a", "b", RIDGE) for keys in (["aspect"], ["provider", "aspect"]))
+    pooled = pooled.withColumn("provider", F.explode(F.lit(list(PROVIDERS))))
+    own = own.select("provider", "aspect", F.struct("*").alias("own"))
+    trust = F.col("own.observations") / (F.col("own.observations") + prior)
+
+    def blended(name: str) -> Column:
+        return F.nvl(trust * F.col(f"own.{name}") + (1 - trust) * F.col(name), F.col(name))
+
+    return pooled.join(own, ["provider", "aspect"], "left").select(
+        "provider",
+        "aspect",
+        *[blended(name).alias(name) for name in ("intercept", "slope_a", "slope_b")],
+        F.greatest(blended("rmse"), F.lit(min_spread)).alias("rmse"),
+    )
 
 
 def _deviation(y: str, a: str, b: str) -> Column:
-    return F.expr(f"({y} - intercept - slope_a * {a} - slope_b * {b}) / greatest(rmse, {MIN_SPREAD}D)")
+    return F.expr(f"({y} - intercept - slope_a * {a} - slope_b * {b}) / rmse")
 
 
 def _largest(deviations: dict[str, Column]) -> Column:

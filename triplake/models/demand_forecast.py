@@ -1,33 +1,38 @@
 """Forecasting every zone's hourly pickups a week ahead.
 
 A forecast is the city's volume on that day times the share of it that falls on the zone and hour.
-The volume follows a robust trend through the recent daily totals. The share starts as the zone's
-size times the city's rhythm, and moves toward the zone's own rhythm as far as its trips support.
+The volume follows a trend through the daily totals. The share starts as the zone's size times the
+city's rhythm, and moves toward the zone's own rhythm as far as its trips support.
+
+Every earlier day counts. Its weight halves with each half-life of age, and falls the further it
+lies from the trend, so that an outage or a storm hardly matters.
 """
 
 import math
-from collections.abc import Mapping
 from datetime import date
-from statistics import median
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triplake.functions import clock
 from triplake.functions.clock import HOURS_PER_WEEK
 from triplake.models.backtesting import model_table, report_quality
+from triplake.operators.lookup import join_lookup
 from triplake.operators.ranking import group_total
 from triplake.sources.lake import Lake
-from triplake.sources.scratch import checkpointed
+from triplake.sources.scratch import checkpoint_and_measure, checkpointed
 
 MODEL = "zone_demand"
 ZONE = "pickup_location_id"
-HISTORY_WEEKS = 8
 
-# A day with less than this share of a typical day's trips holds only stray dates.
-ACTIVE_DAY_SHARE = 0.1
-# A day further than this from the trend, such as an outage or a storm, doesn't shape the shares.
-USUAL_DAY_RATIO = 1.25
+REWEIGHTINGS = 5
+# Age stops counting after this many half-lives, where a weight would soon be rounded to zero.
+MAX_HALVINGS = 40
+# Growth is drawn toward none as if by a day of history this many days from the others, squared.
+GROWTH_PRIOR = 25.0
+# A weekday with this share of the history's weight, as when it has only stray dates, is believed halfway.
+WEEKDAY_PRIOR_SHARE = 0.002
 
 # Ever finer cuts of a zone's week, each with the pickups at which its own pattern is believed halfway.
 REFINEMENTS = ((("hour_of_day",), 10), (("is_weekend", "hour_of_day"), 30), (("slot",), 200))
@@ -39,49 +44,61 @@ def hourly_pickups(trips: DataFrame, start: date) -> DataFrame:
     return trips.groupBy(ZONE, hour.alias("hour")).agg(F.count("*").alias("pickups"))
 
 
-def project_days(totals: Mapping[int, int]) -> tuple[list[float], list[int]]:
-    """From the trips on days -1, -2, ...: the trips expected on days 0 to 6, and the past days that were usual.
+def project_days(totals: DataFrame, half_life_days: float, day_tolerance: float) -> tuple[list[float], DataFrame]:
+    """From the `trips` of each `day` -1, -2, ...: the trips expected on days 0 to 6, and each past day's `weight`.
 
-    Growth is the median slope between equal weekdays, and a weekday's level is the median of its days
-    with that growth taken out, so that a few odd days move neither.
+    The logarithm of a day's trips is a level per weekday plus steady growth, fitted by reweighted least squares
+    from seven rows of sums. A day counts by its trips, so stray dates don't matter, and by a quarter if it is off
+    the trend by the share `day_tolerance` beyond chance. Growth is carried on for four half-lives at most.
     """
-    if not totals:
-        return [0.0] * 7, []
-    typical = sum(trips**2 for trips in totals.values()) / sum(totals.values())
-    cut = ACTIVE_DAY_SHARE * min(typical, sorted(totals.values())[-7:][0])
-    logs = {day: math.log(trips) for day, trips in totals.items() if trips >= cut}
-
-    slopes = [(logs[b] - logs[a]) / (b - a) for a in logs for b in range(a + 7, 0, 7) if b in logs]
-    growth = median(slopes) if len(slopes) >= 7 else 0.0
-    levels = {day: value - growth * day for day, value in logs.items()}
-    by_weekday = [[level for day, level in levels.items() if day % 7 == weekday] for weekday in range(7)]
-    weekday_levels = [median(found or levels.values()) for found in by_weekday]
-
-    def is_usual(day: int) -> bool:
-        too_few_to_tell = len(by_weekday[day % 7]) < 3
-        noise = 3 / math.sqrt(totals[day])
-        return too_few_to_tell or abs(levels[day] - weekday_levels[day % 7]) <= math.log(USUAL_DAY_RATIO) + noise
-
-    volumes = [math.exp(level + growth * day) for day, level in enumerate(weekday_levels)]
-    return volumes, [day for day in logs if is_usual(day)]
-
-
-def forecast_week(hourly: DataFrame, start: date) -> DataFrame:
+    totals, measured = checkpoint_and_measure(totals, newest=F.max("day"))
+    day, trips, weekday = F.col("day").cast("double"), F.col("trips"), F.pmod("day", 7).cast("int")
+    recency = F.pow(0.5, F.least(((measured["newest"] or 0) - day) / half_life_days, F.lit(MAX_HALVINGS)))
+    weight, volumes = recency, [0.0] * 7
+    for _ in range(REWEIGHTINGS if measured["newest"] else 0):
+        terms = (F.lit(1), day, F.log(trips), day * day, day * F.log(trips), weight * trips)
+        sums = np.zeros((7, len(terms)))
+        for index, *values in totals.groupBy(weekday).agg(*[F.sum(weight * trips * term) for term in terms]).collect():
+            sums[index] = values
+        centre, growth, levels = _trend(*sums.T)
+        volumes = [
+            math.exp(level + growth * min(ahead - centre, 4 * half_life_days)) for ahead, level in enumerate(levels)
+        ]
+        off_trend = F.log(trips) - F.lit(levels)[weekday] - growth * (day - centre)
+        weight = recency / (1 + (off_trend / (math.log1p(day_tolerance) + 3 / F.sqrt(trips))) ** 2) ** 2
+    return volumes, totals.select("day", weight.alias("weight"))
+
+
+def _trend(*sums: np.ndarray) -> tuple[float, float, list[float]]:
+    """The history's mean day, the daily growth, and each weekday's level on that mean day."""
+    weights, days, logs, day_squares, day_logs, weight_squares = sums
+    mean_days, mean_logs = (np.divide(total, weights, np.zeros(7), where=weights > 0) for total in (days, logs))
+    one_day = weight_squares.sum() / weights.sum()
+    spread = max((day_squares - days * mean_days).sum(), 0) + GROWTH_PRIOR * one_day
+    centre, growth = days.sum() / weights.sum(), (day_logs - days * mean_logs).sum() / spread
+    levels, shares = mean_logs + growth * (centre - mean_days), weights / weights.sum()
+    trust = shares**2 / (shares**2 + WEEKDAY_PRIOR_SHARE**2)
+    return float(centre), float(growth), (trust * levels + (1 - trust) * (shares @ levels)).tolist()
+
+
+def forecast_week(
+    hourly: DataFrame, start: date, half_life_days: float = 28.0, day_tolerance: float = 0.1
+) -> DataFrame:
     """`forecast_pickups` for each hour `slot` of the week from `start`, for every zone seen before it.
 
     `hourly` comes from `hourly_pickups`. Its rows from `start` onward are ignored.
     """
     history = hourly.where("hour < 0").selectExpr("*", "floor(hour / 24) AS day")
-    recent_days = history.where(f"day >= {-7 * HISTORY_WEEKS}").groupBy("day").agg(F.sum("pickups"))
-    volumes, usual_days = project_days(dict(recent_days.collect()))
+    totals = history.groupBy("day").agg(F.sum("pickups").alias("trips"))
+    volumes, weights = project_days(totals, half_life_days, day_tolerance)
 
     slot = F.pmod("hour", HOURS_PER_WEEK).cast("int").alias("slot")
-    usual = history.where(F.col("day").isin(usual_days)).select(ZONE, slot, "pickups")
+    usual = join_lookup(history, weights, ["day"]).select(ZONE, slot, F.expr("pickups * weight AS pickups"))
     city = dict(usual.groupBy("slot").agg(F.sum("pickups")).collect())
     shape, scale = _city_week([city.get(slot, 0) for slot in range(HOURS_PER_WEEK)], volumes)
 
     blanks = history.select(ZONE).distinct()
-    blanks = blanks.selectExpr(ZONE, f"explode(sequence(0, {HOURS_PER_WEEK - 1})) AS slot", "0L AS pickups")
+    blanks = blanks.selectExpr(ZONE, f"explode(sequence(0, {HOURS_PER_WEEK - 1})) AS slot", "0D AS pickups")
     grid = (
         usual.unionByName(blanks)
         .groupBy(ZONE, "slot")
@@ -96,7 +113,7 @@ def forecast_week(hourly: DataFrame, start: date) -> DataFrame:
     return grid.select(ZONE, "slot", forecast.alias("forecast_pickups"))
 
 
-def _city_week(pickups: list[int], volumes: list[float]) -> tuple[list[float], list[float]]:
+def _city_week(pickups: list[float], volumes: list[float]) -> tuple[list[float], list[float]]:
     """Each slot's share of the city's past pickups, and per day the factor from those to the forecast.
 
     One pickup is spread over each day, so that a weekday without any history still gets a forecast.

@@ -21,7 +21,7 @@ from triplake.sources.scratch import checkpoint_and_measure
 
 MODEL = "trip_duration"
 NUMERIC = ("log_miles", "log_miles_squared")
-CATEGORICAL = ("pickup_hour", "is_weekend", "is_metered", *ROUTE)
+CLOSED = ("pickup_hour", "is_weekend", "is_metered")
 
 SHORTEST_MINUTES, LONGEST_MINUTES = 1.0, 300.0
 # Meters report distances close to zero, whose logarithms would dominate the fit.
@@ -45,7 +45,7 @@ def train(lake: Lake, trips: DataFrame) -> float | None:
     """Fit the model and store it. Returns the trips' overall minutes per mile, the baseline to beat."""
     cells = (
         _with_features(trips)
-        .groupBy(*CATEGORICAL, F.floor(F.col("log_miles") * DISTANCE_BANDS_PER_E_FOLD).alias("distance_band"))
+        .groupBy(*CLOSED, *ROUTE, F.floor(F.col("log_miles") * DISTANCE_BANDS_PER_E_FOLD).alias("distance_band"))
         .agg(
             F.count("*").alias("trips"),
             F.avg(F.log("trip_duration_minutes")).alias("label"),
@@ -55,13 +55,13 @@ def train(lake: Lake, trips: DataFrame) -> float | None:
         )
     )
     cells, measured = checkpoint_and_measure(cells, pace=F.expr("sum(minutes) / sum(miles)"))
-    model_table(lake, MODEL, "weights").overwrite(fit_additive(cells, NUMERIC, CATEGORICAL))
+    model_table(lake, MODEL, "weights").overwrite(fit_additive(cells, NUMERIC, CLOSED, ROUTE))
     return measured["pace"]
 
 
 def predict(lake: Lake, trips: DataFrame) -> DataFrame:
     """The trips with the stored model's `predicted_minutes`. Zones it never saw have no effect."""
-    scored = with_score(_with_features(trips), model_table(lake, MODEL, "weights").read(), CATEGORICAL)
+    scored = with_score(_with_features(trips), model_table(lake, MODEL, "weights").read(), ROUTE)
     minutes = clamp(F.exp("score"), SHORTEST_MINUTES, LONGEST_MINUTES)
     return scored.select(*trips.columns, minutes.alias("predicted_minutes"))
 

@@ -17,16 +17,9 @@ from triplake.sources.scratch import checkpointed
 
 MODEL = "tip_propensity"
 NUMERIC = ("log_fare",)
+CLOSED = ("provider", "daypart", "is_weekend")
 # A zone with few trips leans on the effects of its borough and its kind of service.
-CATEGORICAL = (
-    "provider",
-    "daypart",
-    "is_weekend",
-    "pickup_location_id",
-    "pickup_borough",
-    "pickup_service",
-    "dropoff_service",
-)
+PLACES = ("pickup_service", "dropoff_service", "pickup_borough", "pickup_location_id")
 TIPPED = "tip_amount > 0"
 
 # Fares outside this range, NaN among them, count as its nearest end.
@@ -51,20 +44,20 @@ def train(lake: Lake, trips: DataFrame, zones: DataFrame) -> None:
     """Fit the model on the trips whose tip is known, and store it."""
     cells = (
         _with_features(trips.where("tip_amount IS NOT NULL"), zones)
-        .groupBy(*CATEGORICAL, F.floor(F.col("log_fare") * FARE_BANDS_PER_E_FOLD).alias("fare_band"))
+        .groupBy(*CLOSED, *PLACES, F.floor(F.col("log_fare") * FARE_BANDS_PER_E_FOLD).alias("fare_band"))
         .agg(
             F.count("*").alias("trips"),
             F.expr(f"avg(int({TIPPED}))").alias("label"),
             F.avg("log_fare").alias("log_fare"),
         )
     )
-    weights = fit_additive(checkpointed(cells), NUMERIC, CATEGORICAL, logistic=True)
+    weights = fit_additive(checkpointed(cells), NUMERIC, CLOSED, PLACES, logistic=True)
     model_table(lake, MODEL, "weights").overwrite(weights)
 
 
 def predict(lake: Lake, trips: DataFrame, zones: DataFrame) -> DataFrame:
     """The trips with the stored model's `tip_probability`."""
-    scored = with_score(_with_features(trips, zones), model_table(lake, MODEL, "weights").read(), CATEGORICAL)
+    scored = with_score(_with_features(trips, zones), model_table(lake, MODEL, "weights").read(), PLACES)
     return scored.selectExpr(*trips.columns, "1 / (1 + exp(-score)) AS tip_probability")
 
 

@@ -11,11 +11,12 @@ COLLINEARITY_TOLERANCE = 1e-12
 EXACT_FIT_TOLERANCE = 1e-14
 
 
-def fit_plane(rows: DataFrame, keys: Sequence[Column | str], y: str, a: str, b: str) -> DataFrame:
+def fit_plane(rows: DataFrame, keys: Sequence[Column | str], y: str, a: str, b: str, ridge: float = 0.0) -> DataFrame:
     """Per group, the ordinary least squares fit of y = intercept + slope_a * a + slope_b * b.
 
     Columns besides the keys: `observations`, `intercept`, `slope_a`, `slope_b` and `rmse`. The last
     four are null if the fit isn't unique, because a predictor is constant or the two are collinear.
+    A positive `ridge` is added to both predictors' variances, which makes every fit unique.
     It takes one pass, and uses centred moments, which stay accurate over any number of rows.
     """
     moments = rows.groupBy(*keys).agg(
@@ -27,6 +28,8 @@ def fit_plane(rows: DataFrame, keys: Sequence[Column | str], y: str, a: str, b:
         F.covar_pop(a, y).alias("ay"),
         F.covar_pop(b, y).alias("by"),
     )
+    if ridge:
+        moments = moments.withColumns({"aa": F.col("aa") + ridge, "bb": F.col("bb") + ridge, "both_vary": F.lit(True)})
     unique = f"both_vary AND aa * bb - ab * ab > {COLLINEARITY_TOLERANCE} * aa * bb"
     return (
         moments.selectExpr("*", f"IF({unique}, aa * bb - ab * ab, NULL) AS determinant")
