@@ -33,7 +33,7 @@ def test_clock_agrees_with_python_across_daylight_saving_and_before_1970(spark):
         clock.month_of("t"),
         clock.hour_of_day("t"),
         clock.day_of_week("t"),
-        clock.has_fraction("t"),
+        clock.epoch_microsecond("t"),
     )
 
     assert rows_of(actual) == [
@@ -45,7 +45,7 @@ def test_clock_agrees_with_python_across_daylight_saving_and_before_1970(spark):
             time.date().replace(day=1),
             time.hour,
             time.isoweekday() % 7 + 1,
-            time.microsecond != 0,
+            (time - datetime(1970, 1, 1)) // timedelta(microseconds=1),
         )
         for time in times
     ]

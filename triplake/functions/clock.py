@@ -8,6 +8,7 @@ That is also several times cheaper than `hour` or `dayofweek`, which build a cal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MICROSECONDS = 1_000_000
 HOUR = 3_600
 DAY = 86_400
 HOURS_PER_WEEK = 168
@@ -26,6 +27,11 @@ def epoch_second(time: str) -> Column:
     return F.expr(f"IF(`{time}` >= {_EPOCH}, unix_timestamp(`{time}`), {before_1970})")
 
 
+def epoch_microsecond(time: str) -> Column:
+    """Microseconds from 1970-01-01 00:00 to the time in this column."""
+    return F.expr(f"(`{time}` - {_EPOCH}) DIV INTERVAL '0.000001' SECOND")
+
+
 def epoch_hour(time: str) -> Column:
     """Whole hours from 1970-01-01 00:00 to the time in this column."""
     return F.floor(epoch_second(time) / HOUR)
@@ -46,12 +52,6 @@ def time_of_hour(hour: str) -> Column:
     return time_of_second(F.col(hour) * HOUR)
 
 
-def has_fraction(time: str) -> Column:
-    """Whether the time lies between two whole seconds."""
-    elapsed = f"(`{time}` - {_EPOCH})"
-    return F.expr(f"{elapsed} != CAST(CAST({elapsed} AS BIGINT) AS INTERVAL SECOND)")
-
-
 def date_of(time: str) -> Column:
     """The calendar date."""
     return F.date_from_unix_date(epoch_day(time))

@@ -1,4 +1,4 @@
-"""An as-of join in which no task scans more than about a million rows, however hot a key or an hour is."""
+"""An as-of join that shuffles each row once, and in which no task scans more than a bounded slice of a key's time."""
 
 from collections.abc import Sequence
 
@@ -6,69 +6,73 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from triplake.functions import clock
-from triplake.operators.lookup import join_lookup
-from triplake.sources.scratch import checkpointed
+from triplake.operators.lookup import broadcast_if_small
+from triplake.sources.scratch import checkpoint_and_measure
 
-# A key's day is cut into seconds if more of its rows than this lie between whole seconds.
-MAX_FRACTIONAL_TIMES_PER_DAY = 250_000
+# The lengths of slices in microseconds: days, and within crowded ones seconds and then single instants.
+SLICES = (clock.DAY * clock.MICROSECONDS, clock.MICROSECONDS, 1)
 
 
 def asof_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], time: str, value: str, tolerance_seconds: int
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    value: str,
+    tolerance_seconds: int,
+    max_slice_rows: int = 1_000_000,
 ) -> DataFrame:
     """Each left row with the `match_time` and `match_value` of the latest right row not after it.
 
     A match has the same `keys` and is at most `tolerance_seconds` older; without one, both columns
-    are null. Among right rows of the same time, the lowest `value` wins. Right rows without a value
-    are ignored.
+    are null. Among right rows of the same time, the lowest `value` wins. Right rows without a value,
+    a time or a key are ignored.
 
-    No pairs are formed. Both sides are reduced to distinct instants, which are scanned in order, one
-    key and slice of time at once. An instant with no match in its own slice takes the last right row
-    of the slices before, found from just one row per key and slice.
+    No pairs are formed. Both sides go through one window per key and day, together with the last right row
+    before that day, which a partial aggregate finds. The same aggregate counts the rows, and a day with more
+    than `max_slice_rows` is treated likewise in shorter slices. That doesn't change the result.
     """
-    asked = left.selectExpr(*keys, time, "true AS asked", "NULL AS offer")
-    offered = right.selectExpr(*keys, time, "false AS asked", f"{value} AS offer")
-    scanned = checkpointed(_scan(_sliced_instants(asked.unionByName(offered), keys, time), keys, time))
-
-    earlier_slices = Window.partitionBy(*keys).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = scanned.where("ends_slice").select(
-        *keys, "slice", F.last("latest", ignorenulls=True).over(earlier_slices).alias("carried")
-    )
-    answered = scanned.where("asked AND latest IS NOT NULL").select(*keys, time, "latest.*")
-    unanswered = scanned.where("asked AND latest IS NULL").join(carried, [*keys, "slice"])
-    matches = answered.unionByName(unanswered.select(*keys, time, "carried.*"))
-    recent = matches.where(f"{time} - match_time <= INTERVAL '{tolerance_seconds}' SECOND")
-    return left.join(recent, [*keys, time], "left")
+    asked = left.withColumn("asked", F.lit(True))
+    offered = right.selectExpr(*keys, time, f"{value} AS match_value", "false AS asked")
+    offered = offered.where(" AND ".join(f"{name} IS NOT NULL" for name in offered.columns))
+    events = asked.unionByName(offered, allowMissingColumns=True).withColumn("position", clock.epoch_microsecond(time))
+    matched = _with_latest(events, keys, time, SLICES, max_slice_rows)
+    recent = F.when(F.expr(f"{time} - latest.time <= INTERVAL '{tolerance_seconds}' SECOND"), F.col("latest"))
+    return matched.select(*left.columns, recent["time"].alias("match_time"), recent["value"].alias("match_value"))
 
 
-def _sliced_instants(events: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-    """One row per key and instant, with the first second of its `slice`.
+def _with_latest(events: DataFrame, keys: Sequence[str], time: str, lengths: Sequence[int], max_rows: int) -> DataFrame:
+    """The `asked` events with the `latest` offer. An offer that is carried into a slice has its start as `position`."""
+    length, *shorter = lengths
+    place, offer = [*keys, "slice"], F.struct(F.col(time).alias("time"), F.col("match_value").alias("value"))
+    sliced = events.withColumn("slice", F.col("position") - F.pmod("position", F.lit(length)))
 
-    A day has only 86,400 whole seconds, so it makes a small slice unless it is crowded with fractions of
-    seconds. It is then cut into seconds, which have a million instants at most.
-    """
-    key_day, day = [*keys, "day"], clock.epoch_day(time).cast("bigint").alias("day")
-    crowded = (
-        events.where(clock.has_fraction(time))
-        .groupBy(*keys, day)
-        .agg((F.count("*") > MAX_FRACTIONAL_TIMES_PER_DAY).alias("is_crowded"))
-        .where("is_crowded")
+    newest_then_lowest = F.when(~F.col("asked"), F.struct(-clock.epoch_microsecond(time), "match_value"))
+    slices = sliced.groupBy(*place).agg(
+        (F.count("*") > max_rows).alias("is_crowded"),
+        F.bool_or("asked").alias("is_asked"),
+        F.min_by(offer, newest_then_lowest).alias("last"),
+    )
+    # An instant's own offer is in time for its left rows, so there the slice itself counts too.
+    before = Window.partitionBy(*keys).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1 if shorter else 0)
+    slices = slices.withColumn("latest", F.last("last", ignorenulls=True).over(before)).drop("last")
+    slices, measured = checkpoint_and_measure(slices.where("is_asked OR is_crowded"), crowded=F.count_if("is_crowded"))
+    carried = slices.where("latest IS NOT NULL").selectExpr(
+        *place, "slice AS position", f"latest.time AS {time}", "latest.value AS match_value", "false AS asked"
     )
-    instants = events.groupBy(*keys, time).agg(F.bool_or("asked").alias("asked"), F.min("offer").alias("offer"))
-    first_second = F.when(F.col("is_crowded"), clock.epoch_second(time)).otherwise(F.col("day") * clock.DAY)
-    return join_lookup(instants.select("*", day), crowded, key_day, "left").withColumn("slice", first_second)
+    sliced = sliced.unionByName(carried, allowMissingColumns=True)
 
+    def scanned(rows: DataFrame) -> DataFrame:
+        in_order = Window.partitionBy(*place).orderBy(time, "asked", F.desc("match_value"))
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        latest = F.last(F.when(~F.col("asked"), offer), ignorenulls=True).over(so_far)
+        return rows.select(*events.columns, latest.alias("latest")).where("asked")
 
-def _scan(instants: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-    """The `latest` right row so far within the slice, at each instant that is `asked` for or `ends_slice`."""
-    in_slice = Window.partitionBy(*keys, "slice").orderBy(time)
-    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    right_row = F.expr(f"IF(offer IS NULL, NULL, struct({time} AS match_time, offer AS match_value))")
-    return instants.select(
-        *keys,
-        "slice",
-        time,
-        "asked",
-        F.lead(time).over(in_slice).isNull().alias("ends_slice"),
-        F.last(right_row, ignorenulls=True).over(so_far).alias("latest"),
-    ).where("asked OR ends_slice")
+    if not measured["crowded"]:
+        return scanned(sliced)
+    crowded = broadcast_if_small(slices.where("is_crowded"), measured["crowded"])
+    if shorter:
+        rest = _with_latest(sliced.join(crowded, place, "left_semi").drop("slice"), keys, time, shorter, max_rows)
+    else:
+        rest = sliced.where("asked").join(crowded, place).select(*events.columns, "latest")
+    return scanned(sliced.join(crowded, place, "left_anti")).unionByName(rest)
