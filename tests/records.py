@@ -15,7 +15,7 @@ from triplake.quality.billing import BILL_ITEMS
 from triplake.sources.landing import Source, land, require_landed
 from triplake.sources.raw_zone import monthly_file_name
 
-JANUARY, FEBRUARY, MARCH = date(2024, 1, 1), date(2024, 2, 1), date(2024, 3, 1)
+JANUARY, FEBRUARY, MARCH, APRIL = (date(2024, month, 1) for month in range(1, 5))
 
 _TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
@@ -34,12 +34,18 @@ _FLAGS = ("shared_request_flag", "shared_match_flag", "wav_request_flag", "wav_m
 _METERED = _schema(
     **{**METERED.needed_columns, **dict.fromkeys([*BILL_ITEMS, "total_amount"], "double")},
     vendorid="bigint",
+    ratecodeid="bigint",
+    store_and_fwd_flag="string",
     payment_type="bigint",
     file_month="date",
 )
+_RETYPED = _schema(ratecodeid="double", passenger_count="double", meter_software="string")
 SCHEMAS = {
     "metered_trips": _METERED,
     "metered_restated": _METERED,
+    "metered_incoming": pa.schema(
+        [*_RETYPED, *(field for field in _METERED if field.name not in (*_RETYPED.names, "store_and_fwd_flag"))]
+    ),
     "app_trips": _schema(
         **APP.needed_columns,
         **dict.fromkeys(["driver_pay", "tolls", "sales_tax", "bcf", "congestion_surcharge", "airport_fee"], "double"),
@@ -181,6 +187,7 @@ def awkward_tables():
     cabs += [metered("2024-01-20 12:00")] * 60
     cars = [with_holes(app_record()) for _ in range(1400)]
     cars += [app("2024-01-31 23:55", file_month=month) for month in (JANUARY, FEBRUARY)] * 350
+    cars += [app("2024-01-20 11:00"), app("2024-01-20 11:00", licence="HV0005"), app("2024-01-20 13:00")]
     cars += [app("2024-01-03 23:59", route=(3, 4), fare=math.nan, licence="HV0002")] * 2
     cars += [app("2024-01-17 23:59", route=(4, 3), fare=math.inf, licence="HV0004")]
     bases = {"HV0003": ["B00001", "B00002"], "HV0005": ["B00002", "B00003"], "HV0002": [None], "HV0004": ["?" * 3000]}
@@ -215,6 +222,13 @@ def awkward_tables():
         for number in range(600)
     ]
 
+    counts = [None, 1.0, -0.0, 1.5, 2.0**62, -(2.0**63), 2.0**63, 1e300, math.nan, -math.inf]
+    incoming = [
+        metered(passenger_count=passengers, ratecodeid=rate, file_month=pick([MARCH, APRIL]), meter_software="2.1")
+        for passengers in counts
+        for rate in counts
+    ]
+
     zones = [
         (1, "North", "Field", "airport"),
         (2, "North", "Market", "core"),
@@ -227,6 +241,7 @@ def awkward_tables():
         "metered_trips": cabs,
         "app_trips": cars,
         "metered_restated": restated,
+        "metered_incoming": incoming,
         "app_backfill": backfill,
         "report_requests": requests + requests[:50],
         "zones": [dict(zip(SCHEMAS["zones"].names, zone)) for zone in zones],

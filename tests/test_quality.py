@@ -3,6 +3,8 @@
 import math
 from datetime import timedelta
 
+import pytest
+
 from tests.checking import assert_same_rows, rows_of
 from tests.records import FEBRUARY, JANUARY, app, app_trips, at, frame, metered
 from triplake import APP, METERED
@@ -10,6 +12,7 @@ from triplake.operators.cleaning import clean
 from triplake.quality.acceptance import CHECKS, check_files
 from triplake.quality.missing_rides import attribute_other_trips, outage_losses
 from triplake.quality.restatements import corrections
+from triplake.sources.dataset import clean_feeds
 
 
 def test_a_restatement_is_explained_trip_by_trip(spark):
@@ -54,12 +57,44 @@ def test_an_outage_is_told_from_a_storm_and_from_a_small_providers_silence(spark
         for licence, rides in rides_in(hour).items()
         for _ in range(rides)
     ]
-    lost = 60 * 180 / (len(records) - 180)
+    lost = 60 * 180 / (len(records) - 180 - 60)
 
-    expected = [("lyft", at("2024-01-10 10:00"), at("2024-01-10 13:00"), 60, lost, 10 * lost)]
+    expected = [("lyft", at("2024-01-10 10:00"), at("2024-01-10 13:00"), 60, lost, 10 * lost, False)]
     assert_same_rows(outage_losses(app_trips(spark, records)), expected)
 
 
+def hourly_trips(spark, rides_in):
+    """Two days of trips, with as many per provider as `rides_in` gives for each hour."""
+    licences, records = {"uber": "HV0003", "lyft": "HV0005", "via": "HV0004"}, {METERED: [], APP: []}
+    for hour in range(48):
+        pickup = at("2024-01-10 00:30") + timedelta(hours=hour)
+        for provider, rides in rides_in(hour).items():
+            feed, record = (
+                APP, app(pickup, licence=licences[provider])
+            ) if provider in licences else (METERED, metered(pickup))
+            records[feed] += [record] * rides
+    records[APP][0] = records[APP][0] | {"base_passenger_fare": math.nan}
+    records[APP] += [app(f"{year}-01-01 08:00", licence="HV0005") for year in (2009, 2033)]
+    return clean_feeds({feed: frame(spark, f"{feed.name}_trips", rows) for feed, rows in records.items()})
+
+
+@pytest.mark.parametrize("survivor", ["yellow", "via"], ids=["whole feed", "two providers of a feed"])
+def test_providers_that_fall_silent_together_each_get_their_own_loss(spark, survivor):
+    trips = hourly_trips(spark, lambda hour: ({} if 10 <= hour < 13 else {"uber": 60, "lyft": 25}) | {survivor: 15})
+
+    outage = (at("2024-01-10 10:00"), at("2024-01-10 13:00"), 45)
+    assert_same_rows(
+        outage_losses(trips), [("uber", *outage, 180.0, 1800.0, False), ("lyft", *outage, 75.0, 750.0, False)]
+    )
+
+
+def test_a_provider_that_closes_down_is_open_ended_despite_a_wrong_clock(spark):
+    trips = hourly_trips(spark, lambda hour: {"uber": 60, "lyft": 25 * (hour < 24)})
+
+    expected = [("lyft", at("2024-01-11 00:00"), at("2024-01-12 00:00"), 1440, 600.0, 6000.0, True)]
+    assert_same_rows(outage_losses(trips), expected)
+
+
 def test_a_provider_without_rivals_has_no_outages(spark):
     assert rows_of(outage_losses(app_trips(spark, [app(), app("2024-01-20 08:00")]))) == []
 

@@ -1,54 +1,104 @@
 """Rides that a provider's figures lack: those lost in a feed outage, and those filed under a broken licence."""
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from triplake.feeds import OTHER_PROVIDER, PROVIDERS, provider_by_licence
 from triplake.functions import clock
+from triplake.functions.numbers import is_finite
+from triplake.functions.trips import is_metered
 from triplake.operators.ranking import group_total
+from triplake.sources.scratch import checkpointed
+
+# The hours of one silence lie in the same era, and follow equally many hours with rides.
+SILENCE = ["provider", "era", "active_hours"]
 
 # A dispatching base's number, once outer spaces and letter case are ignored.
 BASE_PATTERN = r"\AB[0-9]{5}\z"
 
 
-def outage_losses(trips: DataFrame, min_lost_rides: float = 15) -> DataFrame:
+def outage_losses(trips: DataFrame, max_chance: float = 1e-6) -> DataFrame:
     """Each run of clock hours in which a provider reported nothing although it must have had rides.
 
-    Its `lost_rides` are what the other providers drove meanwhile, times its usual ratio to them, so a
-    storm that stops everyone is no outage, and neither is a small provider's quiet night. Chance alone
-    hides 15 expected rides about once in three million times. Hours before a provider's first trip, and
-    hours without any provider's trips, say nothing and are left out.
+    Its `lost_rides` are what the rivals that still reported drove meanwhile, times its usual ratio to just
+    those. So a storm that stops everyone is no outage, and when a whole feed is down each of its providers
+    gets its own loss. A silence counts if chance explains it with a probability below `max_chance`. Ratios are
+    learned a second time without any suspect silence. `lost_revenue` is at the provider's mean finite fare.
+
+    An outage `is_open_ended` if the provider wasn't seen again, as when it has closed down. Hours before its
+    first trip and hours without anyone's trips say nothing. A day without any trips starts everything anew,
+    which keeps trips with wrong clocks from beginning or ending an outage.
     """
-    hours = (
+    hours = checkpointed(_provider_hours(trips))
+    suspected = _outages(hours, math.sqrt(max_chance)).select(*SILENCE, F.lit(True).alias("is_down"))
+    hours = hours.join(suspected, SILENCE, "left")
+    hours = hours.withColumn("is_usual", F.expr("is_usual AND (rides > 0 OR is_down IS NULL)"))
+    return _outages(hours, max_chance).drop(*SILENCE[1:])
+
+
+def _provider_hours(trips: DataFrame) -> DataFrame:
+    """Every provider's `rides` in each hour with trips, from its first on. Until its last, an hour `is_usual`."""
+    fare = F.when(is_finite("fare_amount"), F.col("fare_amount"))
+    totals = F.struct(F.count("*").alias("rides"), F.sum(fare).alias("fares"), F.count(fare).alias("priced"))
+    grid = (
         trips.groupBy(clock.epoch_hour("pickup_datetime").alias("hour"), "provider")
-        .agg(F.struct(F.count("*").alias("rides"), F.sum("fare_amount").alias("fares")).alias("totals"))
+        .agg(totals.alias("totals"))
         .groupBy("hour")
         .agg(
-            F.sum("totals.rides").alias("all_rides"),
             F.map_from_entries(F.collect_list(F.struct("provider", "totals"))).alias("by_provider"),
+            F.collect_set(is_metered()).alias("feeds"),
         )
         .withColumn("provider", F.explode(F.lit(list(PROVIDERS))))
-        .selectExpr("*", "coalesce(by_provider[provider].rides, 0) AS rides", "by_provider[provider].fares AS fares")
-        .selectExpr("provider", "hour", "rides", "fares", "all_rides - rides AS rival_rides")
+        .withColumns({"own": F.expr("by_provider[provider]"), "feed_is_up": F.array_contains("feeds", is_metered())})
+        .selectExpr("provider", "hour", "feed_is_up", "nvl(own.rides, 0) AS rides", "own.fares", "own.priced")
     )
-    all_rival_rides = group_total("rival_rides", "provider")
+    in_time, active = Window.partitionBy("provider").orderBy("hour"), F.count_if(F.col("rides") > 0)
+    in_era = Window.partitionBy("provider", "era")
     return (
-        hours.withColumns(
+        grid.withColumn("pause", F.col("hour") - F.lag("hour").over(in_time))
+        .withColumn("era", F.count_if(F.col("pause") > 24).over(in_time))
+        .withColumns(
             {
-                "active_hours": F.count_if(F.col("rides") > 0).over(Window.partitionBy("provider").orderBy("hour")),
-                "lost_rides": F.try_divide(group_total("rides", "provider"), all_rival_rides) * F.col("rival_rides"),
-                "lost_revenue": F.try_divide(group_total("fares", "provider"), all_rival_rides) * F.col("rival_rides"),
+                "active_hours": active.over(in_era.orderBy("hour")),
+                "is_usual": F.col("hour") <= F.max(F.when(F.col("rides") > 0, F.col("hour"))).over(in_era),
+                "mean_fare": F.try_divide(group_total("fares", "provider"), group_total("priced", "provider")),
             }
         )
-        .where("rides = 0 AND active_hours > 0")
-        .groupBy("provider", "active_hours")
+        .where("active_hours > 0")
+        .withColumn("is_open_ended", ~F.col("is_usual"))
+    )
+
+
+def _outages(hours: DataFrame, max_chance: float) -> DataFrame:
+    rivals = hours.where("is_usual").selectExpr(
+        "hour", "provider AS rival", "rides AS rival_rides", "feed_is_up AS rival_reports"
+    )
+    together = [
+        group_total(F.when(F.col("is_usual"), F.col(name)), "provider", "rival") for name in ("rival_rides", "rides")
+    ]
+    lost = F.sum(F.col("rival_rides") / F.col("rivals_per_ride"))
+    return (
+        hours.join(rivals, "hour")
+        .where("provider != rival")
+        .withColumn("rivals_per_ride", F.try_divide(*together))
+        .where("rides = 0 AND rival_reports AND rivals_per_ride > 0")
+        .groupBy(*SILENCE, "hour", "is_open_ended", "mean_fare")
+        .agg(*[F.sum(name).alias(name) for name in ("rival_rides", "rivals_per_ride")])
+        .groupBy(*SILENCE)
         .agg(
             clock.time_of_second(F.min("hour") * clock.HOUR).alias("outage_start"),
             clock.time_of_second((F.max("hour") + 1) * clock.HOUR).alias("outage_end"),
-            *[F.sum(name).alias(name) for name in ("rival_rides", "lost_rides", "lost_revenue")],
+            F.sum("rival_rides").alias("rival_rides"),
+            lost.alias("lost_rides"),
+            (lost * F.max("mean_fare")).alias("lost_revenue"),
+            F.max("is_open_ended").alias("is_open_ended"),
+            # The logarithm of the chance that every one of these rides went to a rival.
+            F.expr("-sum(rival_rides * log1p(1 / rivals_per_ride))").alias("log_chance"),
         )
-        .where(F.col("lost_rides") >= min_lost_rides)
-        .drop("active_hours")
+        .where(F.col("log_chance") < math.log(max_chance))
+        .drop("log_chance")
     )
 
 
