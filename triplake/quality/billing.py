@@ -11,6 +11,7 @@ from triplake.feeds import METERED, ROUTE, TIMES
 from triplake.functions.numbers import is_finite, whole_cents
 from triplake.functions.trips import trip_date
 from triplake.operators.cleaning import RULES, standardise
+from triplake.operators.lookup import join_lookup
 
 # The items that make up a metered bill.
 BILL_ITEMS = (
@@ -45,21 +46,28 @@ def fare_entries(metered_raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 def match_reversals(metered_raw: DataFrame) -> DataFrame:
     """Per pickup date: charges, reversals, how many pair up one to one, and the revenue taken back.
 
-    Entries with the same key are interchangeable, so the pairs are the smaller of two counts.
+    Entries with the same key are interchangeable, so the pairs are the smaller of two counts. Only the charges
+    that share a key with some reversal keep theirs; all others are added up by date before the shuffle.
     """
+    entries = fare_entries(metered_raw).withColumn("key", F.struct(*REVERSAL_KEY))
+    reversed_keys = entries.where("NOT is_charge").select("key").distinct().withColumn("is_reversed", F.lit(True))
     per_key = (
-        fare_entries(metered_raw)
-        .groupBy(*REVERSAL_KEY)
-        .agg(F.count_if("is_charge").alias("charges"), F.count_if(~F.col("is_charge")).alias("reversals"))
+        join_lookup(entries, reversed_keys, ["key"], "left")
+        .groupBy(trip_date(), F.when(F.col("is_reversed"), F.col("key")).alias("key"))
+        .agg(
+            F.count_if("is_charge").alias("charges"),
+            F.count_if(~F.col("is_charge")).alias("reversals"),
+            F.expr("sum(IF(is_charge, amount, 0D))").alias("charged"),
+        )
         .withColumn("pairs", F.least("charges", "reversals"))
     )
-    return per_key.groupBy(trip_date()).agg(
+    return per_key.groupBy("trip_date").agg(
         F.sum("charges").alias("charges"),
         F.sum("reversals").alias("reversals"),
         F.sum("pairs").alias("matched_pairs"),
         F.expr("sum(reversals - pairs)").alias("unmatched_reversals"),
-        F.expr("sum(charges * amount)").alias("gross_revenue"),
-        F.expr("sum(pairs * amount)").alias("voided_revenue"),
+        F.sum("charged").alias("gross_revenue"),
+        F.expr("sum(pairs * nvl(key.amount, 0D))").alias("voided_revenue"),
     )
 
 
