@@ -67,7 +67,7 @@ def test_a_malformed_date_is_refused(gold, day):
         gold_reports.rides_per_hour(gold, on_date=day)
 
 
-@pytest.mark.parametrize("limit", [0, 201, -1, 1.5, "ten", True])
+@pytest.mark.parametrize("limit", ["", 0, 201, -1, 1.5, "ten", True])
 def test_a_limit_outside_1_to_200_is_refused(gold, limit):
     with pytest.raises(ValueError, match="limit"):
         gold_reports.top_routes(gold, limit=limit)
@@ -91,7 +91,7 @@ def test_top_routes_filters_after_the_cut_and_breaks_ties_by_zone(spark, lake):
     TOP_ROUTES.store(lake, as_totals(app_trips(spark, records)))
 
     assert [row.pickup_location_id for row in gold_reports.top_routes(lake, "lyft", 200).collect()] == [7]
-    assert [gold_reports.top_routes(lake, limit=limit).count() for limit in (1, "200", None, "")] == [1, 200, 20, 20]
+    assert [gold_reports.top_routes(lake, limit=limit).count() for limit in (1, "200", None)] == [1, 200, 20]
 
 
 def test_a_logged_comparison_without_either_provider_is_not_found(spark, lake):

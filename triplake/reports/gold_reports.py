@@ -1,7 +1,7 @@
 """The six standard reports. Each reads one stored gold table and never the trips.
 
 A filter that is None or empty text is no filter. Parameter values become literals in the plan, so
-no text can change the query. A bad date or limit raises `ValueError`.
+no text can change the query. A bad date or limit, an empty limit too, raises `ValueError`.
 """
 
 import re
@@ -169,7 +169,7 @@ def _as_date(value: Day, parameter: str) -> date | None:
 
 
 def _as_limit(value: int | str | None) -> int:
-    if value is None or value == "":
+    if value is None:
         return DEFAULT_LIMIT
     if not re.fullmatch("[0-9]+", str(value)) or not 1 <= int(value) <= MAX_LIMIT:
         raise ValueError(f"limit must be a whole number from 1 to {MAX_LIMIT}, not {value!r}")

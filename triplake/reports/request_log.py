@@ -11,6 +11,7 @@ from triplake.operators.ranking import top_per_group
 from triplake.plans.gold import DOW_DEMAND, PROVIDER_SUMMARY, RIDES_PER_HOUR, TOP_ROUTES
 from triplake.reports.gold_reports import DEFAULT_LIMIT, MAX_LIMIT, REPORTS, RIVALS
 from triplake.sources.lake import Lake
+from triplake.sources.scratch import staged
 
 DAILY_REPORT = "rides-per-day"
 DATE_PARAMETERS = ("start_date", "end_date", "on_date")
@@ -40,8 +41,11 @@ def answer_daily_requests(requests: DataFrame, hourly_gold: DataFrame) -> DataFr
         F.sum("total_revenue").alias("total_revenue"),
     )
     measures = ("result_rows", "total_rides", "total_revenue")
+    filters = ["scope", "date_from", "date_to"]
+    asked = _with_scope(_validated(requests.where(F.col("report_name") == DAILY_REPORT)))
+    # Many requests have the same filters, and each set of them is answered once.
     answers = sum_over_ranges(
-        _with_scope(_validated(requests.where(F.col("report_name") == DAILY_REPORT))),
+        asked.select(*filters).distinct(),
         _by_scope(daily),
         keys=["scope"],
         date="trip_date",
@@ -49,7 +53,9 @@ def answer_daily_requests(requests: DataFrame, hourly_gold: DataFrame) -> DataFr
         last="date_to",
         measures=measures,
     )
-    return answers.selectExpr(
+    key = F.struct(*filters).alias("filters")
+    answered = asked.select("request_id", "status", key).join(staged(answers).select(key, *measures), "filters")
+    return answered.selectExpr(
         "request_id", "status", *[f"IF(status = 'ok', {name}, NULL) AS {name}" for name in measures]
     )
 
