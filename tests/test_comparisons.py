@@ -28,14 +28,14 @@ def test_each_kind_of_change_shows_in_its_own_effect(spark, january, effects):
     records = month_of_rides("2023-12-05", [(CHEAP, 10.0), (DEAR, 30.0)]) + month_of_rides("2024-01-05", january)
     bridge = revenue_bridge(app_trips(spark, records)).drop("provider", "trip_month")
 
-    assert_same_rows(bridge, [(40.0, *effects, 40.0 + sum(effects))])
+    assert_same_rows(bridge, [(40.0, *effects, 40.0 + sum(effects), 2, len(january))])
 
 
 def test_a_shorter_month_at_the_same_daily_rate_is_only_a_calendar_effect(spark):
     records = month_of_rides("2024-01-05", [(CHEAP, 10.0)] * 31) + month_of_rides("2024-02-05", [(CHEAP, 10.0)] * 29)
     bridge = revenue_bridge(app_trips(spark, records)).drop("provider", "trip_month")
 
-    assert_same_rows(bridge, [(310.0, -20.0, 0.0, 0.0, 0.0, 290.0)])
+    assert_same_rows(bridge, [(310.0, -20.0, 0.0, 0.0, 0.0, 290.0, 31, 29)])
 
 
 def test_the_error_of_a_difference_is_that_of_paired_days_however_many_trips_a_day_has(spark):

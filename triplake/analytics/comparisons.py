@@ -24,7 +24,8 @@ def revenue_bridge(trips: DataFrame) -> DataFrame:
 
     `calendar_effect` is due to the months' lengths and `volume_effect` to more or fewer rides a day, both
     at the old mean fare. `price_effect` is due to new mean fares on routes driven in both months.
-    `mix_effect`, the rest, is due to riders moving between cheaper and dearer routes.
+    `mix_effect`, the rest, is due to riders moving between cheaper and dearer routes. Both months' rides
+    are given too, since a month may hold nothing but a few trips with wrong clocks.
     """
 
     def previous(name: str, *keys: str) -> Column:
@@ -51,6 +52,8 @@ def revenue_bridge(trips: DataFrame) -> DataFrame:
         "fares - price_effect - old_fares * (rides / old_rides) AS mix_effect",
         "price_effect",
         "fares AS revenue",
+        "old_rides AS previous_rides",
+        "rides",
     )
 
 

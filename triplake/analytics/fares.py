@@ -30,6 +30,7 @@ EXTRA_CHARGES = {
         "surcharges": ("congestion_surcharge", "airport_fee"),
     },
 }
+AMOUNT_CHARGED = {METERED: "total_amount", APP: "double(NULL)"}
 
 
 def _provider_segments(trips: DataFrame, segment: Column) -> DataFrame:
@@ -170,25 +171,28 @@ def all_in_prices(raw_feeds: RawFeeds) -> DataFrame:
     """What riders pay in all, per provider and month: fares, tips, tolls, taxes and surcharges.
 
     Revenue elsewhere is the fare alone, but the feeds add different things on top of it, so only the
-    all-in price says who is cheaper. A null amount counts as 0.
+    all-in price says who is cheaper. A null amount counts as 0. `total_itemised` is the sum of the items, on
+    which the two ratios rest. Meters also report what they charged, which often differs: that is
+    `total_charged`, null for a feed without it.
     """
 
     def charges(feed: Feed, raw: DataFrame) -> DataFrame:
         extras = EXTRA_CHARGES[feed]
-        trips = clean(raw, feed, keep=[column for columns in extras.values() for column in columns])
+        raw = raw.withColumn("total_charged", F.expr(AMOUNT_CHARGED[feed]))
+        trips = clean(raw, feed, keep=["total_charged", *(column for columns in extras.values() for column in columns)])
         sums = [
             f"{' + '.join(f'coalesce({column}, 0D)' for column in columns)} AS {kind}"
             for kind, columns in {"fares": ["fare_amount"], "tips": ["tip_amount"], **extras}.items()
         ]
-        return trips.selectExpr("provider", "pickup_datetime", "trip_distance AS miles", *sums)
+        return trips.selectExpr("provider", "pickup_datetime", "trip_distance AS miles", "total_charged", *sums)
 
     kinds = ("fares", "tips", "tolls", "taxes", "surcharges")
     return (
         union_all(charges(feed, raw) for feed, raw in raw_feeds.items())
         .groupBy("provider", trip_month())
-        .agg(F.count("*").alias("rides"), *[F.sum(name).alias(name) for name in (*kinds, "miles")])
-        .selectExpr("*", f"{' + '.join(kinds)} AS total_paid")
-        .selectExpr("*", "try_divide(fares, total_paid) AS fare_share", "total_paid / miles AS paid_per_mile")
+        .agg(F.count("*").alias("rides"), *[F.sum(name).alias(name) for name in (*kinds, "total_charged", "miles")])
+        .selectExpr("*", f"{' + '.join(kinds)} AS total_itemised")
+        .selectExpr("*", "try_divide(fares, total_itemised) AS fare_share", "total_itemised / miles AS paid_per_mile")
         .drop("miles")
     )
 

@@ -1,7 +1,4 @@
-"""The analyses, ready to run on a data folder.
-
-To run one on a lake instead, pass `plans.silver.read_silver(lake)` to the function that it calls.
-"""
+"""The analyses, ready to run on a data folder or a lake. On a lake they read silver, if its columns are enough."""
 
 from pyspark.sql import DataFrame, SparkSession
 

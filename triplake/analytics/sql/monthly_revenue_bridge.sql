@@ -16,5 +16,5 @@ SELECT provider, trip_month, previous_revenue,
        (days - old_days) * old_rides / old_days * old_fare AS calendar_effect,
        (rides - days * old_rides / old_days) * old_fare AS volume_effect,
        revenue - price_effect - rides * old_fare AS mix_effect,
-       price_effect, revenue
+       price_effect, revenue, old_rides AS previous_rides, rides
 FROM now JOIN before USING (provider, trip_month)

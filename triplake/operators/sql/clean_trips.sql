@@ -6,7 +6,7 @@ WITH records AS (
            pulocationid AS pickup_location_id, dolocationid AS dropoff_location_id,
            trip_distance, fare_amount, tip_amount, tip_amount AS recorded_tip, passenger_count,
            vendorid, payment_type, tolls_amount, mta_tax, improvement_surcharge, extra,
-           congestion_surcharge, airport_fee
+           congestion_surcharge, airport_fee, total_amount
     FROM metered_trips
     UNION ALL BY NAME
     SELECT 'app' AS feed, file_month,
