@@ -17,6 +17,7 @@ def published(tmp_path):
         tmp_path,
         metered_trips=[metered(tip_amount=None)],
         metered_restated=[metered(fare=15.0)] * 2,
+        metered_incoming=[metered("2024-03-10 08:00")],
         app_trips=[app("2024-02-10 08:00")],
         app_backfill=[{name: str(value) for name, value in app("2023-12-10 08:00").items()}],
     )
@@ -37,11 +38,12 @@ def test_building_maintaining_and_reporting(triplake, published):
     status, inventory = triplake("run", f"yellow_2024_01={published}/metered_trips.parquet")
     assert (status, [table["rides"] for table in inventory]) == (0, [1, 0, 1, 1, 1, 1])
     assert triplake("report", "provider-summary")[1][0]["avg_tip_usd"] is None
+    assert triplake("report", "uber-vs-lyft") == (1, [])
 
     status, outcomes = triplake("land", f"app_2024_02={published}/app_trips.parquet", f"app_2024_03={published}/none")
     assert (status, [outcome["status"] for outcome in outcomes]) == (1, ["landed", "failed"])
     status, files = triplake("audit")
-    assert (status, [file["verdict"] for file in files]) == (1, ["silver_differs", "ok"])
+    assert (status, [file["verdict"] for file in files]) == (1, ["not_loaded", "ok"])
     assert triplake("load-month", "2024-02") == (0, [{"fhvhv": 1}])
     assert triplake("restate", "metered", "2024-01", f"{published}/none") == (2, [])
     assert triplake("restate", "metered", "2024-01", f"{published}/metered_restated.parquet") == (0, [{"yellow": 2}])
@@ -67,6 +69,19 @@ def test_a_refresh_loads_what_has_landed_once(triplake, published):
     assert triplake("refresh") == (0, [])
 
 
+def test_conforming_repairing_and_closing(triplake, published):
+    triplake("land", f"yellow_2024_01={published}/metered_trips.parquet", f"app_2024_02={published}/app_trips.parquet")
+    assert triplake("land", "--conform", "metered", f"metered_2024_03={published}/metered_incoming.parquet")[0] == 0
+    assert triplake("restate", "--raw-only", "metered", "2024-01", f"{published}/metered_restated.parquet") == (0, [{}])
+
+    status, repairs = triplake("repair")
+    assert (status, [repair["action"] for repair in repairs]) == (0, ["loaded"] * 3)
+    status, months = triplake("close")
+    assert (
+        status, [(month["reported_rides"], month["net_rides"]) for month in months]
+    ) == (0, [(2, 1), (1, 1), (1, 1)])
+
+
 def test_a_month_with_a_single_trip_fails_its_check(triplake, published):
     triplake("land", f"app_2024_02={published}/app_trips.parquet")
     status, checks = triplake("check", "2024-02")

@@ -3,21 +3,27 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.checking import assert_same_rows, file_states, rows_of, run_sql
 from tests.records import FEBRUARY, JANUARY, app, app_trips, deliver, frame, metered, monthly_source
 from triplake import APP, METERED, Lake
+from triplake.analytics.queries import daily_market_share
 from triplake.operators.cleaning import RULES, MissingColumnsError
 from triplake.plans import incremental, layout
 from triplake.plans.backfill import backfill_month
 from triplake.plans.full_run import run_lake, run_steps
-from triplake.plans.gold import BY_HOUR, RIDES_PER_HOUR, ROLLUPS
+from triplake.plans.gold import BY_HOUR, BY_ROUTE, DOW_DEMAND, RIDES_PER_HOUR, ROLLUPS, TOP_ROUTES
 from triplake.plans.incremental import load_month, load_new_months, replace_month
-from triplake.plans.queries import partition_silver_by_day
+from triplake.plans.queries import partition_silver_by_day, query_stored_lake
 from triplake.plans.reconciliation import audit_files
+from triplake.plans.repair import repair_lake
 from triplake.plans.silver import read_silver
+from triplake.plans.views import ask
+from triplake.sources.dataset import read_trips
 from triplake.sources.landing import Source, UnreachableSourceError, land
+from triplake.sources.scratch import staged
 from triplake.sources.table import SCHEMA_FILE, UnfinishedTableError
 from triplake.sql_checks import load_sql
 
@@ -204,7 +210,7 @@ def test_a_restatement_that_died_before_gold_is_repaired_by_loading_again(spark,
 
     run_lake(lake, sources(spark))
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(incremental, "_refresh_gold", die)
+        patch.setattr(incremental, "refresh_gold", die)
         replace_month(lake, METERED, FEBRUARY, frame(spark, "metered_trips", RESTATED_FEBRUARY))
     load_month(lake, FEBRUARY)
 
@@ -256,14 +262,71 @@ def test_the_audit_names_the_layer_at_which_a_file_went_out_of_step(spark, lake)
     totals = BY_HOUR.table(lake)
     totals.replace_partitions(totals.read().limit(0), [("metered", "2024-02-01")])
 
+    stale = "dow_demand,provider_summary,rides_per_hour"
     assert sorted(rows_of(audit_files(lake))) == [
-        ("app", JANUARY, 3, 3, 3, 3, "silver_differs"),
-        ("app", FEBRUARY, 0, 0, 3, 3, "raw_missing"),
-        ("metered", JANUARY, 3, 2, 2, 2, "ok"),
-        ("metered", FEBRUARY, 3, 3, 3, 0, "totals_differ"),
+        ("app", JANUARY, 3, 3, 3, 3, None, "silver_differs"),
+        ("app", FEBRUARY, 0, 0, 3, 3, None, "raw_missing"),
+        ("metered", JANUARY, 3, 2, 2, 2, stale, "gold_differs"),
+        ("metered", FEBRUARY, 3, 3, 3, 0, stale, "totals_differ"),
     ]
 
 
+def test_a_repair_loads_and_reloads_only_what_drifted_and_then_has_nothing_to_do(spark, lake, restated_build):
+    run_lake(lake, sources(spark)[:3])
+    land(lake, sources(spark))
+    lake.raw("metered_2024_02").overwrite(frame(spark, "metered_trips", RESTATED_FEBRUARY))
+    sound = {
+        file: time for file, time in file_states(lake.root).items() if "/raw/" in file or "file_month=2024-01" in file
+    }
+
+    assert [action for *_, action in repair_lake(lake)] == ["kept", "reloaded", "kept", "loaded"]
+    assert_same_contents(lake, restated_build)
+    repaired = file_states(lake.root)
+    assert sound.items() <= repaired.items()
+    assert {action for *_, action in repair_lake(lake)} == {"kept"} and load_new_months(lake) == {}
+    assert file_states(lake.root) == repaired
+
+
+def test_a_repair_finds_damage_that_no_receipt_shows(spark, lake, full_build):
+    run_lake(lake, sources(spark))
+    for table, column in ((BY_ROUTE.table(lake), "dropoff_location_id"), (DOW_DEMAND.table(lake), "avg_fare")):
+        table.overwrite(staged(table.read().withColumn(column, F.expr(f"{column} + int(provider = 'lyft')"))))
+    assert [
+        file.verdict for file in sorted(audit_files(lake).collect())
+    ] == ["totals_differ", "gold_differs", "ok", "ok"]
+
+    for table in (lake.silver(METERED), lake.silver(METERED).partition(("2024-02-01",)), TOP_ROUTES.table(lake)):
+        table.mark_unfinished()
+    assert [action for *_, action in repair_lake(lake)] == ["kept", "loaded", "kept", "kept"]
+    assert_same_contents(lake, full_build)
+
+
+def test_a_finished_lake_answers_without_opening_a_raw_file(spark, lake):
+    run_lake(lake, sources(spark))
+    for file in file_states(lake.path("raw")):
+        Path(file).write_bytes(b"")
+    stored = file_states(lake.root)
+
+    assert sum(row.rides for row in daily_market_share(spark, lake.root).collect()) == 11
+    assert sum(row.top_route_rides for row in query_stored_lake(spark, lake.root).collect()) == 11
+    assert rows_of(ask(lake, "WITH cabs AS (FROM yellow) SELECT count(*), '{}' FROM cabs;")) == [(5, "{}")]
+    with pytest.raises(AnalysisException):
+        ask(lake, "INSERT INTO dow_demand SELECT * FROM dow_demand")
+    assert file_states(lake.root) == stored
+
+    TOP_ROUTES.table(lake).mark_unfinished()
+    assert rows_of(ask(lake, "SELECT count(*) FROM fhvhv")) == [(6,)]
+    with pytest.raises(UnfinishedTableError, match="top_routes"):
+        query_stored_lake(spark, lake.root)
+
+
+def test_queries_go_back_to_raw_files_that_silver_lacks(spark, lake):
+    run_lake(lake, sources(spark)[:3])
+    land(lake, sources(spark))
+
+    assert read_trips(spark, lake.root).count() == 11
+
+
 def test_day_folders_hold_every_trip_in_one_file_each(spark, awkward_dir):
     folders = partition_silver_by_day(spark, awkward_dir).toArrow()
 

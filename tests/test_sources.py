@@ -7,16 +7,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.checking import assert_same_rows, file_states, rows_of
-from tests.records import FEBRUARY, JANUARY, app, deliver, metered, monthly_source
+from tests.records import FEBRUARY, JANUARY, app, deliver, frame, metered, monthly_source
 from triplake import APP, METERED
 from triplake.operators.cleaning import MissingColumnsError
 from triplake.plans.queries import land_raw_files
-from triplake.session import object_store_settings
+from triplake.session import object_store_settings, use_object_store
 from triplake.sources.dataset import listed_sources, read_feed
 from triplake.sources.landing import Source, land
+from triplake.sources.layouts import land_in_layout, landed_changes, standard_layout
 from triplake.sources.raw_zone import monthly_files, read_monthly_files
 from triplake.sources.scratch import shared_folder
 from triplake.sources.table import UnfinishedTableError
+from triplake.streaming import silver
+from triplake.streaming.replay import catch_up
 
 
 def numbered(spark, *parts):
@@ -70,6 +73,19 @@ def test_a_failed_partition_replacement_keeps_the_old_rows(spark, lake):
     assert rows_of(table.read()) == [(0, "a")]
 
 
+def test_a_table_is_unreadable_until_its_torn_folder_has_been_replaced_again(spark, lake):
+    table = lake.table("gold", "numbers", partition_by=("part",))
+    table.overwrite(numbered(spark, "a", "b"))
+    with pytest.raises(ConnectionError), table.replacing([("a",)], table.schema()):
+        raise ConnectionError("the cluster went away")
+    table.replace_partitions(numbered(spark, "b"), [])
+    with pytest.raises(UnfinishedTableError):
+        table.read()
+
+    table.replace_partitions(numbered(spark, "a"), [])
+    assert_same_rows(table.read(), [(0, "a"), (0, "b")])
+
+
 def test_listed_files_land_once_and_equal_their_source(spark, lake, sample_dir):
     sources = listed_sources(spark, sample_dir)
     land(lake, sources)
@@ -158,6 +174,45 @@ def test_the_file_that_lacks_a_column_is_named(spark, lake):
         read_monthly_files(spark, METERED, monthly_files(lake, METERED))
 
 
+def test_files_of_a_changed_layout_are_reported_landed_once_and_streamed_with_the_others(spark, lake):
+    deliver(lake, METERED, JANUARY, [metered()])
+    changed = frame(
+        spark, "metered_incoming", [metered(passenger_count=2.0), metered(passenger_count=1.5, ratecodeid=2.0**63)]
+    )
+    sources = [
+        Source("metered_2024_02", lambda: changed.drop("fare_amount")), Source("metered_2024_03", lambda: changed)
+    ]
+
+    refused, landed = land_in_layout(lake, METERED, sources, standard_layout(lake, METERED))
+    assert "metered_2024_02 lacks the needed columns: fare_amount" in refused.error and landed.row_count == 2
+    assert landed_changes(lake, "metered_2024_03") == {
+        "passenger_count": "retyped from double",
+        "ratecodeid": "retyped from double",
+        "store_and_fwd_flag": "missing",
+        "meter_software": "extra",
+    }
+    stored = lake.raw("metered_2024_03").read().select("passenger_count", "ratecodeid", "lost_columns")
+    assert_same_rows(stored, [(2, None, None), (None, None, "passenger_count,ratecodeid")])
+
+    files = file_states(lake.root)
+    assert land_in_layout(lake, METERED, sources, standard_layout(lake, METERED))[1].status == "skipped"
+    assert file_states(lake.root) == files
+    catch_up(lake, silver.silver_trips)
+    assert silver.read_silver_trips(lake).count() == 2
+
+
+def test_a_running_session_takes_the_object_store_from_the_environment(spark, monkeypatch):
+    hadoop, settings = spark._jsc.hadoopConfiguration(), ("fs.s3a.endpoint", "fs.s3a.path.style.access")
+    # The address is made up for the test.
+    monkeypatch.setenv("MINIO_ENDPOINT", "http://store.example:9000")
+    use_object_store(spark)
+    found = [hadoop.get(setting) for setting in settings]
+    for setting in settings:
+        hadoop.unset(setting)
+
+    assert found == ["http://store.example:9000", "true"]
+
+
 def test_object_store_settings_come_only_from_variables_that_are_set():
     # The address and keys are made up for the test.
     environment = {"MINIO_ENDPOINT": "http://store.example:9000", "MINIO_ACCESS_KEY": "key", "MINIO_SECRET_KEY": ""}

@@ -14,15 +14,19 @@ from pyspark.sql import functions as F
 from triplake.catalog import all_queries
 from triplake.feeds import FEEDS_BY_NAME
 from triplake.plans.backfill import backfill_month
+from triplake.plans.closing import close_books
 from triplake.plans.full_run import run_lake
 from triplake.plans.incremental import load_month, load_new_months, replace_month
 from triplake.plans.reconciliation import audit_files
-from triplake.plans.views import register_views
+from triplake.plans.repair import repair_lake
+from triplake.plans.views import ask
 from triplake.quality.acceptance import check_landed_month
-from triplake.reports.gold_reports import REPORTS
+from triplake.reports.gold_reports import REPORTS, head_to_head
 from triplake.session import build_session
+from triplake.sources.dataset import read_feeds
 from triplake.sources.lake import Lake
-from triplake.sources.landing import FAILED, Source, UnreachableSourceError, land
+from triplake.sources.landing import FAILED, Source, UnreachableSourceError, land, land_again
+from triplake.sources.layouts import land_in_layout, standard_layout
 from triplake.sources.table import UnfinishedTableError
 from triplake.streaming.jobs import STREAM_JOBS
 from triplake.streaming.replay import catch_up
@@ -49,7 +53,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _land(spark: SparkSession, arguments: Arguments) -> int:
     """Land Parquet files in the raw zone, skipping those already there."""
-    outcomes = land(Lake(spark, arguments.lake), _sources(spark, arguments))
+    lake, sources = Lake(spark, arguments.lake), _sources(spark, arguments)
+    if feed := FEEDS_BY_NAME.get(arguments.conform):
+        outcomes = land_in_layout(lake, feed, sources, standard_layout(lake, feed))
+    else:
+        outcomes = land(lake, sources)
     for outcome in outcomes:
         print(json.dumps(outcome._asdict()))
     return int(any(outcome.status == FAILED for outcome in outcomes))
@@ -82,7 +90,8 @@ def _refresh(spark: SparkSession, arguments: Arguments) -> None:
 def _restate(spark: SparkSession, arguments: Arguments) -> None:
     """Replace a feed's month with a republished Parquet file."""
     lake, feed = Lake(spark, arguments.lake), FEEDS_BY_NAME[arguments.feed]
-    print(json.dumps(replace_month(lake, feed, arguments.month, spark.read.parquet(arguments.path))))
+    replace = land_again if arguments.raw_only else replace_month
+    print(json.dumps(replace(lake, feed, arguments.month, spark.read.parquet(arguments.path)) or {}))
 
 
 def _backfill(spark: SparkSession, arguments: Arguments) -> None:
@@ -92,23 +101,39 @@ def _backfill(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _audit(spark: SparkSession, arguments: Arguments) -> int:
-    """Check, file by file, that the raw zone, silver and the totals behind gold agree."""
+    """Check, file by file, that the raw zone, silver, the totals and gold agree."""
     files = sorted(audit_files(Lake(spark, arguments.lake)).collect())
     for file in files:
         print(json.dumps(file.asDict(), default=str))
     return int(any(file.verdict != "ok" for file in files))
 
 
+def _repair(spark: SparkSession, arguments: Arguments) -> None:
+    """Redo whatever the audit finds missing or stale, and nothing else."""
+    for repair in repair_lake(Lake(spark, arguments.lake)):
+        print(json.dumps(repair._asdict(), default=str))
+
+
+def _close(spark: SparkSession, arguments: Arguments) -> None:
+    """Store the trips less resent and voided ones, and print each month's statement."""
+    statement = close_books(Lake(spark, arguments.lake), read_feeds(spark, arguments.lake))
+    _print_records(statement.orderBy("trip_month", "provider"))
+
+
 def _sql(spark: SparkSession, arguments: Arguments) -> None:
-    """Run Spark SQL over the view `trips` and the gold tables, and print one JSON record per line."""
-    register_views(Lake(spark, arguments.lake))
-    _print_records(spark.sql(arguments.statement))
+    """Run a Spark SQL query over `trips` and the silver and gold tables, and print one JSON record per line."""
+    _print_records(ask(Lake(spark, arguments.lake), arguments.statement))
 
 
-def _report(spark: SparkSession, arguments: Arguments) -> None:
+def _report(spark: SparkSession, arguments: Arguments) -> int:
     """Print a report from the gold tables, one JSON record per line."""
     report, parameters = REPORTS[arguments.report]
-    _print_records(report(Lake(spark, arguments.lake), **{name: getattr(arguments, name) for name in parameters}))
+    rows = report(Lake(spark, arguments.lake), **{name: getattr(arguments, name) for name in parameters})
+    if report is head_to_head and rows.isEmpty():
+        print("triplake: neither provider has any trips", file=sys.stderr)
+        return 1
+    _print_records(rows)
+    return 0
 
 
 def _stream(spark: SparkSession, arguments: Arguments) -> None:
@@ -142,7 +167,9 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     sources = {"metavar": "NAME=PATH", "type": named_path, "help": "such as app_2024_01=s3a://open/jan.parquet"}
-    command("land", _land).add_argument("sources", nargs="+", **sources)
+    landing = command("land", _land)
+    landing.add_argument("sources", nargs="+", **sources)
+    landing.add_argument("--conform", choices=FEEDS_BY_NAME, help="convert to the layout of this feed's oldest file")
     run = command("run", _run)
     run.add_argument("sources", nargs="*", **sources)
     run.add_argument("--resume", action="store_true", help="keep the months and tables that are already up to date")
@@ -150,12 +177,16 @@ def _parser() -> argparse.ArgumentParser:
     command("refresh", _refresh)
     for monthly in (command("check", _check), command("load-month", _load_month)):
         monthly.add_argument("month", type=year_and_month, help="YYYY-MM")
-    for replacing in (command("restate", _restate), command("backfill", _backfill)):
+    restate = command("restate", _restate)
+    restate.add_argument("--raw-only", action="store_true", help="leave the loading to a stream or a later refresh")
+    for replacing in (restate, command("backfill", _backfill)):
         replacing.add_argument("feed", choices=FEEDS_BY_NAME)
         replacing.add_argument("month", type=year_and_month, help="YYYY-MM")
         replacing.add_argument("path")
 
     command("audit", _audit)
+    command("repair", _repair)
+    command("close", _close)
     command("sql", _sql).add_argument("statement")
     reports = command("report", _report).add_subparsers(dest="report", required=True)
     for name, (_, parameters) in REPORTS.items():

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from triplake.concurrency import MAX_CONCURRENT_JOBS
 from triplake.feeds import FEEDS
 from triplake.operators.cleaning import union_all
-from triplake.plans.gold import ROLLUPS, is_gold_finished, store_gold
+from triplake.plans.gold import ROLLUPS, is_gold_finished, require_sole_writer, store_gold
 from triplake.plans.receipts import gold_receipts, receipts_for, require_loaded_files_whole, save_gold_receipts
 from triplake.plans.silver import read_silver, rebuild_silver
 from triplake.session import use_object_store
@@ -39,6 +39,7 @@ def run_steps(
 ) -> Iterator[str]:
     """Do the work of `run_lake` lazily, yielding the name of each step once it is done."""
     use_object_store(lake.spark)
+    require_sole_writer(lake)
     require_landed(land(lake, sources))
     require_loaded_files_whole(lake)
     yield "raw"

@@ -6,8 +6,9 @@ once per table of totals, and a new or restated month changes gold without readi
 month's trips.
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,10 +17,18 @@ from triplake.concurrency import map_concurrently
 from triplake.feeds import ROUTE
 from triplake.operators.totals import SUMS, add_up, as_totals
 from triplake.sources.lake import Lake
-from triplake.sources.table import Table
+from triplake.sources.storage import StoragePath
+from triplake.sources.table import Partition, Table
 
 FILE_KEYS = ("feed", "file_month")
 
+# The streaming jobs that write gold tables. Like the batch loads, each counts from a memory of its own.
+GOLD_STREAMS = ("rides_per_hour", "gold_tables")
+
+
+class SecondWriterError(ValueError):
+    """Another job keeps the lake's gold, and the two would undo each other's work."""
+
 
 @dataclass(frozen=True)
 class Grain:
@@ -142,14 +151,53 @@ def is_gold_finished(lake: Lake) -> bool:
     return all(definition.table(lake).is_finished() for definition in (*GRAINS, *ROLLUPS))
 
 
+def require_sole_writer(lake: Lake, stream: str | None = None) -> None:
+    """Raise if anything but this streaming job, or without one the batch loads, has been writing gold."""
+    memories = {None: lake.path("totals"), **{job: lake.checkpoint(job) for job in GOLD_STREAMS}}
+    for job, memory in memories.items():
+        if job != stream and StoragePath(lake.spark, memory).exists():
+            keeper = f"the stream {job}" if job else "batch loads"
+            raise SecondWriterError(f"This lake's gold is kept by {keeper}; to hand it over, move {memory} away")
+
+
 def store_gold(lake: Lake, trips: DataFrame) -> dict[str, int]:
     """Overwrite the totals and all gold tables. Returns the rows written per gold table.
 
     The trips need `feed` and `file_month`, as those of `silver.read_silver` have.
     """
+    require_sole_writer(lake)
     map_concurrently(lake.spark, lambda grain: grain.table(lake).overwrite(grain.rows_to_store(trips)), GRAINS)
 
     def store(rollup: Rollup) -> tuple[str, int]:
         return rollup.name, rollup.store(lake, rollup.grain.table(lake).read())
 
     return dict(map_concurrently(lake.spark, store, ROLLUPS))
+
+
+def refresh_gold(lake: Lake, rollup: Rollup, totals: DataFrame, months: Collection[date]) -> None:
+    """Merge changed file months into a gold table: only the affected folders if it has them, else all of it."""
+    table = rollup.table(lake)
+    if not rollup.time_order or not table.is_finished():
+        rollup.store(lake, totals)
+        return
+    affected = _affected_trip_months(lake, rollup, totals, months)
+    rows = rollup.compute(totals).where(table.in_partitions(affected))
+    table.replace_partitions(rollup.compact(rows), affected)
+
+
+def _affected_trip_months(lake: Lake, rollup: Rollup, totals: DataFrame, months: Collection[date]) -> list[Partition]:
+    """The gold folders that file months reach, late and stray trips included.
+
+    These are the months in which their files have trips now, and those in which an earlier version of
+    them had trips. The latter show as months where gold and the totals disagree on the rides.
+    """
+    table = rollup.table(lake)
+    expected = totals.select(
+        F.trunc("trip_date", "month").alias("trip_month"),
+        "rides",
+        F.col("file_month").isin(*months).alias("in_file"),
+    )
+    stored = table.read().selectExpr("trip_month", f"-{rollup.rides_column} AS rides", "false AS in_file")
+    balance = expected.unionByName(stored).groupBy("trip_month")
+    verdicts = balance.agg((F.bool_or("in_file") | (F.sum("rides") != 0)).alias("affected"))
+    return table.partitions_of(verdicts.where("affected"))

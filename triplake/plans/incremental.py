@@ -1,23 +1,20 @@
 """Adding or replacing one month at a time, at a cost that doesn't grow with the lake's history."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from triplake.concurrency import map_concurrently
 from triplake.feeds import FEEDS, Feed
-from triplake.operators.cleaning import require_columns
-from triplake.plans.gold import GRAINS, ROLLUPS, Grain, Rollup, is_gold_finished, store_gold
-from triplake.plans.receipts import gold_receipts, receipt_for, receipts_for, save_gold_receipts
+from triplake.plans.gold import GRAINS, ROLLUPS, Grain, is_gold_finished, refresh_gold, require_sole_writer, store_gold
+from triplake.plans.receipts import gold_receipts, receipts_for, save_gold_receipts
 from triplake.plans.silver import create_missing_silver, read_silver, replace_silver_month
 from triplake.sources.lake import Lake
-from triplake.sources.raw_zone import MonthlyFile, monthly_file_name, monthly_files
-from triplake.sources.scratch import staged
-from triplake.sources.table import Partition
+from triplake.sources.landing import land_again
+from triplake.sources.raw_zone import MonthlyFile, monthly_files
 
 log = logging.getLogger(__name__)
 
@@ -26,7 +23,7 @@ def unloaded_files(lake: Lake, feeds: Sequence[Feed] = FEEDS, month: date | None
     """The landed files, of all months or of one, that gold doesn't reflect as they are now."""
     loaded = gold_receipts(lake)
     landed = [file for feed in feeds for file in monthly_files(lake, feed, month)]
-    return [file for file in landed if loaded.get(file.name) != receipt_for(file)]
+    return [file for file in landed if loaded.get(file.name) != file.receipt()]
 
 
 def load_month(lake: Lake, month: date, feeds: Sequence[Feed] = FEEDS) -> dict[str, int]:
@@ -36,6 +33,7 @@ def load_month(lake: Lake, month: date, feeds: Sequence[Feed] = FEEDS) -> dict[s
     repeating it. A finished load leaves a receipt, and files that have one are not loaded again.
     A feed without a file for the month is left as it is. Returns the rows written per silver table.
     """
+    require_sole_writer(lake)
     month = month.replace(day=1)
     files = unloaded_files(lake, feeds, month)
     if not files:
@@ -45,8 +43,10 @@ def load_month(lake: Lake, month: date, feeds: Sequence[Feed] = FEEDS) -> dict[s
     receipts, changed = gold_receipts(lake) | receipts_for(files), [file.feed for file in files]
     row_counts = map_concurrently(lake.spark, partial(replace_silver_month, lake), files)
     if is_gold_finished(lake):
-        map_concurrently(lake.spark, lambda grain: _replace_totals(lake, grain, changed, month), GRAINS)
-        map_concurrently(lake.spark, lambda rollup: _refresh_gold(lake, rollup, month), ROLLUPS)
+        keys = [(feed.name, month) for feed in changed]
+        map_concurrently(lake.spark, lambda grain: replace_totals(lake, grain, keys), GRAINS)
+        totals = {grain: grain.table(lake).read() for grain in GRAINS}
+        map_concurrently(lake.spark, lambda rollup: refresh_gold(lake, rollup, totals[rollup.grain], [month]), ROLLUPS)
     else:
         create_missing_silver(lake)
         store_gold(lake, read_silver(lake))
@@ -62,50 +62,14 @@ def load_new_months(lake: Lake) -> dict[date, dict[str, int]]:
 def replace_month(lake: Lake, feed: Feed, month: date, raw: DataFrame) -> dict[str, int]:
     """Make `raw` the feed's file of that month, in place of any landed before, and load it.
 
-    The raw zone changes too, so that a later full run gives the same tables. A landed file is only
-    given up once its replacement has been read to the end.
+    The raw zone changes too, so that a later full run gives the same tables.
     """
-    month = month.replace(day=1)
-    require_columns(raw, feed.needed_columns, f"The new {feed.name} file")
-    landed = monthly_files(lake, feed, month)
-    if landed:
-        landed[0].table.overwrite(staged(raw))
-    else:
-        lake.raw(monthly_file_name(feed, month)).overwrite(raw)
+    require_sole_writer(lake)
+    land_again(lake, feed, month, raw)
     return load_month(lake, month, [feed])
 
 
-def _replace_totals(lake: Lake, grain: Grain, feeds: list[Feed], month: date) -> None:
-    trips = read_silver(lake, feeds).where(F.col("file_month") == month)
-    partitions = [(feed.name, month.isoformat()) for feed in feeds]
-    grain.table(lake).replace_partitions(grain.rows_to_store(trips), partitions)
-
-
-def _refresh_gold(lake: Lake, rollup: Rollup, month: date) -> None:
-    """Merge a file month into a gold table: only the affected folders if it has them, else all of it."""
-    totals = rollup.grain.table(lake).read()
-    if not rollup.time_order:
-        rollup.store(lake, totals)
-        return
-    table = rollup.table(lake)
-    affected = _affected_trip_months(lake, rollup, totals, month)
-    rows = rollup.compute(totals).where(table.in_partitions(affected))
-    table.replace_partitions(rollup.compact(rows), affected)
-
-
-def _affected_trip_months(lake: Lake, rollup: Rollup, totals: DataFrame, month: date) -> list[Partition]:
-    """The gold folders that a file month reaches, late and stray trips included.
-
-    These are the months in which its files have trips now, and those in which an earlier version of
-    them had trips. The latter show as months where gold and the totals disagree on the rides.
-    """
-    table = rollup.table(lake)
-    expected = totals.select(
-        F.trunc("trip_date", "month").alias("trip_month"),
-        "rides",
-        (F.col("file_month") == month).alias("in_file"),
-    )
-    stored = table.read().selectExpr("trip_month", f"-{rollup.rides_column} AS rides", "false AS in_file")
-    balance = expected.unionByName(stored).groupBy("trip_month")
-    verdicts = balance.agg((F.bool_or("in_file") | (F.sum("rides") != 0)).alias("affected"))
-    return table.partitions_of(verdicts.where("affected"))
+def replace_totals(lake: Lake, grain: Grain, files: Collection[tuple[str, date]]) -> None:
+    """Take the totals of some files, given by feed name and month, anew from silver."""
+    table, partitions = grain.table(lake), [(feed, month.isoformat()) for feed, month in files]
+    table.replace_partitions(grain.rows_to_store(read_silver(lake).where(table.in_partitions(partitions))), partitions)

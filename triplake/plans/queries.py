@@ -1,26 +1,35 @@
 """The lake's jobs, ready to run on a data folder. Each builds a new lake in the shared folder."""
 
 from datetime import date
-from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
 from triplake.feeds import APP, FEEDS, METERED, TRIP_COLUMNS, Feed
 from triplake.operators.totals import as_totals
-from triplake.plans import cube, layout
+from triplake.plans import closing, cube, layout
 from triplake.plans.backfill import backfill_month
 from triplake.plans.deduplication import deduplicate_records, deduplicated_table
 from triplake.plans.full_run import run_lake, run_steps
-from triplake.plans.gold import DOW_DEMAND, PROVIDER_SUMMARY, RIDES_PER_HOUR, TOP_ROUTES, Rollup
+from triplake.plans.gold import DOW_DEMAND, PROVIDER_SUMMARY, RIDES_PER_HOUR, TOP_ROUTES, Rollup, store_gold
 from triplake.plans.incremental import load_month, replace_month
-from triplake.plans.reconciliation import audit_files, reconcile_providers
+from triplake.plans.reconciliation import reconcile_providers
 from triplake.plans.silver import read_silver, store_silver
+from triplake.plans.views import ask
 from triplake.sources import dataset
 from triplake.sources.constants import constant_rows
 from triplake.sources.lake import Lake
-from triplake.sources.landing import Source, land, require_landed
+from triplake.sources.landing import land, require_landed
+from triplake.sources.layouts import LOST_COLUMNS, land_in_layout
+from triplake.sources.raw_zone import monthly_files
 from triplake.sources.scratch import checkpointed
 
+TOP_ROUTE_COVERAGE = """
+SELECT provider, trunc(date(pickup_datetime), 'month') AS trip_month, count(*) AS rides, sum(fare_amount) AS revenue,
+       count(ride_count) AS top_route_rides, sum(nvl2(ride_count, fare_amount, 0D)) AS top_route_revenue
+FROM trips LEFT JOIN top_routes USING (pickup_location_id, dropoff_location_id, provider)
+GROUP BY ALL
+"""
+
 
 def _lake_with_silver(spark: SparkSession, data_dir: str, feeds: tuple[Feed, ...] = FEEDS) -> Lake:
     lake = Lake.scratch(spark)
@@ -34,11 +43,6 @@ def _gold_from_silver(spark: SparkSession, data_dir: str, rollup: Rollup) -> Dat
     return rollup.read(lake)
 
 
-def _all_sources(spark: SparkSession, data_dir: str, feeds: tuple[Feed, ...] = FEEDS) -> list[Source]:
-    by_month = dataset.monthly_sources(spark, dataset.read_feeds(spark, data_dir, feeds))
-    return list(chain.from_iterable(by_month.values()))
-
-
 def land_raw_files(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
     """Land the files listed in `source_files`, then try the list again; one row per run and file."""
     lake = Lake.scratch(spark)
@@ -47,6 +51,16 @@ def land_raw_files(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFra
     return constant_rows(spark, outcomes, "run int, file_name string, status string, row_count bigint, error string")
 
 
+def land_changed_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land `metered_trips` and the differently laid out `metered_incoming` alike, and read all months together."""
+    lake = Lake.scratch(spark)
+    tables = [dataset.read_table(spark, data_dir, name) for name in ("metered_trips", "metered_incoming")]
+    sources = [source for raw in tables for (source,) in dataset.monthly_sources(spark, {METERED: raw}).values()]
+    land_in_layout(lake, METERED, sources, tables[0].schema)
+    reader = spark.read.schema(f"{tables[0].schema.toDDL()}, {LOST_COLUMNS} string")
+    return reader.parquet(*[file.table.path for file in monthly_files(lake, METERED)])
+
+
 def silver_metered_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the metered feed into its silver table and return the stored trips."""
     return _lake_with_silver(spark, data_dir, (METERED,)).silver(METERED).read().select(*TRIP_COLUMNS)
@@ -84,12 +98,12 @@ def gold_dow_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lake_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every monthly file, build silver and gold, and list what each table holds."""
-    return run_lake(Lake.scratch(spark), _all_sources(spark, data_dir))
+    return run_lake(Lake.scratch(spark), dataset.all_sources(spark, data_dir))
 
 
 def lake_resume_after_stop(spark: SparkSession, data_dir: str, stop_in: str = "silver/fhvhv") -> DataFrame:
     """Stop a run one month into a table, resume it, and set each provider's silver beside its gold."""
-    lake, sources = Lake.scratch(spark), _all_sources(spark, data_dir)
+    lake, sources = Lake.scratch(spark), dataset.all_sources(spark, data_dir)
     for step in run_steps(lake, sources, resume=True, files_at_once=1):
         if step.startswith(stop_in):
             break
@@ -97,11 +111,13 @@ def lake_resume_after_stop(spark: SparkSession, data_dir: str, stop_in: str = "s
     return reconcile_providers(lake)
 
 
-def lake_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build a lake and check, file by file, that its raw zone, silver tables and totals agree."""
-    lake = Lake.scratch(spark)
-    run_lake(lake, _all_sources(spark, data_dir))
-    return audit_files(lake)
+def query_stored_lake(spark: SparkSession, data_dir: str, question: str = TOP_ROUTE_COVERAGE) -> DataFrame:
+    """Answer a question in SQL from stored silver and gold: by default, the business that the top routes cover."""
+    if not TOP_ROUTES.table(Lake(spark, data_dir)).exists():
+        built = _lake_with_silver(spark, data_dir)
+        store_gold(built, read_silver(built))
+        data_dir = built.root
+    return ask(Lake(spark, data_dir), question)
 
 
 def backfill_text_feed(spark: SparkSession, data_dir: str, month: date = date(2023, 12, 1)) -> DataFrame:
@@ -128,7 +144,7 @@ def incremental_month_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def restate_metered_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply `metered_restated` to a metered lake; the hourly gold table, with each hour's earlier rides."""
     lake = Lake.scratch(spark)
-    run_lake(lake, _all_sources(spark, data_dir, (METERED,)))
+    run_lake(lake, dataset.all_sources(spark, data_dir, (METERED,)))
     hours = list(RIDES_PER_HOUR.keys)
     before = checkpointed(RIDES_PER_HOUR.read(lake).selectExpr(*hours, "ride_count AS previous_ride_count"))
 
@@ -138,6 +154,14 @@ def restate_metered_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return RIDES_PER_HOUR.read(lake).join(before, hours, "left").fillna({"previous_ride_count": 0})
 
 
+def monthly_revenue_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Close the books with `metered_restated` applied: each month's reported, resent, voided and net revenue."""
+    raw_feeds = dataset.read_feeds(spark, data_dir)
+    restated = dataset.read_table(spark, data_dir, "metered_restated")
+    raw_feeds[METERED] = closing.with_republished(raw_feeds[METERED], restated)
+    return closing.close_books(Lake.scratch(spark), raw_feeds)
+
+
 def partition_silver_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the clean trips in a folder per provider and date, and describe each folder."""
     lake = Lake.scratch(spark)

@@ -1,10 +1,8 @@
 """Which raw files the lake's tables were built from, so that only what has changed is built again."""
 
-import hashlib
 import json
 from collections.abc import Iterable
 
-from triplake.operators.cleaning import rules_of
 from triplake.plans.gold import BY_HOUR, is_gold_finished
 from triplake.sources.lake import Lake
 from triplake.sources.raw_zone import MonthlyFile
@@ -16,14 +14,8 @@ NOTE = "receipts"
 Receipts = dict[str, str]
 
 
-def receipt_for(file: MonthlyFile) -> str:
-    """Text that changes when the file is replaced, or its feed's columns or cleaning rules are redefined."""
-    inputs = [file.name, file.table.version(), dict(file.feed.mapping), rules_of(file.feed)]
-    return hashlib.sha256(json.dumps(inputs).encode()).hexdigest()
-
-
 def receipts_for(files: Iterable[MonthlyFile]) -> Receipts:
-    return {file.name: receipt_for(file) for file in files}
+    return {file.name: file.receipt() for file in files}
 
 
 def gold_receipts(lake: Lake) -> Receipts:

@@ -1,21 +1,23 @@
 """Checks that the layers of a lake agree with each other."""
 
-from pyspark.sql import DataFrame
+from dataclasses import replace
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from triplake.feeds import FEEDS, ROUTE, TIMES
+from triplake.feeds import APP, FEEDS, METERED, TRIP_COLUMNS
+from triplake.functions.trips import is_metered
 from triplake.operators.cleaning import passes_all_rules, standardise, union_all
-from triplake.plans.gold import BY_HOUR, FILE_KEYS, RIDES_PER_HOUR
-from triplake.plans.silver import read_silver
+from triplake.operators.totals import as_totals
+from triplake.plans.gold import BY_HOUR, FILE_KEYS, GRAINS, RIDES_PER_HOUR, ROLLUPS, Grain, Rollup
+from triplake.plans.silver import read_silver, salvaged_silver
 from triplake.sources.lake import Lake
 from triplake.sources.raw_zone import monthly_files, read_monthly_files
 
-# A number drawn from the values that a trip carries from raw to silver. Its sum doesn't depend on
-# the order of the trips, and at 24 bits it can't overflow in a file of under a trillion.
-_TRIP_CHECKSUM = (
-    f"shiftright(xxhash64(provider, {', '.join((*TIMES, *ROUTE))}, trip_distance, fare_amount, tip_amount,"
-    " bigint(passenger_count)), 40)"
-)
+# Sums of the same amounts in another order differ by far less than this share.
+SUMMATION_NOISE = 1e-10
 
 
 def reconcile_providers(lake: Lake) -> DataFrame:
@@ -37,32 +39,92 @@ def audit_files(lake: Lake) -> DataFrame:
     """Follow each monthly file through the lake, to find loads that were missed or left unfinished.
 
     One row per feed and file month found in any layer: its `raw_rows`, the `clean_rows` among them, its
-    `silver_rows` and the `totalled_rides` from which gold is derived. The `verdict` is 'raw_missing',
-    'silver_differs' (in its rows or any of their values), 'totals_differ' or 'ok'.
+    `silver_rows`, the `totalled_rides` from which gold is derived, and the `stale_gold` tables that don't
+    match the totals of its feed. The `verdict` names the first layer that is out of step: 'raw_missing',
+    'not_loaded', 'silver_differs' (in its rows or any of their values), 'totals_differ' or 'gold_differs';
+    otherwise it is 'ok'. Only contents count, not receipts. A missing or unfinished table counts as empty.
     """
     raw = union_all(
         standardise(read_monthly_files(lake.spark, feed, monthly_files(lake, feed)), feed, keep=["file_month"])
         .withColumn("is_clean", passes_all_rules(feed))
         for feed in FEEDS
     )
-    in_raw = raw.groupBy(*FILE_KEYS).agg(
-        F.count("*").alias("raw_rows"),
-        F.count_if("is_clean").alias("clean_rows"),
-        F.expr(f"sum(IF(is_clean, {_TRIP_CHECKSUM}, 0))").alias("clean_checksum"),
-    )
-    in_silver = (
-        read_silver(lake)
-        .groupBy(*FILE_KEYS)
-        .agg(F.count("*").alias("silver_rows"), F.expr(f"sum({_TRIP_CHECKSUM})").alias("silver_checksum"))
-    )
-    in_totals = BY_HOUR.table(lake).read().groupBy(*FILE_KEYS).agg(F.sum("rides").alias("totalled_rides"))
+    silver = salvaged_silver(lake)
+    totals = {
+        grain: grain.table(lake).read() if grain.table(lake).is_finished() else grain.compute(silver.limit(0))
+        for grain in GRAINS
+    }
+    layers = [
+        raw.groupBy(*FILE_KEYS).agg(
+            F.count("*").alias("raw_rows"),
+            F.count_if("is_clean").alias("clean_rows"),
+            _checksum(TRIP_COLUMNS, F.when(F.col("is_clean"), 1)).alias("clean_checksum"),
+        ),
+        as_totals(silver).groupBy(*FILE_KEYS).agg(
+            F.count("*").alias("silver_rows"),
+            _checksum(TRIP_COLUMNS, F.lit(1)).alias("silver_checksum"),
+            *[_digest(grain).alias(f"silver_{grain.name}") for grain in GRAINS],
+        ),
+        *[rows.groupBy(*FILE_KEYS).agg(_digest(grain).alias(grain.name)) for grain, rows in totals.items()],
+    ]
+    stale = union_all(_stale_feeds(lake, rollup, totals[rollup.grain]) for rollup in ROLLUPS)
+    stale = stale.groupBy("feed").agg(F.array_join(F.array_sort(F.collect_set("table")), ",").alias("stale_gold"))
 
     verdict = (
         F.when(F.col("raw_rows") == 0, "raw_missing")
+        .when(F.expr("silver_rows = 0 AND clean_rows > 0"), "not_loaded")
         .when(F.expr("silver_rows != clean_rows OR silver_checksum != clean_checksum"), "silver_differs")
-        .when(F.expr("totalled_rides != silver_rows"), "totals_differ")
+        .when(reduce(or_, map(_digests_differ, GRAINS)), "totals_differ")
+        .when(F.col("stale_gold").isNotNull(), "gold_differs")
         .otherwise("ok")
     )
-    layers = in_raw.join(in_silver, list(FILE_KEYS), "full").join(in_totals, list(FILE_KEYS), "full").fillna(0)
-    counts = ("raw_rows", "clean_rows", "silver_rows", "totalled_rides")
-    return layers.select(*FILE_KEYS, *counts, verdict.alias("verdict"))
+    counts = ["raw_rows", "clean_rows", "silver_rows", "totalled_rides"]
+    return (
+        reduce(lambda left, right: left.join(right, list(FILE_KEYS), "full"), layers)
+        .join(stale, "feed", "left")
+        .withColumn("totalled_rides", F.col(BY_HOUR.name)["rides"])
+        .fillna(0, counts)
+        .select(*FILE_KEYS, *counts, "stale_gold", verdict.alias("verdict"))
+    )
+
+
+def _checksum(columns: tuple[str, ...], copies: Column) -> Column:
+    """A sum of 64-bit hashes of rows, which doesn't depend on their order or grouping."""
+    return F.sum(F.xxhash64(*columns).cast("decimal(19,0)") * copies.cast("decimal(13,0)"))
+
+
+def _digest(grain: Grain) -> Column:
+    """What a file's trips and their totals at this grain have in common: which keys the rides have, and all sums."""
+    return F.struct(
+        _checksum(grain.keys, F.col("rides")).alias("keys"), *[F.sum(name).alias(name) for name in grain.sums]
+    )
+
+
+def _digests_differ(grain: Grain) -> Column:
+    expected, stored = F.col(f"silver_{grain.name}"), F.col(grain.name)
+    sums = (_differs(expected[name], stored[name]) for name in grain.sums)
+    return reduce(or_, sums, ~expected["keys"].eqNullSafe(stored["keys"]))
+
+
+def _stale_feeds(lake: Lake, rollup: Rollup, totals: DataFrame) -> DataFrame:
+    """The `feed` of every row in which a gold `table` differs from what its totals give."""
+    expected = rollup.compute(totals)
+    stored = rollup.read(lake) if rollup.table(lake).is_finished() else expected.limit(0)
+    expected, stored = (
+        rows.select(*rollup.keys, F.struct(*rollup.measures).alias(side))
+        for side, rows in (("expected", expected), ("stored", stored))
+    )
+    differs = reduce(or_, (_differs(F.col("expected")[name], F.col("stored")[name]) for name in rollup.measures))
+    feed = F.when(is_metered(), METERED.name).otherwise(APP.name)
+    rows = expected.join(stored, list(rollup.keys), "full").where(differs)
+    if rollup.keep_busiest:
+        # A row with the right figures that others should have pushed out is their feed's fault.
+        uncut = replace(rollup, keep_busiest=None).compute(totals)
+        uncut = uncut.select(*rollup.keys, F.struct(*rollup.measures).alias("uncut"))
+        rows = rows.join(uncut, list(rollup.keys), "left").withColumn("expected", F.col("uncut")).where(differs)
+    return rows.select(feed.alias("feed"), F.lit(rollup.name).alias("table"))
+
+
+def _differs(expected: Column, stored: Column) -> Column:
+    is_close = F.abs(expected - stored) < SUMMATION_NOISE * F.least(F.abs(expected), F.abs(stored))
+    return ~(expected.eqNullSafe(stored) | is_close.eqNullSafe(True))

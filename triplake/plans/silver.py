@@ -8,14 +8,11 @@ from pyspark.sql import functions as F
 from triplake.concurrency import map_concurrently
 from triplake.feeds import FEEDS, TRIP_COLUMNS, Feed
 from triplake.operators.cleaning import clean, union_all
-from triplake.plans.receipts import receipt_for
 from triplake.sources.dataset import RawFeeds
 from triplake.sources.lake import Lake
-from triplake.sources.raw_zone import MonthlyFile, read_monthly_files
+from triplake.sources.raw_zone import RECEIPT, MonthlyFile, read_monthly_files
 from triplake.sources.table import Partition
 
-RECEIPT = "receipt"
-
 
 def silver_rows(raw: DataFrame, feed: Feed) -> DataFrame:
     """The rows that silver stores for these raw records: the trip columns and `file_month`."""
@@ -40,19 +37,13 @@ def rebuild_silver(
     one are kept, so a stop costs only the months under way. The table is unreadable until the last is done.
     """
     table, no_trips = lake.silver(feed), _no_trips(lake, feed)
-
-    def is_stored(file: MonthlyFile) -> bool:
-        return table.partition(_folder(file)).read_note(RECEIPT) == receipt_for(file)
-
     can_keep = resume and set(table.partitions()) <= {_folder(file) for file in files}
-    missing = [file for file in files if not (can_keep and is_stored(file))]
+    missing = [file for file in files if not (can_keep and file.is_in_silver(lake))]
     # Planning checks each file's columns, so a bad one is found before anything is overwritten.
     trips = {file.name: clean(file.read(), feed).select(*TRIP_COLUMNS) for file in missing}
 
     def store(file: MonthlyFile) -> MonthlyFile:
-        folder, receipt = table.partition(_folder(file)), receipt_for(file)
-        folder.overwrite(trips[file.name])
-        folder.write_note(RECEIPT, receipt)
+        _store_month(lake, file, trips[file.name])
         return file
 
     if len(missing) == len(files) and table.exists():
@@ -66,14 +57,20 @@ def rebuild_silver(
 
 
 def replace_silver_month(lake: Lake, file: MonthlyFile) -> int:
-    """Put one file's trips into silver, which stays readable meanwhile. Returns the rows written."""
-    table, receipt = lake.silver(file.feed), receipt_for(file)
+    """Write one file's trips straight to their folder in silver. Returns the rows written."""
     rows = silver_rows(file.read(), file.feed)
-    row_count = table.replace_partitions(rows, [_folder(file)])
-    folder = table.partition(_folder(file))
-    folder.mark_finished(rows.select(*TRIP_COLUMNS).schema)
-    folder.write_note(RECEIPT, receipt)
-    return row_count
+    with lake.silver(file.feed).replacing([_folder(file)], rows.schema):
+        return _store_month(lake, file, rows.select(*TRIP_COLUMNS))
+
+
+def mend_silver(lake: Lake, feed: Feed, files: Sequence[MonthlyFile]) -> None:
+    """Write these files' trips, whatever state the table is in, and declare it whole."""
+    table = lake.silver(feed)
+    if files or not table.is_finished():
+        trips = {file.name: clean(file.read(), feed).select(*TRIP_COLUMNS) for file in files}
+        table.mark_unfinished()
+        map_concurrently(lake.spark, lambda file: _store_month(lake, file, trips[file.name]), files)
+        table.mark_finished(_no_trips(lake, feed).schema)
 
 
 def create_missing_silver(lake: Lake) -> None:
@@ -88,6 +85,31 @@ def read_silver(lake: Lake, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     return union_all(lake.silver(feed).read().withColumn("feed", F.lit(feed.name)) for feed in feeds)
 
 
+def salvaged_silver(lake: Lake) -> DataFrame:
+    """Like `read_silver`, but of a table that is missing or unfinished it takes the months that are whole."""
+
+    def whole_months(feed: Feed) -> DataFrame:
+        table = lake.silver(feed)
+        if table.is_finished():
+            return table.read()
+        folders = {month: table.partition((month,)) for (month,) in table.partitions()}
+        months = [
+            folder.read().withColumn("file_month", F.lit(month).cast("date"))
+            for month, folder in folders.items()
+            if folder.is_finished()
+        ]
+        return union_all([_no_trips(lake, feed), *months])
+
+    return union_all(whole_months(feed).withColumn("feed", F.lit(feed.name)) for feed in FEEDS)
+
+
+def _store_month(lake: Lake, file: MonthlyFile, trips: DataFrame) -> int:
+    folder, receipt = file.silver_folder(lake), file.receipt()
+    row_count = folder.overwrite(trips)
+    folder.write_note(RECEIPT, receipt)
+    return row_count
+
+
 def _folder(file: MonthlyFile) -> Partition:
     return (file.month.isoformat(),)
 

@@ -1,15 +1,43 @@
-"""The lake's tables as SQL views, for questions that no report answers."""
+"""A finished lake's tables by name, for questions that no report answers. No raw file is opened."""
 
+from collections.abc import Callable
+from contextlib import suppress
+from functools import partial
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame
+
+from triplake.feeds import FEEDS
 from triplake.plans.gold import ROLLUPS
 from triplake.plans.silver import read_silver
 from triplake.sources.lake import Lake
+from triplake.sources.table import UnfinishedTableError
+
+
+def named_tables(lake: Lake) -> dict[str, Callable[[], DataFrame]]:
+    """How to open each silver and gold table, and both silver tables together as `trips`."""
+    silver = {feed.silver_table: partial(read_silver, lake, [feed]) for feed in FEEDS}
+    return {"trips": partial(read_silver, lake), **silver, **{each.name: partial(each.read, lake) for each in ROLLUPS}}
 
 
-def register_views(lake: Lake) -> None:
-    """Offer the silver trips as the temporary view `trips`, and each gold table under its own name.
+def ask(lake: Lake, question: str) -> DataFrame:
+    """The result of a Spark SQL query over the `named_tables`.
 
-    A view lists its files once, so register again after the lake has changed.
+    The names hold for this query alone, and anything but a query is refused, so no table can change. Raises
+    `UnfinishedTableError` if a table that the query needs is missing or unfinished.
     """
-    read_silver(lake).createOrReplaceTempView("trips")
-    for rollup in ROLLUPS:
-        rollup.read(lake).createOrReplaceTempView(rollup.name)
+    readers, tables = named_tables(lake), {}
+    for name, read in readers.items():
+        with suppress(UnfinishedTableError):
+            tables[name] = read()
+    if not tables:
+        raise UnfinishedTableError(f"{lake.root} has no finished silver or gold table")
+    definitions = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
+    query = question.rstrip("; \n").replace("{", "{{").replace("}", "}}")
+    try:
+        return lake.spark.sql(f"WITH {definitions} (\n{query}\n)", **tables)
+    except AnalysisException as error:
+        missing = (error.getMessageParameters() or {}).get("relationName", "").strip("`").lower()
+        if missing in readers:
+            raise UnfinishedTableError(f"The query needs {missing}, which is missing or unfinished") from None
+        raise

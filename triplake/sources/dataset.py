@@ -10,12 +10,13 @@ is made of the feed's monthly files there.
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
+from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from triplake.concurrency import map_concurrently
-from triplake.feeds import FEEDS, FEEDS_BY_NAME, Feed
+from triplake.feeds import FEEDS, FEEDS_BY_NAME, TRIP_COLUMNS, Feed
 from triplake.operators.cleaning import clean, union_all
 from triplake.sources.lake import Lake
 from triplake.sources.landing import Source, UnreachableSourceError
@@ -27,15 +28,18 @@ RawFeeds = dict[Feed, DataFrame]
 FEEDS_BY_TABLE = {f"{feed.name}_trips": feed for feed in FEEDS}
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the folder's tables. Raises `UnreachableSourceError` if it has none of that name."""
+def read_table(spark: SparkSession, data_dir: str, name: str, *from_scan: Column) -> DataFrame:
+    """One of the folder's tables. Raises `UnreachableSourceError` if it has none of that name.
+
+    The columns `from_scan` are added where each file is read, so they may use Spark's `_metadata`.
+    """
     path, lake = f"{data_dir}/{name}.parquet", Lake(spark, str(data_dir))
     if StoragePath(spark, path).exists():
-        return spark.read.parquet(path)
+        return spark.read.parquet(path).select("*", *from_scan)
     if name in FEEDS_BY_TABLE and (files := monthly_files(lake, FEEDS_BY_TABLE[name])):
-        return read_whole_records(spark, files)
+        return read_whole_records(spark, files, *from_scan)
     if lake.raw(name).exists():
-        return lake.raw(name).read()
+        return lake.raw(name).read().select("*", *from_scan)
     raise UnreachableSourceError(f"{data_dir} has no table {name}")
 
 
@@ -57,8 +61,27 @@ def clean_feeds(raw_feeds: RawFeeds, keep: Sequence[str] = ()) -> DataFrame:
 def read_trips(
     spark: SparkSession, data_dir: str, feeds: Sequence[Feed] = FEEDS, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """Clean trips straight from the raw records, for jobs that don't need them stored."""
-    return clean_feeds(read_feeds(spark, data_dir, feeds), keep)
+    """The clean trips of these feeds, with `feed` and the raw columns named in `keep`.
+
+    They come from a lake's silver where that holds all landed files and all wanted columns, and no raw file
+    is opened. Otherwise the raw records are cleaned on the way.
+    """
+    lake = Lake(spark, str(data_dir))
+
+    def trips_of(feed: Feed) -> DataFrame:
+        has_silver = set(keep) <= {"file_month"} and lake.silver(feed).is_finished()
+        if has_silver and all(file.is_in_silver(lake) for file in monthly_files(lake, feed)):
+            return lake.silver(feed).read().select(F.lit(feed.name).alias("feed"), *keep, *TRIP_COLUMNS)
+        return clean(read_feed(spark, data_dir, feed), feed, keep)
+
+    return union_all(map_concurrently(spark, trips_of, feeds))
+
+
+def read_numbered_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All clean trips with `source_row`, a hash of their file and place in it, which no split or retry changes."""
+    place = F.xxhash64("_metadata.file_name", "_metadata.file_size", "_metadata.row_index").alias("source_row")
+    raw_feeds = {feed: read_table(spark, data_dir, name, place) for name, feed in FEEDS_BY_TABLE.items()}
+    return clean_feeds(raw_feeds, keep=["source_row"])
 
 
 def file_months(raw: DataFrame) -> list[date]:
@@ -82,6 +105,11 @@ def monthly_sources(spark: SparkSession, raw_feeds: RawFeeds) -> dict[date, list
     return dict(sorted(by_month.items()))
 
 
+def all_sources(spark: SparkSession, data_dir: str, feeds: Sequence[Feed] = FEEDS) -> list[Source]:
+    """Every monthly file of these feeds in the folder, oldest first."""
+    return list(chain.from_iterable(monthly_sources(spark, read_feeds(spark, data_dir, feeds)).values()))
+
+
 def listed_sources(spark: SparkSession, data_dir: str) -> list[Source]:
     """The files that the `source_files` table asks for, whether or not they were ever published."""
 

@@ -30,6 +30,10 @@ class Lake:
     ) -> Table:
         return Table(self.spark, self.path(layer, name), partition_by, sort_by)
 
+    def checkpoint(self, job: str) -> str:
+        """Where a streaming job saves its progress. It lies in the lake, so any cluster can take the job over."""
+        return self.path("checkpoints", job)
+
     def raw(self, file_name: str) -> Table:
         """A landed file. Its name comes from outside, so it is escaped and can't leave the raw zone."""
         escaped = quote(file_name, safe="") + ".parquet"

@@ -4,12 +4,17 @@ import logging
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from triplake.concurrency import map_concurrently
+from triplake.feeds import Feed
+from triplake.operators.cleaning import require_columns
 from triplake.sources.lake import Lake
+from triplake.sources.raw_zone import monthly_file_name, monthly_files
+from triplake.sources.scratch import staged
 from triplake.sources.storage import StoragePath
 
 log = logging.getLogger(__name__)
@@ -64,6 +69,15 @@ def land(lake: Lake, sources: Sequence[Source]) -> list[Outcome]:
     return map_concurrently(lake.spark, attempt, sources)
 
 
+def land_again(lake: Lake, feed: Feed, month: date, raw: DataFrame) -> None:
+    """Make `raw` the feed's file of that month. One landed before is given up only once `raw` is read to the end."""
+    require_columns(raw, feed.needed_columns, f"The new {feed.name} file")
+    if landed := monthly_files(lake, feed, month.replace(day=1)):
+        landed[0].table.overwrite(staged(raw))
+    else:
+        lake.raw(monthly_file_name(feed, month)).overwrite(raw)
+
+
 def require_landed(outcomes: Sequence[Outcome]) -> None:
     """Raise if any source failed, for jobs whose result would be wrong without all of them."""
     errors = [f"{outcome.file_name} ({outcome.error})" for outcome in outcomes if outcome.status == FAILED]

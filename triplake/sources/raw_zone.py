@@ -3,6 +3,8 @@
 A file belongs to a feed and a month by its name alone, such as `metered_2024_01` or `yellow_2024_01`.
 """
 
+import hashlib
+import json
 import logging
 import re
 from collections.abc import Iterator, Sequence
@@ -14,13 +16,15 @@ from pyspark.sql import functions as F
 
 from triplake.concurrency import map_concurrently
 from triplake.feeds import Feed
-from triplake.operators.cleaning import conform, union_all
+from triplake.operators.cleaning import conform, rules_of, union_all
 from triplake.sources.lake import Lake
 from triplake.sources.storage import StoragePath
 from triplake.sources.table import Table
 
 log = logging.getLogger(__name__)
 
+RECEIPT = "receipt"
+
 
 class MonthlyFile(NamedTuple):
     feed: Feed
@@ -28,11 +32,23 @@ class MonthlyFile(NamedTuple):
     name: str
     table: Table
 
-    def read(self) -> DataFrame:
+    def read(self, *from_scan: Column) -> DataFrame:
         """The file's records with its `file_month`, and the feed's needed columns in their declared types."""
-        rows = conform(self.table.read(), self.feed, label=self.table.path)
+        rows = conform(self.table.read().select("*", *from_scan), self.feed, label=self.table.path)
         return rows.withColumn("file_month", F.lit(self.month))
 
+    def receipt(self) -> str:
+        """Text that changes when the file is replaced, or its feed's columns or cleaning rules are redefined."""
+        inputs = [self.name, self.table.version(), dict(self.feed.mapping), rules_of(self.feed)]
+        return hashlib.sha256(json.dumps(inputs).encode()).hexdigest()
+
+    def silver_folder(self, lake: Lake) -> Table:
+        return lake.silver(self.feed).partition((self.month.isoformat(),))
+
+    def is_in_silver(self, lake: Lake) -> bool:
+        """Whether silver has finished storing this very version of the file."""
+        return self.silver_folder(lake).read_note(RECEIPT) == self.receipt()
+
 
 def monthly_file_name(feed: Feed, month: date) -> str:
     return f"{feed.name}_{month.year:04d}_{month.month:02d}"
@@ -85,9 +101,9 @@ def read_monthly_files(spark: SparkSession, feed: Feed, files: Sequence[MonthlyF
     return union_all(rows.select(*columns) for rows in map_concurrently(spark, MonthlyFile.read, files))
 
 
-def read_whole_records(spark: SparkSession, files: Sequence[MonthlyFile]) -> DataFrame:
+def read_whole_records(spark: SparkSession, files: Sequence[MonthlyFile], *from_scan: Column) -> DataFrame:
     """All columns of one or more files. A column that the publisher added later is null in earlier months."""
-    return union_all(map_concurrently(spark, MonthlyFile.read, files), fill_missing=True)
+    return union_all(map_concurrently(spark, lambda file: file.read(*from_scan), files), fill_missing=True)
 
 
 def _listed_files(lake: Lake, feed: Feed) -> Iterator[MonthlyFile]:

@@ -2,18 +2,22 @@
 
 import json
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from triplake.concurrency import map_concurrently
+from triplake.sources.scratch import staged
 from triplake.sources.storage import StoragePath
 
 log = logging.getLogger(__name__)
 
 SCHEMA_FILE = "_schema.json"
+REPLACING_FILE = "_replacing"
 
 # About 200 MB of silver trips.
 MAX_ROWS_PER_FILE = 5_000_000
@@ -48,7 +52,11 @@ class Table:
         return StoragePath(self.spark, self.path).exists()
 
     def is_finished(self) -> bool:
-        return self._saved_schema() is not None or self._is_single_file()
+        return (self._saved_schema() is not None and not self.torn_partitions()) or self.is_single_file()
+
+    def torn_partitions(self) -> set[Partition]:
+        """The partitions whose replacement began and hasn't ended."""
+        return {tuple(line.split("/")) for line in (self._file(REPLACING_FILE).read_text() or "").splitlines()}
 
     def has_data_files(self) -> bool:
         return bool(self._file("*/" * len(self.partition_by) + "*.parquet").matches())
@@ -56,15 +64,15 @@ class Table:
     def schema(self) -> StructType:
         """The table's schema. Raises `UnfinishedTableError` unless the table is finished."""
         saved = self._saved_schema()
-        if saved is not None:
+        if saved is not None and not self.torn_partitions():
             return saved
-        if self._is_single_file():
+        if self.is_single_file():
             return self.spark.read.parquet(self.path).schema
         raise UnfinishedTableError(f"{self.path} is missing or unfinished; run the job that writes it")
 
     def version(self) -> str:
         """Text that changes whenever the finished table is overwritten."""
-        marker = StoragePath(self.spark, self.path) if self._is_single_file() else self._file(SCHEMA_FILE)
+        marker = StoragePath(self.spark, self.path) if self.is_single_file() else self._file(SCHEMA_FILE)
         return marker.signature()
 
     def read(self) -> DataFrame:
@@ -91,6 +99,8 @@ class Table:
         return self._partition_key().isin(["/".join(partition) for partition in partitions])
 
     def mark_finished(self, schema: StructType) -> None:
+        if self.torn_partitions():
+            self._mark_torn(set())
         self._file(SCHEMA_FILE).write_text(schema.json())
 
     def mark_unfinished(self) -> None:
@@ -109,25 +119,41 @@ class Table:
         """
         # An object store clears a folder file by file, so the mark is withdrawn before that begins.
         self.mark_unfinished()
-        row_count, _ = self._write(rows, "static")
+        row_count = self._write(rows, "overwrite")
         if finish:
             self.mark_finished(rows.schema)
         return row_count
 
-    def replace_partitions(self, rows: DataFrame, partitions: Collection[Partition]) -> int:
+    @contextmanager
+    def replacing(self, partitions: Collection[Partition], schema: StructType) -> Iterator[None]:
+        """Keep the table unreadable while the caller overwrites these folders, or until it has repeated that."""
+        self.create_if_missing(schema)
+        if self._saved_schema() is None:
+            raise UnfinishedTableError(f"{self.path} is unfinished; rebuild it before updating a part")
+        others = self.torn_partitions() - set(partitions)
+        self._mark_torn(others | set(partitions))
+        yield
+        self._mark_torn(others)
+
+    def replace_partitions(self, rows: DataFrame, partitions: Collection[Partition], are_stored: bool = False) -> int:
         """Replace the listed partitions, and any others that `rows` belong in; leave the rest untouched.
 
-        A listed partition that gets no rows is emptied. The old files stay until the new ones are
-        complete, and repeating an interrupted call repairs it. Returns the number of rows written.
+        A listed partition that gets no rows is emptied. Unless the rows `are_stored` elsewhere already, they
+        are computed in full before any folder is touched. Folders are written in place and never renamed, which
+        an object store's committers accept too. Returns the number of rows written.
         """
-        self.create_if_missing(rows.schema)
-        if not self.is_finished():
-            raise UnfinishedTableError(f"{self.path} is unfinished; rebuild it before updating a part")
-        outdated = set(partitions) & set(self.partitions())
-        row_count, written = self._write(rows, "dynamic")
-        for partition in outdated - written:
-            self.partition(partition).overwrite(rows.drop(*self.partition_by).limit(0))
-        return row_count
+        rows, existing = rows if are_stored else staged(rows), set(self.partitions())
+        filled = set(self.partitions_of(rows))
+        outdated, new = existing & (filled | set(partitions)), filled - existing
+
+        def write(partition: Partition | None) -> int:
+            if partition is None:
+                return self._write(rows.where(self.in_partitions(new)), "append")
+            own_rows = rows.where(self.in_partitions([partition]))
+            return self.partition(partition).overwrite(own_rows.drop(*self.partition_by))
+
+        with self.replacing(filled | set(partitions), rows.schema):
+            return sum(map_concurrently(self.spark, write, [*outdated, None] if new else outdated))
 
     def write_note(self, name: str, text: str) -> None:
         """Keep a short text with the table, such as what it was built from, until it is overwritten."""
@@ -137,20 +163,19 @@ class Table:
         """A note of the finished table, or None."""
         return self._file(f"_note_{name}").read_text() if self.is_finished() else None
 
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> tuple[int, set[Partition]]:
-        """Write the rows, counting them and noting their partitions in the same pass."""
-        metrics = [F.count("*").alias("rows")]
-        if overwrite_mode == "dynamic":
-            metrics.append(F.collect_set(self._partition_key()).alias("partitions"))
+    def _write(self, rows: DataFrame, mode: str) -> int:
+        """Write the rows, counting them in the same pass."""
         observation = Observation()
-        rows = rows.observe(observation, *metrics)
+        rows = rows.observe(observation, F.count("*").alias("rows"))
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        writer = rows.write.options(partitionOverwriteMode=overwrite_mode, maxRecordsPerFile=self.max_rows_per_file)
-        writer.parquet(self.path, mode="overwrite", partitionBy=list(self.partition_by) or None)
-        seen = observation.get
-        log.info("Wrote %d rows to %s", seen["rows"], self.path)
-        return seen["rows"], {tuple(key.split("/")) for key in seen.get("partitions", ())}
+        writer = rows.write.options(partitionOverwriteMode="static", maxRecordsPerFile=self.max_rows_per_file)
+        writer.parquet(self.path, mode=mode, partitionBy=list(self.partition_by) or None)
+        log.info("Wrote %d rows to %s", observation.get["rows"], self.path)
+        return observation.get["rows"]
+
+    def _mark_torn(self, partitions: set[Partition]) -> None:
+        self._file(REPLACING_FILE).write_text("\n".join(sorted(map("/".join, partitions))))
 
     def _partition_key(self) -> Column:
         return F.concat_ws("/", *[F.col(column).cast("string") for column in self.partition_by])
@@ -161,7 +186,7 @@ class Table:
         except json.JSONDecodeError:
             return None
 
-    def _is_single_file(self) -> bool:
+    def is_single_file(self) -> bool:
         return StoragePath(self.spark, self.path).is_file()
 
     def _file(self, name: str) -> StoragePath:

@@ -6,10 +6,18 @@ like the tables of a data folder, in the plainest way instead of the fastest.
 
 from importlib.resources import files
 
+# A query that begins with this line sees `metered_restated` in place of the months that it holds.
+REPUBLISHED = "-- With the republished months in place."
+CURRENT_METERED = """(FROM metered_trips WHERE file_month NOT IN (SELECT file_month FROM metered_restated)
+          UNION ALL BY NAME FROM metered_restated)"""
+
 
 def with_trips(query: str) -> str:
     """A complete statement from a query that uses the shared definitions of raw and clean trips."""
-    return f"{_read('operators', 'clean_trips')}SELECT * FROM (\n{query})"
+    shared = _read("operators", "clean_trips")
+    if query.startswith(REPUBLISHED):
+        shared = shared.replace("metered_trips", CURRENT_METERED)
+    return f"{shared}SELECT * FROM (\n{query})"
 
 
 def load_sql(package: str, name: str) -> str:
