@@ -9,7 +9,7 @@ from triplake import APP
 from triplake.feeds import TRIP_COLUMNS
 from triplake.plans.silver import store_silver
 from triplake.sketches.estimates import heavy_routes, trip_sample
-from triplake.sources.dataset import read_feed, read_trips
+from triplake.sources.dataset import read_feed, read_numbered_trips
 from triplake.sources.scratch import checkpoint_and_measure
 from triplake.sql_checks import load_sql
 
@@ -45,6 +45,6 @@ def test_a_checkpoint_is_measured_once(spark, dying_once):
 
 @pytest.mark.parametrize("job", [heavy_routes, lambda trips: trip_sample(trips, seed=1)], ids=["heavy", "sample"])
 def test_jobs_of_several_passes_give_the_same_rows(spark, sample_dir, dying_once, job):
-    trips = read_trips(spark, sample_dir)
+    trips = read_numbered_trips(spark, sample_dir)
 
     assert_same_rows(job(dying_once(trips)), job(trips))

@@ -11,7 +11,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.checking import assert_same_rows, rows_of
-from triplake.operators import asof, sampling
 from triplake.operators.asof import asof_join
 from triplake.operators.heavy_hitters import heavy_hitters
 from triplake.operators.lookup import as_lookup
@@ -58,10 +57,8 @@ def test_lower_median_of_close_distant_and_non_finite_values(spark, chance):
     assert_same_rows(actual, [(key, len(xs), float(np.sort(xs)[(len(xs) - 1) // 2])) for key, xs in grouped(rows)])
 
 
-@pytest.mark.parametrize("crowded_above", [0, 30, 1000], ids=["by seconds", "mixed", "by days"])
-def test_asof_join(spark, chance, monkeypatch, crowded_above):
-    monkeypatch.setattr(asof, "MAX_FRACTIONAL_TIMES_PER_DAY", crowded_above)
-
+@pytest.mark.parametrize("max_rows", [0, 2, 90, 1000], ids=["by instants", "mostly by seconds", "mixed", "by days"])
+def test_asof_join(spark, chance, max_rows):
     def event():
         offset = timedelta(minutes=20 * chance.randrange(200), microseconds=chance.choice([0, 0, 1]))
         return chance.randrange(3), datetime(2024, 3, 9) + offset, float(chance.randrange(5))
@@ -74,7 +71,7 @@ def test_asof_join(spark, chance, monkeypatch, crowded_above):
         return max(near, key=lambda found: (found[0], -found[1]), default=(None, None))
 
     expected = [(*row, *match(*row[:2])) for row in left]
-    assert_same_rows(asof_join(*frames, ["key"], "t", "x", tolerance_seconds=7200), expected)
+    assert_same_rows(asof_join(*frames, ["key"], "t", "x", tolerance_seconds=7200, max_slice_rows=max_rows), expected)
 
 
 def test_ranks_of_a_few_rows_among_many(spark, chance):
@@ -189,13 +186,12 @@ def test_a_sample_has_exact_sizes_and_ignores_order_and_margin(spark):
     assert set(rows_of(stratified_sample(rows, ["key"], 10, seed=4))) != set(sample)
 
 
-def test_copies_of_a_row_are_as_likely_to_be_drawn_as_any_other_row(spark, monkeypatch):
-    monkeypatch.setattr(sampling, "COPIES_PER_CHUNK", 3)
+def test_copies_of_a_row_are_as_likely_to_be_drawn_as_any_other_row(spark):
     # In each of 2,000 strata, half of the 20 rows are copies of the row with n = 0.
-    rows = spark.range(40_000).selectExpr("id DIV 20 AS key", "greatest(id % 20 - 9, 0) AS n")
+    rows = spark.range(40_000).selectExpr("id DIV 20 AS key", "greatest(id % 20 - 9, 0) AS n", "id AS place_in_file")
     sample = rows_of(stratified_sample(rows, ["key"], one_in=10, seed=1))
 
-    copies_drawn = Counter(values.count(0) for _, values in grouped((key, n) for key, n, _ in sample))
+    copies_drawn = Counter(values.count(0) for _, values in grouped((key, n) for key, n, *_ in sample))
     for copies in range(3):
         hypergeometric = math.comb(10, copies) * math.comb(10, 2 - copies) / math.comb(20, 2)
         assert copies_drawn[copies] / 2000 == pytest.approx(hypergeometric, abs=0.04)

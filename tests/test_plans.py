@@ -3,16 +3,18 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from triplake import APP
 from triplake.analytics import queries as analytics
 from triplake.models import queries as models
+from triplake.operators.sampling import draws_below_cut
 from triplake.operators.totals import as_totals
 from triplake.plans.gold import BY_ROUTE, RIDES_PER_HOUR, TOP_ROUTES
 from triplake.plans.silver import read_silver, silver_rows, store_silver
 from triplake.quality import queries as quality
 from triplake.reports.gold_reports import rides_per_day
-from triplake.sources.dataset import read_feed, read_feeds, read_trips
+from triplake.sources.dataset import read_feed, read_feeds, read_numbered_trips, read_trips
 
 
 @pytest.fixture
@@ -64,6 +66,20 @@ def test_each_task_keeps_only_its_busiest_routes_before_the_shuffle(spark, sampl
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(query(spark, sample_dir)))
 
 
+def test_trips_are_drawn_for_a_sample_without_being_shuffled(spark, sample_dir, plan_of):
+    design = F.broadcast(spark.range(1).selectExpr("'uber' AS provider", "0.01D AS cut", "0D AS sure_below"))
+    plan = plan_of(draws_below_cut(read_numbered_trips(spark, sample_dir), design, ["provider"], seed=1))
+
+    assert "Exchange" not in steps(plan) and "row_index" in plan
+
+
+def test_the_as_of_join_shuffles_trips_once_and_joins_nothing_back(spark, sample_dir, plan_of):
+    operators = steps(plan_of(analytics.metered_vs_app_fare(spark, sample_dir)))
+
+    assert operators.count("Exchange") == operators.count("Window") == 1
+    assert not [name for name in operators if "Join" in name]
+
+
 @pytest.fixture
 def without_automatic_broadcasts(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -14,17 +14,15 @@ from pyspark.sql import functions as F
 from triplake.operators.lookup import broadcast_if_small
 from triplake.sources.scratch import checkpoint_and_measure, staged
 
-# Copies of one row that a single task draws for.
-COPIES_PER_CHUNK = 100_000
-
 
 def stratified_sample(
     rows: DataFrame, strata: Sequence[str], one_in: int, seed: int, margin: float = 8.0
 ) -> DataFrame:
     """Exactly ceil(n / one_in) of each stratum's n rows, without replacement, each with its `weight` n/k.
 
-    Draws depend on the seed and the rows' values only, not on their order or partitioning, and the
-    copies of a repeated row are drawn independently. The `strata` columns must not be null.
+    Draws depend on the seed and the rows' values only, not on their order or partitioning, and rows that
+    are out are dropped before any shuffle. For copies to be drawn independently, some column has to tell
+    them apart, such as their place in their file. The `strata` columns must not be null.
 
     `margin` is the reach of the waiting list in standard deviations. It doesn't affect the result:
     if it ever proves too short, the draw is repeated with a longer one.
@@ -40,7 +38,7 @@ def stratified_sample(
         strata=F.count("*"),
     )
     design = broadcast_if_small(design, designed["strata"])
-    candidates = staged(_draws_below_cut(rows, design, strata, seed))
+    candidates = staged(draws_below_cut(rows, design, strata, seed))
 
     counts = candidates.groupBy(*strata).agg(F.count("*").alias("drawn"), F.count_if("is_sure").alias("sure"))
     tally, tallied = checkpoint_and_measure(
@@ -59,23 +57,8 @@ def stratified_sample(
     )
 
 
-def _draws_below_cut(rows: DataFrame, design: DataFrame, strata: Sequence[str], seed: int) -> DataFrame:
-    """The rows whose `draw` is below their stratum's cut, and whether each `is_sure` of a place."""
-
-    def draw(copy: str) -> str:
-        return f"shiftrightunsigned(xxhash64(row_hash, {copy}), 11) / {2**53}"
-
-    last_in_chunk = f"least(first_copy + {COPIES_PER_CHUNK - 1}, copies)"
-    return (
-        rows.groupBy(*rows.columns)
-        .agg(F.count("*").alias("copies"))
-        .join(design, list(strata))
-        .withColumn("row_hash", F.xxhash64(F.lit(seed), *rows.columns))
-        .where(f"copies > 1 OR {draw('1L')} < cut")
-        .selectExpr("*", f"explode(sequence(1L, copies, {COPIES_PER_CHUNK}L)) AS first_copy")
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "row_hash", "first_copy")
-        .selectExpr("*", f"explode(sequence(first_copy, {last_in_chunk})) AS copy")
-        .selectExpr("*", f"{draw('copy')} AS draw")
-        .where("draw < cut")
-        .selectExpr(*rows.columns, "draw", "draw < sure_below AS is_sure")
-    )
+def draws_below_cut(rows: DataFrame, design: DataFrame, strata: Sequence[str], seed: int) -> DataFrame:
+    """The rows whose `draw` is below their stratum's `cut`, and whether each `is_sure` of a place."""
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *rows.columns), 11) / 2**53
+    drawn = rows.withColumn("draw", draw).join(design, list(strata)).where("draw < cut")
+    return drawn.selectExpr(*rows.columns, "draw", "draw < sure_below AS is_sure")

@@ -13,14 +13,17 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Settings that apply unless the cluster or the caller has chosen otherwise.
+# Settings that apply unless the cluster or the caller has chosen otherwise. The jobs that need the last two
+# groups apply them themselves, since they may run in any session.
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Trips take a fifth less space than with Snappy, and no longer to write.
     "spark.sql.parquet.compression.codec": "zstd",
-    # Sketches are kept for a few hundred groups; above Spark's default of 128 it would sort every trip.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
-    # Streaming totals never expire, because trips may be years late, so they are kept off the heap.
+}
+# Sketches are kept for a few hundred groups; above Spark's default of 128 it would sort every trip.
+SKETCH_SETTINGS = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024"}
+# Streaming totals never expire, because trips may be years late, so they are kept off the heap.
+STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

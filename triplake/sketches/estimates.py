@@ -10,6 +10,7 @@ from triplake.feeds import ROUTE
 from triplake.functions.trips import trip_date
 from triplake.operators.heavy_hitters import heavy_hitters
 from triplake.operators.sampling import stratified_sample
+from triplake.session import SKETCH_SETTINGS, set_unless_chosen
 from triplake.sources.lake import Lake
 from triplake.sources.table import Table
 
@@ -21,6 +22,7 @@ SKETCH_LOG_REGISTERS = 14
 
 def fare_quantiles(trips: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """The median and tail of fares per provider and hour, each within `rank_error` of its true rank."""
+    set_unless_chosen(trips.sparkSession, SKETCH_SETTINGS)
     # The sketch can't order NaN, so the two values above all finite fares each move down a place.
     orderable = F.when(F.isnan("fare_amount"), math.inf).otherwise(F.least("fare_amount", F.lit(sys.float_info.max)))
 
@@ -40,6 +42,7 @@ def route_sketch_table(lake: Lake) -> Table:
 
 def daily_route_sketches(trips: DataFrame) -> DataFrame:
     """Per provider and date, the rides and a mergeable HyperLogLog `sketch` of the routes served."""
+    set_unless_chosen(trips.sparkSession, SKETCH_SETTINGS)
     return trips.groupBy("provider", trip_date()).agg(
         F.count("*").alias("rides"), F.hll_sketch_agg(F.xxhash64(*ROUTE), SKETCH_LOG_REGISTERS).alias("sketch")
     )
@@ -69,6 +72,10 @@ def sample_table(lake: Lake) -> Table:
 
 
 def trip_sample(trips: DataFrame, seed: int, one_in: int = 100) -> DataFrame:
-    """A repeatable sample that covers every provider and date. Weighted sums over it are unbiased."""
-    rows = trips.select("provider", trip_date(), "pickup_datetime", *ROUTE, "trip_distance", "fare_amount")
-    return stratified_sample(rows, ["provider", "trip_date"], one_in, seed)
+    """A repeatable sample that covers every provider and date. Weighted sums over it are unbiased.
+
+    The trips need a `source_row` that tells copies apart, as `dataset.read_numbered_trips` gives them.
+    """
+    columns = ("pickup_datetime", *ROUTE, "trip_distance", "fare_amount", "source_row")
+    rows = trips.select("provider", trip_date(), *columns)
+    return stratified_sample(rows, ["provider", "trip_date"], one_in, seed).drop("source_row")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from triplake.sketches import estimates
-from triplake.sources.dataset import read_trips
+from triplake.sources.dataset import read_numbered_trips, read_trips
 from triplake.sources.lake import Lake
 
 
@@ -27,5 +27,5 @@ def approx_heavy_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stratified_trip_sample(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
     """Draw and store a weighted one-percent sample of each provider's trips on each date."""
     sample = estimates.sample_table(Lake.scratch(spark))
-    sample.overwrite(estimates.trip_sample(read_trips(spark, data_dir), seed))
+    sample.overwrite(estimates.trip_sample(read_numbered_trips(spark, data_dir), seed))
     return sample.read()
