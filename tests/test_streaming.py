@@ -7,18 +7,21 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.checking import assert_same_rows, file_states, rows_of, run_sql
-from tests.records import FEBRUARY, JANUARY, MARCH, app, at, deliver, frame, metered
+from tests.records import APRIL, FEBRUARY, JANUARY, MARCH, app, at, deliver, frame, metered
 from triplake import APP, METERED
 from triplake.operators.cleaning import MissingColumnsError
-from triplake.plans.gold import RIDES_PER_HOUR
-from triplake.sources.dataset import monthly_sources, read_feeds
-from triplake.sources.landing import land
+from triplake.operators.totals import as_totals
+from triplake.plans.gold import RIDES_PER_HOUR, ROLLUPS, SecondWriterError
+from triplake.plans.incremental import load_month, replace_month
+from triplake.sources.dataset import monthly_sources, read_feeds, read_trips
+from triplake.sources.landing import land, land_again
 from triplake.sources.table import Table, UnfinishedTableError
 from triplake.sql_checks import load_sql
-from triplake.streaming import lateness, raw_streams, reversals, rollups, silver, spells
+from triplake.streaming import gold, lateness, raw_streams, reversals, rollups, silver, spells
 from triplake.streaming.jobs import STREAM_JOBS
+from triplake.streaming.raw_streams import ChangedFileError
 from triplake.streaming.replay import catch_up
-from triplake.streaming.sinks import checkpoint_path
+from triplake.streaming.sinks import FirstSeenSink
 
 # How to read each job's result, and the SQL that it must equal.
 RESULTS = {
@@ -35,12 +38,12 @@ RESULTS = {
 
 def forget_commit(lake, job, batch_id):
     """Leave the checkpoint as if the job had died after writing the batch but before recording that."""
-    commits = Path(checkpoint_path(lake, job), "commits")
+    commits = Path(lake.checkpoint(job), "commits")
     (commits / str(batch_id)).unlink()
     (commits / f".{batch_id}.crc").unlink(missing_ok=True)
 
 
-@pytest.mark.parametrize("job", STREAM_JOBS)
+@pytest.mark.parametrize("job", RESULTS)
 def test_other_batching_and_a_replayed_batch_give_the_same_result(spark, lake, awkward_dir, job):
     read_result, sql = RESULTS[job]
     months = list(monthly_sources(spark, read_feeds(spark, awkward_dir)).values())
@@ -52,7 +55,7 @@ def test_other_batching_and_a_replayed_batch_give_the_same_result(spark, lake, a
     forget_commit(lake, job, 1)
     catch_up(lake, STREAM_JOBS[job])
 
-    assert Path(checkpoint_path(lake, job), "commits", "1").exists()
+    assert Path(lake.checkpoint(job), "commits", "1").exists()
     assert_same_rows(read_result(lake), run_sql(awkward_dir, load_sql("streaming", sql)))
 
 
@@ -63,7 +66,7 @@ def test_a_late_trip_joins_two_spells_once_even_if_the_job_dies_while_swapping_f
     catch_up(lake, spells.zone_busy_spells)
     assert spells.read_zone_busy_spells(lake).count() == 2
 
-    def die_with_the_old_files_gone(table, *_):
+    def die_with_the_old_files_gone(table, *_, **__):
         for file in file_states(table.path):
             Path(file).unlink()
         raise ConnectionError("the cluster went away")
@@ -94,7 +97,7 @@ def test_a_large_backlog_is_taken_in_several_batches(lake, monkeypatch):
     deliver(lake, APP, FEBRUARY, [app(fare=30.0)])
     catch_up(lake, rollups.rides_per_hour)
 
-    assert Path(checkpoint_path(lake, "rides_per_hour"), "commits", "1").exists()
+    assert Path(lake.checkpoint("rides_per_hour"), "commits", "1").exists()
     assert rows_of(RIDES_PER_HOUR.read(lake).select("ride_count", "avg_fare")) == [(2, 20.0)]
 
 
@@ -105,6 +108,101 @@ def test_a_stream_refuses_a_file_that_lacks_a_column(spark, lake):
         catch_up(lake, silver.silver_trips)
 
 
+def test_a_stream_refuses_a_retyped_column_by_name_but_reads_a_narrower_one(spark, lake):
+    records = frame(spark, "metered_trips", [metered()])
+    lake.raw("metered_2024_01").overwrite(records.withColumn("passenger_count", records.passenger_count.cast("int")))
+    catch_up(lake, silver.silver_trips)
+    assert silver.read_silver_trips(lake).count() == 1
+
+    lake.raw("metered_2024_02").overwrite(frame(spark, "metered_incoming", [metered()]))
+    with pytest.raises(ChangedFileError, match="metered_2024_02 has passenger_count as double"):
+        catch_up(lake, silver.silver_trips)
+
+
+@pytest.mark.parametrize("job", RESULTS)
+def test_a_stream_refuses_a_month_that_was_replaced_after_it_was_read(spark, lake, job):
+    feed, record = (APP, app()) if job == "late_trips" else (METERED, metered())
+    deliver(lake, feed, JANUARY, [record] * 3)
+    catch_up(lake, STREAM_JOBS[job])
+    land_again(lake, feed, JANUARY, frame(spark, f"{feed.name}_trips", [record] * 2))
+
+    with pytest.raises(ChangedFileError, match=f"{feed.name}_2024_01 changed"):
+        catch_up(lake, STREAM_JOBS[job])
+
+
+def test_a_running_stream_stops_at_a_replaced_month_and_starts_afresh_without_its_progress(spark, lake, tmp_path):
+    deliver(lake, APP, JANUARY, [app()] * 3)
+    catch_up(lake, silver.silver_trips)
+    deliver(lake, APP, FEBRUARY, [app()])
+    catch_up(lake, silver.silver_trips)
+    already_set_up = silver.silver_trips(lake)
+    land_again(lake, APP, JANUARY, frame(spark, "app_trips", [app()] * 2))
+    with pytest.raises(StreamingQueryException, match="app_2024_01 changed"):
+        catch_up(lake, lambda _: already_set_up)
+
+    Path(lake.checkpoint("silver_trips")).rename(tmp_path / "old_progress")
+    catch_up(lake, silver.silver_trips)
+    assert silver.read_silver_trips(lake).count() == 3
+
+
+def test_gold_has_one_writer(spark, lake, tmp_path):
+    deliver(lake, APP, JANUARY, [app()] * 3)
+    catch_up(lake, rollups.rides_per_hour)
+    streamed = file_states(lake.root)
+    with pytest.raises(SecondWriterError, match="the stream rides_per_hour"):
+        replace_month(lake, APP, JANUARY, frame(spark, "app_trips", [app()] * 2))
+    assert file_states(lake.root) == streamed
+
+    Path(lake.checkpoint("rides_per_hour")).rename(tmp_path / "old_progress")
+    load_month(lake, JANUARY)
+    for job in (rollups.rides_per_hour, gold.gold_tables):
+        with pytest.raises(SecondWriterError, match="batch loads"):
+            catch_up(lake, job)
+
+
+def test_a_republished_file_is_taken_back_once_without_reading_the_others(spark, lake, monkeypatch):
+    deliver(lake, APP, JANUARY, [app()])
+    deliver(lake, METERED, JANUARY, [metered(), metered("2009-01-01 00:10", route=(8, 9))])
+    deliver(lake, METERED, FEBRUARY, [metered("2024-02-10 09:00")])
+    catch_up(lake, gold.gold_tables)
+
+    # Each part of the new file comes in a batch of its own, and the unchanged file is unreadable meanwhile.
+    monkeypatch.setattr(raw_streams, "MAX_BATCH_BYTES", 1)
+    land_again(lake, METERED, FEBRUARY, frame(spark, "metered_trips", [metered(fare=0.0)]).coalesce(1))
+    land_again(lake, METERED, JANUARY, frame(spark, "metered_trips", [metered(fare=20.0)] * 2).repartition(2))
+    unchanged = {Path(file): Path(file).read_bytes() for file in file_states(lake.raw("app_2024_01").path)}
+    for file, content in unchanged.items():
+        file.write_bytes(bytes(len(content)))
+    catch_up(lake, gold.gold_tables)
+    forget_commit(
+        lake, gold.JOB, max(int(file.name) for file in Path(lake.checkpoint(gold.JOB)).glob("commits/[0-9]*"))
+    )
+    catch_up(lake, gold.gold_tables)
+    for file, content in unchanged.items():
+        file.write_bytes(content)
+
+    for rollup in ROLLUPS:
+        assert_same_rows(rollup.read(lake), rollup.compute(as_totals(read_trips(spark, lake.root))).drop("trip_month"))
+
+
+@pytest.mark.parametrize("job", ["distinct_trips", "fare_reversals"])
+def test_late_rows_are_compared_with_their_own_trips_and_not_with_their_whole_days(lake, monkeypatch, job):
+    def trip(day, minute=0, **details):
+        return metered(datetime(2024, 1, 1, 8, minute) + timedelta(days=day), **details)
+
+    for month, days in ((JANUARY, range(31)), (FEBRUARY, range(31, 60)), (MARCH, range(60, 91))):
+        deliver(lake, METERED, month, [trip(day, minute) for day in days for minute in range(20)])
+    catch_up(lake, STREAM_JOBS[job])
+
+    compared, store = [], FirstSeenSink.__call__
+    monkeypatch.setattr(FirstSeenSink, "__call__", lambda *given: compared.append(store(*given)) or compared[-1])
+    deliver(lake, METERED, APRIL, [*map(trip, range(92)), trip(0, fare=-10.0)])
+    catch_up(lake, STREAM_JOBS[job])
+
+    assert [rows.count() for rows in compared] == [91]
+    assert RESULTS[job][0](lake).count() == {"distinct_trips": 91 * 20 + 1, "fare_reversals": 1}[job]
+
+
 def test_a_landing_that_died_after_writing_its_rows_is_not_streamed_twice(spark, lake):
     lake.raw("app_2024_01").overwrite(frame(spark, "app_trips", [app()]), finish=False)
     with pytest.raises(UnfinishedTableError, match="app_2024_01"):

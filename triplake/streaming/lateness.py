@@ -10,8 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from triplake.concurrency import map_concurrently
 from triplake.feeds import APP
 from triplake.functions.trips import trip_date
+from triplake.operators.cleaning import union_all
 from triplake.plans.silver import silver_rows
 from triplake.sources.lake import Lake
 from triplake.sources.table import Table
@@ -19,11 +21,12 @@ from triplake.streaming.raw_streams import raw_stream
 from triplake.streaming.sinks import append_batch, job_writer, with_batch_id
 
 ALLOWED_LATENESS = timedelta(hours=48)
+DESTINATIONS = {"accepted": "outcome = 'accepted'", "diverted": "outcome != 'accepted'"}
 
 
 def trips_table(lake: Lake, destination: str) -> Table:
     """The table of `accepted` trips, or the side table of `diverted` ones."""
-    return _both_tables(lake).partition((destination,))
+    return lake.table("lateness", destination, partition_by=("batch_id",))
 
 
 def late_trips(lake: Lake) -> DataStreamWriter:
@@ -32,20 +35,25 @@ def late_trips(lake: Lake) -> DataStreamWriter:
     A trip is future if it is dated after its file's month. It is late if it was picked up more than 48
     hours before the latest pickup accepted from the files that came earlier. That pickup is looked up
     in the stored summary, so it survives a restart. Files that arrive together are taken oldest first.
-    A batch is read twice, however many files it holds: for their cutoffs, and to fill both tables.
+    A batch is never cut by size, since a file's cutoff needs the whole of the files before it; no trip is shuffled.
     """
-    trips = silver_rows(raw_stream(lake, APP), APP)
+    trips = silver_rows(raw_stream(lake, APP, limit_batches=False), APP)
     trips = trips.withColumn("is_future", trip_date() > F.last_day("file_month"))
     _create_missing_tables(lake, trips)
 
     def sort_batch(batch: DataFrame, batch_id: int) -> None:
         earlier = _summary_table(lake).read().where(F.col("batch_id") < batch_id)
         cutoff = _cutoff(with_batch_id(batch, batch_id), earlier)
-        append_batch(_both_tables(lake), _judged(batch, cutoff), batch_id)
-        stored = _both_tables(lake).read().where(F.col("batch_id") == batch_id)
+
+        def store(destination: str) -> DataFrame:
+            table = trips_table(lake, destination)
+            append_batch(table, _judged(batch, cutoff).where(DESTINATIONS[destination]), batch_id)
+            return table.read().where(F.col("batch_id") == batch_id)
+
+        stored = union_all(map_concurrently(lake.spark, store, DESTINATIONS))
         append_batch(_summary_table(lake), _summarised(stored), batch_id)
 
-    return job_writer(lake, "late_trips", trips).foreachBatch(sort_batch)
+    return job_writer(lake, "late_trips", trips, sort_batch, [APP])
 
 
 def read_late_trips(lake: Lake) -> DataFrame:
@@ -58,19 +66,14 @@ def read_late_trips(lake: Lake) -> DataFrame:
     )
 
 
-def _both_tables(lake: Lake) -> Table:
-    return lake.table("lateness", "trips", partition_by=("destination", "batch_id"))
-
-
 def _summary_table(lake: Lake) -> Table:
     return lake.table("lateness", "summary", partition_by=("batch_id",))
 
 
 def _create_missing_tables(lake: Lake, trips: DataFrame) -> None:
     stored = with_batch_id(_judged(trips, cutoff=F.lit(None)), 0)
-    _both_tables(lake).create_if_missing(stored.schema)
-    for destination in ("accepted", "diverted"):
-        trips_table(lake, destination).create_if_missing(stored.drop("destination").schema)
+    for destination in DESTINATIONS:
+        trips_table(lake, destination).create_if_missing(stored.schema)
     _summary_table(lake).create_if_missing(with_batch_id(_summarised(stored), 0).schema)
 
 
@@ -101,7 +104,6 @@ def _judged(trips: DataFrame, cutoff: Column) -> DataFrame:
     return (
         trips.withColumn("cutoff", cutoff.cast("timestamp_ntz"))
         .withColumn("outcome", outcome.otherwise("accepted"))
-        .withColumn("destination", F.expr("IF(outcome = 'accepted', 'accepted', 'diverted')"))
         .drop("is_future")
     )
 

@@ -4,13 +4,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from triplake.feeds import APP, FEEDS, METERED, Feed
-from triplake.operators.cleaning import conform
-from triplake.plans.gold import RIDES_PER_HOUR
-from triplake.sources.dataset import read_feeds
+from triplake.feeds import APP, FEEDS, METERED, ROUTE, Feed
+from triplake.operators.cleaning import conform, union_all
+from triplake.plans.gold import RIDES_PER_HOUR, ROLLUPS
+from triplake.sources.dataset import file_months, read_feeds, read_table, rows_of_month
 from triplake.sources.lake import Lake
-from triplake.streaming import lateness, reversals, rollups, silver, spells
-from triplake.streaming.replay import StreamJob, replay
+from triplake.sources.landing import land_again
+from triplake.streaming import gold, lateness, reversals, rollups, silver, spells
+from triplake.streaming.replay import StreamJob, catch_up, replay
 
 
 def _replayed(
@@ -41,6 +42,26 @@ def stream_rides_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return RIDES_PER_HOUR.read(_replayed(rollups.rides_per_hour, spark, data_dir))
 
 
+def stream_republished_files(spark: SparkSession, data_dir: str, deliveries: int = 2) -> DataFrame:
+    """The rows of all four gold tables, kept by a stream in which `metered_restated` replaces counted files."""
+    lake = _replayed(gold.gold_tables, spark, data_dir)
+    restated = conform(read_table(spark, data_dir, "metered_restated"), METERED)
+    months = file_months(restated)
+    for _ in range(deliveries):
+        for month in months:
+            land_again(lake, METERED, month, rows_of_month(restated, month))
+        catch_up(lake, gold.gold_tables)
+    tables = [
+        each.read(lake).selectExpr(
+            f"'{each.name}' AS table_name", *each.keys, f"{each.rides_column} AS rides", "avg_fare"
+        )
+        for each in ROLLUPS
+    ]
+    return union_all(tables, fill_missing=True).select(
+        "table_name", "provider", "trip_date", "pickup_hour", "pickup_day_of_week", *ROUTE, "rides", "avg_fare"
+    )
+
+
 def stream_top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The board of each date's ten busiest routes."""
     return rollups.read_daily_top_routes(_replayed(rollups.daily_top_routes, spark, data_dir))

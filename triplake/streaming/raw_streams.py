@@ -1,15 +1,25 @@
 """The raw zone as file streams.
 
-Streams see a raw file as an addition. They don't follow `plans.incremental.replace_month`, which
-would look to them like a second delivery of the month.
+To a stream, a replaced file looks like a second delivery of its month. The job `gold_tables` takes the old
+version back. Every other job remembers which versions it has read, and refuses to go on once one has changed.
 """
 
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from triplake.feeds import FEEDS, Feed
 from triplake.operators.cleaning import clean, require_columns, union_all
 from triplake.sources.lake import Lake
-from triplake.sources.raw_zone import half_landed_files, month_of_scanned_file, monthly_file_glob, monthly_files
+from triplake.sources.raw_zone import (
+    MonthlyFile,
+    half_landed_files,
+    month_of_scanned_file,
+    monthly_file_glob,
+    monthly_files,
+)
+from triplake.sources.storage import StoragePath
 from triplake.sources.table import UnfinishedTableError
 
 # By default Spark ignores a file whose modification time is a week behind the newest one seen.
@@ -18,29 +28,63 @@ ANY_FILE_AGE = "36500d"
 # The most that a batch takes from one feed, so that a failure in a long backlog loses little work.
 MAX_BATCH_BYTES = 2**40
 
+# The stored types that the Parquet reader converts to a declared one by itself.
+WIDENINGS = {("int", "bigint"), ("int", "double"), ("float", "double")}
+
+
+class ChangedFileError(ValueError):
+    """A raw file is not what a stream expects: it was replaced after being read, or a column has another type."""
+
 
-def raw_stream(lake: Lake, feed: Feed, limit_batches: bool = False, **extra_columns: str) -> DataFrame:
+def raw_stream(
+    lake: Lake, feed: Feed, limit_batches: bool = True, skip_replaced: bool = False, **extra_columns: str
+) -> DataFrame:
     """The feed's raw records as they land: its needed columns, `extra_columns` (name=type) and `file_month`.
 
-    The files there so far are checked first. A stream would read a missing column as nulls, and the
-    rows of a half-landed file a second time once it is landed again.
+    The files there so far are checked first. A stream would read a missing column as nulls, and fail
+    in mid-batch on a column of another type. With `skip_replaced`, a replayed batch goes without the rows
+    of a file that has been replaced since.
     """
-    if torn := half_landed_files(lake, feed):
-        raise UnfinishedTableError(f"Landing {', '.join(file.name for file in torn)} didn't finish; land it again")
     columns = {**feed.needed_columns, **extra_columns}
-    for file in monthly_files(lake, feed):
-        require_columns(file.table.read(), columns, file.table.path)
+    for file in whole_files(lake, [feed]):
+        rows = file.table.read()
+        require_columns(rows, columns, file.table.path)
+        for name, found in rows.dtypes:
+            if (declared := columns.get(name.lower(), found)) != found and (found, declared) not in WIDENINGS:
+                raise ChangedFileError(f"{file.name} has {name} as {found}, not {declared}; land it with --conform")
     schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
     reader = lake.spark.readStream.schema(schema).option("maxFileAge", ANY_FILE_AGE)
     if limit_batches:
         reader = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
-    return reader.parquet(monthly_file_glob(lake, feed)).withColumn("file_month", month_of_scanned_file())
+    rows = reader.option("ignoreMissingFiles", skip_replaced).parquet(monthly_file_glob(lake, feed))
+    return rows.withColumn("file_month", month_of_scanned_file())
 
 
-def trip_stream(lake: Lake, limit_batches: bool = True) -> DataFrame:
+def trip_stream(lake: Lake, skip_replaced: bool = False) -> DataFrame:
     """The clean trips of all feeds, by the same rules as in batch.
 
     There is no watermark. Trips arrive weeks late and some clocks run years ahead, so one would
     drop good trips.
     """
-    return union_all(clean(raw_stream(lake, feed, limit_batches), feed, keep=["file_month"]) for feed in FEEDS)
+    streams = {feed: raw_stream(lake, feed, skip_replaced=skip_replaced) for feed in FEEDS}
+    return union_all(clean(raw, feed, keep=["file_month"]) for feed, raw in streams.items())
+
+
+def whole_files(lake: Lake, feeds: Sequence[Feed] = FEEDS) -> list[MonthlyFile]:
+    """The landed files. Raises if one is half landed, whose rows a stream would read again when it lands anew."""
+    if torn := [file.name for feed in feeds for file in half_landed_files(lake, feed)]:
+        raise UnfinishedTableError(f"Landing {', '.join(torn)} didn't finish; land it again")
+    return [file for feed in feeds for file in monthly_files(lake, feed)]
+
+
+def require_files_unchanged(lake: Lake, job: str, files: Sequence[MonthlyFile], remember: bool = False) -> None:
+    """Raise if the job has seen another version of one of these files. With `remember`, it is about to read them."""
+    record = StoragePath(lake.spark, f"{lake.checkpoint(job)}/file_versions.json")
+    seen, versions = json.loads(record.read_text() or "{}"), {file.name: file.table.version() for file in files}
+    if changed := [name for name, version in versions.items() if seen.get(name, version) != version]:
+        raise ChangedFileError(
+            f"{', '.join(changed)} changed after the stream {job} read it, and would count twice. "
+            f"To build the job's tables anew, move {lake.checkpoint(job)} away"
+        )
+    if remember and versions.keys() - seen.keys():
+        record.write_text(json.dumps(seen | versions))

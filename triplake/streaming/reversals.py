@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from triplake.feeds import METERED
+from triplake.operators.lookup import join_lookup
 from triplake.quality.billing import REVERSAL_KEY, fare_entries
 from triplake.sources.lake import Lake
 from triplake.sources.table import Table
@@ -27,21 +28,20 @@ def fare_reversals(lake: Lake) -> DataStreamWriter:
     A fare's alert belongs to the later of its two batches, so it can't be raised twice.
     """
     entries = fare_entries(raw_stream(lake, METERED, vendorid="bigint"), keep=["file_month"])
-    memory, alerts = FirstSeenSink(lake, "alerts", "fare_entries"), _alert_table(lake)
+    memory, alerts = FirstSeenSink(lake, "fare_reversals", "alerts", "fare_entries"), _alert_table(lake)
+    memory.create_if_missing(entries)
     alerts.create_if_missing(with_batch_id(_as_alerts(entries), 0).schema)
 
     def raise_alerts(batch: DataFrame, batch_id: int) -> None:
-        memory(batch, batch_id)
-        new_entries = memory.table.read().where(F.col("batch_id") == batch_id)
-        completed = (
-            memory.stored_on_dates_of(new_entries)
-            .groupBy(*REVERSAL_KEY)
-            .agg(F.count("*").alias("halves"), F.max("batch_id").alias("completed_in"))
-            .where((F.col("halves") == 2) & (F.col("completed_in") == batch_id))
-        )
-        append_batch(alerts, _as_alerts(completed), batch_id)
-
-    return job_writer(lake, "fare_reversals", entries).foreachBatch(raise_alerts)
+        earlier = memory(batch, batch_id)
+        halves = earlier.unionByName(memory.table.read().where(F.col("batch_id") == batch_id))
+        halves = halves.withColumn("key", F.struct(*REVERSAL_KEY))
+        # Reversals are few, so charges are looked up in them without being shuffled.
+        voids = halves.where("NOT is_charge").selectExpr("key", "batch_id AS reversed_in")
+        voided = join_lookup(halves.where("is_charge"), voids, ["key"])
+        append_batch(alerts, _as_alerts(voided.where(F.greatest("batch_id", "reversed_in") == batch_id)), batch_id)
+
+    return job_writer(lake, memory.job, entries, raise_alerts, [METERED])
 
 
 def read_fare_reversals(lake: Lake) -> DataFrame:

@@ -14,7 +14,8 @@ from triplake.functions import clock
 from triplake.functions.trips import busiest_route_first, trip_date
 from triplake.operators.ranking import top_per_group
 from triplake.operators.totals import as_totals
-from triplake.plans.gold import RIDES_PER_HOUR
+from triplake.plans.gold import RIDES_PER_HOUR, require_sole_writer
+from triplake.session import STATE_SETTINGS, set_unless_chosen
 from triplake.sources.lake import Lake
 from triplake.sources.table import Table
 from triplake.streaming.raw_streams import trip_stream
@@ -22,12 +23,14 @@ from triplake.streaming.sinks import Merge, MergingSink, job_writer, upsert
 
 
 def _keep_current(lake: Lake, job: str, totals: DataFrame, table: Table, merge: Merge) -> DataStreamWriter:
+    set_unless_chosen(lake.spark, STATE_SETTINGS)
     table.create_if_missing(totals.schema)
-    return job_writer(lake, job, totals).outputMode("update").foreachBatch(MergingSink(lake, job, table, merge))
+    return job_writer(lake, job, totals, MergingSink(lake, job, table, merge)).outputMode("update")
 
 
 def rides_per_hour(lake: Lake) -> DataStreamWriter:
     """Keep the hourly gold table current, by the same definition as the batch job, which it replaces."""
+    require_sole_writer(lake, "rides_per_hour")
     hours = RIDES_PER_HOUR.compute(as_totals(trip_stream(lake)))
     return _keep_current(lake, "rides_per_hour", hours, RIDES_PER_HOUR.table(lake), upsert(RIDES_PER_HOUR.keys))
 

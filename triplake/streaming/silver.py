@@ -1,28 +1,26 @@
 """Streams that pass trips on: every clean trip, or each distinct trip once."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from triplake.feeds import ROUTE, TIMES, TRIP_COLUMNS
+from triplake.feeds import TRIP_COLUMNS, TRIP_IDENTITY
 from triplake.sources.lake import Lake
 from triplake.sources.table import Table
 from triplake.streaming.raw_streams import trip_stream
-from triplake.streaming.sinks import FirstSeenSink, job_writer
-
-# Trips that agree in these columns are the same trip, whatever their tips or files.
-TRIP_IDENTITY = ("provider", *TIMES, *ROUTE, "trip_distance", "fare_amount")
+from triplake.streaming.sinks import FirstSeenSink, append_batch, job_writer, with_batch_id
 
 
 def _trips_table(lake: Lake) -> Table:
-    return lake.table("silver", "trips", partition_by=("file_month",))
+    return lake.table("silver", "trips", partition_by=("batch_id", "file_month"))
 
 
 def silver_trips(lake: Lake) -> DataStreamWriter:
-    """Append all feeds' clean trips to `silver/trips`. The file sink's own log makes that exactly once."""
+    """Append all feeds' clean trips to `silver/trips`, exactly once."""
     table, trips = _trips_table(lake), trip_stream(lake).select(*TRIP_COLUMNS, "file_month")
-    table.create_if_missing(trips.schema)
-    writer = job_writer(lake, "silver_trips", trips)
-    return writer.format("parquet").partitionBy(*table.partition_by).option("path", table.path)
+    table.create_if_missing(with_batch_id(trips, 0).schema)
+    return job_writer(lake, "silver_trips", trips, partial(append_batch, table))
 
 
 def read_silver_trips(lake: Lake) -> DataFrame:
@@ -30,18 +28,14 @@ def read_silver_trips(lake: Lake) -> DataFrame:
 
 
 def _distinct_trips_sink(lake: Lake) -> FirstSeenSink:
-    return FirstSeenSink(lake, "silver", "distinct_trips")
+    return FirstSeenSink(lake, "distinct_trips", "silver", "distinct_trips")
 
 
 def distinct_trips(lake: Lake) -> DataStreamWriter:
-    """Append each clean trip to `silver/distinct_trips` once, however much later it is sent again.
-
-    A backlog is taken in one batch, since every batch of a split month would read the earlier ones again.
-    """
-    sink = _distinct_trips_sink(lake)
-    trips = trip_stream(lake, limit_batches=False).select(*TRIP_IDENTITY, "file_month")
+    """Append each clean trip to `silver/distinct_trips` once, however much later it is sent again."""
+    sink, trips = _distinct_trips_sink(lake), trip_stream(lake).select(*TRIP_IDENTITY, "file_month")
     sink.create_if_missing(trips)
-    return job_writer(lake, "distinct_trips", trips).foreachBatch(sink)
+    return job_writer(lake, sink.job, trips, sink)
 
 
 def read_distinct_trips(lake: Lake) -> DataFrame:

@@ -3,28 +3,41 @@
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from triplake.feeds import FEEDS, ROUTE, TIMES, Feed
 from triplake.functions.trips import trip_date, trip_month
+from triplake.operators.lookup import as_lookup
 from triplake.sources.lake import Lake
 from triplake.sources.table import Partition, Table
+from triplake.streaming.raw_streams import require_files_unchanged, whole_files
 
+Sink = Callable[[DataFrame, int], object]
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 STRAY_FOLDER = "stray"
 
 
-def checkpoint_path(lake: Lake, job: str) -> str:
-    """Where a job saves its progress. It lies in the lake, so any cluster can take the job over."""
-    return lake.path("checkpoints", job)
+def job_writer(lake: Lake, job: str, stream: DataFrame, sink: Sink, feeds: Sequence[Feed] = FEEDS) -> DataStreamWriter:
+    """A writer that resumes from the job's saved progress, and stops rather than count a replaced file again."""
+    require_files_unchanged(lake, job, whole_files(lake, feeds))
 
+    def checked_sink(batch: DataFrame, batch_id: int) -> None:
+        require_files_unchanged(lake, job, whole_files(lake, feeds), remember=True)
+        sink(batch, batch_id)
 
-def job_writer(lake: Lake, job: str, stream: DataFrame) -> DataStreamWriter:
-    """A writer that resumes from the job's saved progress."""
-    return stream.writeStream.option("checkpointLocation", checkpoint_path(lake, job))
+    return stream.writeStream.option("checkpointLocation", lake.checkpoint(job)).foreachBatch(checked_sink)
+
+
+def working_table(lake: Lake, job: str, name: str, partition_by: tuple[str, ...] = ()) -> Table:
+    """A table that belongs to a job's progress, and is kept with it."""
+    return Table(lake.spark, f"{lake.checkpoint(job)}/{name}", partition_by)
 
 
 @dataclass(frozen=True)
@@ -54,7 +67,7 @@ class MergingSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         # Storing the changes reads the whole batch, even on a replay, as Spark needs to commit its state.
         # It also moves the merge out of the stream's session, where adaptive execution may be switched off.
-        stored_changes, journal = self._working_table("changes"), self._working_table("journal")
+        stored_changes, journal = (working_table(self.lake, self.job, name) for name in ("changes", "journal"))
         stored_changes.overwrite(self.prepare(batch) if self.prepare else batch)
         changes = stored_changes.read()
         if batch_id == 0:
@@ -68,10 +81,7 @@ class MergingSink:
             journal.overwrite(self._merged(stored, changes))
             journal.write_note(entry, json.dumps(partitions))
         journalled = [tuple(partition) for partition in json.loads(journal.read_note(entry))]
-        self.table.replace_partitions(journal.read(), journalled)
-
-    def _working_table(self, name: str) -> Table:
-        return Table(self.lake.spark, f"{checkpoint_path(self.lake, self.job)}/{name}")
+        self.table.replace_partitions(journal.read(), journalled, are_stored=True)
 
     def _merged(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         return self.merge(stored, changes).hint("rebalance", *self.table.partition_by)
@@ -87,8 +97,14 @@ def with_batch_id(rows: DataFrame, batch_id: int) -> DataFrame:
 
 
 def append_batch(table: Table, rows: DataFrame, batch_id: int) -> int:
-    """Append to a table partitioned by `batch_id`. A replay replaces its own earlier attempt."""
-    return table.replace_partitions(with_batch_id(rows, batch_id), [])
+    """Write a batch's folder in a table that is partitioned first by `batch_id`.
+
+    A replay replaces its own earlier attempt, and a job's first batch starts the table afresh.
+    """
+    if batch_id == 0 and table.partitions():
+        table.overwrite(with_batch_id(rows.limit(0), 0))
+    table.create_if_missing(with_batch_id(rows, batch_id).schema)
+    return table.partition((str(batch_id),)).overwrite(rows)
 
 
 @dataclass(frozen=True)
@@ -96,36 +112,53 @@ class FirstSeenSink:
     """A `foreachBatch` function that appends each distinct row once, in the batch that first brings it.
 
     The table is its own memory, so nothing has to expire and no state store grows with the number of
-    trips. Rows must have a `pickup_datetime`, and a `file_month`, which isn't compared. A batch is
-    compared only with the stored rows of its own pickup dates, and the folders of other months aren't
-    opened. The few rows that came in another month's file share one folder, or else every task would
-    write a tiny file for every wrong clock.
+    trips. Rows must have a trip's times and route, and a `file_month`, which isn't compared. They are filed
+    by month. The few that came in another month's file share one folder, or else every task would write a
+    tiny file for every wrong clock; their `trip_date` lets Parquet skip those of other months.
     """
 
     lake: Lake
+    job: str
     layer: str
     name: str
 
     @property
     def table(self) -> Table:
-        return self.lake.table(self.layer, self.name, partition_by=("filed_under", "batch_id"))
+        return self.lake.table(self.layer, self.name, partition_by=("batch_id", "filed_under"))
 
     def create_if_missing(self, stream: DataFrame) -> None:
-        stored = stream.drop("file_month").withColumn("filed_under", F.lit(STRAY_FOLDER))
+        stored = stream.drop("file_month").select("*", trip_date(), F.lit(STRAY_FOLDER).alias("filed_under"))
         self.table.create_if_missing(with_batch_id(stored, 0).schema)
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        identity = batch.drop("file_month").columns
-        rows = batch.withColumn("is_new", F.lit(True))
-        if batch_id > 0:
-            earlier = self.stored_on_dates_of(batch).where(F.col("batch_id") < batch_id)
-            rows = rows.unionByName(earlier.select(*identity, F.lit(False).alias("is_new")), allowMissingColumns=True)
+    def __call__(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Store the batch's new rows. Returns the earlier rows that it was compared with."""
+        arrivals, seen = working_table(self.lake, self.job, "arrivals"), Observation()
+        arrivals.overwrite(batch.observe(seen, F.collect_set("file_month").alias("months")))
+        rows = arrivals.read()
+        identity, earlier = rows.drop("file_month").columns, self._earlier_like(rows, seen.get["months"], batch_id)
+        both = rows.unionByName(earlier.select(*identity, "batch_id"), allowMissingColumns=True)
         folder = F.when(F.min("file_month") == trip_month(), trip_month().cast("string")).otherwise(STRAY_FOLDER)
-        distinct = rows.groupBy(*identity).agg(F.bool_and("is_new").alias("is_new"), folder.alias("filed_under"))
-        append_batch(self.table, distinct.where("is_new").drop("is_new"), batch_id)
-
-    def stored_on_dates_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that were picked up on a date on which any of `rows` was."""
-        dates = rows.select(F.unix_date(trip_date()), trip_month().cast("string")).distinct().collect()
-        in_folders = F.col("filed_under").isin(STRAY_FOLDER, *{month for _, month in dates})
-        return self.table.read().where(in_folders & F.unix_date(trip_date()).isin([day for day, _ in dates]))
+        distinct = both.groupBy(*identity).agg(F.max("batch_id").alias("seen_in"), folder.alias("filed_under"))
+        new_rows = distinct.where("seen_in IS NULL").select(*identity, trip_date(), "filed_under")
+        append_batch(self.table, new_rows, batch_id)
+        return earlier
+
+    def _earlier_like(self, rows: DataFrame, months: Sequence[date], batch_id: int) -> DataFrame:
+        """The earlier rows that can have the times and route of one of `rows`, which came in files of `months`.
+
+        These are all that were picked up in those months, and of the rest of history only the ones that a late
+        or stray row points at. Such rows are few, so their keys filter the stored months before any shuffle.
+        """
+        stored = self.table.read().where(F.col("batch_id") < batch_id)
+        if batch_id == 0:
+            return stored
+
+        def in_months(day: Column) -> Column:
+            return reduce(or_, (day.between(F.lit(month), F.last_day(F.lit(month))) for month in months), F.lit(False))
+
+        key = F.xxhash64(*TIMES, *ROUTE).alias("key")
+        folders = F.explode(F.array(trip_month().cast("string"), F.lit(STRAY_FOLDER))).alias("filed_under")
+        sought = as_lookup(rows.where(~in_months(trip_date())).select(key, folders).distinct())
+        history = stored.where(~in_months(F.col("trip_date"))).select("*", key)
+        history = history.join(sought, sought.columns, "left_semi")
+        return stored.where(in_months(F.col("trip_date"))).unionByName(history.drop("key"))

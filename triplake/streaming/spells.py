@@ -37,7 +37,7 @@ def zone_busy_spells(lake: Lake) -> DataStreamWriter:
     table, trips = _spell_table(lake), trip_stream(lake)
     table.create_if_missing(_bursts(trips).schema)
     sink = MergingSink(lake, JOB, table, _merge, prepare=_bursts, affected=partial(_reachable_folders, table))
-    return job_writer(lake, JOB, trips.select(*ZONE, "pickup_datetime", "fare_amount")).foreachBatch(sink)
+    return job_writer(lake, JOB, trips.select(*ZONE, "pickup_datetime", "fare_amount"), sink)
 
 
 def read_zone_busy_spells(lake: Lake) -> DataFrame:
