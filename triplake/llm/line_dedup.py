@@ -48,14 +48,15 @@ def deduplicate_lines(
     pieces = staged(map_batches(ranked, partial(_digest_pieces, UNIT_ENDS[unit], by_sentence, min_chars), schema))
 
     place = F.struct(F.isnull("rank"), "rank", F.isnull("doc.doc_id"), "doc", "start")
-    earliest = (
+    earliest = staged(
         pieces.groupBy("digest")
         .agg(F.min(place).alias("first"), F.count("*").alias("count"))
         .where("count > 1")
         .select("digest", F.col("first.doc").alias("first_doc"), F.col("first.start").alias("first_start"))
     )
+    # Repeated digests grow with the corpus, so this is a shuffle join, whose hot digests adaptive execution splits.
     repeats = (
-        attach(pieces, F.col("digest"), earliest, row_bytes=128)
+        pieces.join(earliest, "digest")
         .where("doc != first_doc OR start != first_start")
         .groupBy("doc")
         .agg(F.sort_array(F.collect_set(F.struct(*PIECE))).alias("pieces"))
