@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from triplake.llm.batches import binary_array, flat_bytes, flat_words, ranges, run_bounds, scrambled
+from triplake.llm.batches import binary_array, flat_bytes, flat_words, run_bounds, scrambled
 from triplake.llm.frames import attach, with_computed
 from triplake.llm.string_kernel import FEATURE_BITS, SubsequenceKernel
 from triplake.sources.scratch import staged
@@ -181,20 +181,21 @@ def _evidence(words: _Words, is_toxic: np.ndarray) -> np.ndarray:
     text, code = _distinct_pairs(words.text, words.code)
     share = is_toxic[text].mean()
 
-    def leaning(text: np.ndarray, item: np.ndarray, items: int) -> np.ndarray:
-        hits, texts = np.bincount(item[is_toxic[text]], minlength=items), np.bincount(item, minlength=items)
+    def leaning(hits: np.ndarray, texts: np.ndarray) -> np.ndarray:
         outcomes = ((hits, texts * share), (texts - hits, texts * (1 - share)))
         ratio = sum(seen * np.log((seen + 1e-9) / (expected + 1e-9)) for seen, expected in outcomes)
         return ratio * np.sign(hits - texts * share)
 
-    evidence = leaning(text, code, len(words.vocabulary))
-    fragments = SubsequenceKernel(lengths=(5,), max_gaps=0).features(words.vocabulary)
-    fragment = np.unique(fragments.feature, return_inverse=True)[1].astype(np.int32)
-    bounds = np.searchsorted(fragments.word, np.arange(len(words.vocabulary) + 1))
-    counts = np.diff(bounds)[code]
-    occurrences = _distinct_pairs(np.repeat(text, counts), fragment[ranges(bounds[code], counts)])
-    by_fragment = leaning(*occurrences, len(fragment))
-    np.maximum.at(evidence, fragments.word, np.where(evidence[fragments.word] > 0, by_fragment[fragment], -np.inf))
+    counts = [np.bincount(codes, minlength=len(words.vocabulary)) for codes in (code[is_toxic[text]], code)]
+    evidence = leaning(*counts)
+    word, fragment, _ = SubsequenceKernel(lengths=(5,), max_gaps=0).features(words.vocabulary)
+    fragment = np.unique(fragment, return_inverse=True)[1]
+    hits, texts = (np.bincount(fragment, count[word]) for count in counts)
+    # A fragment is judged without its commonest word, or harmless words would be blamed for one insult that has it.
+    commonest = np.zeros(len(hits), int)
+    np.maximum.at(commonest, fragment, counts[0][word])
+    by_fragment = leaning(hits - commonest, texts - commonest)
+    np.maximum.at(evidence, word, np.where(evidence[word] > 0, by_fragment[fragment], -np.inf))
     return evidence
 
 
