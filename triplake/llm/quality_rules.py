@@ -40,7 +40,7 @@ def quality_verdicts(
     min_words: int = 50,
     max_repeat_percent: int = 50,
     support: float = 0.75,
-    false_alarms: float = 1e-3,
+    false_alarms: float = 1e-6,
     prior_docs: int = 100,
 ) -> DataFrame:
     """`doc_id`, the counts of its `text`, `base_failed`, `kept` and the Mahalanobis `distance` of every row.
