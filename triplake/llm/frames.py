@@ -15,7 +15,7 @@ from triplake.llm.batches import CHUNK_BYTES, slices, value_sizes
 from triplake.session import set_unless_chosen
 from triplake.sources.scratch import stage_and_measure
 
-MAX_BROADCAST_BYTES = 32 << 20
+MAX_BROADCAST_BYTES = 64 << 20
 # Python workers hold a few batches at once, outside the executor's heap.
 ARROW_BATCH_BYTES = 8 << 20
 DOCUMENT_KEY_TYPE = "struct<doc_id: long, text_hash: long>"
