@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from triplake.llm.batches import binary_array, flat_bytes, flat_words, run_bounds, scrambled
 from triplake.llm.frames import attach, with_computed
-from triplake.llm.string_kernel import FEATURE_BITS, SubsequenceKernel
+from triplake.llm.string_kernel import SubsequenceKernel
 from triplake.sources.scratch import staged
 
 TEXT_BYTES_AT_ONCE = 10 << 20
@@ -131,8 +131,13 @@ def training_sample(labelled: DataFrame, max_rows: int, max_bytes: int) -> pa.Ta
 
 
 class _Sentences(NamedTuple):
-    """The words of the toxic sentences with their sentence, how often each word stands in clean ones, and a first
-    guess at how toxic each word is."""
+    """The labelled sentences.
+
+    Attributes:
+        code, sentence: Each running word of a toxic sentence, and the number of that sentence.
+        clean_counts: How often each word of the vocabulary stands in a clean sentence.
+        evidence: A first guess at how toxic each word of the vocabulary is.
+    """
 
     code: np.ndarray
     sentence: np.ndarray
@@ -208,8 +213,7 @@ def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np
 def _fit(
     vocabulary: pa.Array, sentences: _Sentences, kernel: SubsequenceKernel, landmarks: int, cost: float
 ) -> ToxicityModel:
-    """Alternate between picking the words that matter, the worst of each toxic sentence and the worst clean ones,
-    and solving for those."""
+    """In turns, pick the worst word of each toxic sentence and the worst clean words, and solve for those."""
     clean = np.flatnonzero(sentences.clean_counts)
     margins = sentences.evidence
     negatives = np.random.default_rng(0).permutation(clean)[:MINED_PER_ROUND]
