@@ -17,7 +17,7 @@ from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -38,6 +38,7 @@ from triplake.llm.word_cache import TEXT_BYTES_AT_ONCE, WordCache, read_tokenize
 from triplake.operators.lookup import stored_lookup
 from triplake.sources.scratch import staged
 
+ORDER = ("doc_id", "payload")
 WORDS_PER_CALL = 32
 PAYLOAD_BYTES_AT_ONCE = 1 << 20
 
@@ -74,9 +75,10 @@ def write_token_files(
     shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), int(counts.sum()) // shard_tokens + 1)
     compress = partial(_compress, CanonicalCode(lengths), encoder.id_type, block_tokens, _last_ids(tokenized, shards))
     schema = "shard int, doc_id long, n_tokens long, block_tokens int, checkpoints array<long>, payload binary"
-    ordered = map_batches(tokenized, compress, schema).repartitionById(shards, "shard")
-    ordered = ordered.sortWithinPartitions("doc_id", "payload")
-    map_batches(ordered, _with_positions, f"{schema}, position long").write.parquet(f"{path}/shards")
+    coded = map_batches(tokenized, compress, schema).repartitionById(shards, "shard")
+    so_far = Window.partitionBy("shard").orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = coded.withColumn("position", F.sum("n_tokens").over(so_far) - F.col("n_tokens"))
+    placed.sortWithinPartitions("shard", *ORDER).write.parquet(f"{path}/shards")
 
     totals = spark.read.parquet(f"{path}/shards").groupBy("shard").agg(F.sum("n_tokens").alias("n_tokens"))
     totals = totals.toArrow().sort_by("shard")
@@ -186,14 +188,6 @@ def _compress(
         ]
 
 
-def _with_positions(batches: Batches) -> Iterator[list]:
-    position = 0
-    for batch in batches:
-        bounds = position + bounds_of(batch["n_tokens"].to_numpy())
-        position = bounds[-1]
-        yield [*batch.columns, bounds[:-1]]
-
-
 def _expand(code: CanonicalCode, start: int, stop: int, packed: bool, batches: Batches) -> Iterator[list]:
     for batch in chunks(batches, "payload", PAYLOAD_BYTES_AT_ONCE):
         payload, byte_bounds = flat_bytes(batch["payload"])
