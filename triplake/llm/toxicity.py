@@ -66,6 +66,8 @@ def train_toxicity(
     """
     sample = training_sample(labelled, max_rows_per_class, max_bytes_per_class)
     words, is_toxic = _Words.of(sample["text"].combine_chunks()), sample["toxic"].to_numpy()
+    # Arrow would keep what splitting the words took, while numpy needs as much again.
+    pa.default_memory_pool().release_unused()
     word_is_toxic = is_toxic[words.text]
     if word_is_toxic.all() or not word_is_toxic.any():
         return ToxicityModel(kernel, (), (), LOWEST_MARGIN)
