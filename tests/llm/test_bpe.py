@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from tests.checking import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, published, table, tokenizer_file, with_clashing_columns
-from triplake.llm import bpe
+from triplake.llm import bpe, word_cache
 from triplake.llm.queries import bpe_round_trip
 from triplake.llm.word_cache import WordCache, byte_symbols, read_tokenizer
 
@@ -48,6 +48,13 @@ def test_white_space_contractions_and_added_tokens_equal_the_library(library, ca
     assert cache.encode(pa.array(texts)).to_pylist() == [library.encode(text).ids for text in texts]
 
 
+def test_words_that_differ_only_in_their_middle_and_a_full_cache_are_encoded_rightly(library, cache, monkeypatch):
+    texts = [f" counterre{middle}volutionary" for middle in "abcabca"]
+    for max_bytes in (10**6, 10**6, 0):
+        monkeypatch.setattr(word_cache, "MAX_CACHE_BYTES", max_bytes)
+        assert cache.encode(pa.array(texts)).to_pylist() == [library.encode(text).ids for text in texts]
+
+
 @pytest.mark.parametrize("merge_count", [3, 12, 60])
 def test_backtracking_equals_merging_for_arbitrary_merge_lists(chance, merge_count):
     for _ in range(20):

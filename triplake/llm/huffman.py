@@ -6,8 +6,9 @@ import numpy as np
 
 from triplake.llm.batches import bounds_of, run_bounds
 
-# A code has to fit the four bytes from the one in which it starts, and the decoding table has 2^length rows.
+# The decoding table may have 2^length rows.
 LONGEST_SUPPORTED_CODE = 24
+LONGEST_SHORT_CODE = 15
 
 
 def code_lengths(counts: np.ndarray, max_bits: int) -> np.ndarray:
@@ -40,6 +41,7 @@ class CanonicalCode:
     def __init__(self, lengths: np.ndarray):
         self._lengths = lengths.astype(np.uint8)
         self._width = max(int(lengths.max(initial=0)), 1)
+        self._short_width = min(self._width, LONGEST_SHORT_CODE)
         used = np.flatnonzero(lengths)
         self._ids_in_order = used[np.argsort(lengths[used], kind="stable")]
         self._table_rows = 1 << (self._width - lengths[self._ids_in_order].astype(np.int64))
@@ -68,18 +70,31 @@ class CanonicalCode:
 
         No block depends on another, so all advance together, by one table lookup per id.
         """
-        padded = np.concatenate([data, np.zeros(4, np.uint8)])
-        windows = np.ndarray(len(data) + 1, ">u4", padded, strides=(1,)).astype(np.uint32)
+        words = np.pad(data, (0, -len(data) % 8 + 8)).view(">u8").astype(np.uint64)
+        table, long_code_shift = self._table
         steps = int(counts.max(initial=0))
-        entries, bits = np.empty((steps, len(counts)), np.uint32), first_bits.astype(np.int64)
+        entries, bits = np.empty((steps, len(counts)), np.uint32), first_bits.astype(np.uint64)
         for step in range(steps):
-            ahead = windows.take(bits >> 3, mode="clip") << (bits & 7).astype(np.uint32)
-            entries[step] = self._table.take(ahead >> (32 - self._width), mode="clip")
-            bits += entries[step] & 31
+            # The next 64 bits are enough for several codes.
+            if step % (64 // self._width) == 0:
+                word, used = (bits >> 6).view(np.int64), bits & 63
+                ahead = (words.take(word, mode="clip") << used) | (words[1:].take(word, mode="clip") >> (64 - used))
+            short, long = ((ahead >> (64 - width)).view(np.int64) for width in (self._short_width, self._width))
+            entries[step] = table.take(np.maximum(short, long - long_code_shift), mode="clip")
+            lengths = (entries[step] & 31).astype(np.uint64)
+            bits += lengths
+            ahead <<= lengths
         return entries.T[np.arange(steps) < counts[:, None]] >> 5
 
     @cached_property
-    def _table(self) -> np.ndarray:
-        """For every pattern of the next bits, the id whose code begins it, above five bits of its length."""
-        entries = self._ids_in_order << 5 | self._lengths[self._ids_in_order]
-        return np.repeat(entries.astype(np.uint32), self._table_rows)
+    def _table(self) -> tuple[np.ndarray, int]:
+        """For every pattern of the next bits, the id whose code begins it, above five bits of its length.
+
+        Short codes are looked up by fewer bits, so that the table fits the processor's cache. The long ones
+        follow them, moved down by the number of rows that this saves, which is returned too.
+        """
+        lengths = self._lengths[self._ids_in_order]
+        shortened = self._table_rows >> (self._width - self._short_width)
+        rows = np.where(lengths <= self._short_width, shortened, self._table_rows)
+        entries = ((self._ids_in_order << 5) | lengths).astype(np.uint32)
+        return np.repeat(entries, rows), int((self._table_rows - rows).sum())

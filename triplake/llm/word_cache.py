@@ -11,8 +11,9 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from triplake.llm.batches import binary_array, flat_bytes, flat_lists, list_array, places_in
+from triplake.llm.batches import binary_array, eight_bytes_at, flat_bytes, flat_lists, list_array, scrambled
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # The bytes with which white space can begin in UTF-8.
@@ -98,15 +99,33 @@ class WordCache:
         return is_cut
 
     def _ids_of(self, distinct: pa.BinaryArray) -> pa.ListArray:
+        """Words are found by a sorted list of their hashes, and then compared in full."""
         if self._words.nbytes + self._ids.nbytes > MAX_CACHE_BYTES:
             self._forget()
-        places = places_in(distinct, self._words)
-        if (unknown := places < 0).any():
+        hashes = _rough_hashes(distinct)
+        order, places = np.argsort(hashes), np.empty(len(distinct), np.int32)
+        slots = np.searchsorted(self._hashes, hashes[order])
+        places[order] = self._places.take(slots, mode="clip")
+        unknown = pc.not_equal(self._words.take(places), distinct).to_numpy(zero_copy_only=False)
+        if unknown.any():
             places[unknown] = len(self._words) + np.arange(unknown.sum())
-            new_words = distinct.filter(unknown)
-            self._words = pa.concat_arrays([self._words, new_words])
+            new_words, new, new_slots = distinct.filter(unknown), order[unknown[order]], slots[unknown[order]]
             self._ids = pa.concat_arrays([self._ids, self._encode_words(new_words)])
+            self._words = pa.concat_arrays([self._words, new_words])
+            self._hashes = np.insert(self._hashes, new_slots, hashes[new])
+            self._places = np.insert(self._places, new_slots, places[new])
         return self._ids.take(places)
 
     def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
+        """Keep only the empty word."""
+        self._words, self._ids = pa.array([b""]), pa.array([[]], pa.list_(pa.int32()))
+        self._hashes, self._places = np.zeros(1, np.uint64), np.zeros(1, np.int32)
+
+
+def _rough_hashes(words: pa.BinaryArray) -> np.ndarray:
+    """Of each word's length and its first and last eight bytes. Words that collide are merely encoded again."""
+    data, bounds = flat_bytes(words)
+    windows, lengths = eight_bytes_at(data), np.diff(bounds)
+    beyond_word = (8 * np.maximum(8 - lengths, 0)).astype(np.uint64)
+    first, last = (windows[starts] << beyond_word for starts in (bounds[:-1], np.maximum(bounds[:-1], bounds[1:] - 8)))
+    return scrambled(scrambled(first) + lengths.astype(np.uint64)) + last
