@@ -52,7 +52,7 @@ def test_held_out_documents_of_the_sample_corpus_are_told_apart(spark, large_sam
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in scored)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in scored)
     assert outcomes[1, 1] >= 0.9 * (outcomes[1, 1] + outcomes[1, 0])
-    assert outcomes[0, 1] <= 0.02 * outcomes[0, 0]
+    assert outcomes[0, 1] <= 0.005 * outcomes[0, 0]
 
 
 def test_gapped_and_padded_insults_are_caught_although_training_saw_none(spark, chance, model):
@@ -63,6 +63,18 @@ def test_gapped_and_padded_insults_are_caught_although_training_saw_none(spark,
     assert_same_rows(flagged, [(number,) for number in range(len(disguised))])
 
 
+def test_a_stray_word_is_excused_where_clean_texts_have_such_words_too(spark, chance):
+    def text(words, insults):
+        return " ".join([prose(chance, words), *[f"{INSULTS[0]}."] * insults])
+
+    rows = [(text(200, insults=int(number < 5)), 0) for number in range(100)] + [(text(40, 3), 1) for _ in range(60)]
+    texts = [text(400, 0), text(400, 1), text(400, 3), text(4_000, 5), text(5, 1)]
+    scored = train_toxicity(table(spark, LABELLED, rows)).score(documents(spark, texts)).orderBy("doc_id").collect()
+
+    assert [row.predicted for row in scored] == [0, 0, 1, 1, 1]
+    assert scored[0].score < scored[1].score and scored[1].worst_word is None
+
+
 def test_odd_rows_and_clashing_columns(spark, chance, model):
     long = prose(chance, 100) * 2_000
     rows = [*enumerate(ODD_TEXTS), (20, long), (None, f"{long} Blockhead!"), (21, "ignoramus"), (21, "ignoramus")]

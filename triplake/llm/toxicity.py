@@ -1,12 +1,15 @@
 """Toxicity by a support vector machine over the subsequence kernel, trained on labelled sentences.
 
-A sentence is as toxic as its worst word, and a text as its worst sentence, so length doesn't dilute an insult.
-The machine is therefore a multiple-instance one (Andrews et al., 2002): all words of clean sentences must fall
-on one side, and the worst word of each toxic sentence on the other. It is solved in the Nyström features of a
-few landmark words, which also makes the cost of scoring independent of the amount of training data.
+A sentence is as toxic as its worst word, and a text as its worst sentence. The machine is therefore a
+multiple-instance one (Andrews et al., 2002): all words of clean sentences must fall on one side, and the worst
+word of each toxic sentence on the other. It is solved in the Nyström features of a few landmark words, which
+also makes the cost of scoring independent of the amount of training data.
+
+Some harmless words are spelled like insults, and a long text is likely to hold one. Where the labels show such
+strays, the model also learns how many flagged words chance explains in a text of a given length.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import NamedTuple
 
@@ -24,6 +27,8 @@ from triplake.sources.scratch import staged
 TEXT_BYTES_AT_ONCE = 10 << 20
 # Clean words are trained to a margin of -1. Those far below it are all reported at this one.
 LOWEST_MARGIN = -1.25
+# A text whose flagged words are excused ranks between the clean ones and the toxic ones.
+STRAY_MARGIN = -0.5
 # Margins of -1 and 1 become scores of 0.05 and 0.95.
 SCORE_SLOPE = 3.0
 MINING_ROUNDS, MINED_PER_ROUND = 5, 1_000
@@ -33,12 +38,18 @@ CLEAR_EVIDENCE = 10.0
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A word's margin is `bias` plus the sum of its kernel with each landmark, times that one's coefficient."""
+    """A word's margin is `bias` plus the sum of its kernel with each landmark, times that one's coefficient.
+
+    Words are flagged from a margin of 0 on, as a share of `stray_rate` is in clean text. A text is excused if the
+    number of its flagged words is no more of a surprise at that rate than `excused_surprise`.
+    """
 
     kernel: SubsequenceKernel
     landmarks: tuple[str, ...]
     coefficients: tuple[float, ...]
     bias: float
+    stray_rate: float = 0.0
+    excused_surprise: float = -np.inf
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add `score` (0 to 1), `predicted` (1 from a score of 0.5 on) and, for those, the `worst_word`.
@@ -71,7 +82,8 @@ def train_toxicity(
     word_is_toxic = is_toxic[words.text]
     if word_is_toxic.all() or not word_is_toxic.any():
         return ToxicityModel(kernel, (), (), LOWEST_MARGIN)
-    return _fit(words.vocabulary, _labelled_sentences(words, is_toxic), kernel, landmarks, cost)
+    model = _fit(words.vocabulary, _labelled_sentences(words, is_toxic), kernel, landmarks, cost)
+    return _allowing_for_strays(model, words, is_toxic)
 
 
 class _Words(NamedTuple):
@@ -96,6 +108,11 @@ class _Words(NamedTuple):
         spelling = written.indices.to_numpy()
         return _Words(plain.dictionary, plain.indices.to_numpy()[spelling], text[begins[:-1]], final[spelling])
 
+    def counts(self, margins: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's number of flagged words and of all words, given the margins of the vocabulary."""
+        flagged = self.text[(margins >= 0)[self.code]]
+        return np.bincount(flagged, minlength=texts), np.bincount(self.text, minlength=texts)
+
 
 class _Scorer:
     def __init__(self, model: ToxicityModel):
@@ -111,11 +128,15 @@ class _Scorer:
         return bias + self._model.kernel.project(words, self._direction, floor=max(LOWEST_MARGIN - bias, 0))
 
     def score_texts(self, texts: pa.Array) -> list:
-        words = _Words.of(texts)
-        word_margins = self.margins(words.vocabulary)[words.code]
+        model, words = self._model, _Words.of(texts)
+        vocabulary_margins = self.margins(words.vocabulary)
+        word_margins = vocabulary_margins[words.code]
         worst = _highest_of_each(words.text, word_margins)
         margins, codes = np.full(len(texts), LOWEST_MARGIN), np.zeros(len(texts), np.int32)
         margins[words.text[worst]], codes[words.text[worst]] = word_margins[worst], words.code[worst]
+        flagged, lengths = words.counts(vocabulary_margins, len(texts))
+        by_chance = _surprise(flagged, model.stray_rate * lengths) <= model.excused_surprise
+        margins[by_chance] = np.minimum(margins[by_chance], STRAY_MARGIN)
         scores = 1 / (1 + np.exp(-SCORE_SLOPE * margins))
         return [scores, (scores >= 0.5).astype(np.int32), words.vocabulary.take(pa.array(codes, mask=scores < 0.5))]
 
@@ -239,6 +260,26 @@ def _fit(
     return model
 
 
+def _allowing_for_strays(model: ToxicityModel, words: _Words, is_toxic: np.ndarray) -> ToxicityModel:
+    """Excuse as little as gives the fewest errors, with both labels weighing the same.
+
+    If no clean text has a flagged word, nothing is excused, and one insult makes a text of any length toxic.
+    """
+    flagged, lengths = words.counts(_Scorer(model).margins(words.vocabulary), len(is_toxic))
+    rate = flagged[~is_toxic].sum() / lengths[~is_toxic].sum()
+    surprises, rank = np.unique(_surprise(flagged, rate * lengths)[flagged > 0], return_inverse=True)
+    gains = np.where(is_toxic, -(~is_toxic).sum(), is_toxic.sum())[flagged > 0]
+    best = np.append(0, np.cumsum(np.bincount(rank, gains))).argmax()
+    return replace(model, stray_rate=float(rate), excused_surprise=float(np.append(-np.inf, surprises)[best]))
+
+
+def _surprise(seen: np.ndarray, expected: np.ndarray) -> np.ndarray:
+    """The log-likelihood ratio that Poisson counts have a higher mean than expected."""
+    expected = np.maximum(expected, 1e-12)
+    seen = np.maximum(seen, expected)
+    return seen * np.log(seen / expected) - (seen - expected)
+
+
 def _highest_of_each(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
     """The index of the first highest value in each run of equal `groups`."""
     bounds = run_bounds(groups)
