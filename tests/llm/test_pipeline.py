@@ -54,7 +54,7 @@ def test_each_stage_acts_on_its_planted_cases_and_on_nothing_else(spark, chance,
         {"doc_id": doc, "text": text, "lang": languages.get(doc), "n_chars": len(text or "")}
         for doc, text in texts.items()
     ]
-    rows += [{"doc_id": None, "text": "no id"}] * 2
+    rows += [{"doc_id": None, "text": "no id"}] * 2 + [rows[5]]
     labels = [{"doc_id": doc, "toxic": int(doc in toxic)} for doc in texts if doc < 1_040] + [{"doc_id": 4_000}]
     folder = write_tables(tmp_path, rows, labels)
 

@@ -16,7 +16,7 @@ from tests.llm.corpus import (
     with_word,
 )
 from triplake.llm.queries import simhash_near_copies
-from triplake.llm.simhash import close_fingerprints, drop_near_copies, simhash_components
+from triplake.llm.simhash import close_fingerprints, drop_near_copies, segments_for, simhash_components
 
 
 def plain_fingerprint(text):
@@ -55,7 +55,7 @@ def test_a_text_that_drifts_word_by_word_is_linked_through_its_versions(spark, c
     assert_same_rows(simhash_components(documents(spark, rows)).drop("fingerprint"), list(components.items()))
 
 
-@pytest.mark.parametrize(("max_distance", "segments"), [(0, 2), (1, 7), (2, 4), (2, 16), (2, 32), (3, 16)])
+@pytest.mark.parametrize(("max_distance", "segments"), [(0, 2), (1, 7), (2, 4), (2, 16), (2, 32), (2, 64), (3, 16)])
 def test_the_grid_join_loses_no_link_and_invents_none(spark, chance, max_distance, segments):
     values = {0, 2**64 - 1, *(chance.getrandbits(64) for _ in range(600))}
     values |= {value ^ sum(1 << bit for bit in chance.sample(range(64), chance.randint(1, 4))) for value in values}
@@ -76,6 +76,17 @@ def test_a_dense_cluster_gives_edges_by_its_points_and_not_by_its_pairs(spark):
     assert len(edges) < 6 * len(cluster)
 
 
+def test_the_grid_gets_finer_as_the_corpus_grows():
+    assert [segments_for(points, max_distance=2) for points in (0, 10**9, 10**10, 10**11)] == [16, 16, 32, 64]
+
+
+def test_a_row_that_was_delivered_many_times_stays_once(spark, chance):
+    first, second = prose(chance, 100), prose(chance, 100)
+    rows = [(1, first)] * 500 + [(2, first)] * 500 + [(3, second), (None, second), (None, second)]
+
+    assert_same_rows(drop_near_copies(documents(spark, rows)), [(1, first), *rows[-3:]])
+
+
 def test_odd_rows_and_clashing_columns(spark, chance):
     long = prose(chance, 50_000)
     rows = [*enumerate(ODD_TEXTS), (20, long), (-5, long.upper()), (30, "two words"), (30, "two words"), (None, "one")]

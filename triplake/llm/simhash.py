@@ -11,6 +11,7 @@ To spread the join, the axes are dealt into `max_distance + 2` groups. Two close
 from collections.abc import Iterator
 from functools import partial
 from itertools import combinations, repeat
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -21,20 +22,20 @@ from pyspark.sql import functions as F
 from triplake.llm.batches import as_bytes, ranges, slices, whole_groups
 from triplake.llm.components import connected_components, merge_labels
 from triplake.llm.frames import Batches, attach, document_key, map_batches, with_computed
-from triplake.sources.scratch import staged
+from triplake.sources.scratch import stage_and_measure, staged
 
 SHINGLE_SEED = 42
-PAIRS_AT_ONCE = 1 << 20
+PAIRS_AT_ONCE = SLAB_ROWS = 1 << 20
 
 
 def simhash_components(
-    docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, segments: int = 16
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, segments: int | None = None
 ) -> DataFrame:
     """`doc_id`, `fingerprint` (64 bits in a long) and `component_id` of every row.
 
     Documents link if their fingerprints differ in at most `max_distance` bits, and `component_id` is the
     smallest `doc_id` that links lead to. `segments` doesn't change the result: more of them make cells
-    emptier and neighbours more, so 32 suits corpora beyond a billion documents.
+    emptier and neighbours more. By default it follows from the number of distinct fingerprints.
 
     Null, empty and blank texts have fingerprint 0 and link like any other. Repeated rows each come back.
     A row with a null id gets its fingerprint and a null component, and links nothing. Other columns are
@@ -43,12 +44,28 @@ def simhash_components(
     return _components(docs, shingle_words, max_distance, segments).select("doc.doc_id", "fingerprint", "component_id")
 
 
-def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, segments: int = 16) -> DataFrame:
-    """The rows, with all their columns, that `simhash_components` doesn't link to a smaller `doc_id`."""
-    copies = _components(docs, shingle_words, max_distance, segments).where("component_id < doc.doc_id")
+def drop_near_copies(
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, segments: int | None = None
+) -> DataFrame:
+    """The rows, with all their columns, that `simhash_components` doesn't link to a smaller `doc_id`.
+
+    Of rows that agree in id and text, any one stays. Rows with a null id all stay.
+    """
+    labelled = _components(docs, shingle_words, max_distance, segments).where("doc.doc_id IS NOT NULL")
+    surplus = labelled.groupBy("doc", F.expr("component_id < doc.doc_id").alias("is_copy")).count()
     rows = docs.select(document_key().alias("doc"), F.struct("*").alias("row"))
-    marked = attach(rows, F.col("doc"), copies.select("doc", "component_id"))
-    return marked.where("component_id IS NULL").select("row.*")
+    marked = attach(rows, F.col("doc"), surplus.where("is_copy OR count > 1").drop("count"))
+    repeated = marked.where("NOT is_copy").dropDuplicates(["doc"])
+    return marked.where("is_copy IS NULL").unionByName(repeated).select("row.*")
+
+
+def segments_for(points: int, max_distance: int) -> int:
+    """The fewest segments at which the fullest slab expects at most `SLAB_ROWS` of so many random fingerprints."""
+    for segments in (16, 32):
+        bits, fixed_axes = 64 // segments, 2 * (segments // (max_distance + 2))
+        if fixed_axes and points * (comb(bits, bits // 2) / 2**bits) ** fixed_axes <= SLAB_ROWS:
+            return segments
+    return 64
 
 
 def close_fingerprints(points: DataFrame, max_distance: int, segments: int) -> DataFrame:
@@ -62,7 +79,7 @@ def close_fingerprints(points: DataFrame, max_distance: int, segments: int) -> D
     return map_batches(placed.repartition("slab").sortWithinPartitions("slab"), grid.join, "node long, other long")
 
 
-def _components(docs: DataFrame, shingle_words: int, max_distance: int, segments: int) -> DataFrame:
+def _components(docs: DataFrame, shingle_words: int, max_distance: int, segments: int | None) -> DataFrame:
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
     keyed = docs.select(document_key().alias("doc"), "text")
@@ -70,7 +87,9 @@ def _components(docs: DataFrame, shingle_words: int, max_distance: int, segments
     hashed = staged(hashed.drop("text"))
     # Documents with the same fingerprint are one point, however many they are.
     points = hashed.where("doc.doc_id IS NOT NULL").groupBy("fingerprint").agg(F.min("doc.doc_id").alias("node"))
-    points = staged(points)
+    points, measured = stage_and_measure(points, count=F.count("*"))
+    if segments is None:
+        segments = segments_for(measured["count"], max_distance)
     components = connected_components(close_fingerprints(points, max_distance, segments))
     labelled = points.join(components, "node", "left").select(
         "fingerprint", F.coalesce("component_id", "node").alias("component_id")
