@@ -79,6 +79,20 @@ def test_a_reopened_index_merges_equal_levels_and_matches_across_all_batches(spa
         SuffixIndex(spark, str(tmp_path / "it's an index"), min_length=400)
 
 
+def test_a_batch_that_was_interrupted_while_being_recorded_can_be_added_again(spark, chance, tmp_path):
+    rows = list(enumerate([prose(chance, 30)] * 2))
+    index = SuffixIndex(spark, str(tmp_path), min_length=60, buckets=2)
+    index.add(index.suffixes(documents(spark, rows[:1])))
+    # A torn record, made up for the test.
+    (tmp_path / "state-000000002.json").write_text('{"min_length": 6')
+
+    index = SuffixIndex(spark, str(tmp_path), min_length=60)
+    index.add(index.suffixes(documents(spark, rows[1:])))
+    reopened = SuffixIndex(spark, str(tmp_path), min_length=60)
+    assert reopened.level_sizes == [1, 1]
+    assert_same_rows(reopened.matches().select("doc.doc_id").distinct(), [(0,), (1,)])
+
+
 def test_odd_rows_and_clashing_columns(spark, chance):
     shared, twice, long = prose(chance, 100), prose(chance, 100), prose(chance, 100_000)
     # é and ĩ end in the same byte, and ü and ö begin with the same one, so both cuts go through a character.

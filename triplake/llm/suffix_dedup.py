@@ -84,7 +84,8 @@ def _character_edge(data: Column, offset: Column, direction: int) -> Column:
 
 def _excerpts(docs: DataFrame, matches: DataFrame, window: int) -> DataFrame:
     """The bytes of each unbroken stretch of matched windows, under a number of its own."""
-    runs = matches.groupBy("doc").agg(F.collect_list(F.struct("first", "stop")).alias("runs"))
+    # Repeated rows share a key and their runs, so a set is bounded by one text however many they are.
+    runs = matches.groupBy("doc").agg(F.collect_set(F.struct("first", "stop")).alias("runs"))
     stretches = map_batches(runs, _merge_runs, f"doc {DOCUMENT_KEY_TYPE}, runs {SPANS_TYPE}")
     texts = docs.select(document_key().alias("doc"), "text")
     texts = attach(texts, F.col("doc"), stretches, row_bytes=96 + 32 * F.size("runs")).where("runs IS NOT NULL")

@@ -14,7 +14,7 @@ passage in a third of all documents weighs no more than any other.
 import json
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from functools import partial, reduce
 
 import numpy as np
@@ -44,15 +44,13 @@ class SuffixIndex:
         if min_length < 1 or depth < 1:
             raise ValueError("min_length and depth must be at least one byte")
         self._spark, self._path = spark, path
-        self._state = {
+        self._state = self._saved_state() or {
             "min_length": min_length,
             "depth": min(depth, min_length),
             "buckets": buckets or int(spark.conf.get("spark.sql.shuffle.partitions")),
             "levels": [],
             "matches": [],
         }
-        for saved in StoragePath(spark, f"{path}/state-*.json").matches()[-1:]:
-            self._state = json.loads(StoragePath(spark, saved).read_text())
         if self._state["min_length"] != min_length:
             raise ValueError(f"{path} indexes matches of {self._state['min_length']} bytes, not {min_length}")
 
@@ -103,6 +101,13 @@ class SuffixIndex:
         places = self._spark.read.schema(PLACE_SCHEMA).parquet(*folders)
         return places.select(F.struct("doc_id", "text_hash").alias("doc"), "first", "stop")
 
+    def _saved_state(self) -> dict | None:
+        """The latest state that was written to its end."""
+        for saved in reversed(StoragePath(self._spark, f"{self._path}/state-*.json").matches()):
+            with suppress(json.JSONDecodeError):
+                return json.loads(StoragePath(self._spark, saved).read_text())
+        return None
+
     def _write(self, entries: DataFrame, batches: int) -> dict:
         """Store a level. An entry's place matters only while it is the sole occurrence, so any one is kept."""
         level, buckets = {"folder": f"level-{uuid.uuid4().hex}", "batches": batches}, self._state["buckets"]
