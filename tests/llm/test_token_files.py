@@ -53,6 +53,21 @@ def test_odd_rows_are_stored_in_order_and_any_stretch_can_be_read(spark, chance,
         assert all(ids == stream[first : first + len(ids)] for first, ids in parts)
 
 
+def test_reading_a_stretch_touches_no_rows_of_other_shards(spark, chance, tmp_path):
+    rows = [(number, prose(chance, 20)) for number in range(80)]
+    write_token_files(documents(spark, rows), str(tmp_path), end_id=0)
+    files = sorted(Path(tmp_path, "shards").glob("*.parquet"))
+    wanted = pq.read_table(files.pop(3))["doc_id"].to_pylist()
+    # The damage is made up for the test: it spoils the first page of every other shard, and leaves its footer.
+    for file in files:
+        with file.open("r+b") as stream:
+            stream.write(b"PAR1" + b"\xff" * 16)
+
+    expected = [row for row in tokenized(rows, 0) if row[0] in wanted]
+    start, stop = expected[0][1], expected[-1][1] + len(expected[-1][2])
+    assert_same_rows(read_token_files(spark, str(tmp_path), start, stop), expected)
+
+
 def test_a_tokenizer_that_cannot_be_cut_into_words_gets_whole_texts(spark, tmp_path):
     rows = list(enumerate([*ODD_TEXTS, "It's A  Sentence."]))
     write_token_files(documents(spark, rows), str(tmp_path), 49_407, tokenizer_file("word_bpe_49k.json"))

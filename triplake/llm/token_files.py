@@ -17,7 +17,7 @@ from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -91,20 +91,27 @@ def read_token_files(
 ) -> DataFrame:
     """`doc_id`, `start` and `ids` of every document, where `start` counts all ids before its first one.
 
-    With `start` and an exclusive `stop`, only the ids at those positions of the corpus come back, and only
-    the blocks that hold them are decoded. `ids` is a list, or if `packed` the bytes of little-endian unsigned
-    32-bit numbers, which a data loader can use as they are.
+    With `start` and an exclusive `stop`, only the ids at those positions of the corpus come back. Only the shards
+    that hold them are read, and only their blocks are decoded. `ids` is a list, or if `packed` the bytes of
+    little-endian unsigned 32-bit numbers, which a data loader can use as they are.
     """
-    manifest = stored_lookup(spark.read.parquet(f"{path}/manifest"))
+    manifest = spark.read.parquet(f"{path}/manifest")
     code = spark.read.parquet(f"{path}/code").toArrow()
     lengths = np.bincount(code["id"].to_numpy(), code["bits"].to_numpy()).astype(np.uint8)
-    rows = spark.read.parquet(f"{path}/shards").join(manifest, "shard")
-    rows = rows.withColumn("start", F.col("shard_start") + F.col("position"))
+    rows = spark.read.parquet(f"{path}/shards").where(_in_shards_of(manifest, start, stop))
+    rows = rows.join(stored_lookup(manifest), "shard").withColumn("start", F.col("shard_start") + F.col("position"))
     rows = rows.where(F.least(F.col("start") + F.col("n_tokens"), F.lit(stop)) > F.greatest("start", F.lit(start)))
     expand = partial(_expand, CanonicalCode(lengths), start, stop, packed)
     return map_batches(rows, expand, f"doc_id long, start long, ids {'binary' if packed else 'array<int>'}")
 
 
+def _in_shards_of(manifest: DataFrame, start: int, stop: int) -> Column:
+    """A filter on a stored column, by which Parquet skips the shards that hold none of these positions."""
+    holding = (F.max(F.when(F.col("shard_start") <= position, F.col("shard"))) for position in (start, stop - 1))
+    first, last = manifest.agg(*holding).first()
+    return F.col("shard").between(first or 0, last or 0)
+
+
 class _LibraryEncoder:
     """Turns texts into their ids and the end id, packed as the narrowest unsigned type that holds them."""
 
