@@ -1,3 +1,4 @@
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -12,7 +13,7 @@ from triplake import APP, METERED
 from triplake.operators.cleaning import MissingColumnsError
 from triplake.plans.queries import land_raw_files
 from triplake.session import object_store_settings, use_object_store
-from triplake.sources.dataset import listed_sources, read_feed
+from triplake.sources.dataset import listed_sources, monthly_sources, read_feed
 from triplake.sources.landing import Source, land
 from triplake.sources.layouts import land_in_layout, landed_changes, standard_layout
 from triplake.sources.raw_zone import monthly_files, read_monthly_files
@@ -235,3 +236,24 @@ def test_scratch_space_is_machine_local_only_in_local_mode():
     assert Path(shared_folder(session_stub("local[4]", {}))).is_dir()
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session_stub("yarn", {}))
+
+
+def test_a_table_of_many_months_is_split_in_one_pass_and_not_at_all_once_landed(spark, lake):
+    records = [app(fare=float(month), file_month=date(2024, month, day)) for month in range(1, 9) for day in (1, 15)]
+    raw, rows_read = frame(spark, "app_trips", records), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    for status, passes in (("landed", 1), ("skipped", 0)):
+        by_month = monthly_sources(spark, {APP: raw.mapInArrow(counting, raw.schema)})
+        rows_read.value = 0
+        outcomes = land(lake, [source for (source,) in by_month.values()])
+        assert [outcome[:3] for outcome in outcomes] == [(f"app_2024_0{month}", status, 2) for month in range(1, 9)]
+        assert rows_read.value == passes * len(records)
+
+    march = lake.raw("app_2024_03").read()
+    assert march.dtypes == raw.dtypes
+    assert_same_rows(march, raw.where("base_passenger_fare = 3"))

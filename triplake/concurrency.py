@@ -2,6 +2,8 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -22,3 +24,14 @@ def map_concurrently(spark: SparkSession, job: Callable[[Item], Result], items:
         # Each call is wrapped anew: threads that shared one wrapper would share its mutable properties.
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in futures]
+
+
+def shared_result(job: Callable[[], Result]) -> Callable[[], Result]:
+    """A function that runs `job` when it is first called. Other callers, in any thread, wait for that result."""
+    lock, remembered = Lock(), cache(job)
+
+    def result() -> Result:
+        with lock:
+            return remembered()
+
+    return result

@@ -7,7 +7,7 @@ The root of a lake is a data folder too. Its tables are the files in its raw zon
 is made of the feed's monthly files there.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 from itertools import chain
@@ -15,18 +15,22 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triplake.concurrency import map_concurrently
+from triplake.concurrency import map_concurrently, shared_result
 from triplake.feeds import FEEDS, FEEDS_BY_NAME, TRIP_COLUMNS, Feed
 from triplake.operators.cleaning import clean, union_all
 from triplake.sources.lake import Lake
 from triplake.sources.landing import Source, UnreachableSourceError
 from triplake.sources.raw_zone import monthly_file_name, monthly_files, read_whole_records
+from triplake.sources.scratch import staged
 from triplake.sources.storage import StoragePath
 
 RawFeeds = dict[Feed, DataFrame]
 
 FEEDS_BY_TABLE = {f"{feed.name}_trips": feed for feed in FEEDS}
 
+# Writing a table costs several times as much as scanning it, so a few months are filtered out one by one.
+MAX_MONTHS_BY_FILTER = 4
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str, *from_scan: Column) -> DataFrame:
     """One of the folder's tables. Raises `UnreachableSourceError` if it has none of that name.
@@ -99,8 +103,9 @@ def monthly_sources(spark: SparkSession, raw_feeds: RawFeeds) -> dict[date, list
     by_month: dict[date, list[Source]] = {}
     months_by_feed = map_concurrently(spark, file_months, raw_feeds.values())
     for (feed, raw), months in zip(raw_feeds.items(), months_by_feed):
+        open_month = _month_opener(raw, len(months))
         for month in months:
-            source = Source(monthly_file_name(feed, month), partial(rows_of_month, raw, month))
+            source = Source(monthly_file_name(feed, month), partial(open_month, month))
             by_month.setdefault(month, []).append(source)
     return dict(sorted(by_month.items()))
 
@@ -120,3 +125,12 @@ def listed_sources(spark: SparkSession, data_dir: str) -> list[Source]:
 
     listing = read_table(spark, data_dir, "source_files").select("file_name", "feed", "file_month")
     return [Source(name, partial(open_file, feed, month)) for name, feed, month in sorted(listing.collect())]
+
+
+def _month_opener(raw: DataFrame, months: int) -> Callable[[date], DataFrame]:
+    """Gives each month's rows. A table of many months is split in one pass, once the first of them is wanted."""
+    if months <= MAX_MONTHS_BY_FILTER:
+        return partial(rows_of_month, raw)
+    filed = raw.withColumn("month_folder", F.trunc("file_month", "month"))
+    split = shared_result(partial(staged, filed, partition_by=["month_folder"]))
+    return lambda month: split().where(F.col("month_folder") == month).drop("month_folder")

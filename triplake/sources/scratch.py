@@ -3,6 +3,7 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -32,10 +33,10 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/triplake-{uuid.uuid4().hex}"
 
 
-def staged(rows: DataFrame) -> DataFrame:
+def staged(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute the rows once, into Parquet in the shared folder. For many rows that beats a checkpoint."""
     spark, path = rows.sparkSession, scratch_path(rows.sparkSession)
-    rows.write.parquet(path, compression="zstd")
+    rows.write.parquet(path, partitionBy=list(partition_by) or None, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 
