@@ -72,3 +72,12 @@ def test_zones_that_would_swap_communities_for_ever_end_up_together(spark):
     zones = frame(spark, "zones", [{"locationid": zone, "borough": f"Borough {zone}"} for zone in (1, 2, 3, 4)])
 
     assert_same_rows(service_areas(trips, zones), [(1, 1, 1, 0.5), (2, 1, 1, 0.5), (3, 1, 3, 0.5), (4, 1, 3, 0.5)])
+
+
+def test_unlisted_zones_are_grouped_without_a_window_over_all_of_them(spark, capsys):
+    trips = app_trips(spark, [app(route=(1_000, zone)) for zone in range(1_001, 1_301)])
+    areas = service_areas(trips, frame(spark, "zones", []))
+    areas.explain()
+
+    assert "Window" not in capsys.readouterr().out
+    assert_same_rows(areas.select("location_id", "community_id"), [(zone, 1_000) for zone in range(1_000, 1_301)])

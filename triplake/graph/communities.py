@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from triplake.graph.network import links, route_counts
@@ -38,7 +38,7 @@ def service_areas(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
     degrees = edges.groupBy(F.col("source").alias("location_id")).agg(F.sum("rides").alias("linked_rides"))
     boroughs = with_zone(degrees, zones, "location_id", borough="borough")
-    grouping = _assess(boroughs.withColumn("community", _lowest_zone_of("borough")), edges, weight)
+    grouping = _assess(_with_aggregate(boroughs, "borough", F.min("location_id").alias("community")), edges, weight)
 
     while (grouping.top_gain or 0) > MIN_GAIN:
         gain = F.col("gain")
@@ -49,16 +49,15 @@ def service_areas(trips: DataFrame, zones: DataFrame) -> DataFrame:
                 break
         grouping = trial
 
-    return grouping.zones.select(
-        "location_id",
-        "linked_rides",
-        _lowest_zone_of("community").alias("community_id"),
-        F.lit(grouping.modularity).cast("double").alias("modularity"),
-    )
+    named = _with_aggregate(grouping.zones, "community", F.min("location_id").alias("community_id"))
+    modularity = F.lit(grouping.modularity).cast("double").alias("modularity")
+    return named.select("location_id", "linked_rides", "community_id", modularity)
 
 
-def _lowest_zone_of(group: str) -> Column:
-    return F.min("location_id").over(Window.partitionBy(group))
+def _with_aggregate(zones: DataFrame, group: str, aggregate: Column) -> DataFrame:
+    """Add an aggregate of each zone's group. A window would give one task a whole group, such as all unlisted zones."""
+    totals = zones.groupBy(F.col(group).alias("group")).agg(aggregate)
+    return zones.join(totals, F.col(group).eqNullSafe(F.col("group"))).drop("group")
 
 
 def _assess(members: DataFrame, edges: DataFrame, weight: float) -> _Grouping:
@@ -66,12 +65,8 @@ def _assess(members: DataFrame, edges: DataFrame, weight: float) -> _Grouping:
 
     A zone's `pull` toward a community is its rides with that community, less those expected by chance.
     """
-    targets = members.select(
-        F.col("location_id").alias("target"),
-        "linked_rides",
-        "community",
-        (group_total("linked_rides", "community") / weight).alias("community_share"),
-    )
+    members = _with_aggregate(members, "community", (F.sum("linked_rides") / weight).alias("community_share"))
+    targets = members.select(F.col("location_id").alias("target"), "community", "community_share")
     options = (
         edges.join(targets, "target")
         .groupBy("source", "community", "community_share")
