@@ -21,7 +21,7 @@ def test_whole_lines_of_the_sample_corpus_equal_one_pass_with_a_set(spark, sampl
     for doc in sorted(published(sample_dir, "documents"), key=lambda doc: doc["doc_id"]):
         kept, spans, offset = b"", [], 0
         for line in doc["text"].encode().splitlines(keepends=True):
-            if len(normal := plain(line.decode())) >= 50 and normal in seen:
+            if (normal := plain(line.decode())) and normal in seen:
                 spans.append({"start": offset, "end": offset + len(line)})
             else:
                 kept += line
@@ -34,7 +34,7 @@ def test_whole_lines_of_the_sample_corpus_equal_one_pass_with_a_set(spark, sampl
 
 
 def test_sentences_of_the_sample_corpus_equal_one_pass_with_a_set(spark, sample_dir):
-    seen, expected = Counter(), []
+    seen, lines, expected = Counter(), set(), []
 
     def is_repeat(sentence):
         seen[plain(sentence)] += 1
@@ -43,6 +43,9 @@ def test_sentences_of_the_sample_corpus_equal_one_pass_with_a_set(spark, sample_
     for doc in sorted(published(sample_dir, "documents"), key=lambda doc: doc["doc_id"]):
         kept = ""
         for line in doc["text"].splitlines(keepends=True):
+            if plain(line) and plain(line) in lines:
+                continue
+            lines.add(plain(line))
             sentences = re.sub(r"([.!?]\s+)(?=\S)", "\\1\0", line).split("\0")
             runs = [(repeated, "".join(run)) for repeated, run in groupby(sentences, is_repeat)]
             goes = [repeated and len(plain(run)) >= 50 for repeated, run in runs]
@@ -57,15 +60,23 @@ def test_a_passage_inside_a_line_is_cut_and_a_short_repeat_stays(spark):
     texts = ["Yes. Mine. It rained all day. We stayed in.\nEnd", "Yes. Yours. It rained all day. We stayed in.\nEnd"]
     cleaned = deduplicate_lines(documents(spark, texts), min_chars=20, by_sentence=True)
 
-    assert dict(rows_of(cleaned.select("doc_id", "text"))) == {0: texts[0], 1: "Yes. Yours. \nEnd"}
+    assert dict(rows_of(cleaned.select("doc_id", "text"))) == {0: texts[0], 1: "Yes. Yours. \n"}
+
+
+@pytest.mark.parametrize("by_sentence", [False, True])
+def test_repeated_lines_go_at_any_length_while_new_and_blank_ones_stay(spark, by_sentence):
+    texts = ["Home\n\nYes. No.\nx\n", "HOME\n\nyes. no.\nNo. Yes.\nYes.\n \nYes.\nx"]
+    cleaned = deduplicate_lines(documents(spark, texts), by_sentence=by_sentence)
+
+    assert dict(rows_of(cleaned.select("doc_id", "text"))) == {0: texts[0], 1: "\nNo. Yes.\nYes.\n \n"}
 
 
 def test_units_are_normalised_and_offsets_are_those_of_the_original(spark):
     texts = [(2, "é\nTHE  ﬁrst line \nok\nthe first line"), (1, "the first line\nok\n")]
     cleaned = deduplicate_lines(documents(spark, texts), min_chars=3).select("doc_id", "text", "removed_spans")
 
-    spans = [{"start": 3, "end": 21}, {"start": 24, "end": 38}]
-    assert_same_rows(cleaned, [(1, texts[1][1], []), (2, "é\nok\n", spans)])
+    spans = [{"start": 3, "end": 21}, {"start": 21, "end": 24}, {"start": 24, "end": 38}]
+    assert_same_rows(cleaned, [(1, texts[1][1], []), (2, "é\n", spans)])
 
 
 def test_paragraphs_go_by_the_given_rank_with_nulls_last(spark):

@@ -19,8 +19,9 @@ from triplake.sources.scratch import staged
 # A unit includes the line break, or the blank lines, that end it.
 UNIT_ENDS = {"line": re.compile(rb"\n"), "paragraph": re.compile(rb"\n(?:[^\S\n]*\n)+")}
 SENTENCE_END = re.compile(rb"[.!?]\s+(?=\S)")
-# A hashed piece: its offsets, its normalised length, whether it `opens` its unit, and the `blanks` that close it.
-PIECE = ("start", "end", "chars", "opens", "blanks")
+# A hashed piece: its offsets, whether it is a sentence or a whole unit, its normalised length, whether it `opens` its
+# unit, and the `blanks` that close it. In this order of fields, a unit sorts before its sentences.
+PIECE = ("start", "is_sentence", "end", "chars", "opens", "blanks")
 PIECE_SCHEMA = ", ".join(f"{name} int" for name in PIECE)
 
 
@@ -29,12 +30,11 @@ def deduplicate_lines(
 ) -> DataFrame:
     """Keep the first occurrence of every line or paragraph in the corpus, and cut all later ones.
 
-    Units are equal if they are after `normalise`. Those that are then shorter than `min_chars` repeat by
-    chance and always stay, as do blank ones. Occurrences are ordered by `rank`, if given, then by `doc_id`
-    and by position, with nulls last.
+    Units are equal if they are after `normalise`. A repeated one goes however short it is, and blank ones
+    always stay. Occurrences are ordered by `rank`, if given, then by `doc_id` and by position, with nulls last.
 
-    With `by_sentence`, each sentence of a unit has a digest of its own. A repeated unit still goes as a whole,
-    and so does any run of repeated sentences of `min_chars`, as where a passage was pasted into a longer line.
+    With `by_sentence`, each sentence has a digest of its own too. A unit that is new then loses any run of repeated
+    sentences of `min_chars`, as where a passage was pasted into a longer line. Shorter runs repeat by chance.
 
     Every row comes back with `text` cut, `removed_spans` (`start` and exclusive `end` of each cut, in UTF-8
     bytes of the original text), `n_spans` and `n_removed` (bytes). Columns of these names are replaced and all
@@ -45,7 +45,7 @@ def deduplicate_lines(
         raise ValueError(f"Need a unit among {sorted(UNIT_ENDS)} and min_chars above 0, not {unit!r} and {min_chars}")
     ranked = docs.select(document_key().alias("doc"), (F.lit(0) if rank is None else rank).alias("rank"), "text")
     schema = f"{ranked.drop('text').schema.toNullable().toDDL()}, digest binary, {PIECE_SCHEMA}"
-    pieces = staged(map_batches(ranked, partial(_digest_pieces, UNIT_ENDS[unit], by_sentence, min_chars), schema))
+    pieces = staged(map_batches(ranked, partial(_digest_pieces, UNIT_ENDS[unit], by_sentence), schema))
 
     place = F.struct(F.isnull("rank"), "rank", F.isnull("doc.doc_id"), "doc", "start")
     earliest = staged(
@@ -61,7 +61,7 @@ def deduplicate_lines(
         .groupBy("doc")
         .agg(F.sort_array(F.collect_set(F.struct(*PIECE))).alias("pieces"))
     )
-    removals = map_batches(repeats, partial(_long_runs, min_chars), REMOVALS_SCHEMA)
+    removals = map_batches(repeats, partial(_cuts, min_chars), REMOVALS_SCHEMA)
     spans = spans_or_none("removed_spans")
     return attach(docs, document_key(), removals, row_bytes=96 + 32 * F.size("removed_spans")).withColumns(
         {
@@ -78,19 +78,22 @@ def normalise(unit: str) -> str:
     return " ".join(unicodedata.normalize("NFKC", unit).casefold().split())
 
 
-def _digest_pieces(unit_end: re.Pattern, by_sentence: bool, min_chars: int, batches: Batches) -> Iterator[list]:
-    """One row per piece, with a 128-bit digest in place of its text."""
+def _digest_pieces(unit_end: re.Pattern, by_sentence: bool, batches: Batches) -> Iterator[list]:
+    """One row per piece, with a 128-bit digest in place of its text. No sentence has the digest of a unit."""
     for batch in chunks(batches, "text"):
         digests, numbers = [], []
         for row, text in enumerate(as_bytes(batch["text"]).to_pylist()):
             for first, stop in _divided(text, unit_end, 0, len(text)):
-                for start, end in _divided(text, SENTENCE_END, first, stop) if by_sentence else [(first, stop)]:
+                if not (whole := normalise(text[first:stop].decode(errors="replace"))):
+                    continue
+                digests.append(xxhash.xxh3_128_digest(whole.encode() + b"\n"))
+                numbers += (row, first, False, stop, len(whole), True, 0)
+                for start, end in _divided(text, SENTENCE_END, first, stop) if by_sentence else ():
                     piece = text[start:end]
                     normal = normalise(piece.decode(errors="replace"))
-                    if by_sentence or len(normal) >= min_chars:
-                        digests.append(xxhash.xxh3_128_digest(normal.encode()))
-                        blanks = len(piece) - len(piece.rstrip()) if end == stop else 0
-                        numbers += (row, start, end, len(normal), start == first, blanks)
+                    digests.append(xxhash.xxh3_128_digest(normal.encode()))
+                    blanks = len(piece) - len(piece.rstrip()) if end == stop else 0
+                    numbers += (row, start, True, end, len(normal), start == first, blanks)
         rows, *columns = np.array(numbers, np.int32).reshape(-1, 1 + len(PIECE)).T
         yield [batch["doc"].take(rows), batch["rank"].take(rows), digests, *columns]
 
@@ -99,15 +102,22 @@ def _divided(text: bytes, separator: re.Pattern, start: int, stop: int) -> Itera
     return pairwise([start, *[match.end() for match in separator.finditer(text, start, stop)], stop])
 
 
-def _long_runs(min_chars: int, batches: Batches) -> Iterator[list]:
-    """Join a unit's neighbouring repeats. One that leaves the unit's beginning also leaves its line break."""
+def _cuts(min_chars: int, batches: Batches) -> Iterator[list]:
+    """Every repeated unit, and the long runs of repeated sentences in the other units.
+
+    A run that leaves its unit's beginning also leaves the line break.
+    """
     for batch in filter(len, batches):
         pieces, bounds = flat_lists(batch["pieces"])
-        row, (start, end, chars, opens, blanks) = owners(bounds), (field.to_numpy() for field in pieces.flatten())
+        columns = [owners(bounds).astype(np.int64), *(field.to_numpy() for field in pieces.flatten())]
+        row, start, is_sentence, end = columns[:4]
+        cut_up_to = np.maximum.accumulate(np.where(is_sentence, 0, row << 32 | end))
+        counted = (is_sentence == 0) | ((row << 32 | start) >= cut_up_to)
+        row, start, is_sentence, end, chars, opens, blanks = (column[counted] for column in columns)
         parted = (row[1:] != row[:-1]) | (start[1:] != end[:-1]) | (opens[1:] == 1)
         first, last = np.flatnonzero(np.append(True, parted)), np.flatnonzero(np.append(parted, True))
-        is_long = np.add.reduceat(chars + 1, first) > min_chars
-        first, last = first[is_long], last[is_long]
+        goes = (is_sentence[first] == 0) | (np.add.reduceat(chars + 1, first) > min_chars)
+        first, last = first[goes], last[goes]
         spans = struct_array(start=start[first], end=end[last] - blanks[last] * (1 - opens[first]))
         rows, counts = np.unique(row[first], return_counts=True)
         yield [batch["doc"].take(rows), list_array(spans, bounds_of(counts))]
