@@ -32,11 +32,14 @@ def in_small_language(seed, count):
     return [" ".join(chance.choices(vocabulary, k=150)) for _ in range(count)]
 
 
+def untuned(model):
+    is_weight = np.arange(len(model.parameters)) < len(model.orders) * GATES
+    return replace(model, parameters=is_weight / len(model.orders))
+
+
 @pytest.fixture(scope="module")
 def model(spark):
-    return train_context_mixer(
-        documents(spark, [*in_small_language(1, 400), *ODD_TEXTS]), bucket_bits=16, tuning_one_in=16
-    )
+    return train_context_mixer(documents(spark, [*in_small_language(1, 400), *ODD_TEXTS]), tuning_one_in=16)
 
 
 def test_the_sample_corpus_has_exact_base_scores_and_compresses_when_held_out(spark, sample_dir):
@@ -67,9 +70,39 @@ def test_word_counts_are_exact_however_many_words_are_shipped(spark, chance, shi
 
 
 def test_the_probabilities_of_all_next_bytes_add_up_to_one(model):
-    for gram in byte_grams(pa.array([in_small_language(2, 1)[0][:40], "unseen?"]))[0]:
-        followed = gram << 8 >> 8 | np.arange(256, dtype=np.uint64) << 56
-        assert np.exp(-model.byte_costs(followed)).sum() == pytest.approx(1, abs=1e-4)
+    grams = byte_grams(pa.array([in_small_language(2, 1)[0][:40], "unseen?"]))[0]
+    followed = grams[:, None] << 8 >> 8 | np.arange(256, dtype=np.uint64) << 56
+    for costs in model.byte_costs(followed.ravel()).reshape(-1, 256):
+        assert np.exp(-costs).sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_unseen_contexts_borrow_nothing_from_a_crowded_model(spark, chance):
+    model = train_context_mixer(documents(spark, [prose(chance, 2_000) for _ in range(50)]), orders=(5,))
+    unseen = byte_grams(pa.array([prose(chance, 200, "BCDFG")]))[0][1:]
+
+    assert untuned(model).byte_costs(unseen) == pytest.approx(8 * math.log(2))
+
+
+def test_scores_equal_those_of_plain_bit_counts_however_many_grams_are_shipped(spark, chance):
+    training = [*ODD_TEXTS, *(prose(chance, 100, "abc") for _ in range(10))] * 2
+    texts = [*ODD_TEXTS[:6], training[-1], "a" * 20, prose(chance, 100, "abcd")]
+    model = untuned(train_context_mixer(documents(spark, training)))
+
+    def bits_in_context(text):
+        bits = "".join(f"{byte:08b}" for byte in b"\xfe" * 6 + (text or "").encode() + b"\xff")
+        return [(bits[at], [bits[8 * (at // 8 - order) : at] for order in model.orders]) for at in range(48, len(bits))]
+
+    counts = Counter((each, bit) for text in training for bit, contexts in bits_in_context(text) for each in contexts)
+
+    def log_chance(bit, contexts):
+        logits = [math.log((counts[each, "1"] + 0.2) / (counts[each, "0"] + 0.2)) for each in contexts]
+        logit = sum(round(512 * each) / 512 for each in logits) / len(logits)
+        return -math.log10(1 + math.exp(logit if bit == "0" else -logit))
+
+    expected = [sum(log_chance(*each) for each in bits_in_context(text)) for text in texts]
+    for shipped_bytes in (0, 3_000, 10**7):
+        scored = model.score(documents(spark, texts), max_shipped_bytes=shipped_bytes).orderBy("doc_id")
+        assert [row.score for row in scored.collect()] == pytest.approx(expected, rel=1e-5)
 
 
 def test_learned_weights_and_the_refining_map_each_lower_the_cost_of_new_text(model):
@@ -100,6 +133,6 @@ def test_odd_rows_are_scored_whole_and_by_themselves(spark, chance, model):
 
 
 def test_without_training_every_bit_is_a_coin_toss(spark):
-    model = train_context_mixer(documents(spark, []), orders=(0, 5), bucket_bits=12)
+    model = train_context_mixer(documents(spark, []), orders=(0, 5))
 
     assert model.score(documents(spark, ["any text"])).first().bits_per_byte == pytest.approx(8)

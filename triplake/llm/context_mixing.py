@@ -1,19 +1,23 @@
 """A byte-level language model by logistic context mixing, as in the PAQ family of compressors (Mahoney, 2005).
 
-Each bit of a text is predicted several times, from hashed contexts of the last few bytes and the bits of the
+Each bit of a text is predicted several times, from contexts of the last few bytes and the bits of the
 current one so far. The predictions are added in the logistic domain, with weights that a gate picks by how well
 known the longest contexts are. An adaptive probability map then refines the mix.
 
 The predictors' bit counts are sums, so tasks take them from all texts independently. The weights and the map
 learn online, predicting and then updating, on a fixed share of the texts before these are counted: on text that
 the predictors had already seen they would come to trust long contexts too much.
+
+A gram is a byte with the bytes before it. Every distinct gram has its exact count in a Spark table, so no two
+contexts share an entry. The table is grouped by the nearest three bytes of context, which puts all that a longer
+context needs in one task. The counts of shorter contexts, which the alphabet bounds, go to every task.
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
 from math import log
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,132 +26,192 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triplake.llm.batches import (
-    GOLDEN,
     as_bytes,
+    binary_array,
+    bounds_of,
     chunks,
     eight_bytes_at,
     flat_bytes,
+    list_array,
     run_bounds,
-    scrambled,
     value_sizes,
     whole_groups,
 )
-from triplake.llm.frames import Batches, map_batches, with_computed
+from triplake.llm.frames import Batches, attach, map_batches
 from triplake.sources.scratch import stage_and_measure, staged
 
-MAX_ORDER = 5
+MAX_ORDER, GROUPING_ORDER = 5, 3
 # Two bytes that UTF-8 never uses: one fills the context before a text, and one is predicted after it.
 BEFORE_TEXT, END_OF_TEXT = b"\xfe" * MAX_ORDER, b"\xff"
-# A table entry is a logit in steps of 1/512, above two bits that say how many of these counts its context reached.
+# An entry is a logit in steps of 1/512, above two bits that say how many of these counts its context reached.
 LOGIT_STEPS, CONFIDENCE_COUNTS = 512, (1, 8, 128)
 PRIOR_COUNT, MAX_LOGIT = 0.2, 12
 GATING_ORDERS, MAP_KNOTS = 3, 2 * MAX_LOGIT + 2
 GATES = 8 * 4**GATING_ORDERS
-STRIPE_SLOTS, STRIPES_SCHEMA = 1 << 16, "stripe int, slots binary, counts binary"
-TEXT_BYTES_AT_ONCE, TEXTS_AT_ONCE, GRAMS_AT_ONCE = 10 << 20, 1 << 16, 1 << 12
-STREAM_BYTES, BYTES_PER_UPDATE, LEARNING_RATE = 1 << 20, 1 << 10, 0.05
+# Grams whose cost is wanted travel to their contexts as a fold of their own, which is never counted.
+FOLDS, ASKED = 2, 255
+# A row has four more bytes of each gram, and a byte of its count. Counts from 255 on are in `large`.
+COUNTS_SCHEMA = "context int, fold int, grams binary, counts binary, large binary"
+MAX_SHIPPED_BYTES, SHIPPED_GRAM_BYTES = 32 << 20, 12
+COUNTED_BYTES_AT_ONCE, TEXT_BYTES_AT_ONCE, TEXTS_AT_ONCE = 6 << 20, 1 << 20, 1 << 8
+LOOKUPS_AT_ONCE, GRAMS_AT_ONCE = 1 << 17, 1 << 12
+STREAM_GRAMS, GRAMS_PER_UPDATE, LEARNING_RATE = 1 << 19, 1 << 10, 0.05
+
+
+class _Counts(NamedTuple):
+    """Distinct grams, each with a fold in its lowest byte, and how often the texts of that fold have them."""
+
+    grams: np.ndarray
+    counts: np.ndarray
+
+    @staticmethod
+    def of(rows: pa.RecordBatch) -> "_Counts":
+        cells, counts = _added_up(*_unpacked(rows))
+        return _Counts(cells << 56 | cells >> 40 << 32 | cells & 0xFFFFFF00 | cells >> 32 & 255, counts)
+
+    def split(self, fold: int) -> tuple["_Counts", "_Counts"]:
+        """That fold, and all others."""
+        inside = self.grams.astype(np.uint8) == fold
+        return _Counts(self.grams[inside], self.counts[inside]), _Counts(self.grams[~inside], self.counts[~inside])
 
 
 @dataclass(frozen=True)
 class ContextMixer:
-    """A trained model. Its size depends on the settings alone: 32 bytes per bucket, and some 70 kB besides."""
+    """A trained model. Its `counts` lie in the session's shared folder, and grow with the distinct grams."""
 
     orders: tuple[int, ...]
-    table: np.ndarray
+    counts: DataFrame
+    short_counts: _Counts
     parameters: np.ndarray
 
-    def score(self, docs: DataFrame) -> DataFrame:
+    def score(self, docs: DataFrame, max_shipped_bytes: int = MAX_SHIPPED_BYTES) -> DataFrame:
         """Add `score`, the log10 probability of `text` and its end, and `bits_per_byte`, where the end is a byte.
 
-        The model learns nothing from these texts, so each row is scored by itself, without a shuffle. Null is
-        the empty text. Columns of the two names are replaced and all others are kept.
+        The model learns nothing from these texts, so no row's score depends on another. The costs of the commonest
+        grams go to every task, up to `max_shipped_bytes`; the others are shuffled to their counts, with the same
+        result. Null is the empty text. Columns of the two names are replaced and all others are kept.
         """
-        return with_computed(docs, F.col("text"), self._score, "score double, bits_per_byte double", TEXT_BYTES_AT_ONCE)
+        digest = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
+        look_up = partial(_look_up, *self._commonest(max_shipped_bytes))
+        schema = "digest binary, size long, nats double, rare array<long>"
+        rows = map_batches(docs.select(digest.alias("digest"), "text"), look_up, schema)
+        rows = staged(rows.withColumn("row", F.monotonically_increasing_id()))
+
+        rare = rows.select("row", F.explode("rare").alias("gram"))
+        rare = rare.join(self._costs(rare.select("gram")).hint("merge"), "gram")
+        rare = rare.groupBy("row").agg(F.sum("cost").alias("rare_nats"))
+        nats = F.col("nats") + F.coalesce("rare_nats", F.lit(0))
+        scores = attach(rows.drop("rare"), F.col("row"), rare).select(
+            "digest", (-nats / log(10)).alias("score"), (nats / log(2) / F.col("size")).alias("bits_per_byte")
+        )
+        # With the digest as a column, a shuffle carries the texts only if the caller keeps them.
+        return attach(docs.withColumn("score", digest), F.col("score"), scores.dropDuplicates(["digest"]), row_bytes=96)
 
     def byte_costs(self, grams: np.ndarray) -> np.ndarray:
-        """Minus the natural logarithm of the probability of each gram's last byte."""
-        costs = np.empty(len(grams))
-        for start in range(0, len(grams), GRAMS_AT_ONCE):
-            some = slice(start, start + GRAMS_AT_ONCE)
-            forecast = _Forecast(self, grams[some])
-            costs[some] = np.log1p(np.exp(forecast.refined * (1 - 2 * forecast.bits))).sum(axis=0, dtype=np.float64)
-        return costs
-
-    def _score(self, texts: pa.Array) -> list[np.ndarray]:
-        parts = (texts[start : start + TEXTS_AT_ONCE] for start in range(0, len(texts), TEXTS_AT_ONCE))
-        nats = np.concatenate([self._text_costs(part) for part in parts])
-        return [-nats / log(10), nats / log(2) / value_sizes(texts)]
-
-    def _text_costs(self, texts: pa.Array) -> np.ndarray:
-        """Grams are sorted with their text's number in the free low bits, so each distinct one is predicted once."""
-        grams, bounds = byte_grams(texts)
-        grams |= np.repeat(np.arange(len(texts), dtype=np.uint16), np.diff(bounds))
-        nats = np.zeros(len(texts))
-        for part, distinct, repeats in _sorted_in_parts(grams):
-            nats += np.bincount(part.astype(np.uint16), self.byte_costs(distinct).repeat(repeats), len(texts))
-        return nats
+        """Minus the natural logarithm of the probability of each gram's last byte. Each call is a Spark job."""
+        asked = self.counts.sparkSession.createDataFrame(pa.table({"gram": grams.view(np.int64)}))
+        distinct, costs = _collected(self._costs(asked))
+        return costs[np.searchsorted(distinct, grams)]
+
+    def _costs(self, asked: DataFrame) -> DataFrame:
+        """The `cost` of each distinct `gram`, whether or not training saw it."""
+
+        def pack(batches: Batches) -> Iterator[list]:
+            pending = []
+            for batch in batches:
+                pending.append(batch["gram"].to_numpy().view(np.uint64))
+                if sum(map(len, pending)) >= STREAM_GRAMS:
+                    yield from _counted(pending, ASKED)
+            yield from _counted(pending, ASKED)
+
+        rows = self.counts.union(_summed(map_batches(asked, pack, COUNTS_SCHEMA)))
+        return self._predicted(rows, only_asked=True).drop("count")
+
+    def _commonest(self, max_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+        """The grams from the lowest count on that leaves at most `max_bytes` of them, and their costs."""
+        costs, magnitude = staged(self._predicted(self.counts, only_asked=False)), F.floor(8 * F.log2("count"))
+        sizes = costs.groupBy(magnitude).agg(F.count("*") * SHIPPED_GRAM_BYTES).collect()
+        fitting = [low for low, _ in sizes if sum(size for high, size in sizes if high >= low) <= max_bytes]
+        return _collected(costs.where(magnitude >= min(fitting, default=8 * 64)))
+
+    def _predicted(self, rows: DataFrame, only_asked: bool) -> DataFrame:
+        predict = partial(_predict, self.orders, self.short_counts, self.parameters, only_asked)
+        return map_batches(_grouped(rows, "context"), predict, "gram long, count long, cost float")
 
 
 def train_context_mixer(
-    training: DataFrame, orders: Sequence[int] = (1, 2, 3, 4, 5), bucket_bits: int = 20, tuning_one_in: int = 50
+    training: DataFrame, orders: Sequence[int] = (1, 2, 3, 4, 5), tuning_one_in: int = 50
 ) -> ContextMixer:
-    """Learn from every whole `text`, with contexts of these many bytes hashed into 2^`bucket_bits` buckets.
+    """Learn from every whole `text`, with contexts of these many bytes.
 
     One text in `tuning_one_in` trains the weights before it is counted. It is picked by its hash, so copies
     stay together. Null is the empty text, repeated rows count each time, and other columns are ignored.
     Without rows, every bit has the probability one half.
     """
     orders = tuple(sorted(set(orders)))
-    if not orders or not 0 <= orders[0] <= orders[-1] <= MAX_ORDER or not 12 <= bucket_bits <= 26:
-        raise ValueError(f"orders must lie between 0 and {MAX_ORDER}, and bucket_bits between 12 and 26")
-    texts = training.select("text")
-    is_tuning = F.pmod(F.xxhash64("text"), F.lit(tuning_one_in)) == 0
-    tuning, measured = stage_and_measure(texts.where(is_tuning), size=F.sum(F.octet_length("text")))
-
-    def count(some: DataFrame) -> DataFrame:
-        return map_batches(some, partial(_count_nibbles, orders, bucket_bits), STRIPES_SCHEMA)
-
-    counts = staged(_summed(count(texts.where(~is_tuning))))
-    parameters = np.concatenate([np.full(len(orders) * GATES, 1 / len(orders)), np.zeros(256 * MAP_KNOTS)])
-    model = ContextMixer(orders, _prediction_table(counts, bucket_bits), parameters.astype(np.float32))
-    parameters = _tuned_parameters(model, tuning, streams=(measured["size"] or 0) // STREAM_BYTES + 1)
-    return ContextMixer(orders, _prediction_table(_summed(counts.union(count(tuning))), bucket_bits), parameters)
+    if not orders or not 0 <= orders[0] <= orders[-1] <= MAX_ORDER:
+        raise ValueError(f"orders must lie between 0 and {MAX_ORDER}")
+    texts = training.select("text", F.least(F.pmod(F.xxhash64("text"), F.lit(tuning_one_in)), F.lit(1)).alias("fold"))
+    counts, measured = stage_and_measure(
+        _summed(map_batches(texts, _count_grams, COUNTS_SCHEMA)), grams=F.sum(F.octet_length("counts"))
+    )
+    short = _short_counts(counts)
+    parameters = _tuned_parameters(orders, counts, short, streams=(measured["grams"] or 0) // STREAM_GRAMS + 1)
+    return ContextMixer(orders, counts, short, parameters)
 
 
 def byte_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A number for each byte and each text's end: that byte on top, the five before it below, and 16 zero bits."""
+    """A number for each byte and each text's end: that byte on top, its context below, and a free lowest byte."""
     data, bounds = flat_bytes(pc.binary_join_element_wise(BEFORE_TEXT, as_bytes(texts), END_OF_TEXT, b""))
     ends_in_text = np.ones(len(data), bool)
     ends_in_text[bounds[1:, None] - np.arange(1, MAX_ORDER + 1)] = False
     grams = eight_bytes_at(data)[ends_in_text]
-    grams <<= 16
+    grams <<= 8 * (7 - MAX_ORDER)
     return grams, bounds - MAX_ORDER * np.arange(len(bounds))
 
 
-def _sorted_in_parts(grams: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Sorts in place. Gives one stretch after another, with its distinct grams and how often each comes."""
-    grams.sort()
-    for part in np.array_split(grams, len(grams) // (64 * GRAMS_AT_ONCE) + 1):
-        bounds = run_bounds(part >> 16)
-        yield part, part[bounds[:-1]], np.diff(bounds)
+class _Predictor:
+    """The bit counts of one order. Sorted by context and then by byte, the grams behind any bit lie together."""
+
+    def __init__(self, order: int, short: _Counts, long: _Counts):
+        self._order, seen = order, short if order < GROUPING_ORDER else long
+        self._seen, counts = _added_up(self._keys(seen.grams), seen.counts)
+        self._totals = bounds_of(counts)
+
+    def entries(self, grams: np.ndarray) -> np.ndarray:
+        """A row per gram, with the entry for each bit of its last byte."""
+        keys, inverse = np.unique(self._keys(grams), return_inverse=True)
+        low, high = self._below(keys >> 8 << 8), self._below((keys | 255) + 1)
+        entries = np.empty((len(keys), 8), np.int16)
+        for shift in range(7, -1, -1):
+            middle = self._below((keys >> shift | 1) << shift)
+            logits = np.log((high - middle + PRIOR_COUNT) / (middle - low + PRIOR_COUNT))
+            steps = np.rint(logits.clip(-MAX_LOGIT, MAX_LOGIT) * LOGIT_STEPS)
+            entries[:, 7 - shift] = sum((high - low >= least for least in CONFIDENCE_COUNTS), 4 * steps)
+            is_one = (keys >> shift & 1) == 1
+            low, high = np.where(is_one, middle, low), np.where(is_one, high, middle)
+        return entries.take(inverse, axis=0)
+
+    def _keys(self, grams: np.ndarray) -> np.ndarray:
+        return grams << 8 >> 8 >> (56 - 8 * self._order) << 8 | grams >> 56
+
+    def _below(self, keys: np.ndarray) -> np.ndarray:
+        return self._totals[np.searchsorted(self._seen, keys)]
 
 
 class _Forecast:
     """All steps of the prediction of the grams' last bytes. Arrays have a row per bit and a column per gram."""
 
-    def __init__(self, model: ContextMixer, grams: np.ndarray):
+    def __init__(self, parameters: np.ndarray, grams: np.ndarray, entries: Sequence[np.ndarray]):
         byte, place = (grams >> 56).astype(np.intp), np.arange(8)[:, None]
         self.bits = ((byte >> (7 - place)) & 1).astype(np.float32)
-        # The bits before the predicted one, behind a leading 1. Within a nibble they name a node of its tree.
+        # The bits before the predicted one, behind a leading 1.
         bits_so_far = (byte | 256) >> (8 - place)
-        nodes = np.stack([bits_so_far[:4], ((byte & 15) | 16) >> (4 - place[:4])])
-        bucket_bits = len(model.table).bit_length() - 5
-        slots = (_buckets(grams, order, bucket_bits)[:, None] + nodes for order in model.orders)
-        entries = [model.table.take(slot.reshape(8, -1)) for slot in slots]
+        entries = [np.ascontiguousarray(entry.T) for entry in entries]
         self.inputs = [(entry >> 2) * np.float32(1 / LOGIT_STEPS) for entry in entries]
         self.gate = sum((entry & 3) << (3 + 2 * rank) for rank, entry in enumerate(entries[-GATING_ORDERS:])) + place
 
-        weights, corrections = np.split(model.parameters, [len(entries) * GATES])
+        weights, corrections = np.split(parameters, [len(entries) * GATES])
         self.mixed = sum(row.take(self.gate) * logit for row, logit in zip(weights.reshape(-1, GATES), self.inputs))
         bounded = self.mixed.clip(-MAX_LOGIT, MAX_LOGIT)
         below = np.floor(bounded)
@@ -155,114 +219,202 @@ class _Forecast:
         lower, upper = corrections.take(self.knot), corrections[1:].take(self.knot)
         self.refined = bounded + lower + self.share * (upper - lower)
 
-    def gradient(self) -> np.ndarray:
+    def gradient(self, shares: np.ndarray) -> np.ndarray:
         """The slope of the log-likelihood: of the mix for the weights, and of the refined logit for the map."""
-        mix_error, error = (self.bits - 0.5 - 0.5 * np.tanh(logit / 2) for logit in (self.mixed, self.refined))
+        logits = (self.mixed, self.refined)
+        mix_error, error = (shares * (self.bits - 0.5 - 0.5 * np.tanh(logit / 2)) for logit in logits)
         slopes = [np.bincount(self.gate.ravel(), (mix_error * logit).ravel(), GATES) for logit in self.inputs]
         whole = np.bincount(self.knot.ravel(), error.ravel(), 256 * MAP_KNOTS)
         upper = np.bincount(self.knot.ravel(), (error * self.share).ravel(), 256 * MAP_KNOTS)
         return np.concatenate([*slopes, whole - upper + np.roll(upper, 1)])
 
 
-def _buckets(grams: np.ndarray, order: int, bucket_bits: int) -> np.ndarray:
-    """The first of the 16 slots that each gram's context has for the high nibble, and for the low one."""
-    context = (grams << 8) >> (64 - 8 * order) if order else np.zeros_like(grams)
-    for_high = (context << 8) | order
-    for_low = for_high | ((grams >> 60) << 4) | 8
-    return 16 * (scrambled(np.stack([for_high, for_low]) * GOLDEN) >> (64 - bucket_bits)).view(np.int64)
+def _predict(
+    orders: Sequence[int], short: _Counts, parameters: np.ndarray, only_asked: bool, batches: Batches
+) -> Iterator[list]:
+    """The count and the cost of each distinct gram that was asked for, or else of each that was counted."""
+    for batch in whole_groups(chunks(batches, "counts"), "context"):
+        asked, seen = _Counts.of(batch).split(ASKED)
+        wanted, predictors = asked if only_asked else seen, [_Predictor(order, short, seen) for order in orders]
+        distinct, counts = _added_up(wanted.grams >> 8 << 8, wanted.counts)
+        for part in _parts(len(distinct), LOOKUPS_AT_ONCE):
+            grams, costs = distinct[part], []
+            entries = [predictor.entries(grams) for predictor in predictors]
+            for some in _parts(len(grams), GRAMS_AT_ONCE):
+                forecast = _Forecast(parameters, grams[some], [entry[some] for entry in entries])
+                costs.append(np.log1p(np.exp(forecast.refined * (1 - 2 * forecast.bits))).sum(axis=0, dtype=np.float64))
+            yield [grams.view(np.int64), counts[part], np.concatenate(costs).astype(np.float32)]
+
+
+def _collected(costs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The grams in ascending order, and their costs."""
+    table = costs.select("gram", "cost").toArrow()
+    grams = table["gram"].to_numpy().view(np.uint64)
+    order = np.argsort(grams)
+    return grams[order], table["cost"].to_numpy()[order]
+
 
+def _look_up(common: np.ndarray, common_costs: np.ndarray, batches: Batches) -> Iterator[list]:
+    """Adds up the costs of each text's common grams, and lists its other ones.
 
-def _count_nibbles(orders: Sequence[int], bucket_bits: int, batches: Batches) -> Iterator[list]:
-    """How often each nibble followed each bucket's contexts. The counts of all its bits follow from that."""
-    counts, counted = np.zeros(16 << bucket_bits, np.uint32), 0
+    Grams are sorted with their text's number in the free byte, so each distinct one is looked up once.
+    """
     for batch in chunks(batches, "text", TEXT_BYTES_AT_ONCE):
-        grams = byte_grams(batch["text"])[0]
-        if (counted := counted + len(grams)) > np.iinfo(np.uint32).max // (2 * len(orders)):
-            yield from _stripes(counts)
-            counts[:], counted = 0, len(grams)
-        for _, distinct, repeats in _sorted_in_parts(grams):
-            nibbles, repeats = np.stack([distinct >> 60, distinct >> 56 & 15]), np.tile(repeats.astype(np.uint32), 2)
-            for order in orders:
-                np.add.at(counts, (_buckets(distinct, order, bucket_bits) + nibbles.view(np.int64)).ravel(), repeats)
-    yield from _stripes(counts) if counted else ()
+        for rows in (batch[some] for some in _parts(len(batch), TEXTS_AT_ONCE)):
+            grams, bounds = byte_grams(rows["text"])
+            grams |= np.repeat(np.arange(len(rows), dtype=np.uint8), np.diff(bounds))
+            grams.sort()
+            text, runs = grams.astype(np.uint8), run_bounds(grams >> 8)
+            distinct, repeats = grams[runs[:-1]] >> 8 << 8, np.diff(runs)
+            places, costs = np.searchsorted(common, distinct), np.zeros(len(distinct))
+            found = places < len(common)
+            found[found] = common[places[found]] == distinct[found]
+            costs[found] = common_costs[places[found]]
+            rare = np.flatnonzero((~found).repeat(repeats))
+            rare = rare[np.argsort(text[rare], kind="stable")]
+            n_rare = np.bincount(text[rare], minlength=len(rows))
+            lists = list_array((grams[rare] >> 8 << 8).view(np.int64), bounds_of(n_rare))
+            yield [rows["digest"], value_sizes(rows["text"]), np.bincount(text, costs.repeat(repeats)), lists]
+
+
+def _count_grams(batches: Batches) -> Iterator[list]:
+    """Each fold's texts wait until there are enough of them for most grams to repeat."""
+    waiting, sizes = [[] for _ in range(FOLDS)], [0] * FOLDS
+
+    def count(fold: int) -> Iterator[list]:
+        grams = [byte_grams(texts)[0] for texts in waiting[fold]]
+        waiting[fold], sizes[fold] = [], 0
+        return _counted(grams, fold)
 
+    for batch in chunks(batches, "text", TEXT_BYTES_AT_ONCE):
+        for fold in pc.unique(batch["fold"]).to_pylist():
+            waiting[fold].append(batch["text"].filter(pc.equal(batch["fold"], fold)))
+            sizes[fold] += value_sizes(waiting[fold][-1]).sum()
+            if sizes[fold] >= COUNTED_BYTES_AT_ONCE:
+                yield from count(fold)
+    for fold in range(FOLDS):
+        yield from count(fold)
 
-def _stripes(counts: np.ndarray, first_stripe: int = 0) -> Iterator[list]:
-    """The counts that aren't zero, in a row for each stretch of the table, and in the narrowest type."""
-    for stripe, part in enumerate(counts.reshape(-1, STRIPE_SLOTS), first_stripe):
-        if len(slots := np.flatnonzero(part != 0)):
-            values = part[slots].astype(np.min_scalar_type(part.max()))
-            yield [[stripe], [slots.astype("<u2").tobytes()], [values.tobytes()]]
 
+def _counted(pending: list[np.ndarray], fold: int) -> Iterator[list]:
+    """Empties a list of grams into rows of counts.
 
-def _summed(stripes: DataFrame) -> DataFrame:
-    """One row per stripe. A task adds rows up as they come, so it holds one stripe however many tasks counted."""
+    They are sorted as cells: the three nearest bytes of context on top, then the fold, the far bytes and the last one.
+    """
+    cells, filled = np.empty(sum(map(len, pending)), np.uint64), 0
+    while pending:
+        grams = pending.pop()
+        cells[filled : filled + len(grams)] = grams >> 32 << 40 | fold << 32 | grams & 0xFFFFFF00 | grams >> 56
+        filled += len(grams)
+    cells.sort()
+    for part in _parts(len(cells), STREAM_GRAMS):
+        bounds = run_bounds(cells[part])
+        yield _packed(cells[part][bounds[:-1]], np.diff(bounds))
 
-    def add_up(batches: Batches) -> Iterator[list]:
-        for stripe, counts in _dense_stripes(batches):
-            yield from _stripes(counts, stripe)
 
-    return map_batches(stripes.repartition("stripe").sortWithinPartitions("stripe"), add_up, STRIPES_SCHEMA)
+def _packed(cells: np.ndarray, counts: np.ndarray) -> list:
+    """A row for each context and fold of the sorted cells."""
+    bounds, is_large = run_bounds(cells >> 32), counts >= 255
+    heads = (cells[bounds[:-1]] >> 32).astype(np.int64)
+    narrow = (binary_array(part, bounds) for part in (cells.astype("<u4"), np.minimum(counts, 255).astype(np.uint8)))
+    return [heads >> 8, heads & 255, *narrow, binary_array(counts[is_large].astype("<i8"), bounds_of(is_large)[bounds])]
 
 
-def _dense_stripes(batches: Batches) -> Iterator[tuple[int, np.ndarray]]:
-    rows = (row for batch in batches for row in zip(batch["stripe"].to_pylist(), batch["slots"], batch["counts"]))
-    for stripe, parts in groupby(rows, key=lambda row: row[0]):
-        total = np.zeros(STRIPE_SLOTS, np.uint64)
-        for _, slots, counts in parts:
-            slots, counts = np.frombuffer(slots.as_py(), "<u2"), counts.as_py()
-            total[slots] += np.frombuffer(counts, f"<u{len(counts) // len(slots)}")
-        yield stripe, total
+def _unpacked(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    context, fold = (rows[name].to_numpy().astype(np.uint64) for name in ("context", "fold"))
+    small, bounds = flat_bytes(rows["counts"])
+    counts = small.astype(np.int64)
+    counts[small == 255] = flat_bytes(rows["large"])[0].view("<i8")
+    return np.repeat(context << 40 | fold << 32, np.diff(bounds)) | flat_bytes(rows["grams"])[0].view("<u4"), counts
 
 
-def _prediction_table(stripes: DataFrame, bucket_bits: int) -> np.ndarray:
-    """For each bucket, the entries of the 15 nodes of the binary tree over its nibbles."""
+def _summed(rows: DataFrame) -> DataFrame:
+    """One row per context and fold. Rows are added up as they come, however many tasks counted a context."""
 
-    def predict(batches: Batches) -> Iterator[list]:
-        for stripe, counts in _dense_stripes(batches):
-            counts = counts.reshape(-1, 16).astype(np.float32)
-            entries = np.zeros(counts.shape, "<i2")
-            for nodes in (8, 4, 2, 1):
-                zeros, ones = counts[:, ::2], counts[:, 1::2]
-                logits, counts = np.log((ones + PRIOR_COUNT) / (zeros + PRIOR_COUNT)), zeros + ones
-                steps = np.rint(logits.clip(-MAX_LOGIT, MAX_LOGIT) * LOGIT_STEPS)
-                entries[:, nodes : 2 * nodes] = sum((counts >= least for least in CONFIDENCE_COUNTS), 4 * steps)
-            yield [[stripe], [entries.tobytes()]]
+    def add_up(batches: Batches) -> Iterator[list]:
+        unfinished = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        for batch in chunks(batches, "counts"):
+            cells, counts = _added_up(*map(np.concatenate, zip(unfinished, _unpacked(batch))))
+            last = run_bounds(cells >> 40)[-2]
+            unfinished = cells[last:], counts[last:]
+            if last:
+                yield _packed(cells[:last], counts[:last])
+        if len(unfinished[0]):
+            yield _packed(*unfinished)
+
+    return map_batches(_grouped(rows, "context"), add_up, COUNTS_SCHEMA)
+
+
+def _short_counts(counts: DataFrame) -> _Counts:
+    """The counts of the grams once their contexts are cut to two bytes."""
 
-    table = np.zeros(16 << bucket_bits, "<i2")
-    rows = map_batches(stripes, predict, "stripe int, entries binary").toArrow()
-    for stripe, entries in zip(rows["stripe"].to_pylist(), rows["entries"]):
-        table.reshape(-1, STRIPE_SLOTS)[stripe] = np.frombuffer(entries.as_py(), "<i2")
-    return table
+    def shorten(batches: Batches) -> Iterator[list]:
+        for seen in map(_Counts.of, chunks(batches, "counts")):
+            grams, totals = _added_up(seen.grams >> 40 << 40 | seen.grams & 255, seen.counts)
+            yield [grams.view(np.int64), totals]
 
+    short = map_batches(counts, shorten, "gram long, count long")
+    table = short.groupBy("gram").agg(F.sum("count").alias("count")).toArrow().sort_by("gram")
+    return _Counts(table["gram"].to_numpy().view(np.uint64), table["count"].to_numpy())
 
-def _tuned_parameters(model: ContextMixer, tuning: DataFrame, streams: int) -> np.ndarray:
-    """Deal the distinct texts into streams, learn online on each, and average by how much each one met a parameter."""
+
+def _tuned_parameters(orders: Sequence[int], counts: DataFrame, short: _Counts, streams: int) -> np.ndarray:
+    """Deal the contexts into streams, learn online on each, and average by how much each one met a parameter."""
+    start = np.concatenate([np.full(len(orders) * GATES, 1 / len(orders)), np.zeros(256 * MAP_KNOTS)], dtype=np.float32)
 
     def learn(batches: Batches) -> Iterator[list]:
         for batch in whole_groups(batches, "stream"):
             for stream in pc.unique(batch["stream"]):
-                parameters, evidence = _learn_online(model, batch["text"].filter(pc.equal(batch["stream"], stream)))
+                seen = _Counts.of(batch.filter(pc.equal(batch["stream"], stream)))
+                parameters, evidence = _learn_online(orders, start, short, seen)
                 met = np.flatnonzero(evidence)
                 yield [met, parameters[met], evidence[met]]
 
-    order = F.xxhash64(F.lit("order"), "text")
-    dealt = tuning.distinct().select(F.pmod(order, F.lit(streams)).alias("stream"), "text")
-    dealt = dealt.repartition("stream").sortWithinPartitions("stream", order)
+    dealt = _grouped(counts.withColumn("stream", F.pmod(F.xxhash64("context"), F.lit(streams))), "stream")
     learned = map_batches(dealt, learn, "parameter int, value double, evidence double")
     mean = F.sum(F.col("value") * F.col("evidence")) / F.sum("evidence")
     averaged = learned.groupBy("parameter").agg(mean.alias("value")).toArrow()
-    parameters = model.parameters.copy()
+    parameters = start.copy()
     parameters[averaged["parameter"].to_numpy()] = averaged["value"].to_numpy()
     return parameters
 
 
-def _learn_online(model: ContextMixer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Predict the next stretch of bytes, then take an AdaGrad step. Also gives each parameter's squared slopes."""
-    model = replace(model, parameters=model.parameters.copy())
-    grams, squares = byte_grams(texts)[0], np.zeros(len(model.parameters))
-    for start in range(0, len(grams), BYTES_PER_UPDATE):
-        gradient = _Forecast(model, grams[start : start + BYTES_PER_UPDATE]).gradient()
-        squares += gradient**2
-        model.parameters[:] += LEARNING_RATE * gradient / np.sqrt(1 + squares)
-    return model.parameters, squares
+def _learn_online(
+    orders: Sequence[int], start: np.ndarray, short: _Counts, seen: _Counts
+) -> tuple[np.ndarray, np.ndarray]:
+    """Predict some of a fold's grams from the other folds, then take an AdaGrad step. Also gives the squared slopes.
+
+    Equal grams of a fold have equal slopes, so up to `bundle` of them are predicted once and weigh by their number.
+    """
+    parameters, squares, chance = start.copy(), np.zeros(len(start)), np.random.default_rng(0)
+    bundle = seen.split(0)[0].counts.sum() // (2 * STREAM_GRAMS) + 1
+    for fold in [0]:
+        own, others = seen.split(fold)
+        predictors = [_Predictor(order, short.split(fold)[1], others) for order in orders]
+        shuffled = chance.permutation(len(own.grams))
+        for part in _parts(len(shuffled), LOOKUPS_AT_ONCE):
+            grams, counts = own.grams[shuffled[part]], own.counts[shuffled[part]]
+            entries, bundles = [predictor.entries(grams) for predictor in predictors], -(-counts // bundle)
+            shares = (counts / bundles / bundle).astype(np.float32)
+            turns = chance.permutation(np.repeat(np.arange(len(grams)), bundles))
+            for some in (turns[step] for step in _parts(len(turns), GRAMS_PER_UPDATE)):
+                forecast = _Forecast(parameters, grams[some], [entry.take(some, axis=0) for entry in entries])
+                gradient = forecast.gradient(shares[some])
+                squares += gradient**2
+                parameters += LEARNING_RATE * gradient / np.sqrt(1 + squares)
+    return parameters, squares * bundle
+
+
+def _added_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in ascending order, and the sum of each one's counts."""
+    order = np.argsort(keys)
+    starts = run_bounds(keys[order])[:-1]
+    return keys[order[starts]], np.add.reduceat(counts[order], starts)
+
+
+def _grouped(rows: DataFrame, key: str) -> DataFrame:
+    return rows.repartition(key).sortWithinPartitions(key)
+
+
+def _parts(length: int, size: int) -> Iterator[slice]:
+    return (slice(start, start + size) for start in range(0, length, size))
