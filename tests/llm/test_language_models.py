@@ -39,7 +39,7 @@ def untuned(model):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return train_context_mixer(documents(spark, [*in_small_language(1, 400), *ODD_TEXTS]), tuning_one_in=16)
+    return train_context_mixer(documents(spark, [*in_small_language(1, 400), *ODD_TEXTS]))
 
 
 def test_the_sample_corpus_has_exact_base_scores_and_compresses_when_held_out(spark, sample_dir):
@@ -117,6 +117,24 @@ def test_learned_weights_and_the_refining_map_each_lower_the_cost_of_new_text(mo
     assert 0.95 < costs[0] / (20 * 150 * math.log(300)) < 1.25
 
 
+def test_every_training_text_updates_the_map(spark):
+    # No two of these bytes begin with the same seven bits, so each text has a row of the map to itself.
+    codes = range(32, 128, 2)
+    model = train_context_mixer(documents(spark, [chr(code) * 20 for code in codes]))
+    weights, corrections = np.split(model.parameters, [len(model.orders) * GATES])
+
+    assert all(corrections.reshape(256, -1)[(256 | code) >> 1].any() for code in codes)
+    assert weights.min() < weights.max()
+
+
+def test_the_sixth_byte_back_informs_the_prediction(spark):
+    texts = [f"{number} {word}" for number in range(100) for word in ("Xabcde1", "Yabcde2")]
+    grams, bounds = byte_grams(pa.array(["Xabcde1", "Yabcde1"]))
+    fitting, crossed = train_context_mixer(documents(spark, texts)).byte_costs(grams[bounds[1:] - 2])
+
+    assert crossed > fitting + 0.5
+
+
 def test_odd_rows_are_scored_whole_and_by_themselves(spark, chance, model):
     fluent = in_small_language(2, 1)[0]
     rows = [*enumerate(ODD_TEXTS), (20, fluent), (20, fluent), (21, "".join(chance.sample(fluent, len(fluent))))]

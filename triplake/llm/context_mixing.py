@@ -5,7 +5,7 @@ current one so far. The predictions are added in the logistic domain, with weigh
 known the longest contexts are. An adaptive probability map then refines the mix.
 
 The predictors' bit counts are sums, so tasks take them from all texts independently. The weights and the map
-learn online, predicting and then updating, on a fixed share of the texts before these are counted: on text that
+learn online, predicting and then updating, on all texts, each fold against the counts of the others: on text that
 the predictors had already seen they would come to trust long contexts too much.
 
 A gram is a byte with the bytes before it. Every distinct gram has its exact count in a Spark table, so no two
@@ -40,7 +40,7 @@ from triplake.llm.batches import (
 from triplake.llm.frames import Batches, attach, map_batches
 from triplake.sources.scratch import stage_and_measure, staged
 
-MAX_ORDER, GROUPING_ORDER = 5, 3
+MAX_ORDER, GROUPING_ORDER = 6, 3
 # Two bytes that UTF-8 never uses: one fills the context before a text, and one is predicted after it.
 BEFORE_TEXT, END_OF_TEXT = b"\xfe" * MAX_ORDER, b"\xff"
 # An entry is a logit in steps of 1/512, above two bits that say how many of these counts its context reached.
@@ -49,7 +49,7 @@ PRIOR_COUNT, MAX_LOGIT = 0.2, 12
 GATING_ORDERS, MAP_KNOTS = 3, 2 * MAX_LOGIT + 2
 GATES = 8 * 4**GATING_ORDERS
 # Grams whose cost is wanted travel to their contexts as a fold of their own, which is never counted.
-FOLDS, ASKED = 2, 255
+FOLDS, ASKED = 4, 255
 # A row has four more bytes of each gram, and a byte of its count. Counts from 255 on are in `large`.
 COUNTS_SCHEMA = "context int, fold int, grams binary, counts binary, large binary"
 MAX_SHIPPED_BYTES, SHIPPED_GRAM_BYTES = 32 << 20, 12
@@ -111,7 +111,7 @@ class ContextMixer:
         """Minus the natural logarithm of the probability of each gram's last byte. Each call is a Spark job."""
         asked = self.counts.sparkSession.createDataFrame(pa.table({"gram": grams.view(np.int64)}))
         distinct, costs = _collected(self._costs(asked))
-        return costs[np.searchsorted(distinct, grams)]
+        return costs[np.searchsorted(distinct, grams)].astype(np.float64)
 
     def _costs(self, asked: DataFrame) -> DataFrame:
         """The `cost` of each distinct `gram`, whether or not training saw it."""
@@ -139,19 +139,17 @@ class ContextMixer:
         return map_batches(_grouped(rows, "context"), predict, "gram long, count long, cost float")
 
 
-def train_context_mixer(
-    training: DataFrame, orders: Sequence[int] = (1, 2, 3, 4, 5), tuning_one_in: int = 50
-) -> ContextMixer:
+def train_context_mixer(training: DataFrame, orders: Sequence[int] = (1, 2, 3, 4, 5, 6)) -> ContextMixer:
     """Learn from every whole `text`, with contexts of these many bytes.
 
-    One text in `tuning_one_in` trains the weights before it is counted. It is picked by its hash, so copies
+    Every text is counted, and trains the weights and the map too. Its fold is picked by its hash, so copies
     stay together. Null is the empty text, repeated rows count each time, and other columns are ignored.
     Without rows, every bit has the probability one half.
     """
     orders = tuple(sorted(set(orders)))
     if not orders or not 0 <= orders[0] <= orders[-1] <= MAX_ORDER:
         raise ValueError(f"orders must lie between 0 and {MAX_ORDER}")
-    texts = training.select("text", F.least(F.pmod(F.xxhash64("text"), F.lit(tuning_one_in)), F.lit(1)).alias("fold"))
+    texts = training.select("text", F.pmod(F.xxhash64("text"), F.lit(FOLDS)).alias("fold"))
     counts, measured = stage_and_measure(
         _summed(map_batches(texts, _count_grams, COUNTS_SCHEMA)), grams=F.sum(F.octet_length("counts"))
     )
@@ -385,10 +383,12 @@ def _learn_online(
     """Predict some of a fold's grams from the other folds, then take an AdaGrad step. Also gives the squared slopes.
 
     Equal grams of a fold have equal slopes, so up to `bundle` of them are predicted once and weigh by their number.
+    The result is a mean over all steps, in which later ones weigh more: the last step alone would freeze its noise.
     """
     parameters, squares, chance = start.copy(), np.zeros(len(start)), np.random.default_rng(0)
-    bundle = seen.split(0)[0].counts.sum() // (2 * STREAM_GRAMS) + 1
-    for fold in [0]:
+    bundle = seen.counts.sum() // (2 * STREAM_GRAMS) + 1
+    settled, steps = start.astype(np.float64), 0
+    for fold in range(FOLDS):
         own, others = seen.split(fold)
         predictors = [_Predictor(order, short.split(fold)[1], others) for order in orders]
         shuffled = chance.permutation(len(own.grams))
@@ -402,7 +402,9 @@ def _learn_online(
                 gradient = forecast.gradient(shares[some])
                 squares += gradient**2
                 parameters += LEARNING_RATE * gradient / np.sqrt(1 + squares)
-    return parameters, squares * bundle
+                steps += 1
+                settled += (parameters - settled) * (2 / (steps + 1))
+    return settled, squares * bundle
 
 
 def _added_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
