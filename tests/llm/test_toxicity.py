@@ -75,6 +75,17 @@ def test_a_stray_word_is_excused_where_clean_texts_have_such_words_too(spark, ch
     assert scored[0].score < scored[1].score and scored[1].worst_word is None
 
 
+def test_one_strong_insult_in_a_very_long_text_is_not_excused_as_a_stray(spark, chance):
+    stray, insult = INSULTS[:2]
+    rows = [(prose(chance, 200) + f" {stray}." * (number < 5), 0) for number in range(100)]
+    rows += [(prose(chance, 40) + f" {word}." * 3, 1) for word in (stray, insult) * 60]
+    model, long = train_toxicity(table(spark, LABELLED, rows)), prose(chance, 20_000)
+    scored = model.score(documents(spark, [long, f"{long} {stray}", f"{long} {insult}"]))
+
+    assert model.stray_rate > 0
+    assert_same_rows(scored.select("doc_id", "predicted", "worst_word"), [(0, 0, None), (1, 0, None), (2, 1, insult)])
+
+
 def test_odd_rows_and_clashing_columns(spark, chance, model):
     long = prose(chance, 100) * 2_000
     rows = [*enumerate(ODD_TEXTS), (20, long), (None, f"{long} Blockhead!"), (21, "ignoramus"), (21, "ignoramus")]

@@ -6,7 +6,8 @@ word of each toxic sentence on the other. It is solved in the Nyström features
 also makes the cost of scoring independent of the amount of training data.
 
 Some harmless words are spelled like insults, and a long text is likely to hold one. Where the labels show such
-strays, the model also learns how many flagged words chance explains in a text of a given length.
+strays, the model also learns how many flagged words chance explains in a text of a given length. That never
+excuses an unmistakable insult: a word with a strong margin that no clean training text has.
 """
 
 from dataclasses import dataclass, replace
@@ -29,6 +30,8 @@ TEXT_BYTES_AT_ONCE = 10 << 20
 LOWEST_MARGIN = -1.25
 # A text whose flagged words are excused ranks between the clean ones and the toxic ones.
 STRAY_MARGIN = -0.5
+# Insults are trained to a margin of 1. From here on, a word is nearer to them than to the boundary.
+STRONG_MARGIN = 0.5
 # Margins of -1 and 1 become scores of 0.05 and 0.95.
 SCORE_SLOPE = 3.0
 MINING_ROUNDS, MINED_PER_ROUND = 5, 1_000
@@ -41,7 +44,8 @@ class ToxicityModel:
     """A word's margin is `bias` plus the sum of its kernel with each landmark, times that one's coefficient.
 
     Words are flagged from a margin of 0 on, as a share of `stray_rate` is in clean text. A text is excused if the
-    number of its flagged words is no more of a surprise at that rate than `excused_surprise`.
+    number of its flagged words is no more of a surprise at that rate than `excused_surprise`, and each of them
+    has a weak margin or is among the `stray_words`, which clean training texts have too.
     """
 
     kernel: SubsequenceKernel
@@ -50,6 +54,7 @@ class ToxicityModel:
     bias: float
     stray_rate: float = 0.0
     excused_surprise: float = -np.inf
+    stray_words: tuple[str, ...] = ()
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add `score` (0 to 1), `predicted` (1 from a score of 0.5 on) and, for those, the `worst_word`.
@@ -127,6 +132,12 @@ class _Scorer:
         bias = self._model.bias
         return bias + self._model.kernel.project(words, self._direction, floor=max(LOWEST_MARGIN - bias, 0))
 
+    def is_excusable(self, words: _Words, margins: np.ndarray, texts: int) -> np.ndarray:
+        """Whether each text is free of unmistakable insults, given the margins of the vocabulary."""
+        is_stray = pc.is_in(words.vocabulary, pa.array(self._model.stray_words, pa.string()))
+        unmistakable = (margins >= STRONG_MARGIN) & ~is_stray.to_numpy(zero_copy_only=False)
+        return np.bincount(words.text[unmistakable[words.code]], minlength=texts) == 0
+
     def score_texts(self, texts: pa.Array) -> list:
         model, words = self._model, _Words.of(texts)
         vocabulary_margins = self.margins(words.vocabulary)
@@ -136,6 +147,7 @@ class _Scorer:
         margins[words.text[worst]], codes[words.text[worst]] = word_margins[worst], words.code[worst]
         flagged, lengths = words.counts(vocabulary_margins, len(texts))
         by_chance = _surprise(flagged, model.stray_rate * lengths) <= model.excused_surprise
+        by_chance &= self.is_excusable(words, vocabulary_margins, len(texts))
         margins[by_chance] = np.minimum(margins[by_chance], STRAY_MARGIN)
         scores = 1 / (1 + np.exp(-SCORE_SLOPE * margins))
         return [scores, (scores >= 0.5).astype(np.int32), words.vocabulary.take(pa.array(codes, mask=scores < 0.5))]
@@ -265,7 +277,10 @@ def _allowing_for_strays(model: ToxicityModel, words: _Words, is_toxic: np.ndarr
 
     If no clean text has a flagged word, nothing is excused, and one insult makes a text of any length toxic.
     """
-    flagged, lengths = words.counts(_Scorer(model).margins(words.vocabulary), len(is_toxic))
+    margins = _Scorer(model).margins(words.vocabulary)
+    strays = np.unique(words.code[(margins >= 0)[words.code] & ~is_toxic[words.text]])
+    model = replace(model, stray_words=tuple(words.vocabulary.take(strays).to_pylist()))
+    flagged, lengths = words.counts(margins, len(is_toxic))
     rate = flagged[~is_toxic].sum() / lengths[~is_toxic].sum()
     surprises, rank = np.unique(_surprise(flagged, rate * lengths)[flagged > 0], return_inverse=True)
     gains = np.where(is_toxic, -(~is_toxic).sum(), is_toxic.sum())[flagged > 0]
