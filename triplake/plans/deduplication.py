@@ -1,22 +1,44 @@
 """Removing records that a publisher delivered more than once."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from triplake.feeds import Feed
+from triplake.operators.heavy_hitters import heavy_hitters
 from triplake.sources.lake import Lake
 from triplake.sources.table import Table
 
+# About 60 MB of app records in a hash table.
+ROWS_PER_TASK = 200_000
+
 
 def deduplicated_table(lake: Lake, feed: Feed) -> Table:
     return lake.table("deduplicated", feed.name)
 
 
-def deduplicate_records(raw: DataFrame) -> DataFrame:
+def deduplicate_records(raw: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """One row per record, with all its columns, its `first_file_month` and its number of `copies`.
 
     Rows are copies if they agree in everything but `file_month`. The values themselves are compared,
-    not a hash of them, and copies collapse within each task before anything is shuffled.
+    not a hash of them.
+
+    Most records are unique, so collapsing copies where they are read would hold a whole file split in memory.
+    Rows are shuffled first instead, to as many tasks as give each about `rows_per_task`, which doesn't change
+    the result. Only records with more copies than that collapse before the shuffle, so that they crowd no task.
     """
     record = [column for column in raw.columns if column != "file_month"]
-    return raw.groupBy(*record).agg(F.min("file_month").alias("first_file_month"), F.count("*").alias("copies"))
+
+    def collapsed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*record).agg(F.min("file_month").alias("first_file_month"), F.count("*").alias("copies"))
+
+    row_count = raw.count()
+    if row_count <= rows_per_task:
+        return collapsed(raw)
+    digest = F.xxhash64(*record)
+    frequent = heavy_hitters(raw.select(digest.alias("digest")), ["digest"], rows_per_task / row_count)
+    is_frequent = digest.isin([row.digest for row in frequent.collect()])
+    tasks = max(math.ceil(row_count / rows_per_task), raw.sparkSession.sparkContext.defaultParallelism)
+    spread = raw.where(~is_frequent).repartition(tasks, *record)
+    return collapsed(spread).unionByName(collapsed(raw.where(is_frequent)))
