@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from triplake import build_session
 from triplake.llm import bpe
-from triplake.llm.queries import language_mixture, toxicity_model
+from triplake.llm.queries import PASSAGE_WORDS, language_mixture, toxicity_model
 from triplake.llm.simhash import drop_near_copies
 from triplake.llm.suffix_dedup import remove_repeated_passages
 from triplake.sources.dataset import read_table
@@ -32,8 +32,8 @@ def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every 400-byte string that occurs twice, and drop the documents in which that leaves no word."""
-    cut = remove_repeated_passages(docs.select(*COLUMNS), min_length=400)
+    """Cut every passage of 400 bytes or over 50 words that occurs twice, and drop documents left without a word."""
+    cut = remove_repeated_passages(docs.select(*COLUMNS), min_length=400, min_words=PASSAGE_WORDS)
     untouched = F.col("n_removed") == 0
     n_chars = F.when(untouched, F.col("n_chars")).otherwise(F.length("text"))
     return cut.where(untouched | F.col("text").rlike(r"\S")).withColumn("n_chars", n_chars).select(*COLUMNS)

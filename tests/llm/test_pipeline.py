@@ -82,6 +82,19 @@ def test_each_stage_acts_on_its_planted_cases_and_on_nothing_else(spark, chance,
     assert all(row.round_trip for row in tokenized.values())
 
 
+def test_passages_of_over_50_words_are_cut_however_few_bytes_they_have(spark, chance, tmp_path):
+    passage, phrase, unspaced = prose(chance, 51), prose(chance, 50), prose(chance, 120).replace(" ", "")
+    texts = [f"a {passage} b", f"c\n{passage}\nd", passage, f"e {phrase} f", f"g {phrase} h"]
+    texts += [f"<{unspaced}>", f"[{unspaced}]"]
+    rows = [{"doc_id": doc, "text": text, "n_chars": len(text)} for doc, text in enumerate(texts)]
+    folder = write_tables(tmp_path, rows)
+    cut = corpus_pipeline.cut_repeated_passages(spark, read_table(spark, folder, "documents"), folder)
+
+    assert len(passage) < 400 <= len(unspaced)
+    kept = {0: "a  b", 1: "c\n\nd", 3: texts[3], 4: texts[4], 5: "<>", 6: "[]"}
+    assert_same_rows(cut.select("doc_id", "text", "n_chars"), [(doc, text, len(text)) for doc, text in kept.items()])
+
+
 def test_tables_without_rows_give_results_without_rows(spark, tmp_path):
     folder = write_tables(tmp_path)
 

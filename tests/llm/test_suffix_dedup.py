@@ -12,8 +12,9 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, published, with_clashi
 from triplake.llm import suffix_index, windows
 from triplake.llm.batches import bounds_of
 from triplake.llm.queries import repeated_passages_removed
-from triplake.llm.suffix_dedup import cut_matches, remove_repeated_passages
+from triplake.llm.suffix_dedup import cut_matches, remove_repeated_passages, repeated_word_spans
 from triplake.llm.suffix_index import SuffixIndex
+from triplake.llm.units import Words
 
 
 def brute_force(rows, length):
@@ -31,6 +32,27 @@ def brute_force(rows, length):
     return results
 
 
+def brute_force_by_words(rows, length):
+    """Each row's id and the spans of its repeated sequences of words, from a count of all of them."""
+
+    def sequences(text):
+        found = list(re.finditer(rb"\S+", text))
+        words = tuple(word[0] for word in found)
+        for at in range(len(words) - length + 1):
+            yield hash(words[at : at + length]), found[at].start(), found[at + length - 1].end()
+
+    texts = [(doc, (text or "").encode()) for doc, text in rows]
+    counts = Counter(digest for _, text in texts for digest, _, _ in sequences(text))
+    results = []
+    for doc, text in texts:
+        repeated = bytearray(len(text))
+        for digest, start, end in sequences(text):
+            if counts[digest] > 1:
+                repeated[start:end] = b"\1" * (end - start)
+        results.append((doc, [{"start": run.start(), "end": run.end()} for run in re.finditer(b"\1+", repeated)]))
+    return results
+
+
 def patchwork(chance, length, count):
     """Texts sewn from overlapping pieces of one source, with lengths around the limit, and from periodic runs."""
     source = prose(chance, 3 * length)
@@ -60,6 +82,28 @@ def test_overlapping_periodic_and_borderline_matches_are_exact(spark, chance, le
     assert_same_rows(cut.select("doc_id", "kept_bytes", "removed_spans"), brute_force(rows, length))
 
 
+@pytest.mark.parametrize(("length", "batches"), [(3, 1), (51, 3)])
+def test_repeated_words_are_exact_whatever_their_spacing(spark, chance, length, batches):
+    rows = patchwork(chance, 6 * length, 60)
+    words, twice = prose(chance, length).split(), prose(chance, length, "äöü日本")
+    # Words that differ only far from their ends have the same code.
+    alike = [" ".join([f"{'x' * 8}{middle}{'x' * 8}", *words[1:]]) for middle in "12"]
+    rows += [*enumerate([*ODD_TEXTS, *alike, "ha " * (length + 1), "ho " * length], 100), (200, twice), (200, twice)]
+    rows += [(None, " ".join(words)), (None, "\t" + " \r\n".join(words))]
+    found = repeated_word_spans(documents(spark, rows), length, batches)
+
+    expected = dict(zip(rows, brute_force_by_words(rows, length))).values()
+    assert_same_rows(found.select("doc.doc_id", "spans"), [(doc, spans) for doc, spans in expected if spans])
+
+
+def test_an_index_of_words_is_not_reopened_as_one_of_bytes(spark, chance, tmp_path):
+    index = SuffixIndex(spark, str(tmp_path), min_length=60, buckets=2, unit=Words)
+    index.add(index.suffixes(documents(spark, [prose(chance, 70)])))
+
+    with pytest.raises(ValueError, match="60 words, not 60 bytes"):
+        SuffixIndex(spark, str(tmp_path), min_length=60)
+
+
 def test_a_reopened_index_merges_equal_levels_and_matches_across_all_batches(spark, chance, tmp_path, capsys):
     rows, sizes = patchwork(chance, 60, 50), []
     for start in range(0, 50, 10):

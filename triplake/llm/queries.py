@@ -29,6 +29,8 @@ from triplake.sources.dataset import read_table
 from triplake.sources.scratch import scratch_path
 
 TARGET_WEIGHTS = {"en": 0.52, "de": 0.18, "fr": 0.18, "es": 0.12}
+# Over 50 words in a row don't repeat by chance, even where short words fit them in under 400 bytes.
+PASSAGE_WORDS = 51
 
 
 def repeated_lines_removed(spark: SparkSession, data_dir: str) -> DataFrame:

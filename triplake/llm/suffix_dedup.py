@@ -1,4 +1,4 @@
-"""Removing every long passage that occurs more than once, exactly, at the level of bytes.
+"""Removing every long passage that occurs more than once, exactly, whether its length is counted in bytes or words.
 
 The suffix index names the stretches that may repeat. Those are copied out once, and their windows are settled
 in rounds of ever shorter runs, so that only the edges of a match are ever compared window by window. The rounds
@@ -19,16 +19,23 @@ from triplake.llm.batches import bounds_of, chunks, flat_bytes, flat_lists, owne
 from triplake.llm.frames import DOCUMENT_KEY_TYPE, Batches, attach, document_key, map_batches
 from triplake.llm.spans import REMOVALS_SCHEMA, SPANS_TYPE, spanned_length, spans_or_none, without_spans
 from triplake.llm.suffix_index import SuffixIndex
+from triplake.llm.units import Bytes, Unit, Words, pieces_of
 from triplake.llm.windows import anchored_runs, merged_ranges
 from triplake.sources.scratch import scratch_path, staged
 
 # Each round's runs are this many times shorter than those of the round before.
 REFINEMENT = 12
+# Suffixes that agree in this many units seldom do so by chance. The number doesn't change the result.
+DEPTHS = {Bytes: 32, Words: 10}
 
 
-def remove_repeated_passages(docs: DataFrame, min_length: int = 400, batches: int = 4) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, min_length: int = 400, batches: int = 4, min_words: int | None = None
+) -> DataFrame:
     """Cut every byte that lies in a string of `min_length` bytes which also starts somewhere else.
 
+    With `min_words`, what `repeated_word_spans` finds is cut too, however few bytes it has.
+
     All occurrences go, also overlapping ones and those within one document. Strings are judged on the input
     and never cross documents. The documents enter a new suffix index in `batches` parts, whose number doesn't
     change the result; for a corpus that grows, keep a `SuffixIndex` and use `cut_matches`.
@@ -39,18 +46,40 @@ def remove_repeated_passages(docs: DataFrame, min_length: int = 400, batches: in
     kept. A null text stays null and counts as empty. A repeated row repeats its text, null and equal ids make
     no difference, and no rows give no rows.
     """
+    repeats = _repeats(docs, _matches(docs, Bytes, min_length, batches), Bytes, min_length)
+    if min_words is not None:
+        repeats = repeats.unionByName(_repeats(docs, _matches(docs, Words, min_words, batches), Words, min_words))
+    return _cut(docs, _merged(repeats))
+
+
+def repeated_word_spans(docs: DataFrame, min_words: int, batches: int = 4) -> DataFrame:
+    """Where the documents have a sequence of `min_words` words that also starts somewhere else.
+
+    Words lie between ASCII white space and are compared exactly; how they are spaced makes no difference.
+    Each text with such a sequence gets one row: its `document_key` as `doc`, and `spans`, the byte offsets
+    from the first word to the last, with overlapping sequences merged.
+    """
+    repeats = _repeats(docs, _matches(docs, Words, min_words, batches), Words, min_words)
+    return _merged(repeats).withColumnRenamed("removed_spans", "spans")
+
+
+def cut_matches(docs: DataFrame, matches: DataFrame, min_length: int) -> DataFrame:
+    """Like `remove_repeated_passages`, given the matches of an index that holds just these documents."""
+    return _cut(docs, _merged(_repeats(docs, matches, Bytes, min_length)))
+
+
+def _matches(docs: DataFrame, unit: Unit, window: int, batches: int) -> DataFrame:
+    """The matches of a new index of these documents."""
     if batches < 1:
         raise ValueError("there must be at least one batch")
-    index = SuffixIndex(docs.sparkSession, scratch_path(docs.sparkSession), min_length)
+    index = SuffixIndex(docs.sparkSession, scratch_path(docs.sparkSession), window, DEPTHS[unit], unit=unit)
     suffixes = staged(index.suffixes(docs))
     for batch in range(batches):
         index.add(suffixes.where(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == batch))
-    return cut_matches(docs, index.matches(), min_length)
+    return index.matches()
 
 
-def cut_matches(docs: DataFrame, matches: DataFrame, min_length: int) -> DataFrame:
-    """Like `remove_repeated_passages`, given the matches of an index that holds just these documents."""
-    spans = _repeated_spans(_excerpts(docs, matches, min_length), min_length)
+def _cut(docs: DataFrame, spans: DataFrame) -> DataFrame:
     marked = attach(docs, document_key(), spans, row_bytes=96 + 32 * F.size("removed_spans"))
     original, removed = F.coalesce(F.col("text").cast("binary"), F.lit(b"")), spans_or_none("removed_spans")
     measured = marked.withColumns(
@@ -82,29 +111,36 @@ def _character_edge(data: Column, offset: Column, direction: int) -> Column:
     return edge
 
 
-def _excerpts(docs: DataFrame, matches: DataFrame, window: int) -> DataFrame:
+def _excerpts(docs: DataFrame, matches: DataFrame, unit: Unit, window: int) -> DataFrame:
     """The bytes of each unbroken stretch of matched windows, under a number of its own."""
     # Repeated rows share a key and their runs, so a set is bounded by one text however many they are.
     runs = matches.groupBy("doc").agg(F.collect_set(F.struct("first", "stop")).alias("runs"))
     stretches = map_batches(runs, _merge_runs, f"doc {DOCUMENT_KEY_TYPE}, runs {SPANS_TYPE}")
     texts = docs.select(document_key().alias("doc"), "text")
     texts = attach(texts, F.col("doc"), stretches, row_bytes=96 + 32 * F.size("runs")).where("runs IS NOT NULL")
-    excerpts = map_batches(texts, partial(_copy_out, window), f"doc {DOCUMENT_KEY_TYPE}, offset int, data binary")
-    n_windows = F.length("data") - window + 1
-    return staged(excerpts.withColumns({"excerpt": F.monotonically_increasing_id(), "n_windows": n_windows}))
+    schema = f"doc {DOCUMENT_KEY_TYPE}, offset int, data binary, n_windows int"
+    excerpts = map_batches(texts, partial(_copy_out, unit, window), schema)
+    return staged(excerpts.withColumn("excerpt", F.monotonically_increasing_id()))
 
 
-def _repeated_spans(excerpts: DataFrame, window: int) -> DataFrame:
-    """`doc` and `removed_spans`: the bytes of all windows in the excerpts that aren't unique."""
+def _repeats(docs: DataFrame, matches: DataFrame, unit: Unit, window: int) -> DataFrame:
+    """`doc`, `start` and `end`: the bytes of all matched windows that aren't unique."""
+    excerpts = _excerpts(docs, matches, unit, window)
     runs = F.collect_list(F.struct("first", "stop")).alias("runs")
-    unique = _unique_runs(excerpts, window).groupBy("excerpt").agg(runs)
-    settled = excerpts.drop("data").join(unique, "excerpt", "left")
-    spans = map_batches(settled, partial(_cover_gaps, window), f"doc {DOCUMENT_KEY_TYPE}, start int, end int")
-    spans = spans.groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("runs"))
+    unique = _unique_runs(excerpts, unit, window).groupBy("excerpt").agg(runs)
+    # Only words need their text to be placed, so that of bytes isn't shuffled.
+    placed = excerpts if unit is Words else excerpts.withColumn("data", F.lit(b""))
+    settled = placed.join(unique, "excerpt", "left")
+    return map_batches(settled, partial(_cover_gaps, unit, window), f"doc {DOCUMENT_KEY_TYPE}, start int, end int")
+
+
+def _merged(repeats: DataFrame) -> DataFrame:
+    """`doc` and `removed_spans`: the maximal runs of each document's repeated bytes."""
+    spans = repeats.groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("runs"))
     return map_batches(spans, _merge_runs, REMOVALS_SCHEMA)
 
 
-def _unique_runs(excerpts: DataFrame, window: int) -> DataFrame:
+def _unique_runs(excerpts: DataFrame, unit: Unit, window: int) -> DataFrame:
     """`excerpt`, `first` and `stop` of the windows that occur only once.
 
     Equal windows lie in runs with the same core, the bytes that all windows of a run hold. Runs that are equal
@@ -116,7 +152,7 @@ def _unique_runs(excerpts: DataFrame, window: int) -> DataFrame:
     unsettled, unique = excerpts.select("excerpt", "data", everything.alias("runs")), []
     choices = window // 3
     while choices > 1:
-        variants = staged(_variants(unsettled, window, choices))
+        variants = staged(_variants(unsettled, unit, window, choices))
         contested = variants.groupBy("core").agg(F.count("*").alias("rivals")).where("rivals > 1")
         variants = attach(variants, F.col("core"), contested)
         unique.append(variants.where("rivals IS NULL AND copies = 1").drop("rivals"))
@@ -124,35 +160,36 @@ def _unique_runs(excerpts: DataFrame, window: int) -> DataFrame:
         open_runs = variants.where("rivals > 1").groupBy("excerpt").agg(runs)
         unsettled = attach(texts, F.col("excerpt"), open_runs, 64 + 40 * F.size("runs")).where("runs IS NOT NULL")
         choices //= REFINEMENT
-    single_windows = _variants(unsettled, window, choices=1).where("copies = 1")
+    single_windows = _variants(unsettled, unit, window, choices=1).where("copies = 1")
     return reduce(DataFrame.unionByName, unique, single_windows).select("excerpt", "first", "stop")
 
 
-def _variants(unsettled: DataFrame, window: int, choices: int) -> DataFrame:
+def _variants(unsettled: DataFrame, unit: Unit, window: int, choices: int) -> DataFrame:
     """The distinct runs, told apart by 128 bits of digests, each with its count and one of its places."""
     schema = "core long, whole long, copies long, excerpt long, first int, stop int"
-    runs = map_batches(unsettled, partial(_digest_runs, window, choices), schema)
+    runs = map_batches(unsettled, partial(_digest_runs, unit, window, choices), schema)
     place = [F.any_value(name).alias(name) for name in ("excerpt", "first", "stop")]
     return runs.groupBy("core", "whole").agg(F.sum("copies").alias("copies"), *place)
 
 
-def _digest_runs(window: int, choices: int, batches: Batches) -> Iterator[list]:
+def _digest_runs(unit: Unit, window: int, choices: int, batches: Batches) -> Iterator[list]:
     for batch in chunks(batches, "data"):
-        data, bounds = flat_bytes(batch["data"])
+        units = unit(batch["data"])
+        data, bounds = units.codes, units.bounds
         parents, parent_bounds = flat_lists(batch["runs"])
         row = owners(parent_bounds)
         first, stop, copies = (field.to_numpy() for field in parents.flatten())
-        joined = b"".join(_pieces(data.tobytes(), bounds[row] + first, bounds[row] + stop + window - 1))
+        joined = b"".join(pieces_of(data.tobytes(), bounds[row] + first, bounds[row] + stop + window - 1))
         joined_bounds = bounds_of(stop - first + window - 1)
         runs = anchored_runs(np.frombuffer(joined, np.uint8), joined_bounds, window, choices)
-        cores = _pieces(joined, runs.anchor, runs.anchor + window - choices + 1)
-        wholes = _pieces(joined, runs.first, runs.stop + window - 1)
-        shift = (first - joined_bounds[:-1])[runs.text]
+        text, shift = row[runs.text], (first - joined_bounds[:-1])[runs.text]
+        cores = units.pieces(text, runs.anchor + shift, runs.anchor + shift + window - choices + 1)
+        wholes = units.pieces(text, runs.first + shift, runs.stop + shift + window - 1)
         yield [
             np.fromiter(map(xxhash.xxh64_intdigest, cores), np.uint64).view(np.int64),
             np.fromiter(map(xxhash.xxh3_64_intdigest, wholes), np.uint64).view(np.int64),
             copies[runs.text],
-            batch["excerpt"].take(row[runs.text]),
+            batch["excerpt"].take(text),
             runs.first + shift,
             runs.stop + shift,
         ]
@@ -164,34 +201,32 @@ def _merge_runs(batches: Batches) -> Iterator[list]:
         yield [batch["doc"], [list(zip(starts.tolist(), stops.tolist())) for starts, stops in merged]]
 
 
-def _copy_out(window: int, batches: Batches) -> Iterator[list]:
-    for batch in batches:
+def _copy_out(unit: Unit, window: int, batches: Batches) -> Iterator[list]:
+    for batch in chunks(batches, "text"):
         data, bounds = flat_bytes(batch["text"])
         runs, run_bounds = flat_lists(batch["runs"])
         row = owners(run_bounds)
         first, stop = (field.to_numpy() for field in runs.flatten())
-        pieces = _pieces(data.tobytes(), bounds[row] + first, bounds[row] + stop + window - 1)
-        yield [batch["doc"].take(row), first, list(pieces)]
+        start, end = unit(batch["text"]).offsets(row, first, stop + window - 1)
+        pieces = pieces_of(data.tobytes(), bounds[row] + start, bounds[row] + end)
+        yield [batch["doc"].take(row), start, list(pieces), stop - first]
 
 
-def _cover_gaps(window: int, batches: Batches) -> Iterator[list]:
+def _cover_gaps(unit: Unit, window: int, batches: Batches) -> Iterator[list]:
     """The bytes of the windows between each excerpt's unique runs, as offsets in its document."""
-    for batch in batches:
+    for batch in chunks(batches, "data"):
         runs, run_bounds = flat_lists(batch["runs"])
         bounds = bounds_of(batch["n_windows"].to_numpy())
         first, stop = (field.to_numpy() + bounds[owners(run_bounds)] for field in runs.flatten())
         starts, stops = np.sort(np.append(stop, bounds[:-1])), np.sort(np.append(first, bounds[1:]))
         starts, stops = starts[starts < stops], stops[starts < stops]
         row = np.searchsorted(bounds, starts, "right") - 1
-        shift = batch["offset"].to_numpy()[row] - bounds[row]
-        yield [batch["doc"].take(row), starts + shift, stops + shift + window - 1]
+        start, end = unit(batch["data"]).offsets(row, starts - bounds[row], stops - bounds[row] + window - 1)
+        offset = batch["offset"].to_numpy()[row]
+        yield [batch["doc"].take(row), offset + start, offset + end]
 
 
 def _ranges_by_row(lists: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     pairs, bounds = flat_lists(lists)
     starts, stops = (field.to_numpy() for field in pairs.flatten())
     return ((starts[low:high], stops[low:high]) for low, high in zip(bounds, bounds[1:]))
-
-
-def _pieces(data: bytes, starts: np.ndarray, stops: np.ndarray) -> Iterator[bytes]:
-    return map(data.__getitem__, map(slice, starts.tolist(), stops.tolist()))

@@ -9,6 +9,8 @@ suffixes that start at the anchor of some window (see `windows`), which every lo
 sort them by their first `depth` bytes. A level is a Parquet table that is bucketed and sorted by these bytes,
 so scans and merges go bucket by bucket, without a shuffle. Equal prefixes are one entry with a count, so a
 passage in a third of all documents weighs no more than any other.
+
+An index of words does the same with one byte, its code, for each word (see `units`).
 """
 
 import json
@@ -21,8 +23,9 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from triplake.llm.batches import binary_array, chunks, flat_bytes
+from triplake.llm.batches import binary_array, chunks
 from triplake.llm.frames import DOCUMENT_KEY_TYPE, Batches, attach, document_key, map_batches
+from triplake.llm.units import Bytes, Unit
 from triplake.llm.windows import anchored_runs
 from triplake.sources.storage import StoragePath
 
@@ -36,23 +39,35 @@ TEXT_BYTES_AT_ONCE = 2 << 20
 class SuffixIndex:
     """The index at `path`, which is created with these settings or reopened with its own.
 
+    `min_length` and `depth` are counted in the `unit`.
+
     A batch counts once its matches are stored, so an `add` that was interrupted can simply be repeated.
     Levels that have been merged are no longer read, and may be deleted.
     """
 
-    def __init__(self, spark: SparkSession, path: str, min_length: int, depth: int = 32, buckets: int | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        min_length: int,
+        depth: int = 32,
+        buckets: int | None = None,
+        unit: Unit = Bytes,
+    ):
         if min_length < 1 or depth < 1:
-            raise ValueError("min_length and depth must be at least one byte")
-        self._spark, self._path = spark, path
+            raise ValueError("min_length and depth must be at least one byte or word")
+        self._spark, self._path, self._unit = spark, path, unit
         self._state = self._saved_state() or {
             "min_length": min_length,
+            "unit": unit.name,
             "depth": min(depth, min_length),
             "buckets": buckets or int(spark.conf.get("spark.sql.shuffle.partitions")),
             "levels": [],
             "matches": [],
         }
-        if self._state["min_length"] != min_length:
-            raise ValueError(f"{path} indexes matches of {self._state['min_length']} bytes, not {min_length}")
+        own_length, own_unit = self._state["min_length"], self._state.get("unit", Bytes.name)
+        if (own_length, own_unit) != (min_length, unit.name):
+            raise ValueError(f"{path} indexes matches of {own_length} {own_unit}, not {min_length} {unit.name}")
 
     @property
     def level_sizes(self) -> list[int]:
@@ -65,7 +80,7 @@ class SuffixIndex:
 
     def suffixes(self, docs: DataFrame) -> DataFrame:
         """The suffixes that the index takes from these documents. `add` reads them twice, so store them first."""
-        sample = partial(_sampled_suffixes, self._state["min_length"], self._state["depth"])
+        sample = partial(_sampled_suffixes, self._unit, self._state["min_length"], self._state["depth"])
         schema = f"prefix binary, doc {DOCUMENT_KEY_TYPE}, first int, stop int"
         rows = map_batches(docs.select(document_key().alias("doc"), "text"), sample, schema)
         return rows.select("prefix", "doc.*", "first", "stop")
@@ -148,9 +163,10 @@ def merge_scan(array: DataFrame, level: DataFrame) -> DataFrame:
     return pairs.select(F.inline(F.array("new", "old"))).where("occurrences = 1").select(*PLACE)
 
 
-def _sampled_suffixes(window: int, depth: int, batches: Batches) -> Iterator[list]:
+def _sampled_suffixes(unit: Unit, window: int, depth: int, batches: Batches) -> Iterator[list]:
     for batch in chunks(batches, "text", TEXT_BYTES_AT_ONCE):
-        data, bounds = flat_bytes(batch["text"])
+        units = unit(batch["text"])
+        data, bounds = units.codes, units.bounds
         runs = anchored_runs(data, bounds, window, choices=window - depth + 1)
         if not len(runs.text):
             continue
