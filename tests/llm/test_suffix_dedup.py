@@ -8,7 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.checking import assert_same_rows
-from tests.llm.corpus import ODD_TEXTS, documents, prose, published, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, documents, prose, published, with_clashing_columns, write_tables
 from triplake.llm import suffix_index, windows
 from triplake.llm.batches import bounds_of
 from triplake.llm.queries import repeated_passages_removed
@@ -71,9 +71,33 @@ def test_the_sample_corpus_equals_a_count_of_all_windows(spark, sample_dir):
         (doc, len(text.encode()), len(text.encode()) - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for (_, text), (doc, kept, spans) in zip(rows, brute_force(rows, 400))
     ]
+    passages = [
+        (len(spans), sum(span["end"] - span["start"] for span in spans), spans)
+        for _, spans in brute_force_by_words(rows, 51)
+    ]
+    expected = [by_bytes + by_words for by_bytes, by_words in zip(expected, passages)]
     assert_same_rows(repeated_passages_removed(spark, sample_dir), expected)
 
 
+def test_passages_of_over_50_words_are_reported_however_few_bytes_they_have(spark, chance, tmp_path):
+    passage, phrase, long = prose(chance, 51), prose(chance, 50), prose(chance, 100)
+    rows = [(0, f"é {passage} b"), (1, f"c\n{passage}\nd"), (2, f"e {phrase} f"), (0, f"g {phrase} h")]
+    rows += [(None, long), (None, long), (3, None)]
+    folder = write_tables(tmp_path, [{"doc_id": doc, "text": text} for doc, text in rows])
+    found = repeated_passages_removed(spark, folder)
+
+    assert len(passage) < 400 <= len(long)
+    assert_same_rows(
+        found.select("doc_id", "n_removed", "n_word_spans", "n_word_span_bytes", "word_spans"),
+        [
+            (0, 0, 1, len(passage), [{"start": 3, "end": 3 + len(passage)}]),
+            (1, 0, 1, len(passage), [{"start": 2, "end": 2 + len(passage)}]),
+            *[(None, len(long), 1, len(long), [{"start": 0, "end": len(long)}])] * 2,
+            *[(doc, 0, 0, 0, []) for doc in (2, 0, 3)],
+        ],
+    )
+
+
 @pytest.mark.parametrize(("length", "batches"), [(5, 1), (50, 3), (400, 2)])
 def test_overlapping_periodic_and_borderline_matches_are_exact(spark, chance, length, batches):
     rows = patchwork(chance, length, 60)

@@ -20,7 +20,8 @@ from triplake.llm.line_dedup import deduplicate_lines
 from triplake.llm.mixing import Mixture, fit_mixture
 from triplake.llm.quality_rules import quality_verdicts
 from triplake.llm.simhash import simhash_components
-from triplake.llm.suffix_dedup import remove_repeated_passages
+from triplake.llm.spans import spanned_length, spans_or_none
+from triplake.llm.suffix_dedup import remove_repeated_passages, repeated_word_spans
 from triplake.llm.token_files import read_token_files, write_token_files
 from triplake.llm.toxicity import ToxicityModel, train_toxicity
 from triplake.llm.unigram import unigram_scores
@@ -90,9 +91,26 @@ def quality_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of every document lies in 400-byte strings that occur twice, and a digest of the rest."""
-    cut = remove_repeated_passages(read_table(spark, data_dir, "documents"), min_length=400)
-    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
+    """How much of every document lies in 400-byte strings that occur twice, and a digest of the rest.
+
+    Repeated passages of over 50 words may be shorter than that, so they are reported too: `word_spans` has their
+    byte offsets in the original, and `n_word_spans` and `n_word_span_bytes` their number and size. They are found
+    apart from the 400-byte strings, which they may overlap, and have no effect on the other columns.
+    """
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    cut = remove_repeated_passages(docs.withColumn("doc", document_key()), min_length=400)
+    sizes = ("n_bytes", "n_removed", "n_spans")
+    digests = cut.select("doc", "doc_id", *sizes, F.sha2("kept_bytes", 256).alias("kept_sha256"))
+    passages = repeated_word_spans(docs, PASSAGE_WORDS)
+    marked, spans = attach(digests, F.col("doc"), passages, 96 + 32 * F.size("spans")), spans_or_none("spans")
+    return marked.select(
+        "doc_id",
+        *sizes,
+        "kept_sha256",
+        F.size(spans).cast("long").alias("n_word_spans"),
+        spanned_length(spans).alias("n_word_span_bytes"),
+        spans.alias("word_spans"),
+    )
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
