@@ -1,10 +1,15 @@
+import re
 from collections import defaultdict
 from datetime import timedelta
 
+import pytest
+from pyspark.sql import functions as F
+
 from tests.checking import assert_same_rows, rows_of, sql_rows
 from tests.records import app, app_trips
 from triplake.analytics.fleet import minimum_runs
 from triplake.analytics.queries import minimum_fleet_size
+from triplake.operators.timelines import max_matching
 
 
 def fewest_runs(trips):
@@ -44,3 +49,51 @@ def test_the_vehicle_that_has_waited_longest_goes_first(spark):
     departures = [app(time, route=(2, 3)) for time in ("2024-01-10 08:10", "2024-01-10 08:25", "2024-01-10 08:25:01")]
 
     assert rows_of(minimum_runs(app_trips(spark, arrivals + departures)).select("rides", "min_runs")) == [(5, 3)]
+
+
+def steps_before_matching(rows, capsys):
+    rows.explain("formatted")
+    steps = re.findall(r"^\(\d+\) (Exchange|\w*Aggregate|Window)", capsys.readouterr().out, re.MULTILINE)
+    return steps[: steps.index("Window")]
+
+
+def alternating_events(spark, rows, zone):
+    return spark.range(0, rows, 1, 2).selectExpr(f"{zone} AS zone", "id % 10 AS second", "id % 2 = 0 AS is_supply")
+
+
+def test_trip_ends_are_shuffled_once_and_held_in_no_hash_table(spark, capsys):
+    runs = minimum_runs(app_trips(spark, [app(), app(route=(2, 3))]))
+
+    assert steps_before_matching(runs, capsys) == ["Exchange"]
+
+
+def test_no_task_matches_more_events_as_they_grow(spark):
+    for rows in (10_000, 40_000):
+        events = alternating_events(spark, rows, "id DIV 10")
+        zones = max_matching(events, ["zone"], "second", "is_supply", 1, rows_per_task=1_000)
+        by_task = [2 * pairs for _, pairs in zones.groupBy(F.spark_partition_id()).sum("matched").collect()]
+
+        assert sum(by_task) == rows and max(by_task) < 1_400
+
+
+def test_a_key_that_would_crowd_a_task_is_added_up_per_second_first(spark, capsys):
+    events = alternating_events(spark, 3_000, "least(id DIV 10, 2)")
+    zones = max_matching(events, ["zone"], "second", "is_supply", 1, rows_per_task=1_000)
+
+    assert steps_before_matching(zones, capsys) == ["HashAggregate", "Exchange", "HashAggregate", "Exchange"]
+    assert_same_rows(zones, [(0, 5, 5), (1, 5, 5), (2, 1_490, 1_490)])
+
+
+@pytest.mark.parametrize("rows_per_task", [1, 5, 100])
+def test_nulls_and_repeats_match_alike_however_events_are_spread(spark, rows_per_task):
+    repeats = [(1, 0, True)] * 3 + [(1, 0, False)] * 2 + [(1, 10, False)] * 2 + [(1, 20, True), (1, 31, False)]
+    no_zone = [(None, 0, True), (None, 5, False), (None, 5, False)]
+    no_time_or_kind = [(2, None, True), (2, None, False), (2, 0, None), (2, 1, False), (3, 0, None)]
+    rows = [*repeats, *no_zone, *no_time_or_kind, (4, 0, True)]
+    events = spark.createDataFrame(rows, "zone bigint, second bigint, is_supply boolean")
+
+    def matched(events):
+        return max_matching(events, ["zone"], "second", "is_supply", 10, rows_per_task)
+
+    assert_same_rows(matched(events), [(1, 5, 3), (None, 2, 1), (2, 2, 0), (3, 0, 0), (4, 0, 0)])
+    assert rows_of(matched(events.limit(0))) == []

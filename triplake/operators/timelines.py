minimum_fleet_size: shuffle trip ends once, to tasks of bounded size

Symptom: Tasks held more trip ends as the feeds grew, and spilled to disk on large inputs.
Evidence: Adding up ends per second removed almost nothing (5,933,531 rows in, 5,923,043 out on 0.10 GB), yet it filled two hash tables and took a second shuffle, and the number of sorting tasks did not follow the row count.
Fix: max_matching counts events per key, then shuffles them once to as many tasks as the count calls for; only keys that would crowd a task are still added up per second first.
Effect: at 1 GB of input CPU 709 -> 665 s, shuffle 1.64 -> 0.65 GB, spill 0.18 -> 0.00 GB, read 0.57 -> 1.14 GB, longest task 25 -> 7 s, peak JVM execution memory of a task 671 -> 84 MB; at 6 GB of input CPU 3306 -> 2498 s, shuffle 9.36 -> 3.51 GB, spill 0.40 -> 0.00 GB, read 3.41 -> 6.83 GB, longest task 33 -> 11 s, peak JVM execution memory of a task 705 -> 503 MB; with hot keys, at 1 GB of input CPU 874 -> 714 s, shuffle 1.57 -> 0.61 GB, spill 0.17 -> 0.00 GB, read 0.57 -> 1.13 GB, longest task 32 -> 10 s, peak JVM execution memory of a task 671 -> 84 MB.

@@ -2,9 +2,10 @@
 
 Times are whole seconds (`clock.epoch_second`). Each operator first reduces the events to one row
 per second or per slot of time, so what a task must sort is limited by the calendar and not by the
-number of events.
+number of events. `max_matching` does so only for keys with more events than a task should hold.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,6 +13,9 @@ from pyspark.sql import functions as F
 
 from triplake.functions.clock import DAY, HOUR
 
+# About 40 MB of events in a sort.
+ROWS_PER_TASK = 400_000
+
 
 def bursts(
     events: DataFrame, keys: Sequence[str], second: Column, max_gap: int, **sums: Column
@@ -112,18 +116,25 @@ def count_neighbours(events: DataFrame, keys: Sequence[str], second: Column, rad
 
 
 def max_matching(
-    events: DataFrame, keys: Sequence[str], second: str, is_supply: str, max_wait: int
+    events: DataFrame,
+    keys: Sequence[str],
+    second: str,
+    is_supply: str,
+    max_wait: int,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Per key: its number of `demands`, and how many of them can be `matched` with a supply of their own.
 
     A supply can serve one demand that comes 0 to `max_wait` seconds after it. Serving each demand
     with the oldest supply that is still good is optimal, since all supplies last equally long. Supplies
     then leave in the order they came, so the queue is just a count of those gone, folded over the
-    seconds with demand. One key's seconds are held in memory, so the keys should include a date.
+    demands in order of time. One key's seconds are held in memory, so the keys should include a date.
+
+    The events are counted at once, to give each task about `rows_per_task`, which doesn't change the result.
     """
-    per_second = events.groupBy(*keys, second).agg(
-        F.count_if(is_supply).alias("supplies"), F.count_if(~F.col(is_supply)).alias("demands")
-    )
+    kinds = {"supplies": F.col(is_supply), "demands": ~F.col(is_supply)}
+    counts = [kind.eqNullSafe(True).cast("bigint").alias(name) for name, kind in kinds.items()]
+    timelines = _gather_timelines(events.select(*keys, second, *counts), keys, second, list(kinds), rows_per_task)
     ordered = Window.partitionBy(*keys).orderBy(second)
 
     def supplies_up_to(offset: int) -> Column:
@@ -134,10 +145,30 @@ def max_matching(
         served = F.least(moment.demands, moment.arrived - gone)
         return F.struct((gone + served).alias("gone"), (queue.matched + served).alias("matched"))
 
-    moments = per_second.withColumns({"arrived": supplies_up_to(0), "expired": supplies_up_to(-max_wait - 1)})
+    moments = timelines.withColumns({"arrived": supplies_up_to(0), "expired": supplies_up_to(-max_wait - 1)})
     servable = F.expr(f"IF(demands > 0 AND arrived > expired, struct({second}, demands, arrived, expired), NULL)")
     empty_queue = F.expr("named_struct('gone', 0L, 'matched', 0L)")
     return moments.groupBy(*keys).agg(
         F.sum("demands").alias("demands"),
         F.aggregate(F.sort_array(F.collect_list(servable)), empty_queue, serve).matched.alias("matched"),
     )
+
+
+def _gather_timelines(
+    events: DataFrame, keys: Sequence[str], second: str, sums: Sequence[str], rows_per_task: int
+) -> DataFrame:
+    """The events, shuffled by key to as many tasks as give each about `rows_per_task`.
+
+    Few events of an ordinary key share a second, so adding them up where they are read would hold a whole file
+    split in memory and save nothing. Only keys that would crowd a task, of which there are fewer than tasks, are
+    first reduced to their `sums` per second.
+    """
+    digest = F.xxhash64(*keys)
+    sizes = events.groupBy(digest.alias("digest")).count()
+    crowded = F.collect_list(F.when(F.col("count") > rows_per_task, F.col("digest")))
+    row_count, crowded_digests = sizes.agg(F.zeroifnull(F.sum("count")), crowded).first()
+
+    is_crowded = digest.isin(crowded_digests)
+    per_second = events.where(is_crowded).groupBy(*keys, second).agg(*[F.sum(name).alias(name) for name in sums])
+    tasks = max(math.ceil(row_count / rows_per_task), events.sparkSession.sparkContext.defaultParallelism)
+    return events.where(~is_crowded).unionByName(per_second).repartition(tasks, *keys)
