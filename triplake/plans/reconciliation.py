@@ -35,7 +35,7 @@ def reconcile_providers(lake: Lake) -> DataFrame:
     return silver.join(gold, "provider", "full")
 
 
-def audit_files(lake: Lake) -> DataFrame:
+def audit_files(lake: Lake, with_revenue: bool = False) -> DataFrame:
     """Follow each monthly file through the lake, to find loads that were missed or left unfinished.
 
     One row per feed and file month found in any layer: its `raw_rows`, the `clean_rows` among them, its
@@ -43,6 +43,8 @@ def audit_files(lake: Lake) -> DataFrame:
     match the totals of its feed. The `verdict` names the first layer that is out of step: 'raw_missing',
     'not_loaded', 'silver_differs' (in its rows or any of their values), 'totals_differ' or 'gold_differs';
     otherwise it is 'ok'. Only contents count, not receipts. A missing or unfinished table counts as empty.
+
+    `with_revenue` adds `silver_revenue`, the fares of the silver rows, which the audit adds up anyway.
     """
     raw = union_all(
         standardise(read_monthly_files(lake.spark, feed, monthly_files(lake, feed)), feed, keep=["file_month"])
@@ -79,12 +81,13 @@ def audit_files(lake: Lake) -> DataFrame:
         .otherwise("ok")
     )
     counts = ["raw_rows", "clean_rows", "silver_rows", "totalled_rides"]
+    revenue = [F.col(f"silver_{BY_HOUR.name}")["fares"].alias("silver_revenue")] if with_revenue else []
     return (
         reduce(lambda left, right: left.join(right, list(FILE_KEYS), "full"), layers)
         .join(stale, "feed", "left")
         .withColumn("totalled_rides", F.col(BY_HOUR.name)["rides"])
         .fillna(0, counts)
-        .select(*FILE_KEYS, *counts, "stale_gold", verdict.alias("verdict"))
+        .select(*FILE_KEYS, *counts, *revenue, "stale_gold", verdict.alias("verdict"))
     )
 
 
