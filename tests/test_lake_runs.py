@@ -7,11 +7,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.checking import assert_same_rows, file_states, rows_of, run_sql
-from tests.records import FEBRUARY, JANUARY, app, app_trips, deliver, frame, metered, monthly_source
+from tests.records import APRIL, FEBRUARY, JANUARY, MARCH, app, app_trips, deliver, frame, metered, monthly_source
 from triplake import APP, METERED, Lake
 from triplake.analytics.queries import daily_market_share
 from triplake.operators.cleaning import RULES, MissingColumnsError
-from triplake.plans import incremental, layout
+from triplake.plans import incremental, layout, repair
 from triplake.plans.backfill import backfill_month
 from triplake.plans.full_run import run_lake, run_steps
 from triplake.plans.gold import BY_HOUR, BY_ROUTE, DOW_DEMAND, RIDES_PER_HOUR, ROLLUPS, TOP_ROUTES
@@ -22,9 +22,9 @@ from triplake.plans.repair import repair_lake
 from triplake.plans.silver import read_silver
 from triplake.plans.views import ask
 from triplake.sources.dataset import read_trips
-from triplake.sources.landing import Source, UnreachableSourceError, land
+from triplake.sources.landing import Source, UnreachableSourceError, land, land_again
 from triplake.sources.scratch import staged
-from triplake.sources.table import SCHEMA_FILE, UnfinishedTableError
+from triplake.sources.table import SCHEMA_FILE, Table, UnfinishedTableError
 from triplake.sql_checks import load_sql
 
 # February's files hold late January trips and a trip with a wrong clock.
@@ -301,6 +301,70 @@ def test_a_repair_finds_damage_that_no_receipt_shows(spark, lake, full_build):
     assert_same_contents(lake, full_build)
 
 
+@pytest.fixture
+def audited_tables(lake, monkeypatch):
+    """Gives the names of a layer's tables that the latest repair's audit scanned."""
+    files = []
+
+    def recorded_audit(*args, **options):
+        audit = audit_files(*args, **options)
+        files[:] = audit.inputFiles()
+        return audit
+
+    def tables(layer):
+        folder = lake.path(layer, "")
+        return {file.split(folder)[1].split("/")[0].removesuffix(".parquet") for file in files if folder in file}
+
+    monkeypatch.setattr(repair, "audit_files", recorded_audit)
+    return tables
+
+
+def test_a_repair_does_not_checksum_a_file_that_it_must_load_anyway(spark, lake, full_build, audited_tables):
+    run_lake(lake, sources(spark)[:3])
+    land(lake, sources(spark))
+
+    assert [action for *_, action in repair_lake(lake)] == ["kept", "kept", "kept", "loaded"]
+    assert audited_tables("raw") == {"metered_2024_01", "metered_2024_02", "app_2024_01"}
+    assert_same_contents(lake, full_build)
+
+
+def test_a_month_that_silver_lacks_is_loaded_only_if_it_has_clean_trips(spark, lake, tmp_path):
+    run_lake(lake, sources(spark, {(APP, JANUARY): [app()]}))
+    Path(lake.silver(APP).partition(("2024-01-01",)).path).rename(tmp_path / "lost")
+    rejects = [app(route=(None, 2)), app(fare=None)]
+    deliver(lake, APP, FEBRUARY, [*rejects * 20, *[app(licence=None)] * 2])
+    deliver(lake, APP, MARCH, rejects)
+    land_again(lake, APP, APRIL, frame(spark, "app_trips", []))
+
+    assert [action for *_, action in repair_lake(lake)] == ["loaded", "loaded", "kept", "kept"]
+    assert lake.silver(APP).partitions() == [("2024-01-01",), ("2024-02-01",)]
+    assert_same_rows(TOP_ROUTES.read(lake).select("provider", "ride_count"), [("uber", 1), ("other", 2)])
+
+
+def test_a_missed_file_that_cannot_be_read_to_the_end_leaves_the_lake_readable(spark, lake, full_build):
+    run_lake(lake, sources(spark))
+    deliver(lake, APP, MARCH, [app()])
+    # This damage is made up for the test.
+    Path(lake.raw("app_2024_03").path, "part-99999.parquet").write_bytes(bytes(100))
+    with pytest.raises(Exception, match="part-99999"):
+        repair_lake(lake)
+
+    assert_same_contents(lake, full_build)
+
+
+def test_a_repair_that_dies_while_replacing_a_month_leaves_its_table_unreadable(spark, lake, monkeypatch):
+    def die(*_):
+        raise ConnectionError("the cluster went away")
+
+    run_lake(lake, sources(spark)[:1])
+    land_again(lake, METERED, JANUARY, frame(spark, "metered_trips", [metered(fare=11.0)]))
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Table, "_write", die)
+        repair_lake(lake)
+
+    assert not lake.silver(METERED).is_finished()
+
+
 def test_a_finished_lake_answers_without_opening_a_raw_file(spark, lake):
     run_lake(lake, sources(spark))
     for file in file_states(lake.path("raw")):

@@ -1,5 +1,6 @@
 """Checks that the layers of a lake agree with each other."""
 
+from collections.abc import Collection
 from dataclasses import replace
 from functools import reduce
 from operator import or_
@@ -14,7 +15,7 @@ from triplake.operators.totals import as_totals
 from triplake.plans.gold import BY_HOUR, FILE_KEYS, GRAINS, RIDES_PER_HOUR, ROLLUPS, Grain, Rollup
 from triplake.plans.silver import read_silver, salvaged_silver
 from triplake.sources.lake import Lake
-from triplake.sources.raw_zone import monthly_files, read_monthly_files
+from triplake.sources.raw_zone import MonthlyFile, monthly_files, read_monthly_files
 
 # Sums of the same amounts in another order differ by far less than this share.
 SUMMATION_NOISE = 1e-10
@@ -35,7 +36,7 @@ def reconcile_providers(lake: Lake) -> DataFrame:
     return silver.join(gold, "provider", "full")
 
 
-def audit_files(lake: Lake, with_revenue: bool = False) -> DataFrame:
+def audit_files(lake: Lake, with_revenue: bool = False, skip: Collection[MonthlyFile] = ()) -> DataFrame:
     """Follow each monthly file through the lake, to find loads that were missed or left unfinished.
 
     One row per feed and file month found in any layer: its `raw_rows`, the `clean_rows` among them, its
@@ -45,9 +46,11 @@ def audit_files(lake: Lake, with_revenue: bool = False) -> DataFrame:
     otherwise it is 'ok'. Only contents count, not receipts. A missing or unfinished table counts as empty.
 
     `with_revenue` adds `silver_revenue`, the fares of the silver rows, which the audit adds up anyway.
+    The raw files to `skip` aren't read, as if they hadn't landed.
     """
+    files = {feed: [file for file in monthly_files(lake, feed) if file not in skip] for feed in FEEDS}
     raw = union_all(
-        standardise(read_monthly_files(lake.spark, feed, monthly_files(lake, feed)), feed, keep=["file_month"])
+        standardise(read_monthly_files(lake.spark, feed, files[feed]), feed, keep=["file_month"])
         .withColumn("is_clean", passes_all_rules(feed))
         for feed in FEEDS
     )

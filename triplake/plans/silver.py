@@ -1,6 +1,7 @@
 """The silver layer: each feed's clean trips, stored in the common schema."""
 
 from collections.abc import Iterator, Sequence
+from itertools import compress
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -63,14 +64,39 @@ def replace_silver_month(lake: Lake, file: MonthlyFile) -> int:
         return _store_month(lake, file, rows.select(*TRIP_COLUMNS))
 
 
+def missed_files(lake: Lake, files: Sequence[MonthlyFile]) -> list[MonthlyFile]:
+    """Those of the files that have clean trips but no folder in silver. One clean trip is enough to tell."""
+
+    def is_missed(file: MonthlyFile) -> bool:
+        may_be_stored = lake.silver(file.feed).is_single_file() or file.silver_folder(lake).exists()
+        return not (may_be_stored or clean(file.read(), file.feed).isEmpty())
+
+    return list(compress(files, map_concurrently(lake.spark, is_missed, files)))
+
+
 def mend_silver(lake: Lake, feed: Feed, files: Sequence[MonthlyFile]) -> None:
-    """Write these files' trips, whatever state the table is in, and declare it whole."""
+    """Write these files' trips, whatever state the table is in, and declare it whole.
+
+    A new month that fails before any of its trips are stored leaves the table as readable as it was.
+    """
     table = lake.silver(feed)
-    if files or not table.is_finished():
+    was_whole, old_folders = table.is_finished(), table.partitions()
+
+    def is_torn(file: MonthlyFile) -> bool:
+        folder = file.silver_folder(lake)
+        return not folder.is_finished() and (_folder(file) in old_folders or folder.has_data_files())
+
+    if files or not was_whole:
         trips = {file.name: clean(file.read(), feed).select(*TRIP_COLUMNS) for file in files}
+        schema = _no_trips(lake, feed).schema
         table.mark_unfinished()
-        map_concurrently(lake.spark, lambda file: _store_month(lake, file, trips[file.name]), files)
-        table.mark_finished(_no_trips(lake, feed).schema)
+        try:
+            map_concurrently(lake.spark, lambda file: _store_month(lake, file, trips[file.name]), files)
+        except Exception:
+            if was_whole and not any(map(is_torn, files)):
+                table.mark_finished(schema)
+            raise
+        table.mark_finished(schema)
 
 
 def create_missing_silver(lake: Lake) -> None:
