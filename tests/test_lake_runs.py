@@ -1,3 +1,4 @@
+from dataclasses import replace
 from itertools import islice
 from pathlib import Path
 
@@ -17,7 +18,7 @@ from triplake.plans.full_run import run_lake, run_steps
 from triplake.plans.gold import BY_HOUR, BY_ROUTE, DOW_DEMAND, RIDES_PER_HOUR, ROLLUPS, TOP_ROUTES
 from triplake.plans.incremental import load_month, load_new_months, replace_month
 from triplake.plans.queries import partition_silver_by_day, query_stored_lake
-from triplake.plans.reconciliation import audit_files
+from triplake.plans.reconciliation import _stale_feeds, audit_files
 from triplake.plans.repair import repair_lake
 from triplake.plans.silver import read_silver
 from triplake.plans.views import ask
@@ -271,6 +272,44 @@ def test_the_audit_names_the_layer_at_which_a_file_went_out_of_step(spark, lake)
     ]
 
 
+def test_the_audit_adds_up_the_routes_once_for_the_busiest_and_the_rest(spark, lake, capsys):
+    run_lake(lake, sources(spark))
+    TOP_ROUTES.table(lake).overwrite(staged(TOP_ROUTES.read(lake).where("provider != 'lyft'")))
+    audit = audit_files(lake)
+
+    assert {(file.feed, file.stale_gold) for file in audit.collect()} == {("app", "top_routes"), ("metered", None)}
+    audit.explain()
+    assert "ReusedExchange [pickup_location_id" in capsys.readouterr().out
+
+
+BUSIEST, SECOND, THIRD = (1, "uber", 5), (2, "lyft", 4), (3, "yellow", 3)
+NO_ZONE = (None, "yellow", 1)
+
+
+@pytest.mark.parametrize(
+    ("stored", "stale"),
+    [
+        ([BUSIEST, SECOND], []),
+        ([BUSIEST, SECOND, SECOND], []),
+        ([BUSIEST, THIRD], ["app"]),
+        ([BUSIEST, SECOND, (3, "yellow", 9)], ["metered"]),
+        ([BUSIEST, SECOND, NO_ZONE], ["metered"]),
+        ([], ["app", "app"]),
+    ],
+)
+def test_stale_top_routes_are_blamed_on_the_feed_of_a_wrong_or_missing_row(spark, lake, stored, stale):
+    def totals(routes):
+        rows = spark.createDataFrame(routes, "pickup_location_id bigint, provider string, rides bigint")
+        return rows.selectExpr("*", "7L AS dropoff_location_id", "rides * 10D AS fares", "rides * 5D AS minutes")
+
+    top_two = replace(TOP_ROUTES, keep_busiest=2)
+    figures = ["rides AS ride_count", "10D AS avg_fare", "5D AS avg_duration_min"]
+    top_two.table(lake).overwrite(totals(stored).selectExpr(*top_two.keys, *figures))
+
+    found = _stale_feeds(lake, top_two, totals([BUSIEST, SECOND, THIRD, NO_ZONE]))
+    assert [feed for feed, _ in found.collect()] == stale
+
+
 def test_a_repair_loads_and_reloads_only_what_drifted_and_then_has_nothing_to_do(spark, lake, restated_build):
     run_lake(lake, sources(spark)[:3])
     land(lake, sources(spark))

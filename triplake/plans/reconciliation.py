@@ -119,20 +119,24 @@ def _digests_differ(grain: Grain) -> Column:
 
 def _stale_feeds(lake: Lake, rollup: Rollup, totals: DataFrame) -> DataFrame:
     """The `feed` of every row in which a gold `table` differs from what its totals give."""
-    expected = rollup.compute(totals)
-    stored = rollup.read(lake) if rollup.table(lake).is_finished() else expected.limit(0)
-    expected, stored = (
-        rows.select(*rollup.keys, F.struct(*rollup.measures).alias(side))
-        for side, rows in (("expected", expected), ("stored", stored))
-    )
-    differs = reduce(or_, (_differs(F.col("expected")[name], F.col("stored")[name]) for name in rollup.measures))
-    feed = F.when(is_metered(), METERED.name).otherwise(APP.name)
-    rows = expected.join(stored, list(rollup.keys), "full").where(differs)
+
+    def figures(rows: DataFrame, side: str) -> DataFrame:
+        return rows.select(*rollup.keys, F.struct(*rollup.measures).alias(side))
+
+    def differs_from(side: str) -> Column:
+        return reduce(or_, (_differs(F.col(side)[name], F.col("stored")[name]) for name in rollup.measures))
+
+    keys, uncut = list(rollup.keys), replace(rollup, keep_busiest=None).compute(totals)
+    stored = rollup.read(lake) if rollup.table(lake).is_finished() else uncut.limit(0)
+    if rollup.keep_busiest:
+        # Looking up the few stored rows spares a sort of all the others.
+        stored = stored.hint("shuffle_hash")
+    rows = figures(uncut, "uncut").join(figures(stored, "stored"), keys, "full").where(differs_from("uncut"))
     if rollup.keep_busiest:
-        # A row with the right figures that others should have pushed out is their feed's fault.
-        uncut = replace(rollup, keep_busiest=None).compute(totals)
-        uncut = uncut.select(*rollup.keys, F.struct(*rollup.measures).alias("uncut"))
-        rows = rows.join(uncut, list(rollup.keys), "left").withColumn("expected", F.col("uncut")).where(differs)
+        # Only the busiest rows can be missing. One with the right figures that they should have pushed out
+        # is their feed's fault.
+        rows = rows.join(figures(rollup.compute(totals), "busiest"), keys, "left").where(differs_from("busiest"))
+    feed = F.when(is_metered(), METERED.name).otherwise(APP.name)
     return rows.select(feed.alias("feed"), F.lit(rollup.name).alias("table"))
 
 
